@@ -1,0 +1,185 @@
+"""The streaks of the archive, by zone pair and by other groupings."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from streakline.functions import clock
+from streakline.operators.frames import aggregate, join_null_safe
+from streakline.operators.streaks import (
+    SPAN_COLUMNS,
+    TRIP_TOTALS,
+    as_streaks,
+    find_streaks,
+    fold_slots,
+    fold_spans,
+    gap_millis,
+    label_slots,
+    merge_spans,
+    merge_spans_counting,
+    number_streaks,
+    slot_of,
+    trip_spans,
+    with_streak_columns,
+)
+from streakline.operators.trips import look_up_zone, project_trips
+from streakline.schema import DEFAULT_GAP, DROPOFF, PAIR, PICKUP, STREAK_BOUNDS, STREAK_HEADLINE
+from streakline.sources.tables import load_streaks, load_table
+
+
+def trips_projection(spark: SparkSession, data_dir: str, view: str = "trip_source") -> DataFrame:
+    """Register the seven trip columns, at millisecond precision, as a named source and read it."""
+    trips = load_table(spark, data_dir, "trips")
+    source = project_trips(trips, f"{clock.epoch_ms(DROPOFF)} AS dropoff_epoch_ms")
+    source.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+def session_streaks(spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """Every unbroken streak of each zone pair, with duration, trips, passengers, miles and tips."""
+    return find_streaks(load_table(spark, data_dir, "trips"), gap)
+
+
+def long_streak_spans(
+    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
+) -> DataFrame:
+    """Streaks that outlast one gap, with the active span from their first trip to their last.
+
+    A streak's duration includes the closing gap, in which nothing happened; the span does not.
+    """
+    streaks = load_streaks(spark, data_dir, gap).where("last_ms > first_ms")
+    return streaks.selectExpr(
+        *STREAK_HEADLINE,
+        f"{clock.clock_time('last_ms')} AS last_dropoff",
+        f"{clock.minutes('last_ms - first_ms')} AS activity_span_minutes",
+    )
+
+
+def streaks_without_repeats(
+    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
+) -> DataFrame:
+    """Streaks of distinct trips, so that a record filed twice does not inflate the totals.
+
+    Rows are the same trip if they agree in the seven trip columns at millisecond precision.
+    """
+    trips = load_table(spark, data_dir, "trips")
+    spans = trip_spans(trips, f"{clock.epoch_ms(PICKUP)} AS pickup_ms")
+    distinct = aggregate(spans, [*SPAN_COLUMNS, "pickup_ms"], "count(*) - 1 AS repeats_removed")
+    merged = merge_spans(distinct, gap, totals={**TRIP_TOTALS, "repeats_removed": "sum"})
+    return as_streaks(merged, gap, "repeats_removed")
+
+
+def pickup_zone_streaks(
+    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
+) -> DataFrame:
+    """Unbroken demand at each pickup zone: streaks on pickup time, whatever the destination."""
+    spans = trip_spans(load_table(spark, data_dir, "trips"), time=PICKUP)
+    merged = merge_spans_counting(
+        spans, gap, ["pu_location"], ["do_location"], counted="do_location IS NOT NULL"
+    )
+    return with_streak_columns(merged, gap).selectExpr(
+        "pu_location",
+        *STREAK_BOUNDS,
+        "trip_count",
+        "member_count AS destination_count",
+        "passengers AS total_passengers",
+    )
+
+
+def district_streaks(spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """Streaks between whole districts, which the trips of many zone pairs keep alive together."""
+    zones = load_table(spark, data_dir, "zones")
+    spans = trip_spans(load_table(spark, data_dir, "trips"))
+    spans = look_up_zone(spans, zones, "pu_location", "district AS pu_district")
+    spans = look_up_zone(spans, zones, "do_location", "district AS do_district")
+    districts = ["pu_district", "do_district"]
+    return with_streak_columns(merge_spans_counting(spans, gap, districts, PAIR), gap).selectExpr(
+        *districts, *STREAK_BOUNDS, "trip_count", "member_count AS zone_pair_count"
+    )
+
+
+def trip_streak_membership(
+    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
+) -> DataFrame:
+    """Every trip with the streak it belongs to and its place in it, for drilling down.
+
+    Equal drop-offs share a position. Labels are worked out once per distinct drop-off and then
+    joined to the trips, so that not even a mass of equal drop-offs is sorted by one task.
+    """
+    trips = load_table(spark, data_dir, "trips")
+    spans = trip_spans(trips, f"{clock.cut_to_ms(PICKUP)} AS pickup_time")
+    labelled = join_null_safe(spans, _label_dropoffs(spans, gap), [*PAIR, "first_ms"])
+    return labelled.selectExpr(
+        *PAIR,
+        "pickup_time",
+        f"{clock.clock_time('first_ms')} AS dropoff_time",
+        f"{clock.clock_time('streak_first_ms')} AS session_start",
+        f"{clock.clock_time(f'streak_last_ms + {gap_millis(gap)}')} AS session_end",
+        "streak_no",
+        "position_in_streak",
+        "ms_since_previous",
+    )
+
+
+def _label_dropoffs(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Per pair and distinct drop-off: its streak, its position and the wait before it."""
+    dropoffs = aggregate(spans, [*PAIR, "first_ms"], "count(*) AS trip_rows").selectExpr(
+        "*", "first_ms AS last_ms", slot_of(gap)
+    )
+    slots = fold_spans(dropoffs, [*PAIR, "slot"], {"trip_rows": "sum"})
+    in_streak = "PARTITION BY pu_location, do_location, streak_no ORDER BY first_ms"
+    labels = label_slots(slots, gap).selectExpr(
+        *PAIR,
+        "slot",
+        "streak_no",
+        "streak_first_ms",
+        "streak_last_ms",
+        "IF(first_ms > streak_first_ms, previous_ms, NULL) AS before_slot_ms",
+        f"sum(trip_rows) OVER ({in_streak}) - trip_rows AS rows_before_slot",
+    )
+    in_slot = "PARTITION BY pu_location, do_location, slot ORDER BY first_ms"
+    return join_null_safe(dropoffs, labels, [*PAIR, "slot"]).selectExpr(
+        *PAIR,
+        "first_ms",
+        "streak_no",
+        "streak_first_ms",
+        "streak_last_ms",
+        f"rows_before_slot + sum(trip_rows) OVER ({in_slot}) - trip_rows + 1 AS position_in_streak",
+        f"first_ms - nvl(lag(first_ms) OVER ({in_slot}), before_slot_ms) AS ms_since_previous",
+    )
+
+
+def streak_change_feed(
+    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
+) -> DataFrame:
+    """The inserts, updates and deletes that bring published streaks up to date with late trips.
+
+    A streak is known by its pair and start, so one that now starts earlier is a delete and an
+    insert. Old streaks and late trips are chained in one pass, without comparing two full tables.
+    """
+    totals = {"trip_count": "sum"}
+    columns = [*PAIR, "first_ms", "last_ms", "trip_count"]
+    old = merge_spans(trip_spans(load_table(spark, data_dir, "trips")), gap, totals=totals)
+    late = fold_slots(trip_spans(load_table(spark, data_dir, "late_trips")), gap, totals=totals)
+    pieces = old.selectExpr(*columns, "false AS is_late").unionByName(
+        late.selectExpr(*columns, "true AS is_late")
+    )
+    new_streak = "PARTITION BY pu_location, do_location, streak_no ORDER BY first_ms, is_late"
+    whole = f"{new_streak} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    compared = number_streaks(pieces, gap).selectExpr(
+        "*",
+        f"row_number() OVER ({new_streak}) = 1 AS leads",
+        f"max(is_late) OVER ({whole}) AS is_touched",
+        f"max(last_ms) OVER ({whole}) AS new_last_ms",
+        f"sum(trip_count) OVER ({whole}) AS new_count",
+    )
+    gap_ms = gap_millis(gap)
+    return compared.where("is_touched AND (leads OR NOT is_late)").selectExpr(
+        *PAIR,
+        f"{clock.clock_time('first_ms')} AS session_start",
+        "CASE WHEN is_late THEN 'insert' WHEN leads THEN 'update' ELSE 'delete' END AS change_type",
+        f"IF(is_late, NULL, {clock.clock_time(f'last_ms + {gap_ms}')}) AS old_end",
+        f"IF(leads, {clock.clock_time(f'new_last_ms + {gap_ms}')}, NULL) AS new_end",
+        "IF(is_late, NULL, trip_count) AS old_trip_count",
+        "IF(leads, new_count, NULL) AS new_trip_count",
+    )
