@@ -1,0 +1,266 @@
+"""The command line: one sub-command for each job."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from streakline.catalog import QUERIES
+from streakline.jobs.chain import run_chain
+from streakline.jobs.explore import explore
+from streakline.jobs.landing import set_up_landing_zone
+from streakline.jobs.load import load_files, open_trip_table
+from streakline.jobs.publish import check_topic, publish_files
+from streakline.operators.ranking import longest, rank_pairs
+from streakline.plans.rankings import register_ranking
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, STREAK_SCHEMA
+from streakline.sources.topics import Topic, open_topic
+from streakline.sources.trip_files import TripFiles
+from streakline.storage.scratch import discard_scratch
+from streakline.storage.tables import AppendTable
+from streakline.streaming.alerts import ALERT_SCHEMA, DEFAULT_ALERT_AFTER, AlertJob
+from streakline.streaming.ingest import DistinctTripsJob, IngestJob
+from streakline.streaming.live import LiveStreakJob
+from streakline.streaming.monitors import HotPairsJob, MetricsJob
+from streakline.streaming.replay import ReplayJob
+from streakline.streaming.sinks import ConsoleSink, DatabaseSink, Leaderboard, Sink, TopicSink
+from streakline.streaming.streaks import LenientStreakJob, StreakJob
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+_STREAK_JOBS = {
+    "exact": StreakJob,
+    "lenient": LenientStreakJob,
+    "live": LiveStreakJob,
+    "replay": ReplayJob,
+}
+
+
+def open_sink(spark: SparkSession, address: str, options: Sequence[str] = ()) -> Sink:
+    """The sink ``console``, ``table:PATH``, ``leaderboard:PATH``, ``topic:TOPIC`` or a JDBC URL.
+
+    ``options`` are further JDBC options, each written ``name=value``.
+    """
+    match address.split(":", 1):
+        case ["console"]:
+            return ConsoleSink()
+        case ["table", path]:
+            return AppendTable(spark, path, STREAK_SCHEMA)
+        case ["leaderboard", path]:
+            return Leaderboard(spark, path)
+        case ["topic", topic]:
+            return TopicSink(open_topic(spark, topic))
+        case ["jdbc", _]:
+            given = dict(option.split("=", 1) for option in options)
+            return DatabaseSink({"url": address, "dbtable": "streaks", **given})
+    raise ValueError(f"unknown sink {address}")
+
+
+def _source(spark: SparkSession, args: Arguments) -> Topic:
+    return open_topic(spark, args.topic, args.batch_limit, args.group_id)
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    query = QUERIES[args.name]
+    accepted = inspect.signature(query).parameters
+    settings = {name: getattr(args, name) for name in ("gap", "delay") if name in accepted}
+    return query(spark, args.data_dir, **settings)
+
+
+def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Describe trip files: size, columns, first trips and statistics."""
+    return explore(TripFiles.open(spark, args.files))
+
+
+def _check_topic(spark: SparkSession, args: Arguments) -> None:
+    """Send a probe message to a topic."""
+    log.info("%s confirmed the probe: %s", args.topic, check_topic(open_topic(spark, args.topic)))
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Send every trip of the files to a topic."""
+    files = TripFiles.open(spark, args.files)
+    publish_files(files, open_topic(spark, args.topic), args.in_event_order, args.problems)
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load trip files into a table by day, replacing earlier deliveries of the same files."""
+    load_files(TripFiles.open(spark, args.files), open_trip_table(spark, args.table), args.problems)
+
+
+def _landing(spark: SparkSession, args: Arguments) -> None:
+    """Drop and recreate the landing table for test events."""
+    set_up_landing_zone(spark, args.folder, args.events and spark.read.parquet(args.events))
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Turn the trips on a topic into streaks."""
+    sink = open_sink(spark, args.sink, args.sink_option)
+    job = _STREAK_JOBS[args.mode](_source(spark, args), sink, args.state, args.gap, args.delay)
+    job.run(args.every)
+
+
+def _alert(spark: SparkSession, args: Arguments) -> None:
+    """Raise an alert for each streak that has run for a while."""
+    sink = AppendTable(spark, args.table, ALERT_SCHEMA) if args.table else ConsoleSink()
+    job = AlertJob(_source(spark, args), sink, args.state, args.gap, args.delay, args.after)
+    job.run(args.every)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Archive a topic into a trip table and a quarantine."""
+    job_type = DistinctTripsJob if args.distinct else IngestJob
+    job_type(_source(spark, args), args.folder, args.state).run(args.every)
+
+
+def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep hourly metrics of a topic, or track its hot zone pairs."""
+    topic = _source(spark, args)
+    if args.hot_pairs:
+        job = HotPairsJob(topic, args.state)
+    else:
+        job = MetricsJob(topic, args.state, args.delay)
+    job.run(args.every)
+    return job.read()
+
+
+def _rank(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank the streaks of a stored table."""
+    streaks = spark.read.schema(STREAK_SCHEMA).parquet(args.table, recursiveFileLookup=True)
+    if args.pairs:
+        return rank_pairs(streaks).orderBy("pair_rank")
+    if args.top:
+        return longest(streaks.drop("avg_tip"), args.top)
+    return register_ranking(streaks).orderBy("streak_rank")
+
+
+def _chain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Go from trip files through a topic and a landing table to ranked zone pairs."""
+    files = TripFiles.open(spark, args.files)
+    return run_chain(spark, files, args.work_dir, args.gap).orderBy("pair_rank")
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
+    """The groups of arguments that several commands take."""
+    names = ("files", "problems", "gap", "delay", "source", "result")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+    files, problems, gap, delay, source, result = (group.add_argument for group in groups.values())
+    files("files", nargs="+", help="CSV files, gzip or plain; folders and patterns work too")
+    problems("--problems", metavar="PATH", help="new table for refused files and rejected lines")
+    gap("--gap", type=_minutes, default=DEFAULT_GAP, metavar="MINUTES", help="default 5")
+    delay("--delay", type=_seconds, default=DEFAULT_DELAY, metavar="SECONDS", help="default 5")
+    source("topic", help="a folder, or kafka://host:port/name")
+    source("--state", required=True, metavar="FOLDER", help="where the job saves its position")
+    source("--every", type=_seconds, metavar="SECONDS", help="keep running, at this interval")
+    source("--batch-limit", type=int, metavar="N", help="files (Kafka: messages) per micro-batch")
+    source("--group-id", help="Kafka consumer group")
+    result("--output", metavar="PATH", help="write the whole result as a new Parquet table")
+    result("--rows", type=int, default=20, help="rows to show without --output; default 20")
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all sub-commands."""
+    parser = argparse.ArgumentParser(prog="streakline", description="Unbroken streaks of trips.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    shared = _shared_arguments()
+
+    def add(name: str, command: Command, *groups: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            parents=[shared[group] for group in groups],
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        sub.set_defaults(command=command)
+        return sub
+
+    sub = add("query", _query, "gap", "delay", "result")
+    sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    sub.add_argument("data_dir", help="the folder that holds the Parquet tables")
+    sub.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()
+    )
+
+    add("explore", _explore, "files", "result")
+    add("check-topic", _check_topic).add_argument("topic")
+
+    sub = add("publish", _publish, "files", "problems")
+    sub.add_argument("--topic", required=True, help="a folder, or kafka://host:port/name")
+    sub.add_argument("--in-event-order", action="store_true", help="send in drop-off order")
+
+    add("load", _load, "files", "problems").add_argument("--table", required=True, metavar="PATH")
+
+    sub = add("landing", _landing)
+    sub.add_argument("folder", help="where the table keeps its files")
+    sub.add_argument("--events", metavar="PATH", help="Parquet table of events to load")
+
+    sub = add("stream", _stream, "source", "gap", "delay")
+    sub.add_argument("--mode", choices=_STREAK_JOBS, default="exact")
+    sub.add_argument(
+        "--sink", default="console", help="console, table:PATH, leaderboard:PATH, topic:TOPIC, jdbc:"
+    )
+    sub.add_argument("--sink-option", action="append", default=[], metavar="NAME=VALUE")
+
+    sub = add("alert", _alert, "source", "gap", "delay")
+    sub.add_argument("--after", type=_minutes, default=DEFAULT_ALERT_AFTER, metavar="MINUTES")
+    sub.add_argument("--table", metavar="PATH", help="store the alerts instead of printing them")
+
+    sub = add("ingest", _ingest, "source")
+    sub.add_argument("folder", help="where the tables go")
+    sub.add_argument("--distinct", action="store_true", help="keep only each trip's first copy")
+
+    sub = add("monitor", _monitor, "source", "delay", "result")
+    sub.add_argument("--hot-pairs", action="store_true")
+
+    sub = add("rank", _rank, "result")
+    sub.add_argument("table", help="a folder of stored streaks")
+    scope = sub.add_mutually_exclusive_group()
+    scope.add_argument("--top", type=int, metavar="N", help="only the N longest streaks")
+    scope.add_argument("--pairs", action="store_true", help="rank zone pairs instead of streaks")
+
+    sub = add("chain", _chain, "files", "gap", "result")
+    sub.add_argument("--work-dir", required=True, metavar="FOLDER")
+    return parser
+
+
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Carry out a parsed command, and store or show its result if it has one."""
+    result = args.command(spark, args)
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a Spark session of its own."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("streakline").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("streakline").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
+        try:
+            run(spark, args)
+        except KeyboardInterrupt:
+            log.info("stopped; a streaming job resumes from its state folder")
+        finally:
+            discard_scratch(spark)

@@ -77,7 +77,7 @@ def with_watermark(
     """
     if delay < timedelta(0):
         raise ValueError(f"the delay must not be negative, not {delay}")
-    carried = accumulate((stretch.latest_ms for stretch in stretches), later, initial=latest_ms)
+    carried = accumulate([latest_ms, *(stretch.latest_ms for stretch in stretches)], later)
     within = (
         "max(last_ms) OVER (PARTITION BY _stretch ORDER BY msg_offset"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

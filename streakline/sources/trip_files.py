@@ -26,11 +26,10 @@ _PROBLEMS_LOGGED = 20
 
 
 class Problems(NamedTuple):
-    """How much of a delivery is unusable, and the table that lists it."""
+    """How much of a delivery is unusable."""
 
     refused_files: int
     rejected_lines: int
-    path: str
 
 
 class TripFiles:
@@ -113,17 +112,16 @@ class TripFiles:
         ).unionByName(refused, allowMissingColumns=True)
 
     def report_problems(self, path: str | None = None) -> Problems:
-        """Store all ``problems`` in a new table, and log their number and the first of them."""
-        path = path or scratch_path(self.lines.sparkSession, "problems")
-        stored = store(self.problems(), path)
+        """Log the number of ``problems`` and the first of them; keep all at ``path``, if given."""
+        stored = store(self.problems(), path) if path else materialize(self.problems())
         refused, rejected = stored.selectExpr("count_if(line_no IS NULL)", "count(line_no)").first()
         if refused or rejected:
-            log.warning("%d files refused, %d lines rejected; see %s", refused, rejected, path)
+            log.warning("%d files refused, %d lines rejected", refused, rejected)
             first = stored.drop("line_text").orderBy("line_no", "file_name").take(_PROBLEMS_LOGGED)
             for file_name, line_no, problem in first:
                 where = file_name if line_no is None else f"{file_name}, line {line_no}"
                 log.info("%s: %s", where, problem)
-        return Problems(refused, rejected, path)
+        return Problems(refused, rejected)
 
 
 def _read_headers(lines: DataFrame) -> DataFrame:

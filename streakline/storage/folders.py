@@ -49,9 +49,13 @@ class Folder:
     def discard_own(self, keep: set[str]) -> None:
         """Delete the entries committed through this very object, apart from ``keep``."""
         for name in self._made - keep:
-            self._fs.delete(self._at(name), True)
+            self.delete(name)
         self._made &= keep
 
+    def delete(self, name: str) -> None:
+        """Delete an entry that this process has made."""
+        self._fs.delete(self._at(name), True)
+
     def stamp_in_order(self, draft: str) -> None:
         """Give a draft's part files rising times: a file stream reads them oldest first."""
         for name in self.names(f"{draft}/part-*"):

@@ -8,6 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streakline.storage.folders import Folder
+
+_OWN_FOLDER = f"streakline-{uuid4().hex}"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
@@ -31,9 +35,13 @@ def _temporary_root() -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, among this application's scratch files."""
-    application = spark.sparkContext.applicationId
-    return f"{scratch_root(spark)}/streakline-{application}/{purpose}-{uuid4().hex[:12]}"
+    """A path that nothing has used yet, in this process's own folder below the scratch root."""
+    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex[:12]}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Delete the scratch files of this process. Results that still read from them become invalid."""
+    Folder(spark, scratch_root(spark)).delete(_OWN_FOLDER)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
