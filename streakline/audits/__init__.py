@@ -1 +1,4 @@
-"""Reports on the quality of the input: trip files, the trip topic and the archive."""
+"""Reports on the quality of the input: trip files, the trip topic and the archive.
+
+``queries`` runs each report on a data folder, and ``sql`` states what it must return.
+"""

@@ -1,73 +1,73 @@
 """Profiles of the trip archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate
-from streakline.operators.statistics import STATISTICS, one_row_per_field, profile
+from streakline.operators.statistics import STATISTICS, measure_fields, profile
+from streakline.operators.trips import dropoff_date
 from streakline.schema import DROPOFF, NUMERIC_FIELDS
-from streakline.sources.tables import load_table
 
+_MEASURED_FIELDS = ("passenger_count", "trip_distance", "tip_amount")
+_ESTIMATED_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+_QUANTILE_ACCURACY = 2000
+_SKETCH_BITS = 14
+_DAYS_PER_WEEK = 7
 
-def daily_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily statistics of passengers, distance and tips, which reveal gaps and drift."""
-    trips = load_table(spark, data_dir, "trips").selectExpr("*", f"date({DROPOFF}) AS dropoff_date")
-    fields = ["passenger_count", "trip_distance", "tip_amount"]
-    return profile(trips, ["dropoff_date"], fields).selectExpr(
+
+def profile_by_day(trips: DataFrame) -> DataFrame:
+    """Exact statistics of passengers, distance and tips for each drop-off date."""
+    dated = trips.select(dropoff_date(), *_MEASURED_FIELDS)
+    return profile(dated, ["dropoff_date"], _MEASURED_FIELDS).select(
         "dropoff_date",
         "column_name",
         "value_count",
-        "row_count - value_count AS null_count",
+        (F.col("row_count") - F.col("value_count")).alias("null_count"),
         *STATISTICS,
     )
 
 
-def approx_trips_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_profile(trips: DataFrame) -> DataFrame:
     """A one-pass profile of the numeric trip columns, with quantiles from mergeable sketches.
 
     Counts, means and extremes are exact. A quantile's rank is off by at most 0.05 percent.
     """
-    measured = one_row_per_field(
-        load_table(spark, data_dir, "trips"),
-        [],
-        [field.lower() for field in NUMERIC_FIELDS],
-        {
-            "value_count": "count({})",
-            "mean_value": "avg({})",
-            "min_value": "min({})",
-            "quantiles": "percentile_approx({}, array(0.25, 0.5, 0.75, 0.99), 2000)",
-            "max_value": "max({})",
-        },
-    )
-    return measured.selectExpr(
-        "column_name",
-        "value_count",
-        "mean_value",
-        "min_value",
-        "quantiles[0] AS p25",
-        "quantiles[1] AS p50",
-        "quantiles[2] AS p75",
-        "quantiles[3] AS p99",
-        "max_value",
+    shares = list(_ESTIMATED_QUANTILES.values())
+    measures = {
+        "value_count": F.count,
+        "mean_value": F.avg,
+        "min_value": F.min,
+        "quantiles": lambda values: F.percentile_approx(values, shares, _QUANTILE_ACCURACY),
+        "max_value": F.max,
+    }
+    measured = measure_fields(trips, [], [field.lower() for field in NUMERIC_FIELDS], measures)
+    quantiles = (F.get("quantiles", at).alias(name) for at, name in enumerate(_ESTIMATED_QUANTILES))
+    return measured.select(
+        "column_name", "value_count", "mean_value", "min_value", *quantiles, "max_value"
     )
 
 
-def approx_active_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct zone pairs per day and per trailing week, for sizing the streak job.
+def estimate_active_pairs(trips: DataFrame) -> DataFrame:
+    """Per drop-off date: the estimated distinct zone pairs of that day and of the trailing week.
 
     Each day becomes one HyperLogLog sketch (standard error 0.8 percent), and a week is the union
     of seven of them, so the trips are read once and never shuffled.
     """
-    pair = "xxhash64(pulocationid, pulocationid IS NULL, dolocationid, dolocationid IS NULL)"
-    days = aggregate(
-        load_table(spark, data_dir, "trips").where(f"{DROPOFF} IS NOT NULL"),
-        [f"date({DROPOFF}) AS day"],
-        "count(*) AS day_rows",
-        f"hll_sketch_agg({pair}, 14) AS pairs",
+    zones = ("pulocationid", "dolocationid")
+    # A hash skips nulls, so without the flags (1, null) and (null, 1) would be the same pair.
+    pair_hash = F.xxhash64(*zones, *map(F.isnull, zones))
+    days = (
+        trips.where(F.isnotnull(DROPOFF))
+        .groupBy(dropoff_date())
+        .agg(F.count("*").alias("trips"), F.hll_sketch_agg(pair_hash, _SKETCH_BITS).alias("pairs"))
+    )
+    is_that_day = F.col("age") == 0
+    return (
+        days.withColumn("age", F.explode(F.lit(list(range(_DAYS_PER_WEEK)))))
+        .groupBy(F.date_add("dropoff_date", "age").alias("dropoff_date"))
+        .agg(
+            F.max(F.when(is_that_day, F.col("trips"))).alias("trip_rows"),
+            F.max(F.when(is_that_day, F.hll_sketch_estimate("pairs"))).alias("day_pairs"),
+            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("week_pairs"),
+        )
+        .where(F.isnotnull("trip_rows"))
     )
-    return aggregate(
-        days.selectExpr("*", "explode(sequence(0, 6)) AS age"),
-        ["date_add(day, age) AS dropoff_date"],
-        "max(IF(age = 0, day_rows, NULL)) AS trip_rows",
-        "max(IF(age = 0, hll_sketch_estimate(pairs), NULL)) AS day_pairs",
-        "hll_sketch_estimate(hll_union_agg(pairs)) AS week_pairs",
-    ).where("trip_rows IS NOT NULL")

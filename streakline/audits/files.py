@@ -1,31 +1,40 @@
 """Checks of delivered trip files before they are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from streakline.functions.csv_fields import unquote
 from streakline.functions.values import is_bigint, is_number
-from streakline.operators.frames import aggregate
 from streakline.operators.messages import trip_message
-from streakline.schema import TRIP_COLUMNS
 from streakline.sources.trip_files import TripFiles
 
+_MISSING_TEXTS = ("", "NaN")
 
-def shapes(files: TripFiles) -> DataFrame:
+
+def file_shapes(files: TripFiles) -> DataFrame:
     """Per file: its rows and columns, the required columns it lacks, and its faulty lines."""
-    counts = aggregate(
-        files.records(),
-        ["file_name"],
-        "count(*) AS lines",
-        "count_if(size(fields) < column_count AND defect IS NULL) AS short",
-        "count(defect) AS rejected",
+    is_short = F.isnull("defect") & (F.size("fields") < F.col("column_count"))
+    counts = (
+        files.records()
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_short).alias("short_lines"),
+            F.count("defect").alias("rejected_lines"),
+        )
     )
-    return files.headers.join(counts, "file_name", "left").selectExpr(
-        "file_name",
-        "nvl(lines, 0) AS row_count",
-        "size(columns) AS column_count",
-        "array_join(columns, ',') AS column_names",
-        "array_join(missing, ',') AS missing_columns",
-        "nvl(short, 0) AS short_lines",
-        "nvl(rejected, 0) AS rejected_lines",
+    return (
+        files.headers.join(counts, "file_name", "left")
+        .select(
+            "file_name",
+            "row_count",
+            "column_count",
+            F.array_join("columns", ",").alias("column_names"),
+            F.array_join("missing", ",").alias("missing_columns"),
+            "short_lines",
+            "rejected_lines",
+        )
+        .fillna(0)
     )
 
 
@@ -34,57 +43,51 @@ def column_types(files: TripFiles) -> DataFrame:
 
     As in pandas, whole numbers with gaps are ``double``. Empty and ``NaN`` values are gaps.
     """
-    records = files.records().where("defect IS NULL")
-    cells = records.selectExpr("file_name", "posexplode(fields) AS (position, text)")
-    seen = aggregate(
-        cells,
-        ["file_name", "position"],
-        "count(*) AS cells",
-        "count_if(trim(text) NOT IN ('', 'NaN')) AS present",
-        f"count_if({is_number('text')}) AS numbers",
-        f"count_if({is_bigint('text')}) AS integers",
+    text = F.col("text")
+    kind = (
+        F.when(text.isin(*_MISSING_TEXTS), "missing")
+        .when(~is_number(text), "string")
+        .when(is_bigint(text), "bigint")
+        .otherwise("double")
+    )
+    cells = (
+        files.records()
+        .where(F.isnull("defect"))
+        .select("file_name", F.posexplode("fields").alias("position", "field"))
+        .withColumn("text", F.trim(unquote(F.col("field"))))
+        .withColumn("kind", kind)
     )
-    columns = files.headers.selectExpr("file_name", "posexplode(columns) AS (position, name)")
+    counted = cells.groupBy("file_name", "position").agg(
+        F.count("*").alias("cells"),
+        F.count_if(F.col("kind") != "missing").alias("value_count"),
+        F.count_if(F.col("kind") == "string").alias("strings"),
+        F.count_if(F.col("kind") == "bigint").alias("integers"),
+    )
+
+    names = F.posexplode("columns").alias("position", "column_name")
+    columns = files.headers.select("file_name", names)
     # Every line has a first field, so the fullest column counts the file's lines.
+    lines = F.max("cells").over(Window.partitionBy("file_name"))
+    inferred_type = (
+        F.when((lines > 0) & (F.col("integers") == lines), "bigint")
+        .when(F.col("strings") == 0, "double")
+        .otherwise("string")
+    )
     return (
-        columns.join(seen, ["file_name", "position"], "left")
+        columns.join(counted, ["file_name", "position"], "left")
         .fillna(0)
-        .selectExpr("*", "max(cells) OVER (PARTITION BY file_name) AS lines")
-        .selectExpr(
+        .select(
             "file_name",
-            "position + 1 AS column_position",
-            "name AS column_name",
-            """CASE
-                WHEN lines > 0 AND integers = lines THEN 'bigint'
-                WHEN numbers = present THEN 'double'
-                ELSE 'string'
-            END AS inferred_type""",
-            "present AS value_count",
-            "lines - present AS missing_count",
+            (F.col("position") + 1).alias("column_position"),
+            "column_name",
+            inferred_type.alias("inferred_type"),
+            "value_count",
+            (lines - F.col("value_count")).alias("missing_count"),
         )
     )
 
 
 def preview(files: TripFiles, count: int = 5) -> DataFrame:
     """The first trips of each file, and its very first as the message that would be published."""
-    return files.head(count).selectExpr(
-        "file_name",
-        "line_no",
-        *TRIP_COLUMNS,
-        f"IF(place = 1, {trip_message()}, NULL) AS sample_json",
-    )
-
-
-def trip_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, missing required columns and broken lines of each delivered file."""
-    return shapes(TripFiles.archived(spark, data_dir))
-
-
-def trip_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every file, inferred from all values, to spot stray layouts."""
-    return column_types(TripFiles.archived(spark, data_dir))
-
-
-def trip_file_head(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Each file's first five trips, and its first trip as a sample message."""
-    return preview(TripFiles.archived(spark, data_dir), count)
+    sample = F.when(F.col("place") == 1, trip_message())
+    return files.head(count).withColumn("sample_json", sample).drop("place")

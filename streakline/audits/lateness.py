@@ -1,122 +1,145 @@
-"""What the watermark costs: which trips are late, why, and what they would have changed."""
+"""What the watermark costs: which trips are late, why, and what they would have changed.
+
+A ``messages`` argument holds the rows of a topic, in any order.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
-from streakline.operators.lateness import divide_log, with_watermark
+from streakline.functions.columns import sum_or_zero
+from streakline.operators.lateness import offset_ranges, with_watermark
 from streakline.operators.messages import decode_trips
-from streakline.operators.streaks import gap_millis, merge_spans
-from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, DROPOFF, PAIR, PAIR_OF_TRIP
-from streakline.sources.tables import load_messages
+from streakline.operators.statistics import exact_quantiles
+from streakline.operators.streaks import end_ms, merge_spans
+from streakline.operators.trips import pair_columns
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, DROPOFF, PAIR
 from streakline.storage.scratch import materialize
 
+SWEPT_DELAY_SECONDS = (0, 5, 30, 60, 300, 1800, 3600, 86400)
 
-def _arrivals(spark: SparkSession, data_dir: str, delay: timedelta, *keep: str) -> DataFrame:
-    """The topic's trips with the watermark that each of them met. Payloads are decoded once."""
-    decoded = materialize(
-        decode_trips(load_messages(spark, data_dir)).selectExpr(
-            "msg_offset", *PAIR_OF_TRIP, f"{clock.epoch_ms(DROPOFF)} AS last_ms", *keep
-        )
-    ).where("last_ms IS NOT NULL")
-    return with_watermark(decoded, divide_log(decoded), delay)
+_LAG_QUANTILES = {"median_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def late_messages(
-    spark: SparkSession, data_dir: str, delay: timedelta = DEFAULT_DELAY
-) -> DataFrame:
-    """The trips that the streak stream drops as late, and by how much, so they can be recovered."""
-    late = _arrivals(spark, data_dir, delay).where("is_late")
-    return late.selectExpr(
+def find_late_trips(messages: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
+    """The trips that lie behind the watermark when they arrive, and by how much."""
+    late = _arrivals(messages, delay).where("is_late")
+    return late.select(
         "msg_offset",
         *PAIR,
-        f"{clock.clock_time('last_ms')} AS dropoff_time",
-        f"{clock.clock_time('watermark_ms')} AS watermark_time",
-        "watermark_ms - last_ms AS late_by_ms",
+        clock.from_epoch_ms("last_ms").alias("dropoff_time"),
+        clock.from_epoch_ms("watermark_ms").alias("watermark_time"),
+        (F.col("watermark_ms") - F.col("last_ms")).alias("late_by_ms"),
     )
 
 
-def watermark_delay_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    delay_seconds: Sequence[int] = (0, 5, 30, 60, 300, 1800, 3600, 86400),
+def sweep_delays(
+    messages: DataFrame, delay_seconds: Sequence[int] = SWEPT_DELAY_SECONDS
 ) -> DataFrame:
-    """How many trips, of how many zone pairs, each candidate watermark delay would lose."""
-    per_pair = aggregate(
-        _arrivals(spark, data_dir, timedelta(0)),
-        PAIR,
-        "count(*) AS trips",
-        *(
-            f"count_if(latest_ms - last_ms > {seconds * clock.SECOND_MS}) AS late_{seconds}"
-            for seconds in delay_seconds
-        ),
-    )
-    summaries = (
-        f"""struct(
-            {seconds:d} AS delay_seconds,
-            nvl(sum(trips), 0) AS total_trips,
-            nvl(sum(late_{seconds}), 0) AS late_trips,
-            sum(late_{seconds}) / sum(trips) AS late_share,
-            count_if(late_{seconds} > 0) AS pairs_affected
-        )"""
+    """For each watermark delay: how many trips, of how many zone pairs, it would lose."""
+    lag_ms = F.col("latest_ms") - F.col("last_ms")
+    late_counts = (
+        F.count_if(lag_ms > seconds * clock.SECOND_MS).alias(f"late_{seconds}")
         for seconds in delay_seconds
     )
-    sweep = per_pair.selectExpr(f"array({', '.join(summaries)}) AS delays")
-    return sweep.selectExpr("inline(delays)")
+    arrivals = _arrivals(messages, timedelta(0))
+    per_pair = arrivals.groupBy(*PAIR).agg(F.count("*").alias("trips"), *late_counts)
 
+    def summary(seconds: int) -> Column:
+        late = F.col(f"late_{seconds}")
+        return F.struct(
+            F.lit(seconds).alias("delay_seconds"),
+            sum_or_zero("trips").alias("total_trips"),
+            sum_or_zero(late).alias("late_trips"),
+            (F.sum(late) / F.sum("trips")).alias("late_share"),
+            F.count_if(late > 0).alias("pairs_affected"),
+        )
 
-def watermark_jumps(
-    spark: SparkSession, data_dir: str, delay: timedelta = DEFAULT_DELAY
-) -> DataFrame:
-    """The messages that pushed the watermark past other trips, which exposes clocks running ahead.
+    swept = per_pair.agg(F.array(*map(summary, delay_seconds)).alias("summaries"))
+    return swept.select(F.inline("summaries"))
+
+
+def blame_late_trips(messages: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
+    """The messages that pushed the watermark past other trips, with the ``trips_made_late``.
 
     A late trip is blamed on the first message with the greatest drop-off before it. Both are
     grouped under that drop-off, so no join is needed, and a message to blame for millions of trips
-    is counted map-side.
+    is counted map-side. ``lead_ms`` is positive where a drop-off lies after its own message.
     """
-    arrivals = _arrivals(spark, data_dir, delay, f"{clock.epoch_ms('appended_at')} AS stored_ms")
-    involved = arrivals.where("is_late OR latest_ms IS NULL OR last_ms > latest_ms")
-    of_culprit = ["msg_offset", *PAIR, "stored_ms"]
-    jumps = aggregate(
-        involved,
-        ["greatest(last_ms, latest_ms) AS dropoff_ms"],
-        "count_if(is_late) AS trips_made_late",
-        *(f"max(IF(is_late, NULL, {name})) AS {name}" for name in of_culprit),
+    arrivals = _arrivals(messages, delay, "appended_at")
+    moves_watermark = F.isnull("latest_ms") | (F.col("last_ms") > F.col("latest_ms"))
+    of_culprit = (
+        F.max(F.when(moves_watermark, F.col(name))).alias(name)
+        for name in ("msg_offset", *PAIR, "appended_at")
     )
-    return jumps.where("trips_made_late > 0").selectExpr(
+    jumps = (
+        arrivals.where(F.col("is_late") | moves_watermark)
+        .groupBy(F.greatest("last_ms", "latest_ms").alias("dropoff_ms"))
+        .agg(F.count_if("is_late").alias("trips_made_late"), *of_culprit)
+    )
+    return jumps.where(F.col("trips_made_late") > 0).select(
         "msg_offset",
         *PAIR,
-        f"{clock.clock_time('dropoff_ms')} AS dropoff_time",
-        "dropoff_ms - stored_ms AS lead_ms",
+        clock.from_epoch_ms("dropoff_ms").alias("dropoff_time"),
+        (F.col("dropoff_ms") - clock.epoch_ms("appended_at")).alias("lead_ms"),
         "trips_made_late",
     )
 
 
-def late_data_impact(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
+def compare_without_late_trips(
+    messages: DataFrame, gap: timedelta = DEFAULT_GAP, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
-    """Per zone pair with late trips: its streaks with and without them, to see what was lost."""
-    spans = _arrivals(spark, data_dir, delay).selectExpr(
+    """Per zone pair with late trips: its number of streaks and its longest, with and without."""
+    cases = F.when(F.col("is_late"), F.lit([True])).otherwise(F.lit([True, False]))
+    spans = _arrivals(messages, delay).select(
         *PAIR,
-        "last_ms AS first_ms",
+        F.col("last_ms").alias("first_ms"),
         "last_ms",
-        "bigint(is_late) AS late",
-        "explode(IF(is_late, array(true), array(true, false))) AS counts_late",
+        F.col("is_late").cast("bigint").alias("late"),
+        F.explode(cases).alias("counts_all"),
+    )
+    streaks = merge_spans(spans, gap, [*PAIR, "counts_all"], {"late": F.sum})
+    counts_all, minutes = F.col("counts_all"), clock.to_minutes(end_ms(gap) - F.col("first_ms"))
+    compared = streaks.groupBy(*PAIR).agg(
+        F.sum("late").alias("late_trips"),
+        F.count_if(counts_all).alias("streaks_all"),
+        F.count_if(~counts_all).alias("streaks_on_time"),
+        F.max(F.when(counts_all, minutes)).alias("longest_all_minutes"),
+        F.max(F.when(~counts_all, minutes)).alias("longest_on_time_minutes"),
+    )
+    return compared.where(F.col("late_trips") > 0)
+
+
+def profile_delivery_lag(messages: DataFrame) -> DataFrame:
+    """Per day of arrival: how long after their drop-off trips reached the topic, in seconds.
+
+    Quantiles are exact. ``early_trips`` were stored before their drop-off, so their clock ran ahead.
+    """
+    lag_ms = clock.epoch_ms("appended_at") - clock.epoch_ms(DROPOFF)
+    lags = materialize(
+        decode_trips(messages).select(
+            clock.date_of("appended_at").alias("arrival_date"),
+            (lag_ms / clock.SECOND_MS).alias("value"),
+        )
+    ).dropna()
+    counts = lags.groupBy("arrival_date").agg(
+        F.count("*").alias("trip_rows"),
+        F.count_if(F.col("value") < 0).alias("early_trips"),
+        F.max("value").alias("max_seconds"),
+    )
+    quantiles = exact_quantiles(lags, ["arrival_date"], _LAG_QUANTILES)
+    return counts.join(quantiles, "arrival_date").select(
+        "arrival_date", "trip_rows", "early_trips", *_LAG_QUANTILES, "max_seconds"
+    )
+
+
+def _arrivals(messages: DataFrame, delay: timedelta, *extra: str) -> DataFrame:
+    """The topic's trips with the watermark that each of them met. Payloads are decoded once."""
+    decoded = decode_trips(messages).select(
+        "msg_offset", *pair_columns(), clock.epoch_ms(DROPOFF).alias("last_ms"), *extra
     )
-    streaks = merge_spans(spans, gap, [*PAIR, "counts_late"], {"late": "sum"})
-    length = clock.minutes(f"last_ms + {gap_millis(gap)} - first_ms")
-    return aggregate(
-        streaks,
-        PAIR,
-        "sum(late) AS late_trips",
-        "count_if(counts_late) AS streaks_all",
-        "count_if(NOT counts_late) AS streaks_on_time",
-        f"max(IF(counts_late, {length}, NULL)) AS longest_all_minutes",
-        f"max(IF(counts_late, NULL, {length})) AS longest_on_time_minutes",
-    ).where("late_trips > 0")
+    arrivals = materialize(decoded).where(F.isnotnull("last_ms"))
+    return with_watermark(arrivals, offset_ranges(arrivals), delay)

@@ -1,120 +1,98 @@
-"""What the trip topic carries: its trips, the health of their fields, and its keys."""
+"""What the trip topic carries: its trips, the health of their fields, and its keys.
+
+A ``messages`` argument holds the rows of a topic, in any order.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
-from streakline.operators.messages import (
-    decode_trips,
-    parse_payloads,
-    read_messages,
-    trip_message,
-)
+from streakline.operators.messages import parse_payloads, read_messages
 from streakline.operators.ordering import number_rows
-from streakline.operators.trips import project_trips, trips_from_text
-from streakline.schema import DROPOFF, TRIP_COLUMNS, TRIP_FIELDS
-from streakline.sources.tables import load_messages, load_table
-from streakline.sources.trip_files import TripFiles
+from streakline.operators.trips import dropoff_date, with_trip_columns
+from streakline.schema import TRIP_COLUMNS, TRIP_FIELDS
 from streakline.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The texts of an empty value. Spark hands on a bare NaN as the text "NaN", quotes included.
+_EMPTY_TEXTS = ("", "NaN", '"NaN"')
 
-def encode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived trip beside the JSON message that the trip topic would carry for it."""
-    trips = project_trips(load_table(spark, data_dir, "trips"))
-    return trips.selectExpr("*", f"{trip_message()} AS message")
-
-
-def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips on the topic, decoded forgivingly; messages that are no JSON object are counted.
 
-    A missing or unreadable field is null and leaves the rest of its trip intact.
-    """
-    decoded = materialize(
-        read_messages(load_messages(spark, data_dir)).selectExpr(
-            "msg_offset", *TRIP_COLUMNS, "document IS NULL AS is_skipped"
-        )
-    )
-    log.info("skipped %d messages that are no JSON object", decoded.where("is_skipped").count())
-    return decoded.where("NOT is_skipped").drop("is_skipped")
-
-
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that are one JSON object, with all its top-level members in ``document``."""
-    parsed = parse_payloads(load_messages(spark, data_dir), "map<string, string>")
-    return parsed.where("document IS NOT NULL")
+def decode_and_count_skipped(messages: DataFrame) -> DataFrame:
+    """``msg_offset`` and the seven trip columns of each JSON object; logs how many were none."""
+    seen = Observation()
+    read = read_messages(messages).select("msg_offset", *TRIP_COLUMNS, "is_malformed")
+    stored = materialize(read.observe(seen, F.count_if("is_malformed").alias("skipped")))
+    log.info("skipped %d messages that are no JSON object", seen.get["skipped"])
+    return stored.where(~F.col("is_malformed")).drop("is_malformed")
 
 
-def message_field_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What forgiving decoding hides: how often each trip field is absent, empty or unreadable."""
+def field_health(messages: DataFrame) -> DataFrame:
+    """Per trip field: how many JSON objects omit it, leave it empty, garble it or carry it."""
     # A parsed map keeps repeated keys. Looking from the end finds the value that decoding takes.
-    members = _objects(spark, data_dir).selectExpr(
-        "reverse(map_keys(document)) AS keys", "reverse(map_values(document)) AS members"
+    members = _json_objects(messages).select(
+        F.reverse(F.map_keys("document")).alias("keys"),
+        F.reverse(F.map_values("document")).alias("texts"),
     )
-    texts = {field: f"text_of_{field}" for field in TRIP_FIELDS}
-    found = members.selectExpr(
-        "keys",
-        *(
-            f"get(members, int(array_position(keys, '{field}')) - 1) AS {text}"
-            for field, text in texts.items()
-        ),
+    located = members.withColumns(
+        {f"index_{field}": F.array_position("keys", field).cast("int") - 1 for field in TRIP_FIELDS}
     )
+    texts = {field: F.get("texts", f"index_{field}") for field in TRIP_FIELDS}
+
+    def counts(field: str) -> Column:
+        is_absent = F.col(f"index_{field}") < 0
+        has_no_text = texts[field].isNull() | F.trim(texts[field]).isin(*_EMPTY_TEXTS)
+        return F.struct(
+            F.lit(field).alias("field_name"),
+            F.count_if(is_absent).alias("absent_count"),
+            F.count_if(has_no_text & ~is_absent).alias("empty_count"),
+            F.count_if(~has_no_text & F.isnull(field.lower())).alias("unreadable_count"),
+            F.count(field.lower()).alias("readable_count"),
+        )
 
-    def counts(field: str) -> str:
-        # Spark hands on a bare NaN as the text "NaN", quotes included.
-        is_empty = f"""nvl(trim({texts[field]}), '') IN ('', 'NaN', '"NaN"')"""
-        return f"""struct(
-            '{field}' AS field_name,
-            count_if(NOT array_contains(keys, '{field}')) AS absent_count,
-            count_if(array_contains(keys, '{field}') AND {is_empty}) AS empty_count,
-            count_if(NOT {is_empty} AND {field.lower()} IS NULL) AS unreadable_count,
-            count({field.lower()}) AS readable_count
-        )"""
-
-    return (
-        trips_from_text(found, texts, *found.columns)
-        .selectExpr(f"array({', '.join(map(counts, TRIP_FIELDS))}) AS fields")
-        .selectExpr("inline(fields)")
-    )
+    per_field = F.array(*map(counts, TRIP_FIELDS)).alias("per_field")
+    return with_trip_columns(located, texts).agg(per_field).select(F.inline("per_field"))
 
 
-def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift: every top-level JSON key that producers send, how often, and from when."""
-    keys = _objects(spark, data_dir).selectExpr(
-        "msg_offset", "appended_at", "explode(array_distinct(map_keys(document))) AS json_key"
-    )
-    return aggregate(
-        keys,
-        ["json_key"],
-        "count(*) AS message_count",
-        "min(msg_offset) AS first_offset",
-        "max(msg_offset) AS last_offset",
-        "min(appended_at) AS first_seen",
-        f"json_key IN {tuple(TRIP_FIELDS)} AS is_expected",
+def key_drift(messages: DataFrame) -> DataFrame:
+    """Per top-level JSON key: how many messages have it, where it first and last appeared."""
+    keys = F.explode(F.array_distinct(F.map_keys("document")))
+    return (
+        _json_objects(messages)
+        .withColumn("json_key", keys)
+        .groupBy("json_key")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.min("appended_at").alias("first_seen"),
+        )
+        .withColumn("is_expected", F.col("json_key").isin(*TRIP_FIELDS))
     )
 
 
-def publish_progress(spark: SparkSession, data_dir: str, every: int = 10_000) -> DataFrame:
-    """A publisher's progress, rebuilt from the topic at every 10,000th message and at the last."""
-    messages = load_table(spark, data_dir, "trip_messages").drop("payload")
-    numbered = number_rows(messages, ["msg_offset"], "records_sent")
-    whole_run = messages.selectExpr(
-        "struct(count(*) AS messages, min_by(appended_at, msg_offset) AS began)"
+def progress_marks(messages: DataFrame, every: int = 10_000) -> DataFrame:
+    """Percent done, elapsed time and throughput at each ``every``-th message and at the last."""
+    arrivals = messages.select("msg_offset", "appended_at")
+    whole_run = F.struct(
+        F.count("*").alias("messages"), F.min_by("appended_at", "msg_offset").alias("began")
     )
-    elapsed = "((appended_at - run.began) div INTERVAL '0.000001' SECOND) / 1e6"
+    numbered = number_rows(arrivals, ["msg_offset"], "records_sent")
+    sent, total = F.col("records_sent"), F.col("run.messages")
+    elapsed = clock.seconds_between("run.began", "appended_at")
     return (
-        numbered.withColumn("run", whole_run.scalar())
-        .where(f"records_sent % {every:d} = 0 OR records_sent = run.messages")
-        .selectExpr(
-            "records_sent",
+        numbered.withColumn("run", arrivals.select(whole_run).scalar())
+        .where((sent % every == 0) | (sent == total))
+        .select(
+            sent,
             "msg_offset",
-            "100D * records_sent / run.messages AS percent_done",
-            f"replace({clock.clock_text('appended_at', 6)}, ' ', 'T') AS appended_iso",
-            f"{elapsed} AS elapsed_seconds",
-            "IF(elapsed_seconds > 0, records_sent / elapsed_seconds, NULL) AS records_per_second",
+            (100.0 * sent / total).alias("percent_done"),
+            clock.to_iso_text("appended_at").alias("appended_iso"),
+            elapsed.alias("elapsed_seconds"),
+            F.when(elapsed > 0, sent / elapsed).alias("records_per_second"),
         )
     )
 
@@ -124,24 +102,22 @@ def reconcile(file_trips: DataFrame, topic_trips: DataFrame) -> DataFrame:
 
     Both sides are counted in one aggregation, so copies of a trip never multiply as in a join.
     """
-    sides = file_trips.selectExpr(*TRIP_COLUMNS, "true AS in_file").unionByName(
-        topic_trips.selectExpr(*TRIP_COLUMNS, "false AS in_file")
+    sides = file_trips.select(*TRIP_COLUMNS, F.lit(True).alias("in_file")).unionByName(
+        topic_trips.select(*TRIP_COLUMNS, F.lit(False).alias("in_file"))
     )
-    copies = aggregate(
-        sides, TRIP_COLUMNS, "count_if(in_file) AS filed", "count_if(NOT in_file) AS sent"
+    copies = sides.groupBy(*TRIP_COLUMNS).agg(
+        F.count_if("in_file").alias("filed"), F.count_if(~F.col("in_file")).alias("sent")
     )
-    return aggregate(
-        copies,
-        [f"date({DROPOFF}) AS dropoff_date"],
-        "sum(filed) AS file_trips",
-        "sum(sent) AS topic_trips",
-        "sum(least(filed, sent)) AS matched_trips",
-        "sum(greatest(filed - sent, 0)) AS missing_trips",
-        "sum(greatest(sent - filed, 0)) AS surplus_trips",
+    filed, sent, matched = F.sum("filed"), F.sum("sent"), F.sum(F.least("filed", "sent"))
+    return copies.groupBy(dropoff_date()).agg(
+        filed.alias("file_trips"),
+        sent.alias("topic_trips"),
+        matched.alias("matched_trips"),
+        (filed - matched).alias("missing_trips"),
+        (sent - matched).alias("surplus_trips"),
     )
 
 
-def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many file trips reached the topic, are missing from it, or are surplus on it."""
-    file_trips = TripFiles.archived(spark, data_dir).trips()
-    return reconcile(file_trips, decode_trips(load_messages(spark, data_dir)))
+def _json_objects(messages: DataFrame) -> DataFrame:
+    """The messages that are one JSON object, with all its top-level members in ``document``."""
+    return parse_payloads(messages, "map<string, string>").where(F.isnotnull("document"))

@@ -57,6 +57,15 @@ SELECT file_name, column_position, column_name,
     count(cell) AS value_count, count(line_no) - count(cell) AS missing_count
 FROM cells GROUP BY file_name, column_position, column_name"""
 
+TRIP_FILE_PROBLEMS_SQL = f"""WITH {FILES}
+SELECT file_name, line_no,
+    CASE WHEN fields IS NULL THEN 'broken quoting' ELSE 'more fields than the header' END AS problem,
+    line_text
+FROM records WHERE is_rejected AND len(missing) = 0
+UNION ALL
+SELECT file_name, NULL, 'lacks ' || array_to_string(missing, ', '), NULL
+FROM headers WHERE len(missing) > 0"""
+
 DECODE_TRIP_MESSAGES_SQL = f"WITH {TOPIC} SELECT msg_offset, {SEVEN} FROM decoded"
 
 MESSAGE_FIELD_HEALTH_SQL = f"""WITH {TOPIC},
@@ -152,3 +161,11 @@ SELECT c.pu_location, c.do_location, late_trips, c.streaks AS streaks_all,
     coalesce(p.streaks, 0) AS streaks_on_time, c.longest AS longest_all_minutes,
     p.longest AS longest_on_time_minutes
 FROM complete c LEFT JOIN punctual p ON {same_pair("c", "p")} WHERE late_trips > 0"""
+
+DAILY_DELIVERY_LAG_SQL = f"""WITH {TOPIC},
+lags AS (SELECT *, {ms_between("t", cut("appended_at"))} / 1000 AS seconds FROM arrivals)
+SELECT appended_at::DATE AS arrival_date, count(*) AS trip_rows,
+    count(*) FILTER (seconds < 0) AS early_trips, quantile_cont(seconds, 0.5) AS median_seconds,
+    quantile_cont(seconds, 0.9) AS p90_seconds, quantile_cont(seconds, 0.99) AS p99_seconds,
+    max(seconds) AS max_seconds
+FROM lags GROUP BY ALL"""

@@ -1,176 +1,31 @@
 """Every ready-made query by name. Each takes a session and the folder that holds the tables."""
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from streakline.audits.archive import approx_active_pairs, approx_trips_profile, daily_trip_profile
-from streakline.audits.files import trip_file_column_types, trip_file_head, trip_file_shapes
-from streakline.audits.lateness import (
-    late_data_impact,
-    late_messages,
-    watermark_delay_sweep,
-    watermark_jumps,
-)
-from streakline.audits.messages import (
-    decode_trip_messages,
-    encode_trip_messages,
-    message_field_health,
-    message_key_drift,
-    publish_progress,
-    publish_reconciliation,
-)
-from streakline.jobs.chain import files_to_longest_streaks
-from streakline.jobs.explore import explore_trip_files
-from streakline.jobs.landing import landing_zone_setup
-from streakline.jobs.load import load_trip_files_by_day
-from streakline.jobs.publish import (
-    publish_in_event_order,
-    publish_timing_report,
-    publish_trip_files,
-)
-from streakline.jobs.upkeep import incremental_streaks, merge_late_trips
-from streakline.jobs.validate import validate_trips
-from streakline.models.continuation import streak_continuation_model
-from streakline.models.demand import zone_demand_forecast
-from streakline.models.rhythms import pair_rhythm_clusters
-from streakline.models.tips import tip_model
-from streakline.plans.distributions import (
-    approx_streak_quantiles,
-    streak_duration_histogram,
-    streak_gap_sweep,
-    streaks_by_hour_of_week,
-)
-from streakline.plans.network import streak_clusters, zone_flow_rank
-from streakline.plans.pairs import (
-    pair_busiest_window,
-    pair_gap_profile,
-    pair_streak_summary,
-    pair_trip_totals,
-    streak_record_history,
-    unusual_streaks,
-)
-from streakline.plans.rankings import (
-    daily_top_streaks,
-    district_streak_leaderboard,
-    longest_streaks,
-    pair_longest_streak,
-    top_streaks,
-    weekly_pair_rank_moves,
-)
-from streakline.plans.streaks import (
-    district_streaks,
-    long_streak_spans,
-    pickup_zone_streaks,
-    session_streaks,
-    streak_change_feed,
-    streaks_without_repeats,
-    trip_streak_membership,
-    trips_projection,
-)
-from streakline.plans.timeline import (
-    daily_streak_coverage,
-    feed_silences,
-    opposite_streak_overlaps,
-    peak_open_streaks,
-)
-from streakline.streaming.alerts import stream_streak_alerts
-from streakline.streaming.ingest import stream_drop_resent_trips, stream_ingest_trips
-from streakline.streaming.live import live_session_streaks
-from streakline.streaming.monitors import approx_hot_pairs, stream_ingest_metrics
-from streakline.streaming.replay import stream_replay_streaks
-from streakline.streaming.streaks import (
-    stream_open_streaks,
-    stream_pair_leaderboard,
-    stream_session_streaks,
-    stream_streaks_restart,
-    stream_streaks_to_landing,
-    stream_streaks_to_topic,
-    stream_streaks_with_stragglers,
-)
-from streakline.streaming.windows import (
-    stream_sliding_district_arrivals,
-    stream_tumbling_pair_totals,
-)
+from streakline.audits import queries as audits
+from streakline.jobs import queries as jobs
+from streakline.models import queries as models
+from streakline.plans import queries as plans
+from streakline.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    query.__name__: query
-    for query in (
-        trips_projection,
-        session_streaks,
-        long_streak_spans,
-        streaks_without_repeats,
-        pickup_zone_streaks,
-        district_streaks,
-        trip_streak_membership,
-        streak_change_feed,
-        streak_duration_histogram,
-        streaks_by_hour_of_week,
-        approx_streak_quantiles,
-        streak_gap_sweep,
-        streak_clusters,
-        zone_flow_rank,
-        pair_trip_totals,
-        pair_streak_summary,
-        pair_gap_profile,
-        pair_busiest_window,
-        streak_record_history,
-        unusual_streaks,
-        longest_streaks,
-        top_streaks,
-        pair_longest_streak,
-        daily_top_streaks,
-        district_streak_leaderboard,
-        weekly_pair_rank_moves,
-        feed_silences,
-        peak_open_streaks,
-        daily_streak_coverage,
-        opposite_streak_overlaps,
-        daily_trip_profile,
-        approx_trips_profile,
-        approx_active_pairs,
-        trip_file_shapes,
-        trip_file_column_types,
-        trip_file_head,
-        late_messages,
-        watermark_delay_sweep,
-        watermark_jumps,
-        late_data_impact,
-        encode_trip_messages,
-        decode_trip_messages,
-        message_field_health,
-        message_key_drift,
-        publish_progress,
-        publish_reconciliation,
-        files_to_longest_streaks,
-        explore_trip_files,
-        landing_zone_setup,
-        load_trip_files_by_day,
-        publish_trip_files,
-        publish_timing_report,
-        publish_in_event_order,
-        incremental_streaks,
-        merge_late_trips,
-        validate_trips,
-        stream_session_streaks,
-        stream_open_streaks,
-        stream_streaks_to_topic,
-        stream_pair_leaderboard,
-        stream_streaks_with_stragglers,
-        stream_streaks_to_landing,
-        stream_streaks_restart,
-        stream_streak_alerts,
-        stream_ingest_trips,
-        stream_drop_resent_trips,
-        live_session_streaks,
-        stream_ingest_metrics,
-        approx_hot_pairs,
-        stream_replay_streaks,
-        stream_tumbling_pair_totals,
-        stream_sliding_district_arrivals,
-        streak_continuation_model,
-        zone_demand_forecast,
-        pair_rhythm_clusters,
-        tip_model,
-    )
+Query = Callable[..., DataFrame]
+
+
+def _public_functions(module: ModuleType) -> dict[str, Query]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {
+        name: function
+        for name, function in functions
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES: dict[str, Query] = {
+    name: query
+    for module in (plans, streaming, jobs, audits, models)
+    for name, query in _public_functions(module).items()
 }

@@ -1 +1 @@
-"""Builders of Spark SQL expressions: clock arithmetic, lenient values and CSV fields."""
+"""Column expressions: clock arithmetic, lenient value readers, CSV fields and window frames."""

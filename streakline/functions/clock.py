@@ -1,85 +1,114 @@
 """Clock arithmetic that gives the same answer in every session time zone.
 
 Trip times are local clock readings without a zone. Spark's ``date_trunc``, ``date_format`` and
-``timestampdiff`` pass such values through the session time zone, which moves a reading that falls
-into a daylight-saving gap. The expressions here use interval arithmetic and plain milliseconds
-instead. Each function takes and returns Spark SQL text.
+``timestamp_diff`` pass such values through the session time zone, which moves a reading that falls
+into a daylight-saving gap. These functions use intervals and milliseconds since 1970 instead.
 """
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from streakline.functions.columns import ColumnOrName, as_column
+
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
+HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
 
 EPOCH = datetime(1970, 1, 1)
-_ONE_MS = "INTERVAL '0.001' SECOND"
+MILLISECOND = timedelta(milliseconds=1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def millis(span: timedelta) -> int:
     """A Python duration in whole milliseconds."""
-    return span // timedelta(milliseconds=1)
+    return span // MILLISECOND
+
+
+def literal(moment: datetime) -> Column:
+    """A Python clock time as a ``timestamp_ntz``; ``F.lit`` would attach the local zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def interval(span: timedelta) -> Column:
+    """A Python duration as an interval."""
+    return F.expr(f"INTERVAL {span // _MICROSECOND} MICROSECONDS")
+
 
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
 
-def literal(moment: datetime) -> str:
-    """A Python clock time as a ``timestamp_ntz`` literal."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
+def ms_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The whole milliseconds from one timestamp to another."""
+    return _whole_quotient(as_column(end) - as_column(start), interval(MILLISECOND))
 
-def epoch_ms(timestamp: str) -> str:
-    """Milliseconds since 1970, with any smaller fraction cut off.
 
-    ``div`` truncates towards zero, so the count starts in year 1 to cut earlier times downwards too.
-    """
-    since_year_one = f"(({timestamp}) - {literal(datetime.min)}) div {_ONE_MS}"
-    return f"({since_year_one} - {millis(EPOCH - datetime.min)})"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from one timestamp to another, exact to the microsecond."""
+    return _whole_quotient(as_column(end) - as_column(start), interval(_MICROSECOND)) / 1e6
 
 
-def clock_time(ms: str) -> str:
+def epoch_ms(timestamp: ColumnOrName) -> Column:
+    """Milliseconds since 1970, with any smaller fraction cut off."""
+    # Division truncates towards zero. Counting from year 1 cuts times before 1970 downwards too.
+    return ms_between(literal(datetime.min), timestamp) - millis(EPOCH - datetime.min)
+
+
+def from_epoch_ms(ms: ColumnOrName) -> Column:
     """The ``timestamp_ntz`` that lies ``ms`` milliseconds after the start of 1970."""
-    return f"({literal(EPOCH)} + ({ms}) * {_ONE_MS})"
+    return literal(EPOCH) + as_column(ms) * interval(MILLISECOND)
 
 
-def cut_to_ms(timestamp: str) -> str:
+def cut_to_ms(timestamp: ColumnOrName) -> Column:
     """The timestamp without its fraction below a millisecond."""
-    return clock_time(epoch_ms(timestamp))
+    return from_epoch_ms(epoch_ms(timestamp))
+
 
+def period_start(ms: ColumnOrName, width: int | Column) -> Column:
+    """The first millisecond of the period of ``width`` milliseconds that holds ``ms``."""
+    return as_column(ms) - F.pmod(ms, F.lit(width))
 
-def floor_to(ms: str, width: int | str) -> str:
-    """The start of the period of ``width`` milliseconds that holds ``ms``."""
-    return f"(({ms}) - pmod({ms}, {width}))"
 
+def period_no(ms: ColumnOrName, width: int) -> Column:
+    """The number of the period of ``width`` milliseconds that holds ``ms``, from 0 in 1970."""
+    return _whole_quotient(period_start(ms, width), F.lit(width))
 
-def period_no(ms: str, width: int) -> str:
-    """The number of the period of ``width`` milliseconds that holds ``ms``; 1970 starts period 0."""
-    return f"({floor_to(ms, width)} div {width})"
+
+def to_minutes(ms: ColumnOrName) -> Column:
+    """A length in milliseconds as minutes with fraction."""
+    return as_column(ms) / MINUTE_MS
 
 
-def clock_date(ms: str) -> str:
-    """The calendar date of ``ms``."""
-    return f"date_from_unix_date(int({period_no(ms, DAY_MS)}))"
+def date_of(timestamp: ColumnOrName) -> Column:
+    """The calendar date of the timestamp."""
+    return as_column(timestamp).cast("date")
 
 
-def monday_of(timestamp: str) -> str:
+def monday_of(timestamp: ColumnOrName) -> Column:
     """The date of the Monday that begins the timestamp's week."""
-    return f"date_sub(date({timestamp}), weekday(date({timestamp})))"
+    date = date_of(timestamp)
+    return F.date_sub(date, F.weekday(date))
 
 
-def hour_of_week(ms: str) -> str:
-    """0 for Monday 00:00 to 167 for Sunday 23:00. 1970 began on a Thursday, at hour 72."""
-    return f"int(pmod({period_no(ms, HOUR_MS)} + 72, {HOURS_PER_WEEK}))"
+def hour_of_week(timestamp: ColumnOrName) -> Column:
+    """From 0 for Monday 00:00 to 167 for Sunday 23:00."""
+    return F.weekday(date_of(timestamp)) * HOURS_PER_DAY + F.hour(timestamp)
 
 
-def minutes(ms: str) -> str:
-    """A length in milliseconds as minutes with fraction."""
-    return f"(({ms}) / {MINUTE_MS}D)"
+def to_text(timestamp: ColumnOrName) -> Column:
+    """``yyyy-MM-dd HH:mm:ss``, followed by ``.SSS`` only if the second has a fraction."""
+    text = as_column(timestamp).cast("string")
+    return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 3, "0")).otherwise(text)
 
 
-def clock_text(timestamp: str, digits: int) -> str:
-    """``yyyy-MM-dd HH:mm:ss`` followed by exactly ``digits`` digits of fraction."""
-    text = f"string({timestamp})"
-    fraction = f"rpad(split_part({text}, '.', 2), {digits}, '0')"
-    return f"concat(substring_index({text}, '.', 1), '.', {fraction})"
+def to_iso_text(timestamp: ColumnOrName) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSSSSS``."""
+    parts = F.split(as_column(timestamp).cast("string"), "[ .]")
+    fraction = F.rpad(F.coalesce(F.get(parts, 2), F.lit("")), 6, "0")
+    return F.concat(parts[0], F.lit("T"), parts[1], F.lit("."), fraction)

@@ -4,21 +4,25 @@
 Trip files differ in layout and such lines must be reported, so lines are split by expression.
 """
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A field is either wholly quoted, with "" for a quote inside, or free of quotes. Possessive
+# quantifiers keep matching linear and off the stack, however long the field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def is_blank(line: str) -> str:
-    """Whether the text is null, empty or only spaces."""
-    return f"({line} IS NULL OR trim({line}) = '')"
+def split_fields(line: Column) -> Column:
+    """The fields of the line as an array, still in their quotes; null if the quoting is broken."""
+    matched_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_WELL_QUOTED_LINE), matched_fields
+    )
 
 
-def split_fields(line: str) -> str:
-    """The unquoted fields of the line as an array; null if its quoting is broken."""
-    quoted_fields = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
-    unquote = """f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_WELL_QUOTED_LINE}' THEN transform({quoted_fields}, {unquote})
-    END"""
+def unquote(field: Column) -> Column:
+    """The text of one of the ``split_fields``."""
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

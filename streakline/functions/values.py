@@ -1,52 +1,54 @@
 """Lenient readers for single values: whatever cannot be read is null, never an error.
 
-Each function takes and returns Spark SQL text. Spark's own casts accept more than a trip may hold
-(``1d``, ``0x1p3``, a bare year), so the spelling is checked before the cast.
+Spark's own casts accept more than a trip may hold (``1d``, ``0x1p3``, a bare year), so the spelling
+is checked before the cast. Spaces before and after a value are allowed.
 """
 
-from collections.abc import Iterable
+import math
 
-_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_INTEGER = r"^ *[+-]?\d++ *\z"
-_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)? *\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from streakline.functions.columns import ColumnOrName, as_column
 
-def finite(number: str) -> str:
+_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_INTEGER = r"\A *+[+-]?\d++ *+\z"
+_TIME = r"\A *+(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)? *+\z"
+_LENGTH_TO_MILLISECOND = len("yyyy-MM-dd HH:mm:ss.SSS")
+
+
+def finite(number: ColumnOrName) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+    return F.when(F.abs(number) < math.inf, as_column(number))
 
 
-def whole(number: str) -> str:
+def whole_int(number: ColumnOrName) -> Column:
     """A double as a 32-bit integer; null if it has a fraction or does not fit."""
-    return f"IF({number} = rint({number}), try_cast({number} AS int), NULL)"
+    number = as_column(number)
+    return F.when(number == F.rint(number), number.try_cast("int"))
+
+
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text is null, empty or only spaces."""
+    return F.isnull(text) | (F.trim(text) == "")
 
 
-def is_number(text: str) -> str:
+def is_number(text: Column) -> Column:
     """Whether the text is a decimal number; sign, exponent and forms like ``.90`` are allowed."""
-    return f"({text} RLIKE r'{_NUMBER}')"
+    return text.rlike(_NUMBER)
 
 
-def is_bigint(text: str) -> str:
+def is_bigint(text: Column) -> Column:
     """Whether the text is digits with an optional sign and fits 64 bits."""
-    return f"({text} RLIKE r'{_INTEGER}' AND try_cast({text} AS bigint) IS NOT NULL)"
+    return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
 
 
-def read_number(text: str) -> str:
+def read_number(text: Column) -> Column:
     """The decimal number in the text, as a double."""
-    return f"IF({is_number(text)}, try_cast({text} AS double), NULL)"
+    return F.when(is_number(text), text.try_cast("double"))
 
 
-def read_time(text: str) -> str:
+def read_time(text: Column) -> Column:
     """The valid ``yyyy-MM-dd HH:mm:ss`` time in the text, any fraction cut to milliseconds."""
-    to_millisecond = f"left(trim({text}), 23)"
-    return f"IF({text} RLIKE r'{_TIME}', try_cast({to_millisecond} AS timestamp_ntz), NULL)"
-
-
-def bigint(value: int | None) -> str:
-    """A Python integer, or None, as a ``bigint`` literal."""
-    return "bigint(NULL)" if value is None else f"{value:d}L"
-
-
-def bigint_array(values: Iterable[int | None]) -> str:
-    """Python integers as an ``array<bigint>`` literal."""
-    return f"cast(array({', '.join(map(bigint, values))}) AS array<bigint>)"
+    to_millisecond = F.substring(F.trim(text), 1, _LENGTH_TO_MILLISECOND)
+    return F.when(text.rlike(_TIME), to_millisecond.try_cast("timestamp_ntz"))

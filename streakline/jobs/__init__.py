@@ -1 +1,5 @@
-"""Batch jobs that publish, load or maintain stored data."""
+"""Batch jobs that publish, load or maintain stored data.
+
+``queries`` runs the jobs that read tables on a data folder, and ``sql`` states what they must
+return. The jobs that read delivered files are run from the command line.
+"""

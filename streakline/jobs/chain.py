@@ -1,41 +1,30 @@
 """The whole way in one run: files to topic, topic to streaks, streaks to a ranking."""
 
 from datetime import timedelta
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from streakline.jobs.publish import publish_files
 from streakline.operators.ranking import rank_pairs
 from streakline.schema import DEFAULT_GAP, STREAK_SCHEMA
 from streakline.sources.topics import FolderTopic
 from streakline.sources.trip_files import TripFiles
-from streakline.storage.scratch import scratch_path
+from streakline.storage.folders import unique_name
 from streakline.storage.tables import LandingTable
 from streakline.streaming.replay import ReplayJob
 
+STREAKS_TABLE = "landed_streaks"
 
-def run_chain(
-    spark: SparkSession,
-    files: TripFiles,
-    work_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    table_name: str = "landed_streaks",
-) -> DataFrame:
+
+def run_chain(files: TripFiles, work_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """Publish the files, replay the topic into a reset landing table, and rank its zone pairs.
 
     Each run takes a new folder below ``work_dir``, so it always starts from an empty topic.
     """
-    run_dir = f"{work_dir}/run-{uuid4().hex[:12]}"
-    landing = LandingTable.recreate(spark, table_name, run_dir, STREAK_SCHEMA)
+    spark = files.lines.sparkSession
+    run_dir = f"{work_dir}/{unique_name('run')}"
+    landing = LandingTable.recreate(spark, STREAKS_TABLE, run_dir, STREAK_SCHEMA)
     topic = FolderTopic(spark, f"{run_dir}/topic")
     publish_files(files, topic, problems_path=f"{run_dir}/problems")
     ReplayJob(topic, landing, f"{run_dir}/state", gap).run()
     return rank_pairs(landing.read())
-
-
-def files_to_longest_streaks(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """From gzip trip files, through a topic and a landing table, to pairs ranked by streak."""
-    return run_chain(spark, TripFiles.restored(spark, data_dir), scratch_path(spark, "chain"), gap)

@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import sum_or_zero
 from streakline.operators.messages import trip_message
 from streakline.operators.statistics import STATISTICS, profile
 from streakline.schema import NUMERIC_FIELDS, TRIP_COLUMNS
@@ -21,35 +22,31 @@ def explore(files: TripFiles) -> DataFrame:
     """Log the files' layouts and first trips, and return exact statistics of the numeric fields."""
     _log_layouts(files)
     trips = materialize(files.trips())
-    selected = trips.selectExpr(*TRIP_COLUMNS)
+    selected = trips.select(*TRIP_COLUMNS)
     log.info("kept %d trips with %d columns", selected.count(), len(selected.columns))
     log.info("column types: %s", ", ".join(f"{name} {kind}" for name, kind in selected.dtypes))
-
-    in_file_order = trips.orderBy("file_name", "line_no").limit(_TRIPS_LOGGED)
-    first = in_file_order.selectExpr(trip_message(), *TRIP_COLUMNS).collect()
-    for number, (_, *values) in enumerate(first, start=1):
-        log.info("trip %d: %s", number, ", ".join(map(str, values)))
-    if first:
-        log.info("first trip as a message: %s", first[0][0])
-
+    _log_first_trips(trips)
     statistics = profile(selected, [], NUMERIC_FIELDS)
-    return statistics.selectExpr("column_name", "row_count", "value_count", *STATISTICS)
+    return statistics.select("column_name", "row_count", "value_count", *STATISTICS)
 
 
 def _log_layouts(files: TripFiles) -> None:
     """Log the size of the files before any selection, summed over those with the same header."""
-    sizes = aggregate(files.data_lines(), ["file_name"], "count(*) AS lines")
-    layouts = aggregate(
-        files.headers.join(sizes, "file_name", "left"),
-        ["columns"],
-        "count(*) AS files",
-        "nvl(sum(lines), 0) AS lines",
+    sizes = files.data_lines().groupBy("file_name").count()
+    layouts = (
+        files.headers.join(sizes, "file_name", "left")
+        .groupBy("columns")
+        .agg(F.count("*").alias("files"), sum_or_zero("count").alias("lines"))
     )
-    for columns, count, lines in layouts.orderBy("lines", ascending=False).take(_LAYOUTS_LOGGED):
+    for columns, file_count, lines in layouts.orderBy(F.desc("lines")).take(_LAYOUTS_LOGGED):
         names = ", ".join(columns)
-        log.info("%d rows in %d files with %d columns: %s", lines, count, len(columns), names)
+        log.info("%d rows in %d files with %d columns: %s", lines, file_count, len(columns), names)
 
 
-def explore_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explore the gzip trip files: log their size, types and first rows; return statistics."""
-    return explore(TripFiles.restored(spark, data_dir))
+def _log_first_trips(trips: DataFrame) -> None:
+    in_file_order = trips.orderBy("file_name", "line_no").limit(_TRIPS_LOGGED)
+    first = in_file_order.select(trip_message().alias("message"), *TRIP_COLUMNS).collect()
+    for number, (_, *values) in enumerate(first, start=1):
+        log.info("trip %d: %s", number, ", ".join(map(str, values)))
+    if first:
+        log.info("first trip as a message: %s", first[0].message)

@@ -3,44 +3,43 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate
+from streakline.functions import clock
 from streakline.schema import LANDING_SCHEMA
-from streakline.sources.tables import load_table
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import Batch, LandingTable
+from streakline.storage.tables import BatchId, LandingTable
 
 log = logging.getLogger(__name__)
 
 EVENTS_TABLE = "processed_events"
 
+_ROWS_LOGGED = 5
+
 
 def set_up_landing_zone(
-    spark: SparkSession, parent: str, events: DataFrame | None = None, name: str = EVENTS_TABLE
+    spark: SparkSession, parent: str, events: DataFrame | None = None
 ) -> LandingTable:
     """Replace the two-column landing table by an empty one below ``parent``; load ``events``."""
-    table = LandingTable.recreate(spark, name, parent, LANDING_SCHEMA)
+    table = LandingTable.recreate(spark, EVENTS_TABLE, parent, LANDING_SCHEMA)
     _log_first_rows(table)
     if events is not None:
-        table.append(events.to(table.read().schema), Batch.unique())
+        table.append(events.to(table.read().schema), BatchId.unique())
         _log_first_rows(table)
     return table
 
 
-def _log_first_rows(table: LandingTable) -> None:
-    rows = table.read().selectExpr("to_json(struct(*))").take(5)
-    log.info("%s begins with %d rows %s", table.name, len(rows), " ".join(row[0] for row in rows))
+def events_by_day(table: LandingTable) -> DataFrame:
+    """What the landing table holds for each date."""
+    days = table.read().groupBy(clock.date_of("event_timestamp").alias("event_date"))
+    return days.agg(
+        F.count("*").alias("row_count"),
+        F.count("test_data").alias("value_count"),
+        F.sum("test_data").alias("value_sum"),
+        F.min("event_timestamp").alias("first_event"),
+        F.max("event_timestamp").alias("last_event"),
+    )
 
 
-def landing_zone_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop and recreate the landing table, load the waiting events and total it by day."""
-    events = load_table(spark, data_dir, "landing_events")
-    return aggregate(
-        set_up_landing_zone(spark, scratch_path(spark, "landing"), events).read(),
-        ["date(event_timestamp) AS event_date"],
-        "count(*) AS row_count",
-        "count(test_data) AS value_count",
-        "sum(test_data) AS value_sum",
-        "min(event_timestamp) AS first_event",
-        "max(event_timestamp) AS last_event",
-    )
+def _log_first_rows(table: LandingTable) -> None:
+    rows = table.read().select(F.to_json(F.struct("*"))).take(_ROWS_LOGGED)
+    log.info("%s begins with %d rows %s", table.name, len(rows), " ".join(row[0] for row in rows))

@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate, cache_scope
-from streakline.schema import DROPOFF, TRIP_COLUMNS, TRIP_SCHEMA
+from streakline.operators.frames import cache_scope
+from streakline.operators.trips import dropoff_date
+from streakline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from streakline.sources.trip_files import TripFiles
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import Batch, RevisedTable
+from streakline.storage.tables import BatchId, VersionedTable
 
 
-def open_trip_table(spark: SparkSession, path: str) -> RevisedTable:
-    """The table of loaded trips, each with the ``file_name`` that it came from."""
-    day = f"nvl(string(date({DROPOFF})), 'unknown')"
-    return RevisedTable(spark, path, f"file_name string, {TRIP_SCHEMA}", day)
+def open_trip_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of loaded trips, each with its ``file_name`` and ``dropoff_date``."""
+    day = F.coalesce(F.col("dropoff_date").cast("string"), F.lit("unknown"))
+    return VersionedTable(spark, path, f"file_name string, {TRIP_SCHEMA}, dropoff_date date", day)
 
 
-def load_files(files: TripFiles, table: RevisedTable, problems_path: str | None = None) -> None:
+def load_files(files: TripFiles, table: VersionedTable, problems_path: str | None = None) -> None:
     """Store the files' trips in place of any that were loaded under the same file names.
 
     Only the days on which these files have trips, now or before, are rewritten. A refused file
     leaves its earlier rows alone.
     """
     files.report_problems(problems_path)
-    trips = files.trips().selectExpr("file_name", *TRIP_COLUMNS)
+    trips = files.trips().select("file_name", *TRIP_COLUMNS, dropoff_date())
     if not table.latest().partitions:
-        table.replace(trips, Batch.unique())
+        table.replace(_balanced(trips), BatchId.unique())
         return
     names = files.accepted_names()
-    with cache_scope() as keep:
+    with cache_scope() as cache:
         superseded = table.read().join(names, "file_name", "left_semi")
-        days = table.partitions_of(keep(trips).unionByName(superseded))
+        days = table.partitions_of(cache(trips).unionByName(superseded))
+        # The other files' rows are read from files of one day each, so they need no shuffle.
         others = table.read(days).join(names, "file_name", "left_anti")
-        table.replace(others.unionByName(trips), Batch.unique(), days)
-
-
-def load_trip_files_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all trip files, load the first again as a redelivery, and total the table by day."""
-    files = TripFiles.restored(spark, data_dir)
-    table = open_trip_table(spark, scratch_path(spark, "trips-by-day"))
-    load_files(files, table)
-    for (name,) in files.accepted_names().orderBy("file_name").take(1):
-        load_files(TripFiles(files.lines.where(F.col("file_name") == name)), table)
-    return aggregate(
-        table.read(),
-        ["file_name", f"date({DROPOFF}) AS dropoff_date"],
-        "count(*) AS trip_rows",
-        "sum(passenger_count) AS total_passengers",
-        "sum(trip_distance) AS total_distance",
-        "sum(tip_amount) AS total_tips",
+        table.replace(others.unionByName(_balanced(trips)), BatchId.unique(), days)
+
+
+def totals_by_file_and_day(table: VersionedTable) -> DataFrame:
+    """What the trip table holds from each file for each drop-off date."""
+    groups = table.read().groupBy("file_name", "dropoff_date")
+    return groups.agg(
+        F.count("*").alias("trip_rows"),
+        F.sum("passenger_count").alias("total_passengers"),
+        F.sum("trip_distance").alias("total_distance"),
+        F.sum("tip_amount").alias("total_tips"),
     )
+
+
+def _balanced(trips: DataFrame) -> DataFrame:
+    """Bring each day together to keep its files few; Spark splits a day that is too large."""
+    return trips.hint("rebalance", "dropoff_date")

@@ -6,21 +6,24 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
+from streakline.functions.columns import bigint, is_true
 from streakline.operators.messages import decode_trips, trip_message
 from streakline.operators.ordering import number_rows, with_max_before
 from streakline.schema import DEFAULT_DELAY, DROPOFF, TRIP_COLUMNS
-from streakline.sources.topics import FolderTopic, Receipt, Topic
+from streakline.sources.topics import Receipt, Topic
 from streakline.sources.trip_files import TripFiles
-from streakline.storage.scratch import materialize, scratch_path
-from streakline.storage.tables import Batch
+from streakline.storage.scratch import materialize
+from streakline.storage.tables import BatchId
 
 log = logging.getLogger(__name__)
 
-_PROGRESS_SECONDS = 5.0
+_PROGRESS_SECONDS = 2.0
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,50 @@ class PublishReport:
         """The throughput; None if no time was measured."""
         return self.records_sent / self.seconds if self.seconds > 0 else None
 
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        """The three figures as a table of one row."""
+        return spark.range(1, numPartitions=1).select(
+            bigint(self.records_sent).alias("records_sent"),
+            F.lit(self.seconds).alias("seconds"),
+            F.lit(self.records_per_second).cast("double").alias("records_per_second"),
+        )
+
+
+def publish_files(files: TripFiles, topic: Topic, problems_path: str | None = None) -> PublishReport:
+    """Report refused files and rejected lines, then send all other trips from all tasks at once."""
+    files.report_problems(problems_path)
+    return publish_trips(files.trips(), topic)
+
+
+def publish_files_in_event_order(
+    files: TripFiles,
+    topic: Topic,
+    problems_path: str | None = None,
+    delay: timedelta = DEFAULT_DELAY,
+) -> DataFrame:
+    """Like ``publish_files``, but by drop-off, then file, then line, so that no trip is late.
+
+    Files are roughly in pickup order, which puts many trips behind a consumer's watermark. Returns
+    each trip's ``send_position`` and whether it would have been ``late_in_file_order``.
+    """
+    files.report_problems(problems_path)
+    order = [DROPOFF, "file_name", "line_no"]
+    trips = number_rows(materialize(files.trips()), order, "send_position", start=0)
+    publish_trips(trips, topic, position="send_position")
+
+    dropoff_time = F.col(DROPOFF).alias("dropoff_time")
+    sent = trips.select("send_position", "file_name", "line_no", dropoff_time)
+    compared = with_max_before(sent, "file_name", "line_no", "dropoff_time", name="latest")
+    is_late = is_true(clock.ms_between("dropoff_time", "latest") > clock.millis(delay))
+    return compared.select(*sent.columns, is_late.alias("late_in_file_order"))
+
 
 def publish_trips(trips: DataFrame, topic: Topic, position: str | None = None) -> PublishReport:
     """Send rows with the seven trip columns and return once the topic has stored them all."""
-    messages = trips.selectExpr("*", f"{trip_message()} AS payload")
+    messages = trips.withColumn("payload", trip_message())
     began = time.perf_counter()
     with _logged_progress(trips.sparkSession, began):
-        receipt = topic.publish(messages, Batch.unique(), position)
+        receipt = topic.publish(messages, BatchId.unique(), position)
     report = PublishReport(receipt.messages, time.perf_counter() - began)
     log.info(
         "sent %d records to %s in %.2f s (%.0f records/s)",
@@ -53,46 +93,35 @@ def publish_trips(trips: DataFrame, topic: Topic, position: str | None = None) -
     return report
 
 
-def in_event_order(files: TripFiles) -> DataFrame:
-    """The files' trips with a ``send_position`` from 0: by drop-off, then file, then line."""
-    order = [DROPOFF, "file_name", "line_no"]
-    return number_rows(materialize(files.trips()), order, "send_position", start=0)
-
-
-def publish_files(
-    files: TripFiles, topic: Topic, ordered: bool = False, problems_path: str | None = None
-) -> PublishReport:
-    """Report refused files and rejected lines, then send all other trips.
-
-    Files are roughly in pickup order and are sent side by side, which puts many trips behind a
-    consumer's watermark. With ``ordered`` they are sent in drop-off order and none is late.
-    """
-    files.report_problems(problems_path)
-    if ordered:
-        return publish_trips(in_event_order(files), topic, "send_position")
-    return publish_trips(files.trips(), topic)
+def published_trips(topic: Topic) -> DataFrame:
+    """The seven columns of every trip on the topic, as a consumer would decode them."""
+    return decode_trips(topic.read()).select(*TRIP_COLUMNS)
 
 
 def check_topic(topic: Topic) -> Receipt:
     """Send one probe message to prove that the topic can be written. Streak jobs ignore it."""
-    now = f"replace({clock.clock_text('localtimestamp()', 6)}, ' ', 'T')"
-    probe = f"to_json(named_struct('test', 'connection', 'status', 'ok', 'timestamp', {now}))"
-    return topic.publish(topic.spark.sql(f"SELECT {probe} AS payload"), Batch.unique())
+    probe = F.struct(
+        F.lit("connection").alias("test"),
+        F.lit("ok").alias("status"),
+        clock.to_iso_text(F.localtimestamp()).alias("timestamp"),
+    )
+    message = topic.spark.range(1, numPartitions=1).select(F.to_json(probe).alias("payload"))
+    return topic.publish(message, BatchId.unique())
 
 
 @contextmanager
 def _logged_progress(spark: SparkSession, began: float) -> Iterator[None]:
-    """While the block runs, log every few seconds how many of the running tasks are done."""
+    """While the block runs, log every few seconds how many of the sending tasks are done."""
     tracker = spark.sparkContext.statusTracker()
     finished = threading.Event()
 
     def report() -> None:
         while not finished.wait(_PROGRESS_SECONDS):
             stages = list(filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds())))
-            done = sum(stage.numCompletedTasks for stage in stages)
-            total = sum(stage.numTasks for stage in stages)
-            elapsed = time.perf_counter() - began
-            log.info("sending: %d of %d tasks done after %.0f s", done, total, elapsed)
+            if total := sum(stage.numTasks for stage in stages):
+                percent = 100 * sum(stage.numCompletedTasks for stage in stages) / total
+                elapsed = time.perf_counter() - began
+                log.info("sending: %.0f%% of %d tasks done after %.1f s", percent, total, elapsed)
 
     reporter = threading.Thread(target=report, daemon=True)
     reporter.start()
@@ -101,33 +130,3 @@ def _logged_progress(spark: SparkSession, began: float) -> Iterator[None]:
     finally:
         finished.set()
         reporter.join()
-
-
-def publish_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gzip trip files to an empty topic and return the trips read back from it."""
-    topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    publish_files(TripFiles.restored(spark, data_dir), topic)
-    return decode_trips(topic.read()).selectExpr(*TRIP_COLUMNS)
-
-
-def publish_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time a real publish run: records, seconds until the last is confirmed, and their rate."""
-    trips = TripFiles.archived(spark, data_dir).trips()
-    report = publish_trips(trips, FolderTopic(spark, scratch_path(spark, "topic")))
-    return spark.sql(
-        "SELECT bigint(?) AS records_sent, double(?) AS seconds, double(?) AS records_per_second",
-        [report.records_sent, report.seconds, report.records_per_second],
-    )
-
-
-def publish_in_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish file trips in drop-off order, and show which would be late in their file's order."""
-    files = TripFiles.restored(spark, data_dir)
-    files.report_problems()
-    trips = in_event_order(files)
-    publish_trips(trips, FolderTopic(spark, scratch_path(spark, "topic")), "send_position")
-    sent = trips.selectExpr("send_position", "file_name", "line_no", f"{DROPOFF} AS dropoff_time")
-    lag_ms = f"{clock.epoch_ms('latest')} - {clock.epoch_ms('dropoff_time')}"
-    return with_max_before(sent, "file_name", "line_no", "dropoff_time", "latest").selectExpr(
-        *sent.columns, f"nvl({lag_ms} > {clock.millis(DEFAULT_DELAY)}, false) AS late_in_file_order"
-    )

@@ -1,38 +1,6 @@
 """What the batch jobs return, in DuckDB SQL over the same tables."""
 
-from streakline.operators.sql import (
-    ARCHIVE,
-    DELAY,
-    EARLIER_ROWS,
-    FILES,
-    SEVEN,
-    SEVEN_NAMES,
-    STATISTICS,
-    cleaned,
-    events,
-    ranked_pairs,
-    streaks,
-)
-
-PUBLISH_TRIP_FILES_SQL = f"WITH {FILES} SELECT {SEVEN} FROM file_trips"
-
-PUBLISH_IN_EVENT_ORDER_SQL = f"""WITH {FILES}
-SELECT row_number() OVER (ORDER BY t NULLS FIRST, file_name, line_no) - 1 AS send_position,
-    file_name, line_no, t AS dropoff_time,
-    coalesce(
-        t + {DELAY} < max(t) OVER (PARTITION BY file_name ORDER BY line_no {EARLIER_ROWS}), false
-    ) AS late_in_file_order
-FROM (SELECT *, lpep_dropoff_datetime AS t FROM file_trips)"""
-
-EXPLORE_TRIP_FILES_SQL = f"""WITH {FILES},
-cells AS (
-    SELECT unnest({SEVEN_NAMES}[3:]) AS column_name, line_no,
-        unnest([pulocationid, dolocationid, passenger_count, trip_distance, tip_amount]) AS value
-    FROM file_trips
-)
-SELECT column_name, count(line_no) AS row_count, count(value) AS value_count, {STATISTICS}
-FROM (SELECT unnest({SEVEN_NAMES}[3:]) AS column_name) LEFT JOIN cells USING (column_name)
-GROUP BY ALL"""
+from streakline.operators.sql import ARCHIVE, SEVEN, cleaned, events, streaks
 
 LANDING_ZONE_SETUP_SQL = """
 SELECT event_timestamp::DATE AS event_date, count(*) AS row_count, count(test_data) AS value_count,
@@ -40,11 +8,7 @@ SELECT event_timestamp::DATE AS event_date, count(*) AS row_count, count(test_da
     max(event_timestamp) AS last_event
 FROM landing_events GROUP BY ALL"""
 
-LOAD_TRIP_FILES_BY_DAY_SQL = f"""WITH {FILES}
-SELECT file_name, lpep_dropoff_datetime::DATE AS dropoff_date, count(*) AS trip_rows,
-    sum(passenger_count)::BIGINT AS total_passengers, sum(trip_distance) AS total_distance,
-    sum(tip_amount) AS total_tips
-FROM file_trips GROUP BY ALL"""
+BACKFILL_TRIP_TOPIC_SQL = f"WITH {ARCHIVE} SELECT {SEVEN} FROM archive"
 
 VALIDATE_TRIPS_SQL = f"""WITH {ARCHIVE},
 judged AS (
@@ -72,8 +36,3 @@ MERGE_LATE_TRIPS_SQL = f"""WITH {ARCHIVE},
 both_tables AS (FROM archive UNION ALL BY NAME {cleaned("late_trips")}),
 all_events AS ({events("both_tables")})
 {streaks("all_events", "max(delivered_on) AS last_delivery")}"""
-
-FILES_TO_LONGEST_STREAKS_SQL = f"""WITH {FILES},
-file_events AS ({events("file_trips")}),
-file_streaks AS ({streaks("file_events")})
-{ranked_pairs("file_streaks")}"""

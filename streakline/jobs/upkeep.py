@@ -1,23 +1,27 @@
 """Keeping a stored streak table current as new periods and late deliveries come in."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.operators.streaks import trip_spans
 from streakline.schema import DEFAULT_GAP, DROPOFF
-from streakline.sources.tables import load_table
-from streakline.storage.scratch import scratch_path
-from streakline.storage.streak_store import StreakStore
-from streakline.storage.tables import Batch
+from streakline.storage.streak_store import Mark, StreakStore
+from streakline.storage.tables import BatchId
 
-RUN_MARKS = {"first_run": ("int", "min"), "last_run": ("int", "max")}
-DELIVERY_MARKS = {"last_delivery": ("date", "max")}
+# Where a stored streak's trips came from: its first and last run, and its latest late delivery.
+_ORIGIN_MARKS = (
+    Mark("first_run", "int", F.min),
+    Mark("last_run", "int", F.max),
+    Mark("last_delivery", "date", F.max),
+)
 
-_WEEKLY_CUTS = (datetime(2022, 8, 13), datetime(2022, 8, 20), datetime(2022, 8, 27))
+
+def open_streak_store(spark: SparkSession, path: str, gap: timedelta = DEFAULT_GAP) -> StreakStore:
+    """The streak table at ``path``, marked with ``first_run``, ``last_run``, ``last_delivery``."""
+    return StreakStore(spark, path, gap, _ORIGIN_MARKS)
 
 
 def add_period(
@@ -27,42 +31,22 @@ def add_period(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> None:
-    """Add the trips dropped off from ``start`` to before ``end``, setting the ``RUN_MARKS``.
+    """Add the trips dropped off from ``start`` to before ``end`` as run ``run_no``.
 
     A stored streak that they continue is replaced. Repeating a run number changes nothing.
     """
     if start is not None:
-        trips = trips.where(f"{DROPOFF} >= {clock.literal(start)}")
+        trips = trips.where(F.col(DROPOFF) >= clock.literal(start))
     if end is not None:
-        trips = trips.where(f"{DROPOFF} < {clock.literal(end)}")
-    spans = trip_spans(trips, f"{run_no:d} AS first_run", f"{run_no:d} AS last_run")
-    store.merge(spans, Batch(f"run-{run_no}"))
+        trips = trips.where(F.col(DROPOFF) < clock.literal(end))
+    run = F.lit(run_no)
+    spans = trip_spans(trips, run.alias("first_run"), run.alias("last_run"))
+    store.merge(spans, BatchId(f"run-{run_no}"))
 
 
 def add_deliveries(store: StreakStore, late_trips: DataFrame) -> None:
-    """Merge the deliveries that the store lacks, in date order, setting the ``DELIVERY_MARKS``."""
-    for (day,) in sorted(late_trips.selectExpr("delivered_on").distinct().collect()):
-        delivery = late_trips.where(f"delivered_on = DATE '{day}'")
-        store.merge(trip_spans(delivery, "delivered_on AS last_delivery"), Batch(f"delivery-{day}"))
-
-
-def incremental_streaks(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    cuts: Sequence[datetime] = _WEEKLY_CUTS,
-) -> DataFrame:
-    """Build the streak table period by period, joining the streaks that run across a cut."""
-    trips = load_table(spark, data_dir, "trips")
-    store = StreakStore(spark, scratch_path(spark, "streaks"), gap, RUN_MARKS)
-    for run_no, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
-        add_period(store, trips, run_no, start, end)
-    return store.read()
-
-
-def merge_late_trips(spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """Store the archive's streaks and upsert each late delivery: adding, extending and fusing."""
-    store = StreakStore(spark, scratch_path(spark, "streaks"), gap, DELIVERY_MARKS)
-    store.merge(trip_spans(load_table(spark, data_dir, "trips")), Batch("archive"))
-    add_deliveries(store, load_table(spark, data_dir, "late_trips"))
-    return store.read()
+    """Merge the late trips one ``delivered_on`` date after another, skipping those merged before."""
+    for (day,) in sorted(late_trips.select("delivered_on").distinct().collect()):
+        delivery = late_trips.where(F.col("delivered_on") == day)
+        spans = trip_spans(delivery, F.col("delivered_on").alias("last_delivery"))
+        store.merge(spans, BatchId(f"delivery-{day}"))

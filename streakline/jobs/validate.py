@@ -1,48 +1,38 @@
 """Sorting the archive into sound trips and a quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.values import finite
-from streakline.operators.frames import aggregate
-from streakline.operators.trips import look_up_zone
+from streakline.operators.trips import dropoff_date, look_up_zone
 from streakline.schema import DROPOFF, PICKUP
-from streakline.sources.tables import load_table
-from streakline.storage.scratch import scratch_path, store
+from streakline.storage.scratch import store
 
-# The first rule that applies gives the verdict.
-_RULES = {
-    "no_dropoff": f"{DROPOFF} IS NULL",
-    "no_pickup": f"{PICKUP} IS NULL",
-    "unknown_zone": "pu_listed IS NULL OR do_listed IS NULL",
-    "ends_before_start": f"{clock.epoch_ms(DROPOFF)} < {clock.epoch_ms(PICKUP)}",
-    "negative_value": (
-        f"passenger_count < 0 OR {finite('trip_distance')} < 0 OR {finite('tip_amount')} < 0"
-    ),
-}
+VALID = "valid"
 
 
 def with_verdict(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trips, unchanged, with a ``verdict``: 'valid' or the first rule that they break."""
-    looked_up = look_up_zone(trips, zones, "pulocationid", "true AS pu_listed")
-    looked_up = look_up_zone(looked_up, zones, "dolocationid", "true AS do_listed")
-    cases = " ".join(f"WHEN {rule} THEN '{verdict}'" for verdict, rule in _RULES.items())
-    return looked_up.selectExpr(*trips.columns, f"CASE {cases} ELSE 'valid' END AS verdict")
+    """The trips, unchanged, with a ``verdict``: the first rule that they break, or 'valid'."""
+    looked_up = look_up_zone(trips, zones, "pulocationid", pu_listed=F.lit(True))
+    looked_up = look_up_zone(looked_up, zones, "dolocationid", do_listed=F.lit(True))
+    least_value = F.least("passenger_count", finite("trip_distance"), finite("tip_amount"))
+    verdict = (
+        F.when(F.isnull(DROPOFF), "no_dropoff")
+        .when(F.isnull(PICKUP), "no_pickup")
+        .when(F.isnull("pu_listed") | F.isnull("do_listed"), "unknown_zone")
+        .when(clock.epoch_ms(DROPOFF) < clock.epoch_ms(PICKUP), "ends_before_start")
+        .when(least_value < 0, "negative_value")
+        .otherwise(VALID)
+    )
+    return looked_up.select(*trips.columns, verdict.alias("verdict"))
 
 
 def validate(trips: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
-    """Write the tables ``clean`` and ``quarantine`` below ``folder`` and count both per day."""
+    """Write the new tables ``clean`` and ``quarantine`` below ``folder``; count both per day."""
     judged = with_verdict(trips, zones)
-    clean = store(judged.where("verdict = 'valid'").drop("verdict"), f"{folder}/clean")
-    quarantine = store(judged.where("verdict <> 'valid'"), f"{folder}/quarantine")
-    return aggregate(
-        clean.selectExpr("*", "'valid' AS verdict").unionByName(quarantine),
-        [f"date({DROPOFF}) AS dropoff_date", "verdict"],
-        "count(*) AS trip_rows",
-    )
-
-
-def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the archive's sound trips, quarantine the others with a reason, count both per day."""
-    trips, zones = load_table(spark, data_dir, "trips"), load_table(spark, data_dir, "zones")
-    return validate(trips, zones, scratch_path(spark, "validated"))
+    is_valid = F.col("verdict") == VALID
+    clean = store(judged.where(is_valid).drop("verdict"), f"{folder}/clean")
+    quarantine = store(judged.where(~is_valid), f"{folder}/quarantine")
+    stored = clean.withColumn("verdict", F.lit(VALID)).unionByName(quarantine)
+    return stored.groupBy(dropoff_date(), "verdict").agg(F.count("*").alias("trip_rows"))

@@ -1 +1 @@
-"""Predictions and groupings learned from the trip archive."""
+"""Predictions and groupings learned from the trip archive. ``queries`` runs them on a data folder."""

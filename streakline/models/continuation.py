@@ -1,61 +1,57 @@
 """The chance that a running streak goes on."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.models.evaluation import DEFAULT_CUTOFF, report_errors
-from streakline.operators.frames import aggregate, join_null_safe
-from streakline.operators.instants import IN_CHUNK, dropoff_instants, in_overlapping_chunks
+from streakline.functions.columns import is_true
+from streakline.models.evaluation import report_errors, squared_error
+from streakline.operators.frames import join_null_safe
+from streakline.operators.instants import chunk_window, dropoff_instants, in_overlapping_chunks
 from streakline.operators.streaks import gap_millis
 from streakline.schema import DEFAULT_GAP, PAIR
-from streakline.sources.tables import load_table
 from streakline.storage.scratch import materialize
 
+# How many gaps a case looks back, and how many such spans make a chunk that one task sorts.
 _MEMORY_GAPS = 6
-
-# What is known at a drop-off, in coarse steps so that equal cases can be trained on as one row.
-_TRAITS = {
-    "busyness": "rint(2 * log1p(nvl(pair_cases, 0))) / 2",
-    "recency": "rint(-2 * log(0.05 + last_wait)) / 2",
-    "density": "rint(-2 * log(0.05 + third_wait)) / 2",
-    "hour": f"pmod({clock.period_no('at_ms', clock.HOUR_MS)}, 24)",
-}
-_FEATURES = (
-    "busyness",
-    "busyness * busyness",
-    "recency",
-    "density",
-    "sin(hour * pi() / 12)",
-    "cos(hour * pi() / 12)",
-)
+_MEMORIES_PER_CHUNK = 6
+# Added to a wait before taking its logarithm, so that very short waits do not dominate.
+_WAIT_OFFSET = 0.05
+_TRAITS = ("busyness", "recency", "density", "hour")
 
 
 def continuation_cases(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """One row per pair and drop-off ``at_ms``: whether it was ``continued`` within one gap.
+    """One row per pair and ``dropoff_time``: whether it was ``continued`` within one gap.
 
     ``last_wait`` and ``third_wait`` reach back to the pair's previous and third previous drop-off,
-    as shares of the six gaps that a case remembers.
+    as shares of the six gaps that a case remembers; they are 1 if there is none that recent.
     """
     gap_ms = gap_millis(gap)
     memory_ms = _MEMORY_GAPS * gap_ms
+    at_ms, in_chunk = F.col("at_ms"), chunk_window()
 
-    def wait(back: int) -> str:
-        return f"least((at_ms - lag(at_ms, {back}) OVER ({IN_CHUNK})) / {memory_ms}, 1)"
+    def wait(dropoffs_back: int) -> Column:
+        return F.least((at_ms - F.lag(at_ms, dropoffs_back).over(in_chunk)) / memory_ms, F.lit(1))
 
-    chunked = in_overlapping_chunks(dropoff_instants(trips), 6 * memory_ms, memory_ms, gap_ms)
-    cases = chunked.selectExpr(
+    instants = in_overlapping_chunks(
+        dropoff_instants(trips),
+        chunk_ms=_MEMORIES_PER_CHUNK * memory_ms,
+        look_back_ms=memory_ms,
+        look_ahead_ms=gap_ms,
+    )
+    cases = instants.select(
         *PAIR,
-        "at_ms",
-        f"nvl(lead(at_ms) OVER ({IN_CHUNK}) - at_ms <= {gap_ms}, false) AS continued",
-        f"{wait(1)} AS last_wait",
-        f"{wait(3)} AS third_wait",
+        clock.from_epoch_ms(at_ms).alias("dropoff_time"),
+        is_true(F.lead(at_ms).over(in_chunk) - at_ms <= gap_ms).alias("continued"),
+        wait(1).alias("last_wait"),
+        wait(3).alias("third_wait"),
         "is_own",
     )
     return cases.where("is_own").drop("is_own")
@@ -63,56 +59,73 @@ def continuation_cases(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFr
 
 @dataclass(frozen=True)
 class ContinuationModel:
-    """A logistic regression on how busy the pair is, in general and lately, and on the hour."""
+    """A logistic regression on how busy the pair is, in general and lately, and on the hour.
+
+    There is no ``regression`` if all training cases had the same outcome.
+    """
 
     pair_sizes: DataFrame
-    formula: str
     training_share: float
+    regression: LogisticRegressionModel | None
 
     @classmethod
     def fit(cls, cases: DataFrame) -> Self:
-        """Learn from ``continuation_cases``; the solver sees only counts per set of traits."""
-        pair_sizes = materialize(aggregate(cases, PAIR, "count(*) AS pair_cases"))
-        described = _with_traits(cases, pair_sizes)
-        cells = materialize(
-            aggregate(described, [*_TRAITS, "double(continued) AS label"], "count(*) AS weight")
-        )
-        (share,) = cells.selectExpr("nvl(sum(label * weight) / sum(weight), 0)").first()
-        if share in (0, 1):
-            return cls(pair_sizes, f"{share}D", share)
-        features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-        solver = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=30, tol=1e-4)
-        fitted = solver.fit(cells.withColumn("features", features))
-        terms = (f"{factor}D * {name}" for factor, name in zip(fitted.coefficients, _FEATURES))
-        log_odds = " + ".join([f"{fitted.intercept}D", *terms])
-        return cls(pair_sizes, f"1 / (1 + exp(-({log_odds})))", share)
+        """Learn from ``continuation_cases``.
+
+        Cases with equal traits are counted first, so each of the solver's passes reads a few
+        thousand weighted rows instead of the archive.
+        """
+        pair_sizes = materialize(cases.groupBy(*PAIR).agg(F.count("*").alias("pair_cases")))
+        label = F.col("continued").cast("double").alias("label")
+        counted = materialize(_with_traits(cases, pair_sizes).groupBy(*_TRAITS, label).count())
+        (share,) = counted.select(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()
+        if share in (None, 0, 1):
+            return cls(pair_sizes, share or 0.0, regression=None)
+        solver = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4)
+        return cls(pair_sizes, share, solver.fit(_with_features(counted)))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """The cases with the ``probability`` that they are continued."""
-        described = _with_traits(cases, self.pair_sizes)
-        return described.selectExpr(*cases.columns, f"{self.formula} AS probability")
-
-
-def _with_traits(cases: DataFrame, pair_sizes: DataFrame) -> DataFrame:
-    traits = (f"{trait} AS {name}" for name, trait in _TRAITS.items())
-    return join_null_safe(cases, pair_sizes, PAIR, "left").selectExpr("*", *traits)
+        if self.regression is None:
+            return cases.withColumn("probability", F.lit(self.training_share))
+        scored = self.regression.transform(_with_features(_with_traits(cases, self.pair_sizes)))
+        of_continuing = vector_to_array(F.col("probability"))[1]
+        return scored.select(*cases.columns, of_continuing.alias("probability"))
 
 
-def streak_continuation_model(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    cutoff: datetime = DEFAULT_CUTOFF,
+def score_later_dropoffs(
+    trips: DataFrame, cutoff: datetime, gap: timedelta = DEFAULT_GAP
 ) -> DataFrame:
-    """For each drop-off from the cutoff on, the learned chance that its streak goes on.
+    """Learn before the cutoff, predict from it on, and log the error beside that of a constant.
 
     Training stops one gap before the cutoff, since later outcomes would reveal scored trips.
     """
-    cases = materialize(continuation_cases(load_table(spark, data_dir, "trips"), gap))
-    cutoff_ms = clock.millis(cutoff - clock.EPOCH)
-    model = ContinuationModel.fit(cases.where(f"at_ms < {cutoff_ms - gap_millis(gap)}"))
-    scored = model.predict(cases.where(f"at_ms >= {cutoff_ms}"))
-    report_errors(scored, "squared", "double(continued)", "probability", f"{model.training_share}D")
-    return scored.selectExpr(
-        *PAIR, f"{clock.clock_time('at_ms')} AS dropoff_time", "continued", "probability"
+    cases = materialize(continuation_cases(trips, gap))
+    dropoff_time = F.col("dropoff_time")
+    model = ContinuationModel.fit(cases.where(dropoff_time < clock.literal(cutoff - gap)))
+    scored = model.predict(cases.where(dropoff_time >= clock.literal(cutoff)))
+    report_errors(scored, squared_error, "continued", "probability", F.lit(model.training_share))
+    return scored.select(*PAIR, dropoff_time, "continued", "probability")
+
+
+def _with_traits(cases: DataFrame, pair_sizes: DataFrame) -> DataFrame:
+    """Add what is known at each drop-off, in coarse steps so that many cases are equal."""
+
+    def in_half_steps(value: Column) -> Column:
+        return F.rint(2 * value) / 2
+
+    sized = join_null_safe(cases, pair_sizes, PAIR, "left").fillna({"pair_cases": 0})
+    return sized.select(
+        "*",
+        in_half_steps(F.log1p("pair_cases")).alias("busyness"),
+        in_half_steps(-F.log(F.col("last_wait") + _WAIT_OFFSET)).alias("recency"),
+        in_half_steps(-F.log(F.col("third_wait") + _WAIT_OFFSET)).alias("density"),
+        F.hour("dropoff_time").alias("hour"),
     )
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    busyness = F.col("busyness")
+    angle = F.col("hour") * (2 * math.pi / clock.HOURS_PER_DAY)
+    values = F.array(busyness, busyness**2, "recency", "density", F.sin(angle), F.cos(angle))
+    return described.withColumn("features", array_to_vector(values))

@@ -2,27 +2,28 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.models.evaluation import DEFAULT_CUTOFF, report_errors
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import bigint
+from streakline.models.evaluation import report_errors, squared_error
 from streakline.schema import PICKUP
-from streakline.sources.tables import load_table
 from streakline.storage.scratch import materialize
 
 # How many trips' worth of belief a zone's hour starts with that it follows the city's rhythm.
 _PRIOR_TRIPS = 30
+_FIRST_WEEKEND_HOUR = 5 * clock.HOURS_PER_DAY
 
 
 def hourly_pickups(trips: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """``trips`` per known pickup zone and hour (``hour_ms``) from ``start`` to before ``end``."""
-    within = f"{PICKUP} >= {clock.literal(start)} AND {PICKUP} < {clock.literal(end)}"
-    hour = clock.floor_to(clock.epoch_ms(PICKUP), clock.HOUR_MS)
-    return aggregate(
-        trips.where(f"pulocationid IS NOT NULL AND {within}"),
-        ["pulocationid AS pu_location", f"{hour} AS hour_ms"],
-        "count(*) AS trips",
+    is_within = (F.col(PICKUP) >= clock.literal(start)) & (F.col(PICKUP) < clock.literal(end))
+    hour_ms = clock.period_start(clock.epoch_ms(PICKUP), clock.HOUR_MS)
+    return (
+        trips.where(F.isnotnull("pulocationid") & is_within)
+        .groupBy(F.col("pulocationid").alias("pu_location"), hour_ms.alias("hour_ms"))
+        .agg(F.count("*").alias("trips"))
     )
 
 
@@ -33,56 +34,59 @@ def forecast_week(history: DataFrame, start: datetime, end: datetime) -> DataFra
     week, times the zone's own lean towards that hour of a working day or weekend. The lean is drawn
     towards 1, so that quiet zones follow the city instead of their own noise.
     """
-    start_ms, end_ms = (clock.millis(moment - clock.EPOCH) for moment in (start, end))
-    hours = (end_ms - start_ms) // clock.HOUR_MS
-    seen = aggregate(
-        history, ["pu_location", f"{clock.hour_of_week('hour_ms')} AS hour"], "sum(trips) AS seen"
-    )
-    coming = f"sequence({end_ms}L, {end_ms + clock.WEEK_MS - 1}L, {clock.HOUR_MS})"
-    grid = (
-        aggregate(history, ["pu_location"], f"sum(trips) / {hours} AS mean_trips")
-        .selectExpr("*", f"explode({coming}) AS hour_ms")
-        .selectExpr(
-            "*",
-            f"{clock.hour_of_week('hour_ms')} AS hour",
-            f"(hour_ms - {start_ms}L) div {clock.WEEK_MS} AS weeks",
-        )
-        .join(seen, ["pu_location", "hour"], "left")
-        .fillna({"seen": 0})
-    )
-    rhythm = aggregate(
-        grid, ["hour"], "nvl(try_divide(sum(seen), sum(mean_trips * weeks)), 1) AS rhythm"
-    )
-    like_hours = "PARTITION BY pu_location, hour % 24, hour >= 120"
-    lean = (
-        f"({_PRIOR_TRIPS} + sum(seen) OVER ({like_hours}))"
-        f" / ({_PRIOR_TRIPS} + sum(mean_trips * rhythm * weeks) OVER ({like_hours}))"
-    )
-    return grid.join(rhythm, "hour").selectExpr(
-        "pu_location", "hour_ms", "mean_trips", f"mean_trips * rhythm * {lean} AS forecast_trips"
+    grid = _coming_hours(history, start, end)
+    expected = F.col("mean_trips") * F.col("weeks_seen")
+    rhythm = F.coalesce(F.try_divide(F.sum("trips_seen"), F.sum(expected)), F.lit(1))
+    city = grid.groupBy("hour").agg(rhythm.alias("rhythm"))
+
+    hour = F.col("hour")
+    alike = Window.partitionBy("pu_location", hour % clock.HOURS_PER_DAY, hour < _FIRST_WEEKEND_HOUR)
+    observed = F.sum("trips_seen").over(alike)
+    at_city_rhythm = F.sum(expected * F.col("rhythm")).over(alike)
+    lean = (_PRIOR_TRIPS + observed) / (_PRIOR_TRIPS + at_city_rhythm)
+    forecast = F.col("mean_trips") * F.col("rhythm") * lean
+    return grid.join(city, "hour").select(
+        "pu_location", "hour_ms", "mean_trips", forecast.alias("forecast_trips")
     )
 
 
-def zone_demand_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = datetime(2022, 8, 1),
-    cutoff: datetime = DEFAULT_CUTOFF,
-) -> DataFrame:
-    """Forecast and actual hourly pickups per zone for the week after the cutoff."""
-    trips = load_table(spark, data_dir, "trips")
+def backtest_week(trips: DataFrame, start: datetime, cutoff: datetime) -> DataFrame:
+    """Forecast the week after the cutoff, and log the error beside that of each zone's mean."""
     counts = materialize(hourly_pickups(trips, start, cutoff + timedelta(weeks=1)))
-    history = counts.where(f"hour_ms < {clock.millis(cutoff - clock.EPOCH)}")
+    history = counts.where(F.col("hour_ms") < clock.millis(cutoff - clock.EPOCH))
     scored = materialize(
         forecast_week(history, start, cutoff)
         .join(counts, ["pu_location", "hour_ms"], "left")
-        .selectExpr(
+        .select(
             "pu_location",
-            f"{clock.clock_time('hour_ms')} AS hour_start",
-            "nvl(trips, 0) AS actual_trips",
+            clock.from_epoch_ms("hour_ms").alias("hour_start"),
+            F.coalesce("trips", F.lit(0)).alias("actual_trips"),
             "forecast_trips",
             "mean_trips",
         )
     )
-    report_errors(scored, "squared", "actual_trips", "forecast_trips", "mean_trips")
+    report_errors(scored, squared_error, "actual_trips", "forecast_trips", "mean_trips")
     return scored.drop("mean_trips")
+
+
+def _coming_hours(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Each zone's next 168 hours, with the ``trips_seen`` at that hour in its ``weeks_seen``."""
+    start_ms, end_ms = (clock.millis(moment - clock.EPOCH) for moment in (start, end))
+    if start_ms >= end_ms or start_ms % clock.HOUR_MS or end_ms % clock.HOUR_MS:
+        raise ValueError(f"the history must be one or more clock hours, not {start} to {end}")
+    mean_trips = F.sum("trips") / ((end_ms - start_ms) // clock.HOUR_MS)
+    hours = F.sequence(bigint(end_ms), bigint(end_ms + clock.WEEK_MS - 1), bigint(clock.HOUR_MS))
+    weeks_seen = clock.period_no(F.col("hour_ms") - start_ms, clock.WEEK_MS)
+    seen = history.groupBy("pu_location", _hour_of_week()).agg(F.sum("trips").alias("trips_seen"))
+    return (
+        history.groupBy("pu_location")
+        .agg(mean_trips.alias("mean_trips"))
+        .withColumn("hour_ms", F.explode(hours))
+        .select("*", _hour_of_week(), weeks_seen.alias("weeks_seen"))
+        .join(seen, ["pu_location", "hour"], "left")
+        .fillna({"trips_seen": 0})
+    )
+
+
+def _hour_of_week() -> Column:
+    return clock.hour_of_week(clock.from_epoch_ms("hour_ms")).alias("hour")

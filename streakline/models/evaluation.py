@@ -1,16 +1,15 @@
 """Judging a model on the later part of the archive, which it has not seen."""
 
 import logging
-from datetime import datetime
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-DEFAULT_CUTOFF = datetime(2022, 8, 25)
+from streakline.functions.columns import ColumnOrName, as_column
 
-_MEAN_LOSSES = {"absolute": "avg(abs({}))", "squared": "avg(pow({}, 2))"}
+log = logging.getLogger(__name__)
 
 
 class Errors(NamedTuple):
@@ -20,11 +19,26 @@ class Errors(NamedTuple):
     baseline: float | None
 
 
+def absolute_error(difference: Column) -> Column:
+    """The loss that the median minimises."""
+    return F.abs(difference)
+
+
+def squared_error(difference: Column) -> Column:
+    """The loss that the mean minimises."""
+    return difference * difference
+
+
 def report_errors(
-    scored: DataFrame, loss: str, actual: str, predicted: str, baseline: str
+    scored: DataFrame,
+    loss: Callable[[Column], Column],
+    actual: str,
+    predicted: str,
+    baseline: ColumnOrName,
 ) -> Errors:
-    """Log and return the mean 'absolute' or 'squared' error of two SQL predictions."""
-    means = (_MEAN_LOSSES[loss].format(f"{actual} - {guess}") for guess in (predicted, baseline))
-    errors = Errors(*scored.selectExpr(*means).first())
-    log.info("mean %s error of %s: %s; of the baseline: %s", loss, predicted, *errors)
+    """Log and return the mean ``loss`` of the prediction and of the baseline."""
+    truth = F.col(actual).cast("double")
+    means = (F.avg(loss(truth - as_column(guess))) for guess in (predicted, baseline))
+    errors = Errors(*scored.select(*means).first())
+    log.info("mean %s of %s: %s; of the baseline: %s", loss.__name__, predicted, *errors)
     return errors

@@ -1,54 +1,54 @@
 """Zone pairs grouped by the hours of the day in which they are busy."""
 
+import operator
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate
-from streakline.schema import DROPOFF, PAIR, PAIR_OF_TRIP
-from streakline.sources.tables import load_table
+from streakline.functions import clock
+from streakline.operators.trips import pair_columns
+from streakline.schema import DROPOFF, PAIR
 from streakline.storage.scratch import materialize
 
-_HOURS = range(24)
+_HOURS = list(range(clock.HOURS_PER_DAY))
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """For each pair of known zones with enough trips, the ``profile`` of their drop-off hours."""
-    timed = trips.selectExpr(*PAIR_OF_TRIP, f"hour({DROPOFF}) AS hour").dropna()
-    counts = aggregate(
-        aggregate(timed, [*PAIR, "hour"], "count(*) AS trips"),
-        PAIR,
-        "sum(trips) AS trip_rows",
-        f"array({', '.join(f'sum(IF(hour = {hour}, trips, 0))' for hour in _HOURS)}) AS by_hour",
-    )
-    return counts.where(f"trip_rows >= {min_trips:d}").selectExpr(
-        *PAIR,
-        "trip_rows",
-        "int(array_position(by_hour, array_max(by_hour))) - 1 AS peak_hour",
-        "transform(by_hour, trips -> trips / trip_rows) AS profile",
+    timed = trips.select(*pair_columns(), F.hour(DROPOFF).alias("hour")).dropna()
+    counts = timed.groupBy(*PAIR).pivot("hour", _HOURS).count().fillna(0)
+    return (
+        counts.select(*PAIR, F.array(*map(str, _HOURS)).alias("by_hour"))
+        .withColumn("trip_rows", F.aggregate("by_hour", F.lit(0).cast("bigint"), operator.add))
+        .where(F.col("trip_rows") >= min_trips)
+        .select(
+            *PAIR,
+            "trip_rows",
+            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            F.transform("by_hour", lambda count: count / F.col("trip_rows")).alias("profile"),
+        )
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 1) -> DataFrame:
-    """Add a k-means ``cluster_no`` and the ``centre_distance`` to the mean of that cluster."""
+def cluster_rhythms(
+    trips: DataFrame, clusters: int = 4, min_trips: int = 20, seed: int = 1
+) -> DataFrame:
+    """Each busy pair's k-means ``cluster_no`` and its ``centre_distance`` to that cluster's mean."""
+    profiles = materialize(hourly_profiles(trips, min_trips))
     if profiles.isEmpty():
-        return profiles.selectExpr("*", "0 AS cluster_no", "0D AS centre_distance")
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")
-    assigned = kmeans.fit(points).transform(points).drop("features")
-    mean = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)}) AS centre"
-    one_per_cluster = F.broadcast(aggregate(assigned, ["cluster_no"], mean))
-    squares = "zip_with(profile, centre, (share, middle) -> pow(share - middle, 2))"
-    return assigned.join(one_per_cluster, "cluster_no").selectExpr(
-        *assigned.columns,
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS centre_distance",
+        assigned = profiles.withColumn("cluster_no", F.lit(0))
+    else:
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")
+        assigned = kmeans.fit(points).transform(points)
+
+    # K-means stops just short of its fixed point, so the centres are taken from the final members.
+    centre = F.array(*(F.avg(F.get("profile", hour)) for hour in _HOURS))
+    one_row_per_cluster = assigned.groupBy("cluster_no").agg(centre.alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), operator.add))
+    return assigned.join(F.broadcast(one_row_per_cluster), "cluster_no").select(
+        *PAIR, "trip_rows", "peak_hour", "cluster_no", distance.alias("centre_distance")
     )
-
-
-def pair_rhythm_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 4, min_trips: int = 20
-) -> DataFrame:
-    """Zone pairs in four groups by daily rhythm, such as morning, evening or night routes."""
-    profiles = materialize(hourly_profiles(load_table(spark, data_dir, "trips"), min_trips))
-    return cluster_profiles(profiles, clusters).drop("profile")

@@ -1,23 +1,23 @@
-"""The tip to expect for a trip."""
+"""The tip to expect for a trip, and streak totals in which missing tips are filled in."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.values import finite
-from streakline.models.evaluation import DEFAULT_CUTOFF, report_errors
-from streakline.operators.frames import aggregate, join_null_safe
-from streakline.schema import DROPOFF, PAIR_OF_TRIP
-from streakline.sources.tables import load_table
+from streakline.models.evaluation import absolute_error, report_errors
+from streakline.operators.frames import join_null_safe
+from streakline.operators.streaks import TRIP_TOTALS, merge_spans, streak_bounds, trip_spans
+from streakline.operators.trips import pair_columns
+from streakline.schema import DEFAULT_GAP, DROPOFF, PAIR
 from streakline.storage.scratch import materialize
 
-_MAX_TIP = 100
-_IS_PLAUSIBLE = f"tip_amount BETWEEN 0 AND {_MAX_TIP}"
-_FARE = f"IF({finite('fare_amount')} > 0, fare_amount, NULL)"
-_MILES = f"IF({finite('trip_distance')} > 0, trip_distance, NULL)"
+_MAX_TIP = 100.0
+_MEDIAN_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -34,38 +34,71 @@ class TipModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> Self:
-        """Learn from the trips with a tip from 0 to 100."""
+        """Learn, in one pass, from the trips with a tip from 0 to 100."""
+        tip = F.col("tip_amount")
         rates = materialize(
-            aggregate(
-                trips.where(_IS_PLAUSIBLE),
-                ["payment_type"],
-                f"percentile_approx(tip_amount / {_FARE}, 0.5, 1000) AS per_dollar",
-                f"percentile_approx(tip_amount / {_MILES}, 0.5, 1000) AS per_mile",
-                "percentile_approx(tip_amount, 0.5, 1000) AS per_trip",
-                "sum(tip_amount) AS tips_seen",
-                "count(*) AS trips_seen",
+            trips.where(_is_plausible(tip))
+            .groupBy("payment_type")
+            .agg(
+                _median(tip / _positive("fare_amount")).alias("per_dollar"),
+                _median(tip / _positive("trip_distance")).alias("per_mile"),
+                _median(tip).alias("per_trip"),
+                F.sum(tip).alias("tips_seen"),
+                F.count("*").alias("trips_seen"),
             )
         )
-        return cls(rates, rates.selectExpr("nvl(sum(tips_seen) / sum(trips_seen), 0)").first()[0])
+        (mean_tip,) = rates.select(F.sum("tips_seen") / F.sum("trips_seen")).first()
+        return cls(rates, mean_tip or 0.0)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """The trips with a ``predicted_tip`` from 0 to 100, whatever they lack."""
-        guess = f"coalesce(per_dollar * {_FARE}, per_mile * {_MILES}, per_trip, {self.mean_tip}D)"
-        return join_null_safe(trips, self.rates, ["payment_type"], "left").selectExpr(
-            *trips.columns, f"least({guess}, {_MAX_TIP}) AS predicted_tip"
+        guess = F.coalesce(
+            F.col("per_dollar") * _positive("fare_amount"),
+            F.col("per_mile") * _positive("trip_distance"),
+            "per_trip",
+            F.lit(self.mean_tip),
         )
+        with_rates = join_null_safe(trips, self.rates, ["payment_type"], "left")
+        predicted_tip = F.least(guess, F.lit(_MAX_TIP))
+        return with_rates.select(*trips.columns, predicted_tip.alias("predicted_tip"))
 
 
-def tip_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The expected tip of each trip from the cutoff on, learned before it, to fill missing tips."""
-    trips = load_table(spark, data_dir, "trips")
-    model = TipModel.fit(trips.where(f"{DROPOFF} < {clock.literal(cutoff)}"))
-    scored = model.predict(trips.where(f"{DROPOFF} >= {clock.literal(cutoff)}")).selectExpr(
-        *PAIR_OF_TRIP,
-        f"{clock.cut_to_ms(DROPOFF)} AS dropoff_time",
-        f"{finite('tip_amount')} AS tip_amount",
+def score_later_trips(trips: DataFrame, cutoff: datetime) -> DataFrame:
+    """Learn before the cutoff, predict from it on, and log the error beside that of the mean."""
+    model = TipModel.fit(trips.where(F.col(DROPOFF) < clock.literal(cutoff)))
+    scored = model.predict(trips.where(F.col(DROPOFF) >= clock.literal(cutoff))).select(
+        *pair_columns(),
+        clock.cut_to_ms(DROPOFF).alias("dropoff_time"),
+        finite("tip_amount").alias("tip_amount"),
         "predicted_tip",
     )
-    known = scored.where(_IS_PLAUSIBLE)
-    report_errors(known, "absolute", "tip_amount", "predicted_tip", f"{model.mean_tip}D")
+    known = scored.where(_is_plausible(F.col("tip_amount")))
+    report_errors(known, absolute_error, "tip_amount", "predicted_tip", F.lit(model.mean_tip))
     return scored
+
+
+def fill_streak_tips(trips: DataFrame, model: TipModel, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """The streaks that lack some tips, with ``estimated_tips``: recorded plus predicted ones."""
+    best_known = F.coalesce(finite("tip_amount"), "predicted_tip").alias("estimated_tips")
+    spans = trip_spans(model.predict(trips), best_known)
+    streaks = merge_spans(spans, gap, totals={**TRIP_TOTALS, "estimated_tips": F.sum})
+    missing_tips = F.col("trip_rows") - F.col("tip_count")
+    return streaks.where(missing_tips > 0).select(
+        *PAIR,
+        *streak_bounds(gap),
+        missing_tips.alias("missing_tips"),
+        "total_tips",
+        "estimated_tips",
+    )
+
+
+def _is_plausible(tip: Column) -> Column:
+    return tip.between(0, _MAX_TIP)
+
+
+def _positive(name: str) -> Column:
+    return F.when(finite(name) > 0, F.col(name))
+
+
+def _median(values: Column) -> Column:
+    return F.percentile_approx(values, 0.5, _MEDIAN_ACCURACY)

@@ -6,12 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Keep = Callable[[DataFrame], DataFrame]
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """``groupBy(keys).agg(measures)`` with both given as SQL expressions, like ``selectExpr``."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+Cache = Callable[[DataFrame], DataFrame]
 
 
 def join_null_safe(
@@ -19,9 +14,8 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on equally named keys, with null equal to null: a missing zone is a zone of its own."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:
@@ -37,15 +31,15 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
 
 
 @contextmanager
-def cache_scope() -> Iterator[Keep]:
+def cache_scope() -> Iterator[Cache]:
     """Yield a function that caches a DataFrame until the block ends.
 
     Caching keeps the lineage, so partitions lost with an executor are simply computed again.
     """
     with ExitStack() as cached:
 
-        def keep(rows: DataFrame) -> DataFrame:
+        def cache(rows: DataFrame) -> DataFrame:
             cached.callback(rows.unpersist)
             return rows.persist()
 
-        yield keep
+        yield cache

@@ -1,62 +1,60 @@
-"""Connected components and PageRank as repeated joins.
+"""Connected components and PageRank, block by block.
 
-Every pass is stored in the shared scratch folder. That keeps plans short, and a lost executor
-costs only the pass it was working on.
+A graph is counted and divided into blocks of bounded size. In each pass, tasks settle everything
+that can be settled inside their blocks, and joins carry the rest between blocks. That takes far
+fewer passes than one per link. Every pass is stored in the shared scratch folder, which keeps plans
+short and limits the cost of a lost executor to the pass it was working on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import sum_or_zero
+from streakline.operators.kernels import circulate_scores, label_components
 from streakline.storage.scratch import materialize
 
+LINKS_PER_BLOCK = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK, seed: int = 0
+) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (``a``, ``b``) links to another.
 
-    Each pass contracts every node into the member of its neighbourhood with the least hash. That
-    shrinks any graph by a constant factor, so even a long chain takes only logarithmically many
-    passes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Links are dealt to blocks by hash, so even a hub's links are spread evenly. Each node is then
+    contracted into the node with the least hash that any block connects it to. That shrinks every
+    graph by a constant factor, so a long chain takes only logarithmically many passes (Boegeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
-    contractions = []
-    edges = _distinct_links(edges)
-    while not edges.isEmpty():
-        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        seed = len(contractions)
-        leaders = materialize(
-            aggregate(
-                neighbours, ["node"], f"min_by(other, xxhash64(other, {seed})) AS best"
-            ).selectExpr(
-                "node",
-                f"IF(xxhash64(best, {seed}) < xxhash64(node, {seed}), best, node) AS component",
-            )
-        )
-        contractions.append(leaders)
-        edges = _distinct_links(relabel(relabel(edges, "a", leaders), "b", leaders))
-
-    if not contractions:
-        return edges.selectExpr("a AS node", "b AS component")
-    components = contractions.pop()
-    for leaders in reversed(contractions):
-        components = relabel(leaders, "component", components)
-    return components
+    undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = materialize(undirected.where(F.col("a") != F.col("b")).distinct())
+    blocks = links.count() // links_per_block + 1
+    found = links.groupBy(_block_of(blocks, "a", "b")).applyInPandas(
+        lambda block: label_components(block, seed),
+        "node bigint, component bigint, priority double",
+    )
+    leaders = materialize(
+        found.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
+    )
+    if blocks == 1:
+        return leaders
+    contracted = relabel(relabel(links, "a", leaders), "b", leaders)
+    of_leaders = connected_components(contracted, links_per_block, seed + 1)
+    return relabel(leaders, "component", of_leaders)
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its component; a node without one stands for itself."""
-    labels = components.selectExpr(f"node AS {column}", "component AS _label")
-    others = [name for name in rows.columns if name != column]
-    return rows.join(labels, column, "left").selectExpr(
-        *others, f"coalesce(_label, {column}) AS {column}"
-    )
-
-
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    links = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(links.distinct())
+    labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    labelled = rows.join(labels, column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def page_rank(
-    flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 8
+    flows: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    links_per_block: int = LINKS_PER_BLOCK,
 ) -> DataFrame:
     """Weighted PageRank: ``node``, ``score``, ``weight_out`` and ``weight_in``.
 
@@ -64,36 +62,55 @@ def page_rank(
     outflow passes its score evenly to all nodes. The scores add up to 1, and their errors add up
     to at most ``tolerance``.
 
-    Whatever is handed evenly to all nodes sets only the scale of the solution. That amount is
-    therefore held fixed during a pass, which lets several steps run as one job.
+    Whatever is handed evenly to all nodes sets only the scale of the solution. So every node starts
+    with a pending score of 1, which is passed on until it has died away, and the result is scaled.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
     flows = materialize(flows)
-    ends = flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
-    nodes = materialize(
-        aggregate(ends, ["node"], "sum(sent) AS weight_out", "sum(got) AS weight_in")
-    )
-    # Each node also links to itself with no share, so that it stays in every step's result.
-    links = materialize(
-        flows.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .selectExpr("node", "target", f"{damping}D * weight / weight_out AS share")
-        .unionByName(nodes.selectExpr("node", "node AS target", "0D AS share"))
+    blocks = flows.count() // links_per_block + 1
+    nodes = materialize(_node_weights(flows))
+    links = flows.join(nodes, F.col("source") == F.col("node")).select(
+        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    scores = nodes.selectExpr("*", "1D AS score")
-    handed_to_all = 1 - damping
+
+    scores = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("pending"))
     while True:
-        for _ in range(steps_per_pass):
-            scores = aggregate(
-                links.join(scores, "node"),
-                ["target AS node"],
-                f"{handed_to_all}D + sum(share * score) AS score",
-                "max(IF(node = target, score, NULL)) AS previous",
-            )
-        scores = nodes.join(materialize(scores), "node")
-        total, change, handed_to_all = scores.selectExpr(
-            "nvl(sum(score), 1)",
-            "nvl(sum(abs(score - previous)), 0)",
-            f"avg(score * IF(weight_out = 0, 1, 1 - {damping}D))",
-        ).first()
-        if 2 * change * damping / (1 - damping) <= tolerance * total:
-            return scores.selectExpr("node", f"score / {total}D AS score", "weight_out", "weight_in")
+        scores = _pass_scores_on(scores, links, blocks)
+        total, pending = scores.select(sum_or_zero("score"), sum_or_zero("pending")).first()
+        if 2 * pending / (1 - damping) <= tolerance * total:
+            break
+    return nodes.join(scores, "node").select(
+        "node", (F.col("score") / total).alias("score"), "weight_out", "weight_in"
+    )
+
+
+def _node_weights(flows: DataFrame) -> DataFrame:
+    sent = flows.select(F.col("source").alias("node"), F.col("weight").alias("sent"))
+    received = flows.select(F.col("target").alias("node"), F.col("weight").alias("received"))
+    return (
+        sent.unionByName(received, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(sum_or_zero("sent").alias("weight_out"), sum_or_zero("received").alias("weight_in"))
+    )
+
+
+def _pass_scores_on(scores: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
+    """Circulate the pending scores inside each block. What leaves a block is pending afterwards."""
+    stays_inside = _block_of(blocks, "source") == _block_of(blocks, "target")
+    circulated = materialize(
+        scores.groupBy(_block_of(blocks, "node"))
+        .cogroup(links.where(stays_inside).groupBy(_block_of(blocks, "source")))
+        .applyInPandas(circulate_scores, "node bigint, score double, gained double")
+    )
+    handed_over = (
+        links.where(~stays_inside)
+        .join(circulated.withColumnRenamed("node", "source"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("share") * F.col("gained")).alias("pending"))
+    )
+    return circulated.drop("gained").join(handed_over, "node", "left").fillna({"pending": 0.0})
+
+
+def _block_of(blocks: int, *nodes: str) -> Column:
+    return F.pmod(F.xxhash64(*(F.col(node).cast("bigint") for node in nodes)), blocks)

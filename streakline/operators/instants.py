@@ -1,27 +1,27 @@
 """Looking at neighbouring drop-offs of a zone pair without sorting the pair in one task.
 
 Trips are first folded into *instants*, one row per pair and millisecond, so that copies of a trip
-cost one row. Instants are then cut into chunks of time that are sorted independently.
+cost one row. Instants are then cut into *chunks* of time that are sorted independently.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import bigint, rows_before
 from streakline.operators.streaks import trip_spans
 from streakline.schema import PAIR
 
-IN_CHUNK = "PARTITION BY pu_location, do_location, chunk ORDER BY at_ms"
-
 
 def dropoff_instants(trips: DataFrame) -> DataFrame:
-    """One row per zone pair and drop-off time ``at_ms``, with its ``trip_rows`` and ``passengers``."""
-    return aggregate(
-        trip_spans(trips),
-        [*PAIR, "first_ms AS at_ms"],
-        "count(*) AS trip_rows",
-        "sum(passengers) AS passengers",
-    )
+    """One row per zone pair and drop-off ``at_ms``, with its ``trip_rows`` and ``passengers``."""
+    instants = trip_spans(trips).groupBy(*PAIR, F.col("first_ms").alias("at_ms"))
+    return instants.agg(F.count("*").alias("trip_rows"), F.sum("passengers").alias("passengers"))
+
+
+def chunk_window() -> WindowSpec:
+    """The instants of one zone pair and ``chunk``, in time order."""
+    return Window.partitionBy("chunk", *PAIR).orderBy("at_ms")
 
 
 def in_overlapping_chunks(
@@ -29,14 +29,14 @@ def in_overlapping_chunks(
 ) -> DataFrame:
     """Put each instant in its own ``chunk``, and a copy in every chunk that needs to see it.
 
-    A window ``OVER (IN_CHUNK)`` then sees everything from ``look_back_ms`` before to
-    ``look_ahead_ms`` after each row marked ``is_own``. Drop the other rows afterwards.
+    The ``chunk_window`` then holds everything from ``look_back_ms`` before to ``look_ahead_ms``
+    after each row marked ``is_own``. Drop the other rows afterwards.
     """
-    first = clock.period_no(f"at_ms - {look_ahead_ms}", chunk_ms)
-    last = clock.period_no(f"at_ms + {look_back_ms}", chunk_ms)
-    return instants.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk").selectExpr(
-        "*", f"chunk = {clock.period_no('at_ms', chunk_ms)} AS is_own"
-    )
+    at_ms = F.col("at_ms")
+    first_chunk = clock.period_no(at_ms - look_ahead_ms, chunk_ms)
+    last_chunk = clock.period_no(at_ms + look_back_ms, chunk_ms)
+    copies = instants.withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk)))
+    return copies.withColumn("is_own", F.col("chunk") == clock.period_no(at_ms, chunk_ms))
 
 
 def count_waits(instants: DataFrame) -> DataFrame:
@@ -45,21 +45,22 @@ def count_waits(instants: DataFrame) -> DataFrame:
     Waits inside an hour are found and counted there. Only those counts go on to the pair's own
     task, which fills in the wait before each hour's first drop-off. A pair may list a wait twice.
     """
-    hourly = instants.selectExpr("*", f"{clock.period_no('at_ms', clock.HOUR_MS)} AS chunk")
-    counted = aggregate(
-        hourly.selectExpr("*", f"at_ms - lag(at_ms) OVER ({IN_CHUNK}) AS wait_in_hour"),
-        [*PAIR, "chunk", "wait_in_hour"],
-        "count(*) AS instants",
-        "sum(trip_rows - 1) AS repeats",
-        "min(at_ms) AS first_ms",
-        "max(at_ms) AS last_ms",
-    )
-    previous_ms = (
-        "max(last_ms) OVER (PARTITION BY pu_location, do_location ORDER BY first_ms"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_hours = instants.withColumn("chunk", clock.period_no("at_ms", clock.HOUR_MS))
+    counted = (
+        in_hours.withColumn("wait_in_hour", F.col("at_ms") - F.lag("at_ms").over(chunk_window()))
+        .groupBy(*PAIR, "chunk", "wait_in_hour")
+        .agg(
+            F.count("*").alias("instants"),
+            F.sum(F.col("trip_rows") - 1).alias("repeats"),
+            F.min("at_ms").alias("first_ms"),
+            F.max("at_ms").alias("last_ms"),
+        )
     )
+    previous_ms = F.max("last_ms").over(rows_before(Window.partitionBy(*PAIR).orderBy("first_ms")))
+    # Each instant follows one real wait; every further trip at that instant follows a wait of 0.
+    both_kinds = F.stack(F.lit(2), "wait", "instants", bigint(0), "repeats")
     return (
-        counted.selectExpr("*", f"coalesce(wait_in_hour, first_ms - {previous_ms}) AS wait")
-        .selectExpr(*PAIR, "stack(2, wait, instants, 0L, repeats) AS (wait_ms, waits)")
-        .where("wait_ms IS NOT NULL AND waits > 0")
+        counted.withColumn("wait", F.coalesce("wait_in_hour", F.col("first_ms") - previous_ms))
+        .select(*PAIR, both_kinds.alias("wait_ms", "waits"))
+        .where(F.col("wait_ms").isNotNull() & (F.col("waits") > 0))
     )

@@ -4,8 +4,10 @@ A trip's watermark is the greatest drop-off at lower offsets, minus the allowed
 watermark moves only between micro-batches, so what it drops depends on where they are cut. This
 one is a running maximum over the offsets, and gives the same answer for every cut.
 
-The log is divided at offset quantiles into stretches of similar size, a few per shuffle partition.
-Tasks scan the stretches in parallel; one summary row per stretch is collected to link them.
+The log is divided at offset quantiles into ranges of similar size, a few per shuffle partition.
+Tasks scan the ranges in parallel; one summary row per range is collected to link them.
+
+*Arrivals* are rows with a ``msg_offset`` and the drop-off in milliseconds as ``last_ms``.
 """
 
 from collections.abc import Sequence
@@ -13,17 +15,17 @@ from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.functions.values import bigint_array
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import bigint_array, is_true, rows_before
 
-_STRETCHES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 16
 
 
-class Stretch(NamedTuple):
-    """A run of consecutive messages."""
+class OffsetRange(NamedTuple):
+    """A run of consecutive messages, with its greatest drop-off and its number of drop-offs."""
 
     first_offset: int
     last_offset: int
@@ -31,65 +33,64 @@ class Stretch(NamedTuple):
     trips: int
 
 
+def delay_millis(delay: timedelta) -> int:
+    """The watermark delay in milliseconds, checked not to be negative."""
+    if delay < timedelta(0):
+        raise ValueError(f"the delay must not be negative, not {delay}")
+    return clock.millis(delay)
+
+
 def later(one: int | None, other: int | None) -> int | None:
     """The later of two times, either of which may be unknown."""
     return max((time for time in (one, other) if time is not None), default=None)
 
 
-def _stretch_no(cuts: Sequence[int]) -> str:
-    """SQL that counts, by binary search, the sorted ``cuts`` at or below ``msg_offset``."""
-    steps = ", ".join(str(2**bit) for bit in range(len(cuts).bit_length(), -1, -1))
-    cut = f"get({bigint_array(cuts)}, passed + step - 1)"
-    advance = f"(passed, step) -> IF(msg_offset >= {cut}, passed + step, passed)"
-    return f"aggregate(array({steps}), 0, {advance})"
-
-
-def divide_log(arrivals: DataFrame) -> list[Stretch]:
-    """The stretches of rows with ``msg_offset`` and ``last_ms``, in offset order.
+def offset_ranges(arrivals: DataFrame) -> list[OffsetRange]:
+    """Divide the arrivals into ranges of similar size, in offset order.
 
     Reads ``arrivals`` twice, so they should be cached or stored.
     """
     partitions = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = _STRETCHES_PER_PARTITION * partitions
-    shares = ", ".join(f"{step / count}D" for step in range(1, count))
-    quantiles = f"percentile_approx(msg_offset, array({shares}), {10 * count})"
-    cuts = sorted(set(arrivals.selectExpr(quantiles).first()[0] or []))
-    summaries = aggregate(
-        arrivals,
-        [f"{_stretch_no(cuts)} AS stretch"],
-        "min(msg_offset)",
-        "max(msg_offset)",
-        "max(last_ms)",
-        "count(last_ms)",
+    count = _RANGES_PER_PARTITION * partitions
+    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
+    (cuts,) = arrivals.select(F.percentile_approx("msg_offset", shares, 10 * count)).first()
+    summaries = arrivals.groupBy(_range_no(cuts or []).alias("_range")).agg(
+        F.min("msg_offset"), F.max("msg_offset"), F.max("last_ms"), F.count("last_ms")
     )
-    return sorted(Stretch(*summary[1:]) for summary in summaries.collect())
+    return sorted(OffsetRange(*summary) for summary in summaries.drop("_range").collect())
 
 
 def with_watermark(
     arrivals: DataFrame,
-    stretches: Sequence[Stretch],
+    ranges: Sequence[OffsetRange],
     delay: timedelta,
-    latest_ms: int | None = None,
+    carried_ms: int | None = None,
 ) -> DataFrame:
     """Add ``latest_ms`` (the greatest drop-off at lower offsets), ``watermark_ms`` and ``is_late``.
 
-    The ``latest_ms`` argument is the greatest drop-off before the first of these arrivals, if any.
+    ``ranges`` are the arrivals' ``offset_ranges``. ``carried_ms`` is the greatest drop-off before
+    the first of them, if there was any.
     """
-    if delay < timedelta(0):
-        raise ValueError(f"the delay must not be negative, not {delay}")
-    carried = accumulate([latest_ms, *(stretch.latest_ms for stretch in stretches)], later)
-    within = (
-        "max(last_ms) OVER (PARTITION BY _stretch ORDER BY msg_offset"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before_range = accumulate([carried_ms, *(part.latest_ms for part in ranges)], later)
+    earlier_in_range = rows_before(Window.partitionBy("_range").orderBy("msg_offset"))
+    latest_ms = F.greatest(
+        F.get(bigint_array(before_range), "_range"), F.max("last_ms").over(earlier_in_range)
     )
-    cuts = [stretch.first_offset for stretch in stretches[1:]]
-    latest = f"greatest({bigint_array(carried)}[_stretch], {within})"
     return (
-        arrivals.selectExpr("*", f"{_stretch_no(cuts)} AS _stretch")
-        .selectExpr(*arrivals.columns, f"{latest} AS latest_ms")
-        .selectExpr(
-            "*",
-            f"latest_ms - {clock.millis(delay)} AS watermark_ms",
-            "coalesce(last_ms < watermark_ms, false) AS is_late",
-        )
+        arrivals.withColumn("_range", _range_no([part.first_offset for part in ranges[1:]]))
+        .select(*arrivals.columns, latest_ms.alias("latest_ms"))
+        .withColumn("watermark_ms", F.col("latest_ms") - delay_millis(delay))
+        .withColumn("is_late", is_true(F.col("last_ms") < F.col("watermark_ms")))
     )
+
+
+def _range_no(cuts: Sequence[int]) -> Column:
+    """How many of the sorted ``cuts`` lie at or below ``msg_offset``, by binary search."""
+    sorted_cuts = bigint_array(cuts)
+    steps = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.col("msg_offset") >= F.get(sorted_cuts, passed + step - 1)
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

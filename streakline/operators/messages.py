@@ -1,65 +1,73 @@
 """Trips and streaks as JSON messages, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.trips import trips_from_text
+from streakline.functions.columns import evaluated_once
+from streakline.operators.trips import with_trip_columns
 from streakline.schema import STREAK_COLUMNS, STREAK_SCHEMA, TRIP_FIELDS
 
+# Values are parsed as text and typed afterwards. A typed schema would lose 1.0 for an integer,
+# which is how producers write whole numbers from a column with gaps.
 _TRIP_TEXTS = f"struct<{', '.join(f'{field}: string' for field in TRIP_FIELDS)}>"
-_KEEP_NULLS = "'ignoreNullFields', 'false'"
-_STREAK_FORMAT = f"map({_KEEP_NULLS}, 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSS')"
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+_STREAK_FORMAT = {**_KEEP_NULLS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
 
-def trip_message() -> str:
-    """SQL for the message of a row with the seven trip columns.
+def trip_message() -> Column:
+    """The JSON message of a row with the seven trip columns.
 
     Times show their milliseconds only where there are any, and a null keeps its key.
     """
-    members = []
-    for field, kind in TRIP_FIELDS.items():
-        value = field.lower()
-        if kind == "timestamp_ntz":
-            value = f"replace({clock.clock_text(value, 3)}, '.000', '')"
-        members.append(f"'{field}', {value}")
-    return f"to_json(named_struct({', '.join(members)}), map({_KEEP_NULLS}))"
+
+    def member(field: str) -> Column:
+        value = F.col(field.lower())
+        return clock.to_text(value) if TRIP_FIELDS[field] == "timestamp_ntz" else value
+
+    return F.to_json(F.struct(*(member(field).alias(field) for field in TRIP_FIELDS)), _KEEP_NULLS)
 
 
 def parse_payloads(messages: DataFrame, shape: str = _TRIP_TEXTS) -> DataFrame:
     """Add ``document``: the payload parsed as ``shape``, null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first object. Parsing the payload as the first of
-    two array elements makes such a tail an error. The parse sits in a generator because the
-    optimizer would otherwise copy it into every later filter.
+    two array elements makes such a tail an error.
     """
-    parsed = (
-        f"from_json(concat('[', payload, ',null]'), 'array<{shape}>',"
-        " map('allowSingleQuotes', 'false'))"
-    )
-    return messages.selectExpr("*", f"explode(array({parsed})) AS parsed").selectExpr(
-        *messages.columns,
-        "IF(size(parsed) = 2 AND get(parsed, 1) IS NULL, get(parsed, 0), NULL) AS document",
+    as_array = F.concat(F.lit("["), F.col("payload"), F.lit(",null]"))
+    parsed = F.from_json(as_array, f"array<{shape}>", {"allowSingleQuotes": "false"})
+    is_one_object = (F.size("_parsed") == 2) & F.get("_parsed", 1).isNull()
+    return (
+        messages.withColumn("_parsed", evaluated_once(parsed))
+        .withColumn("document", F.when(is_one_object, F.get("_parsed", 0)))
+        .drop("_parsed")
     )
 
 
 def read_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its ``document`` of raw texts and the seven trip columns read from it."""
-    texts = {field: f"document.{field}" for field in TRIP_FIELDS}
-    return trips_from_text(parse_payloads(messages), texts, *messages.columns, "document")
+    """Add the seven trip columns, and ``is_malformed`` for a payload that is no JSON object."""
+    document = F.col("document")
+    texts = {field: document[field] for field in TRIP_FIELDS}
+    read = with_trip_columns(parse_payloads(messages), texts)
+    return read.withColumn("is_malformed", document.isNull()).drop("document")
 
 
 def decode_trips(messages: DataFrame) -> DataFrame:
-    """The messages whose payload is one JSON object, with the seven trip columns added."""
-    return read_messages(messages).where("document IS NOT NULL").drop("document")
+    """The messages whose payload is one JSON object, with the seven trip columns added.
+
+    A missing or unreadable field is null and leaves the rest of its trip intact. Works on a table
+    and on a stream.
+    """
+    return read_messages(messages).where(~F.col("is_malformed")).drop("is_malformed")
 
 
 def encode_streaks(streaks: DataFrame) -> DataFrame:
     """One ``payload`` per streak, with the ten streak columns as keys."""
-    members = ", ".join(STREAK_COLUMNS)
-    return streaks.selectExpr(f"to_json(struct({members}), {_STREAK_FORMAT}) AS payload")
+    return streaks.select(F.to_json(F.struct(*STREAK_COLUMNS), _STREAK_FORMAT).alias("payload"))
 
 
 def decode_streaks(messages: DataFrame) -> DataFrame:
     """The ten streak columns of each result message, and its text as ``message``."""
-    streak = f"from_json(payload, '{STREAK_SCHEMA}', {_STREAK_FORMAT})"
-    return messages.selectExpr(f"inline(array({streak}))", "payload AS message")
+    streak = F.from_json("payload", STREAK_SCHEMA, _STREAK_FORMAT)
+    parsed = messages.withColumn("streak", evaluated_once(streak))
+    return parsed.select("streak.*", F.col("payload").alias("message"))

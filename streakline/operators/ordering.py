@@ -1,55 +1,56 @@
 """Numbering and running maxima over a whole table, without sorting it in one task.
 
-Both operators cut the order into stretches, work inside each stretch in parallel, and carry one
-number per stretch across the cuts.
+Both operators cut the order into ranges, work inside each range in parallel, and carry one number
+per range across the cuts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from streakline.functions.values import bigint_array
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import ColumnOrName, bigint_array, rows_before
 from streakline.storage.scratch import materialize
 
-_POSITION_BITS_PER_STRETCH = 16
+_POSITION_BITS_PER_RANGE = 16
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1
 ) -> DataFrame:
-    """Add ``name``, numbering the rows in ``order`` from ``start`` without gaps.
+    """Add the column ``name``, numbering the rows in ``order`` from ``start`` without gaps.
 
     The range-sorted rows are stored first, so counting the ranges and numbering within them see
-    the same cut. One row per range is collected.
+    the same cut even if a task is run again. One row per range is collected.
     """
-    stored = materialize(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
-        )
+    in_order = rows.orderBy(*order).withColumns(
+        {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )
-    ranges = sorted(aggregate(stored, ["_range"], "min(_id)", "count(*)").collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 0)
+    stored = materialize(in_order)
+    ranges = sorted(stored.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+
+    # Ids are consecutive within a range, so each range needs a single shift.
+    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 0)
     for range_no, first_id, size in ranges:
         shifts[range_no] = start - first_id
         start += size
-    return stored.selectExpr(*rows.columns, f"_id + {bigint_array(shifts)}[_range] AS {name}")
+    number = F.col("_id") + F.get(bigint_array(shifts), "_range")
+    return stored.select(*rows.columns, number.alias(name))
 
 
 def with_max_before(rows: DataFrame, key: str, position: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the key's rows at a lower ``position``.
+    """Add the column ``name``: the greatest ``value`` in the key's rows at a lower ``position``.
 
     Keys must not be null and positions must be unique within a key, like the line numbers of a
-    file. A stretch then holds at most 65,536 rows, however large the key is.
+    file. A range then holds at most 65,536 rows, however large the key is.
     """
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    cut = rows.selectExpr("*", f"shiftright({position}, {_POSITION_BITS_PER_STRETCH}) AS _stretch")
-    carried = aggregate(cut, [key, "_stretch"], f"max({value}) AS _greatest").selectExpr(
-        key,
-        "_stretch",
-        f"max(_greatest) OVER (PARTITION BY {key} ORDER BY _stretch {before}) AS _carried",
-    )
-    within = f"max({value}) OVER (PARTITION BY {key}, _stretch ORDER BY {position} {before})"
-    return cut.join(carried, [key, "_stretch"]).selectExpr(
-        *rows.columns, f"greatest(_carried, {within}) AS {name}"
+    cut = rows.withColumn("_range", F.shiftright(position, _POSITION_BITS_PER_RANGE))
+    earlier_ranges = rows_before(Window.partitionBy(key).orderBy("_range"))
+    carried = (
+        cut.groupBy("_range", key)
+        .agg(F.max(value).alias("_greatest"))
+        .select("_range", key, F.max("_greatest").over(earlier_ranges).alias("_carried"))
     )
+    earlier_in_range = rows_before(Window.partitionBy("_range", key).orderBy(position))
+    greatest = F.greatest("_carried", F.max(value).over(earlier_in_range))
+    return cut.join(carried, ["_range", key]).select(*rows.columns, greatest.alias(name))

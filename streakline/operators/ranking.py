@@ -1,53 +1,56 @@
 """Ranking streaks and zone pairs from the longest to the shortest.
 
-Many streaks are equally long, so ties go by start, pickup zone and drop-off zone. A pair has one
-streak per start, which makes the order total and every rank reproducible.
+Many streaks are equally long, so ties go by start, pickup zone and drop-off zone, with null zones
+first. A pair has one streak per start, which makes the order total and every rank reproducible.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streakline.functions.columns import ColumnOrName
 from streakline.operators.frames import cache_scope
 from streakline.operators.ordering import number_rows
-from streakline.schema import PAIR, STREAK_HEADLINE
-
-_TIE_BREAKS = ("session_start", *PAIR)
-_LONGEST_FIRST = ", ".join(["session_duration_minutes DESC", *_TIE_BREAKS])
+from streakline.schema import DURATION, PAIR, STREAK_HEADLINE
 
 
-def _longest_first() -> list[Column | str]:
-    return [F.desc("session_duration_minutes"), *_TIE_BREAKS]
+def _longest_first() -> list[ColumnOrName]:
+    return [F.desc(DURATION), "session_start", *PAIR]
 
 
 def rank_streaks(streaks: DataFrame, name: str = "streak_rank") -> DataFrame:
-    """Number all streaks from 1, the longest first."""
+    """Number all streaks from 1, the longest first, in the column ``name``."""
     return number_rows(streaks, _longest_first(), name)
 
 
 def longest(streaks: DataFrame, count: int) -> DataFrame:
-    """The ``count`` longest streaks with their ``streak_rank``; each task passes on only its best."""
-    best = streaks.orderBy(*_longest_first()).limit(count)
-    return best.selectExpr(
-        "*", f"bigint(row_number() OVER (ORDER BY {_LONGEST_FIRST})) AS streak_rank"
-    )
+    """The ``count`` longest streaks with their ``streak_rank``.
+
+    Each task passes on only its own best, and only the winners are numbered in one place.
+    """
+    order = _longest_first()
+    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return streaks.orderBy(*order).limit(count).withColumn("streak_rank", rank)
 
 
-def longest_per_group(streaks: DataFrame, group: str, count: int, name: str) -> DataFrame:
-    """The ``count`` longest streaks of each group, numbered in ``name``.
+def longest_per_group(streaks: DataFrame, group: Sequence[str], count: int, name: str) -> DataFrame:
+    """The ``count`` longest streaks of each group, numbered in the column ``name``.
 
     Spark applies the limit before the shuffle as well, so a large group is never moved whole.
     """
-    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {_LONGEST_FIRST})"
-    return streaks.selectExpr("*", f"{place} AS {name}").where(f"{name} <= {count:d}")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*_longest_first()))
+    return streaks.withColumn(name, place).where(F.col(name) <= count)
 
 
 def best_streak_per_pair(streaks: DataFrame, *within: str) -> DataFrame:
     """Each zone pair's longest streak, the earliest among equals, per value of ``within``."""
-    return longest_per_group(streaks, ", ".join([*PAIR, *within]), 1, "_place").drop("_place")
+    return longest_per_group(streaks, [*PAIR, *within], 1, "_place").drop("_place")
 
 
 def rank_pairs(streaks: DataFrame) -> DataFrame:
     """Each zone pair's longest streak, numbered from 1 in ``pair_rank``."""
-    with cache_scope() as keep:
-        best = keep(best_streak_per_pair(streaks.selectExpr(*STREAK_HEADLINE)))
+    # A sort reads its input twice, once to sample the range bounds.
+    with cache_scope() as cache:
+        best = cache(best_streak_per_pair(streaks.select(*STREAK_HEADLINE)))
         return rank_streaks(best, "pair_rank")

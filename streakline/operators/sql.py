@@ -1,8 +1,8 @@
 """The operators' meaning in plain DuckDB SQL, as common table expressions.
 
-Every package has a ``sql`` module that states what its queries return, built from these parts. The
+The ``sql`` module beside a package's queries states what they return, built from these parts. The
 SQL is written for clarity, with whole-table windows and self-joins, and shares no logic with the
-Spark code. Tests compare the two.
+Spark code. Tests compare the two; no job runs it.
 """
 
 GAP = "INTERVAL 5 MINUTE"
@@ -124,10 +124,12 @@ _TYPED = f"""{_time("texts[1]")} AS lpep_pickup_datetime,
     {_double("texts[6]")} AS trip_distance,
     {_double("texts[7]")} AS tip_amount"""
 
+# The trip archive, its trips with a drop-off, and their streaks.
 ARCHIVE = f"""archive AS ({cleaned("trips")}),
 archive_events AS ({events("archive")}),
 streaks AS ({streaks("archive_events", "count(tip_amount) AS tip_count")})"""
 
+# The topic's JSON objects, their decoded trips, and which of those are late.
 TOPIC = f"""objects AS MATERIALIZED (
     SELECT * FROM trip_messages
     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
@@ -153,8 +155,9 @@ on_time AS (SELECT * FROM arrivals WHERE NOT is_late)"""
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
+# The CSV files' headers, their data lines, and the trips of the usable ones.
 FILES = f"""split_lines AS (
-    SELECT file_name, line_no, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
+    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
         coalesce(trim(line_text, ' '), '') = '' AS is_blank,
         CASE WHEN NOT is_blank AND regexp_full_match(',' || line_text, '(,{_FIELD})+') THEN [
             CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END

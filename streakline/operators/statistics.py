@@ -1,22 +1,61 @@
 """Exact column profiles that never gather a group's values in one place.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here values are
-counted, the counts are summed in narrow value bands, and only the few bands that hold a wanted
+counted, the counts are summed in narrow value *bands*, and only the few bands that hold a wanted
 position are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from streakline.functions.columns import all_rows, rows_so_far
 from streakline.functions.values import finite
-from streakline.operators.frames import aggregate, join_null_safe
+from streakline.operators.frames import join_null_safe
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 # Bands are about 0.4 percent wide, so all doubles together fall into fewer than 400,000 of them.
-_BAND = "floor(signum(value) * log1p(abs(value)) * 256) AS band"
+_BANDS_PER_LOG_UNIT = 256
+
+
+def profile(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``row_count``, ``value_count`` and the ``STATISTICS`` of each field, per value of ``keys``.
+
+    The field is named in ``column_name``. NaN and infinities count as missing.
+    """
+    measures = {
+        "row_count": lambda _: F.count("*"),
+        "value_count": F.count,
+        "mean_value": F.avg,
+        "std_value": F.stddev_samp,
+        "min_value": F.min,
+        "max_value": F.max,
+    }
+    moments = measure_fields(rows, keys, fields, measures)
+    numbers = rows.select(*keys, *(_finite_values(field).alias(field) for field in fields))
+    values = numbers.unpivot(list(keys), list(fields), "column_name", "value")
+    group = [*keys, "column_name"]
+    return join_null_safe(moments, exact_quantiles(values, group, QUARTILES), group, "left")
+
+
+def measure_fields(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    measures: Mapping[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """Aggregate each field's finite values in one pass; one row per ``keys`` and ``column_name``."""
+
+    def measured(field: str) -> Column:
+        values = _finite_values(field)
+        results = (measure(values).alias(name) for name, measure in measures.items())
+        return F.struct(F.lit(field).alias("column_name"), *results)
+
+    side_by_side = rows.groupBy(*keys).agg(F.array(*map(measured, fields)).alias("measured"))
+    return side_by_side.select(*keys, F.inline("measured"))
 
 
 def exact_quantiles(
@@ -26,68 +65,45 @@ def exact_quantiles(
 
     Quantile q is the value at position q * (n - 1) in sorted order, interpolated linearly.
     """
-    group = ", ".join(keys)
-    positions = {name: f"({share}D * (total - 1))" for name, share in quantiles.items()}
-
-    def covers(position: str) -> str:
-        return f"({position} BETWEEN below AND below + n - 1)"
+    value = F.col("value")
+    positions = {name: (F.col("total") - 1) * float(share) for name, share in quantiles.items()}
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    counts = values.where(value.isNotNull()).groupBy(*keys, value).count().withColumn("band", band)
+    wanted_bands = _bands_holding(counts, keys, list(positions.values()))
+
+    in_band = rows_so_far(Window.partitionBy(*keys, "band").orderBy(value))
+    placed = join_null_safe(counts, wanted_bands, [*keys, "band"]).withColumn(
+        "below", F.col("below_band") + F.sum("count").over(in_band) - F.col("count")
+    )
 
-    def interpolated(position: str) -> str:
-        low = f"max(IF({covers(f'floor({position})')}, value, NULL))"
-        high = f"max(IF({covers(f'ceil({position})')}, value, NULL))"
-        return f"{low} + ({high} - {low}) * max({position} % 1)"
+    def interpolated(position: Column) -> Column:
+        low = F.max(F.when(_covers(F.floor(position)), value))
+        high = F.max(F.when(_covers(F.ceil(position)), value))
+        return low + (high - low) * F.max(position % 1)
 
-    counts = aggregate(values.where("value IS NOT NULL"), [*keys, "value"], "count(*) AS n")
-    counts = counts.selectExpr("*", _BAND)
-    bands = aggregate(counts, [*keys, "band"], "sum(n) AS n").selectExpr(
-        "*",
-        f"sum(n) OVER (PARTITION BY {group} ORDER BY band) - n AS below",
-        f"sum(n) OVER (PARTITION BY {group}) AS total",
-    )
-    is_wanted = " OR ".join(
-        covers(f"{side}({position})") for position in positions.values() for side in ("floor", "ceil")
-    )
-    wanted = bands.where(is_wanted).selectExpr(*keys, "band", "below AS below_band", "total")
-    placed = join_null_safe(counts, wanted, [*keys, "band"]).selectExpr(
-        "*", f"below_band + sum(n) OVER (PARTITION BY {group}, band ORDER BY value) - n AS below"
+    return placed.groupBy(*keys).agg(
+        *(interpolated(position).alias(name) for name, position in positions.items())
     )
-    picks = (f"{interpolated(position)} AS {name}" for name, position in positions.items())
-    return aggregate(placed, keys, *picks)
 
 
-def one_row_per_field(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], measures: Mapping[str, str]
-) -> DataFrame:
-    """Apply the named ``measures`` to each numeric field in one pass, one row per ``column_name``.
-
-    ``{}`` in a measure stands for the field's finite values, as doubles.
-    """
+def _bands_holding(counts: DataFrame, keys: Sequence[str], positions: list[Column]) -> DataFrame:
+    """The bands next to any of the positions, with the group's ``total`` and ``below_band``."""
+    in_order = Window.partitionBy(*keys).orderBy("band")
+    bands = counts.groupBy(*keys, "band").agg(F.sum("count").alias("count"))
+    placed = bands.select(
+        "*",
+        (F.sum("count").over(rows_so_far(in_order)) - F.col("count")).alias("below"),
+        F.sum("count").over(all_rows(in_order)).alias("total"),
+    )
+    neighbours = F.array(*map(F.floor, positions), *map(F.ceil, positions))
+    wanted = placed.where(F.exists(neighbours, _covers))
+    return wanted.select(*keys, "band", "total", F.col("below").alias("below_band"))
 
-    def measured(field: str) -> str:
-        value = finite(f"double({field.lower()})")
-        members = (f"'{name}', {measure.format(value)}" for name, measure in measures.items())
-        return f"named_struct('column_name', '{field}', {', '.join(members)})"
 
-    wide = aggregate(rows, keys, f"array({', '.join(map(measured, fields))}) AS measured")
-    return wide.selectExpr(*keys, "inline(measured)")
+def _covers(position: Column) -> Column:
+    """Whether a position in sorted order is among the ``count`` that follow those ``below``."""
+    return (position - F.col("below")).between(0, F.col("count") - 1)
 
 
-def profile(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """``row_count``, ``value_count`` and the ``STATISTICS`` of each field, per value of ``keys``."""
-    moments = one_row_per_field(
-        rows,
-        keys,
-        fields,
-        {
-            "row_count": "count(*)",
-            "value_count": "count({})",
-            "mean_value": "avg({})",
-            "std_value": "stddev_samp({})",
-            "min_value": "min({})",
-            "max_value": "max({})",
-        },
-    )
-    named = ", ".join(f"'{field}', {finite(f'double({field.lower()})')}" for field in fields)
-    values = rows.selectExpr(*keys, f"stack({len(fields)}, {named}) AS (column_name, value)")
-    group = [*keys, "column_name"]
-    return join_null_safe(moments, exact_quantiles(values, group, QUARTILES), group, "left")
+def _finite_values(field: str) -> Column:
+    return finite(F.col(field.lower()).cast("double"))

@@ -2,7 +2,7 @@
 
 The rule is stated message by message: a trip merges with the open streaks that its window touches,
 opens a new one otherwise, and is dropped only if its window has already ended. Two observations
-turn it into set operations.
+turn it into set operations, so that a hot pair's trips need not be replayed in one task.
 
 *Live* trips, whose window reaches the watermark, are always taken, and they alone decide where
 streaks end. They share a streak exactly if their windows touch once each is shortened to begin no
@@ -13,20 +13,24 @@ their watermark. One that falls after that streak's start simply counts. Only th
 the start backwards depend on each other, and only they are replayed in arrival order.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import Keep, aggregate, join_null_safe
+from streakline.functions.columns import bigint, is_true
+from streakline.operators.frames import Cache, join_null_safe
+from streakline.operators.kernels import admit_stragglers
 from streakline.operators.streaks import (
+    NO_TOTALS,
     SPAN_COLUMNS,
     TRIP_TOTALS,
     chain_slots,
+    end_ms,
     fold_spans,
     gap_millis,
+    merge_spans,
 )
 from streakline.schema import PAIR
 
@@ -35,37 +39,32 @@ _BEFORE_ALL_OFFSETS = -(2**63)
 
 
 def merge_with_stragglers(
-    open_streaks: DataFrame, arrivals: DataFrame, gap: timedelta, keep: Keep
+    open_streaks: DataFrame, arrivals: DataFrame, gap: timedelta, cache: Cache
 ) -> DataFrame:
     """The streak spans that result when ``arrivals`` meet the ``open_streaks``.
 
     ``arrivals`` are trip spans with ``msg_offset`` and ``watermark_ms``.
     """
-    gap_ms = gap_millis(gap)
-    arrivals = keep(arrivals.selectExpr(*SPAN_COLUMNS, "msg_offset", "watermark_ms"))
-    is_stale = f"nvl(last_ms + {gap_ms} < watermark_ms, false)"
-    carried = open_streaks.selectExpr("*", f"{_BEFORE_ALL_OFFSETS}L AS msg_offset")
+    arrivals = cache(arrivals.select(*SPAN_COLUMNS, "msg_offset", "watermark_ms"))
+    is_stale = is_true(end_ms(gap) < F.col("watermark_ms"))
+    carried = open_streaks.withColumn("msg_offset", bigint(_BEFORE_ALL_OFFSETS))
     live = (
-        arrivals.where(f"NOT {is_stale}")
+        arrivals.where(~is_stale)
         .unionByName(carried, allowMissingColumns=True)
-        .selectExpr("*", "greatest(first_ms, watermark_ms) AS opens_ms")
-    )
-    streaks = keep(_merge_live(live, gap))
-
-    stale = keep(_open_at(arrivals.where(is_stale), "watermark_ms", streaks, gap_ms))
-    reaching_back = stale.where("first_ms < start_ms")
-    contested = join_null_safe(streaks, reaching_back.selectExpr(*_STREAK).distinct(), _STREAK)
-    # Whenever a stale trip could reach the start, a live trip of the first gap had set it.
-    openers = aggregate(
-        _open_at(live, "opens_ms", contested, gap_ms).where(f"first_ms <= start_ms + {gap_ms}"),
-        [*_STREAK, "first_ms"],
-        "min(msg_offset) AS msg_offset",
+        .withColumn("opens_ms", F.greatest("first_ms", "watermark_ms"))
     )
+    streaks = cache(_merge_live(live, gap))
+
+    stale = cache(_with_streak_open_at(arrivals.where(is_stale), "watermark_ms", streaks, gap))
+    is_before_start = F.col("first_ms") < F.col("start_ms")
+    admitted = _admit_before_start(stale.where(is_before_start), live, streaks, gap)
 
+    columns = [*SPAN_COLUMNS, "streak_no"]
     members = (
-        streaks.selectExpr(*_STREAK, "start_ms AS first_ms", "last_ms", *TRIP_TOTALS)
-        .unionByName(stale.where("first_ms >= start_ms"), allowMissingColumns=True)
-        .unionByName(_admit_in_order(reaching_back, openers, gap_ms), allowMissingColumns=True)
+        streaks.withColumn("first_ms", F.col("start_ms"))
+        .select(columns)
+        .unionByName(stale.where(~is_before_start).select(columns))
+        .unionByName(admitted.select(columns))
     )
     return fold_spans(members, _STREAK)
 
@@ -74,62 +73,63 @@ def _merge_live(live: DataFrame, gap: timedelta) -> DataFrame:
     """Merge shortened windows; ``first_ms`` is where they open, ``start_ms`` the first drop-off.
 
     A shortened window may be narrower than a gap, so each is folded in a slot no wider than itself.
+    Slot widths are powers of two, which leaves few enough of them for the folding to pay.
     """
-    gap_ms = gap_millis(gap)
-    length = f"least(last_ms + {gap_ms} - opens_ms, {gap_ms}) + 1"
-    windows = live.selectExpr(
-        *PAIR,
-        "first_ms AS start_ms",
-        "opens_ms AS first_ms",
-        "last_ms",
-        *TRIP_TOTALS,
-        f"shiftleft(1L, int(log2({length}))) AS width",
+    length = F.least(end_ms(gap) - F.col("opens_ms"), F.lit(gap_millis(gap))) + 1
+    windows = live.withColumns(
+        {
+            "start_ms": F.col("first_ms"),
+            "first_ms": F.col("opens_ms"),
+            "width": F.pow(2, F.floor(F.log2(length))).cast("bigint"),
+        }
     )
-    totals = {**TRIP_TOTALS, "start_ms": "min"}
-    slot = f"{clock.floor_to('first_ms', 'width')} AS slot"
+    totals = {**TRIP_TOTALS, "start_ms": F.min}
+    slot = clock.period_start("first_ms", F.col("width")).alias("slot")
     return chain_slots(fold_spans(windows, [*PAIR, "width", slot], totals), gap, totals=totals)
 
 
-def _open_at(trips: DataFrame, time: str, streaks: DataFrame, gap_ms: int) -> DataFrame:
-    """The trips whose ``time`` lies in a streak of their pair, with its number and start."""
-    slots = (
-        f"sequence({clock.period_no('first_ms', gap_ms)}, {clock.period_no('last_ms', gap_ms)} + 1)"
-    )
-    covered = streaks.selectExpr(
+def _with_streak_open_at(
+    trips: DataFrame, time: str, streaks: DataFrame, gap: timedelta
+) -> DataFrame:
+    """The trips whose ``time`` lies in a streak of their pair, with its number and ``start_ms``."""
+    gap_ms = gap_millis(gap)
+    slots = F.sequence(clock.period_no("first_ms", gap_ms), clock.period_no(end_ms(gap), gap_ms))
+    covered = streaks.select(
         *_STREAK,
         "start_ms",
-        "first_ms AS from_ms",
-        f"last_ms + {gap_ms} AS until_ms",
-        f"explode({slots}) AS slot",
+        F.col("first_ms").alias("from_ms"),
+        end_ms(gap).alias("until_ms"),
+        F.explode(slots).alias("slot"),
     )
-    slotted = trips.selectExpr("*", f"{clock.period_no(time, gap_ms)} AS slot")
+    slotted = trips.withColumn("slot", clock.period_no(time, gap_ms))
     return (
-        join_null_safe(slotted, covered, [*PAIR, "slot"])
-        .where(f"{time} BETWEEN from_ms AND until_ms")
-        .selectExpr(*SPAN_COLUMNS, "msg_offset", "streak_no", "start_ms")
+        join_null_safe(slotted, covered, ["slot", *PAIR])
+        .where(F.col(time).between(F.col("from_ms"), F.col("until_ms")))
+        .select(*SPAN_COLUMNS, "msg_offset", "streak_no", "start_ms")
     )
 
 
-def _admit_in_order(reaching_back: DataFrame, openers: DataFrame, gap_ms: int) -> DataFrame:
-    """The stale trips that touched their streak's start as it stood when they arrived.
+def _admit_before_start(
+    stale: DataFrame, live: DataFrame, streaks: DataFrame, gap: timedelta
+) -> DataFrame:
+    """Those of the stale trips before a streak's start that the streak takes in."""
+    # In no order of arrival can a trip get in unless an unbroken chain leads from it to the start.
+    chains = merge_spans(stale, gap, [*_STREAK, "start_ms"], NO_TOTALS)
+    reach = chains.where(end_ms(gap) >= F.col("start_ms")).select(
+        *_STREAK, F.col("first_ms").alias("reach_ms")
+    )
+    candidates = join_null_safe(stale, reach, _STREAK).where(F.col("first_ms") >= F.col("reach_ms"))
+
+    # Whenever a candidate could touch the start, a live trip of the streak's first gap had set it.
+    contested = join_null_safe(streaks, reach, _STREAK)
+    openers = (
+        _with_streak_open_at(live, "opens_ms", contested, gap)
+        .where(F.col("first_ms") <= end_ms(gap, "start_ms"))
+        .groupBy(*_STREAK, "first_ms")
+        .agg(F.min("msg_offset").alias("msg_offset"), F.lit(True).alias("is_opener"))
+    )
 
-    The sorted rows stream past; only the current start is remembered.
-    """
-    columns = [*_STREAK, "first_ms", "trip_rows"]
-
-    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, start = None, float("inf")
-        for batch in batches:
-            admitted = []
-            for *streak, time, trip_rows in zip(*(batch[name].to_pylist() for name in columns)):
-                if streak != current:
-                    current, start = streak, float("inf")
-                is_opener = trip_rows is None
-                admitted.append(not is_opener and time + gap_ms >= start)
-                if is_opener or admitted[-1]:
-                    start = min(start, time)
-            yield batch.filter(pa.array(admitted, pa.bool_()))
-
-    both = reaching_back.unionByName(openers, allowMissingColumns=True)
+    both = candidates.unionByName(openers, allowMissingColumns=True)
     in_order = both.repartition(*_STREAK).sortWithinPartitions(*_STREAK, "msg_offset")
-    return in_order.mapInArrow(admit, both.schema)
+    gap_ms = gap_millis(gap)
+    return in_order.mapInArrow(lambda rows: admit_stragglers(rows, _STREAK, gap_ms), both.schema)

@@ -4,82 +4,112 @@ Everything here works on *spans*: rows with a key, ``first_ms``, ``last_ms`` and
 combined. A trip is a span of no length and a stored streak is a longer one, so the same code builds
 streaks, extends them and fuses them, in batch and on a stream.
 
-Spans are merged in two steps. Time is cut into slots one gap wide; spans that begin in the same
+Spans are merged in two steps. Time is cut into *slots* one gap wide. Spans that begin in the same
 slot always share a streak, so an ordinary aggregation, mostly map-side, folds them into one row.
 Only those rows are sorted per key. With a 5-minute gap the sort sees at most 288 rows per key and
-day, even if one zone pair carries a third of all trips.
+day, even if one zone pair carries a third of all trips; ``session_window`` would send all of that
+pair's trips to one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
+from streakline.functions.columns import ColumnOrName, all_rows, bigint, rows_before, rows_so_far
 from streakline.functions.values import finite
-from streakline.operators.frames import aggregate, join_null_safe
-from streakline.schema import DEFAULT_GAP, DROPOFF, PAIR, PAIR_OF_TRIP, PICKUP, STREAK_COLUMNS
-
-Totals = Mapping[str, str]
-
-# Each total of a span, and the aggregate function that combines it.
-TRIP_TOTALS: Totals = {
-    "trip_rows": "sum",
-    "trip_count": "sum",
-    "passengers": "sum",
-    "total_distance": "sum",
-    "total_tips": "sum",
-    "tip_count": "sum",
+from streakline.operators.frames import join_null_safe
+from streakline.operators.trips import pair_columns
+from streakline.schema import DEFAULT_GAP, DROPOFF, DURATION, PAIR, PICKUP, STREAK_COLUMNS, ddl
+
+# The totals of a span by name, each with the aggregate function that combines it.
+Totals = Mapping[str, Callable[[str], Column]]
+
+_TOTAL_FIELDS = {
+    "trip_rows": "bigint",
+    "trip_count": "bigint",
+    "passengers": "bigint",
+    "total_distance": "double",
+    "total_tips": "double",
+    "tip_count": "bigint",
 }
-SPAN_SCHEMA = (
-    "pu_location int, do_location int, first_ms bigint, last_ms bigint, trip_rows bigint,"
-    " trip_count bigint, passengers bigint, total_distance double, total_tips double,"
-    " tip_count bigint"
-)
-SPAN_COLUMNS = (*PAIR, "first_ms", "last_ms", *TRIP_TOTALS)
+TRIP_TOTALS: Totals = dict.fromkeys(_TOTAL_FIELDS, F.sum)
+ROW_TOTAL: Totals = {"trip_rows": F.sum}
+NO_TOTALS: Totals = {}
+
+SPAN_BOUNDS = (*PAIR, "first_ms", "last_ms")
+SPAN_COLUMNS = (*SPAN_BOUNDS, *TRIP_TOTALS)
+SPAN_BOUNDS_SCHEMA = "pu_location int, do_location int, first_ms bigint, last_ms bigint"
+SPAN_SCHEMA = f"{SPAN_BOUNDS_SCHEMA}, {ddl(_TOTAL_FIELDS)}"
+
+
+def find_streaks(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """One row per run of a zone pair's drop-offs that are at most ``gap`` apart.
+
+    A streak starts at its first drop-off and ends one gap after its last. Trips without a drop-off
+    are left out, a null zone is a zone of its own, and ``trip_count`` counts known pickup times.
+    """
+    return as_streaks(merge_spans(trip_spans(trips), gap), gap)
 
 
 def gap_millis(gap: timedelta) -> int:
     """The gap in milliseconds, checked to be positive."""
-    if clock.millis(gap) < 1:
+    if gap < clock.MILLISECOND:
         raise ValueError(f"the gap must be at least one millisecond, not {gap}")
     return clock.millis(gap)
 
 
-def trip_spans(trips: DataFrame, *keep: str, time: str = DROPOFF) -> DataFrame:
-    """One span for each trip that has the event ``time``, with the ``keep`` expressions added."""
-    return trips.where(f"{time} IS NOT NULL").selectExpr(
-        *PAIR_OF_TRIP,
-        f"{clock.epoch_ms(time)} AS first_ms",
-        "first_ms AS last_ms",
-        "1L AS trip_rows",
-        f"bigint({PICKUP} IS NOT NULL) AS trip_count",
-        "bigint(passenger_count) AS passengers",
-        f"{finite('trip_distance')} AS total_distance",
-        f"{finite('tip_amount')} AS total_tips",
-        f"bigint({finite('tip_amount')} IS NOT NULL) AS tip_count",
-        *keep,
+def end_ms(gap: timedelta, last_ms: str = "last_ms") -> Column:
+    """When a span's streak would end: one gap after its last trip."""
+    return F.col(last_ms) + gap_millis(gap)
+
+
+def outlasts(length: timedelta) -> Column:
+    """Whether a published streak lasts strictly longer than ``length``."""
+    return F.col(DURATION) > clock.millis(length) / clock.MINUTE_MS
+
+
+def trip_spans(trips: DataFrame, *extra: ColumnOrName, time: str = DROPOFF) -> DataFrame:
+    """One span for each trip that has the event ``time``, followed by the ``extra`` columns."""
+    timed = trips.where(F.col(time).isNotNull()).withColumn("first_ms", clock.epoch_ms(time))
+    tip = finite("tip_amount")
+    return timed.select(
+        *pair_columns(),
+        "first_ms",
+        F.col("first_ms").alias("last_ms"),
+        bigint(1).alias("trip_rows"),
+        F.col(PICKUP).isNotNull().cast("bigint").alias("trip_count"),
+        F.col("passenger_count").cast("bigint").alias("passengers"),
+        finite("trip_distance").alias("total_distance"),
+        tip.alias("total_tips"),
+        tip.isNotNull().cast("bigint").alias("tip_count"),
+        *extra,
     )
 
 
-def fold_spans(spans: DataFrame, groups: Sequence[str], totals: Totals = TRIP_TOTALS) -> DataFrame:
+def fold_spans(
+    spans: DataFrame, groups: Sequence[ColumnOrName], totals: Totals = TRIP_TOTALS
+) -> DataFrame:
     """One span per group, covering all the group's spans."""
-    combined = (f"{function}({name}) AS {name}" for name, function in totals.items())
-    return aggregate(
-        spans, groups, "min(first_ms) AS first_ms", "max(last_ms) AS last_ms", *combined
+    return spans.groupBy(*groups).agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        *(combine(name).alias(name) for name, combine in totals.items()),
     )
 
 
-def slot_of(gap: timedelta) -> str:
-    """SQL for the ``slot`` column: the start of the gap-wide slot in which a span begins."""
-    return f"{clock.floor_to('first_ms', gap_millis(gap))} AS slot"
+def slot_column(gap: timedelta) -> Column:
+    """The column ``slot``: the start of the gap-wide slot in which a span begins."""
+    return clock.period_start("first_ms", gap_millis(gap)).alias("slot")
 
 
 def fold_slots(
     spans: DataFrame, gap: timedelta, keys: Sequence[str] = PAIR, totals: Totals = TRIP_TOTALS
 ) -> DataFrame:
     """One span per key and slot."""
-    return fold_spans(spans, [*keys, slot_of(gap)], totals)
+    return fold_spans(spans, [*keys, slot_column(gap)], totals)
 
 
 def number_streaks(slots: DataFrame, gap: timedelta, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -88,18 +118,17 @@ def number_streaks(slots: DataFrame, gap: timedelta, keys: Sequence[str] = PAIR)
     Also adds ``previous_ms``, the latest time in the key's earlier spans. A span exactly one gap
     after it still continues the streak. The input should be folded: one task sorts each key.
     """
-    in_time_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_ms"
-    earlier = f"{in_time_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    opens_streak = f"IF(first_ms - previous_ms <= {gap_millis(gap)}, 0, 1)"
-    return slots.selectExpr("*", f"max(last_ms) OVER ({earlier}) AS previous_ms").selectExpr(
-        "*", f"sum({opens_streak}) OVER ({in_time_order} ROWS UNBOUNDED PRECEDING) AS streak_no"
-    )
+    in_time_order = Window.partitionBy(*keys).orderBy("first_ms")
+    previous_ms = F.max("last_ms").over(rows_before(in_time_order))
+    opens_streak = F.when(F.col("first_ms") <= end_ms(gap, "previous_ms"), 0).otherwise(1)
+    streak_no = F.sum(opens_streak).over(rows_so_far(in_time_order))
+    return slots.withColumn("previous_ms", previous_ms).withColumn("streak_no", streak_no)
 
 
 def chain_slots(
     slots: DataFrame, gap: timedelta, keys: Sequence[str] = PAIR, totals: Totals = TRIP_TOTALS
 ) -> DataFrame:
-    """One span per streak, from spans that are already folded."""
+    """One span per streak, with its ``streak_no``, from spans that are already folded."""
     return fold_spans(number_streaks(slots, gap, keys), [*keys, "streak_no"], totals)
 
 
@@ -110,13 +139,13 @@ def merge_spans(
     return chain_slots(fold_slots(spans, gap, keys, totals), gap, keys, totals)
 
 
-def label_slots(slots: DataFrame, gap: timedelta, keys: Sequence[str] = PAIR) -> DataFrame:
+def label_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
     """Add to each slot its streak's ``streak_no``, ``streak_first_ms`` and ``streak_last_ms``."""
-    whole_streak = f"PARTITION BY {', '.join(keys)}, streak_no"
-    return number_streaks(slots, gap, keys).selectExpr(
+    whole_streak = all_rows(Window.partitionBy("streak_no", *PAIR).orderBy("first_ms"))
+    return number_streaks(slots, gap).select(
         "*",
-        f"min(first_ms) OVER ({whole_streak}) AS streak_first_ms",
-        f"max(last_ms) OVER ({whole_streak}) AS streak_last_ms",
+        F.min("first_ms").over(whole_streak).alias("streak_first_ms"),
+        F.max("last_ms").over(whole_streak).alias("streak_last_ms"),
     )
 
 
@@ -125,56 +154,44 @@ def merge_spans_counting(
     gap: timedelta,
     keys: Sequence[str],
     members: Sequence[str],
-    counted: str = "true",
+    counted: Column | bool = True,
 ) -> DataFrame:
     """Like ``merge_spans``, with ``member_count``: the distinct ``members`` that are ``counted``.
 
     Distinct counts do not add up over slots. Each member's slots are therefore labelled with their
     streak and folded once per member, so no streak's members are ever gathered into one row.
     """
-    member_slots = fold_slots(spans, gap, [*keys, *members])
-    slots = fold_spans(member_slots, [*keys, "slot"], {})
-    labels = number_streaks(slots, gap, keys).selectExpr(*keys, "slot", "streak_no")
-    labelled = join_null_safe(member_slots, labels, [*keys, "slot"])
+    slots = fold_slots(spans, gap, keys, NO_TOTALS)
+    labels = number_streaks(slots, gap, keys).select("slot", *keys, "streak_no")
+    labelled = join_null_safe(fold_slots(spans, gap, [*keys, *members]), labels, ["slot", *keys])
     per_member = fold_spans(labelled, [*keys, "streak_no", *members])
     return fold_spans(
-        per_member.selectExpr("*", f"bigint({counted}) AS member_count"),
+        per_member.withColumn("member_count", F.lit(counted).cast("bigint")),
         [*keys, "streak_no"],
-        {**TRIP_TOTALS, "member_count": "sum"},
+        {**TRIP_TOTALS, "member_count": F.sum},
     )
 
 
-def with_streak_columns(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Add the published streak columns to merged spans.
-
-    ``total_passengers`` is a 32-bit column. A sum beyond that is null there instead of an error,
-    so that two absurd messages cannot halt a stream; ``passengers`` keeps the exact figure.
-    """
-    end_ms = f"last_ms + {gap_millis(gap)}"
-    return spans.selectExpr(
-        "*",
-        f"{clock.clock_time('first_ms')} AS session_start",
-        f"{clock.clock_time(end_ms)} AS session_end",
-        f"{clock.minutes(f'{end_ms} - first_ms')} AS session_duration_minutes",
-        "try_cast(passengers AS int) AS total_passengers",
-        "try_divide(total_tips, tip_count) AS avg_tip",
-    )
+def streak_bounds(gap: timedelta) -> list[Column]:
+    """The published start, end and duration of a merged span."""
+    end = end_ms(gap)
+    return [
+        clock.from_epoch_ms("first_ms").alias("session_start"),
+        clock.from_epoch_ms(end).alias("session_end"),
+        clock.to_minutes(end - F.col("first_ms")).alias(DURATION),
+    ]
 
 
-def as_streaks(spans: DataFrame, gap: timedelta, *keep: str) -> DataFrame:
-    """The ten published columns of merged spans, followed by the ``keep`` expressions."""
-    return with_streak_columns(spans, gap).selectExpr(*STREAK_COLUMNS, *keep)
+def as_streaks(spans: DataFrame, gap: timedelta, *extra: ColumnOrName) -> DataFrame:
+    """The ten published columns of merged spans, followed by the ``extra`` columns.
 
-
-def streak_details(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """The streaks of ``trips`` with both their published columns and their span columns."""
-    return with_streak_columns(merge_spans(trip_spans(trips), gap), gap)
-
-
-def find_streaks(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """One row per run of a zone pair's drop-offs that are at most ``gap`` apart.
-
-    A streak starts at its first drop-off and ends one gap after its last. Trips without a drop-off
-    are left out, a null zone is a zone of its own, and ``trip_count`` counts known pickup times.
+    ``total_passengers`` is a 32-bit column. A sum beyond that is null instead of an error, so that
+    two absurd messages cannot halt a stream.
     """
-    return as_streaks(merge_spans(trip_spans(trips), gap), gap)
+    published = spans.select(
+        "*",
+        *streak_bounds(gap),
+        F.col("passengers").try_cast("int").alias("total_passengers"),
+        F.try_divide("total_tips", "tip_count").alias("avg_tip"),
+    )
+    return published.select(*STREAK_COLUMNS, *extra)

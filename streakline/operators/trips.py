@@ -1,50 +1,68 @@
-"""The seven trip columns, from typed rows or from text."""
+"""The seven trip columns, from typed rows or from text, and the lookup of their zones."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.functions.values import finite, read_number, read_time, whole
+from streakline.functions.columns import ColumnOrName, as_column
+from streakline.functions.values import finite, read_number, read_time, whole_int
 from streakline.schema import DROPOFF, PICKUP, TRIP_FIELDS
 
 _READERS = {"timestamp_ntz": read_time, "int": read_number, "double": read_number}
-_CHECKS = {"int": whole, "double": finite}
+_RANGE_CHECKS = {"int": whole_int, "double": finite}
 
 
-def project_trips(trips: DataFrame, *keep: str) -> DataFrame:
+def pair_columns() -> list[Column]:
+    """A trip's zones under the names that results use for a zone pair."""
+    return [F.col("pulocationid").alias("pu_location"), F.col("dolocationid").alias("do_location")]
+
+
+def dropoff_date() -> Column:
+    """The column ``dropoff_date`` of a trip."""
+    return clock.date_of(DROPOFF).alias("dropoff_date")
+
+
+def project_trips(trips: DataFrame, *extra: ColumnOrName) -> DataFrame:
     """The seven trip columns, with times cut to milliseconds and NaN and infinities as null."""
-    return trips.selectExpr(
-        f"{clock.cut_to_ms(PICKUP)} AS {PICKUP}",
-        f"{clock.cut_to_ms(DROPOFF)} AS {DROPOFF}",
+    return trips.select(
+        clock.cut_to_ms(PICKUP).alias(PICKUP),
+        clock.cut_to_ms(DROPOFF).alias(DROPOFF),
         "pulocationid",
         "dolocationid",
         "passenger_count",
-        f"{finite('trip_distance')} AS trip_distance",
-        f"{finite('tip_amount')} AS tip_amount",
-        *keep,
+        finite("trip_distance").alias("trip_distance"),
+        finite("tip_amount").alias("tip_amount"),
+        *extra,
     )
 
 
-def trips_from_text(rows: DataFrame, texts: Mapping[str, str], *keep: str) -> DataFrame:
-    """The ``keep`` columns and the seven trip columns, each read from its expression in ``texts``.
+def with_trip_columns(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Add the seven trip columns, each read from the text that ``texts`` gives for its field.
 
     Files and messages both go through here, so a value means the same wherever it was written.
     An unreadable value makes only its own column null.
     """
-    read, checked = [], []
-    for field, kind in TRIP_FIELDS.items():
-        column = field.lower()
-        read.append(f"{_READERS[kind](texts[field])} AS {column}")
-        checked.append(f"{_CHECKS[kind](column)} AS {column}" if kind in _CHECKS else column)
-    return rows.selectExpr(*keep, *read).selectExpr(*keep, *checked)
+    kinds = {field.lower(): kind for field, kind in TRIP_FIELDS.items()}
+    # Each step refers to its input several times; separate projections evaluate that input once.
+    found = rows.withColumns({field.lower(): texts[field] for field in TRIP_FIELDS})
+    read = found.withColumns({name: _READERS[kind](F.col(name)) for name, kind in kinds.items()})
+    return read.withColumns(
+        {name: _RANGE_CHECKS[kind](name) for name, kind in kinds.items() if kind in _RANGE_CHECKS}
+    )
 
 
-def look_up_zone(rows: DataFrame, zones: DataFrame, zone_column: str, *values: str) -> DataFrame:
-    """Add ``values`` of the zone in ``zone_column``; they are null for an unlisted zone.
+def look_up_zone(
+    rows: DataFrame, zones: DataFrame, zone_column: str, **added: ColumnOrName
+) -> DataFrame:
+    """Add columns of ``zones``, as ``new_name=column``, for the zone in ``zone_column``.
 
-    There is no join hint: Spark broadcasts the lookup after checking its size, and otherwise
-    shuffles and splits the hot zones.
+    They are null for an unlisted zone. There is no join hint: Spark broadcasts the lookup after
+    checking its size, and otherwise shuffles it.
     """
-    lookup = zones.selectExpr(f"location_id AS {zone_column}", *values)
+    lookup = zones.select(
+        F.col("location_id").alias(zone_column),
+        *(as_column(value).alias(name) for name, value in added.items()),
+    )
     return rows.join(lookup, zone_column, "left")

@@ -1 +1,6 @@
-"""Batch analyses of the streaks in the trip archive."""
+"""Batch analyses of streaks.
+
+The modules turn DataFrames into DataFrames. A ``streaks`` argument is any table with the ten streak
+columns, whether from ``find_streaks`` or stored by a stream. ``queries`` runs each analysis on a
+data folder, and ``sql`` states what it must return.
+"""

@@ -3,136 +3,145 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
-from streakline.operators.streaks import fold_slots, gap_millis, trip_spans
-from streakline.schema import DEFAULT_GAP, PAIR
-from streakline.sources.tables import load_streaks, load_table
+from streakline.functions.columns import is_true, rows_so_far, sum_or_zero
+from streakline.operators.streaks import (
+    ROW_TOTAL,
+    end_ms,
+    fold_slots,
+    gap_millis,
+    merge_spans,
+    outlasts,
+    trip_spans,
+)
+from streakline.schema import DEFAULT_GAP, DURATION, PAIR
 
+SWEPT_GAP_MINUTES = (1, 2, 5, 10, 15, 30, 60)
 
-def streak_duration_histogram(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
+_LENGTH_QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
+_SKETCH_ACCURACY = 1000
+
+
+def duration_histogram(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """Streaks, trips and tips by streak length, in buckets that double in width from one gap."""
     gap_minutes, rest = divmod(gap_millis(gap), clock.MINUTE_MS)
     if rest:
         raise ValueError(f"the buckets need a gap of whole minutes, not {gap}")
-    doublings = f"length(bin((last_ms - first_ms) div {gap_millis(gap)} + 1)) - 1"
-    buckets = aggregate(
-        load_streaks(spark, data_dir, gap),
-        [f"shiftleft({gap_minutes}L, {doublings}) AS from_minutes"],
-        "count(*) AS streak_count",
-        "sum(trip_count) AS total_trips",
-        "sum(total_tips) AS total_tips",
-        "sum(tip_count) AS tip_count",
+    whole_gaps = clock.period_no(end_ms(gap) - F.col("first_ms"), gap_millis(gap))
+    # Counting binary digits is exact where a floating-point logarithm may not be.
+    doublings = F.length(F.bin(whole_gaps)) - 1
+    buckets = (
+        merge_spans(trip_spans(trips), gap)
+        .groupBy((F.pow(2, doublings).cast("bigint") * gap_minutes).alias("from_minutes"))
+        .agg(
+            F.count("*").alias("streak_count"),
+            F.sum("trip_count").alias("total_trips"),
+            F.sum("total_tips").alias("total_tips"),
+            F.sum("tip_count").alias("tip_count"),
+        )
     )
     # Doubling leaves at most 64 buckets, so they can be gathered to share out the total.
-    gathered = buckets.selectExpr("sum(streak_count) AS total", "collect_list(struct(*)) AS buckets")
-    return gathered.selectExpr("total", "inline(buckets)").selectExpr(
+    gathered = buckets.select(
+        F.sum("streak_count").alias("all_streaks"), F.collect_list(F.struct("*")).alias("buckets")
+    )
+    return gathered.select("all_streaks", F.inline("buckets")).select(
         "from_minutes",
-        "2 * from_minutes AS to_minutes",
+        (2 * F.col("from_minutes")).alias("to_minutes"),
         "streak_count",
-        "streak_count / total AS streak_share",
+        (F.col("streak_count") / F.col("all_streaks")).alias("streak_share"),
         "total_trips",
         "total_tips",
-        "try_divide(total_tips, tip_count) AS avg_tip",
+        F.try_divide("total_tips", "tip_count").alias("avg_tip"),
     )
 
 
-def streaks_by_hour_of_week(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """When in the week streaks begin and how long they last: all 168 hours, from Monday."""
-    begun = aggregate(
-        load_streaks(spark, data_dir, gap),
-        [*PAIR, f"{clock.hour_of_week('first_ms')} AS hour"],
-        "count(*) AS streaks",
-        "count_if(last_ms > first_ms) AS long_streaks",
-        "sum(session_duration_minutes) AS minutes",
-        "max(session_duration_minutes) AS longest",
+def weekly_rhythm(streaks: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """The number and length of the streaks begun in each of the week's 168 hours."""
+    begun = streaks.groupBy(*PAIR, clock.hour_of_week("session_start").alias("hour")).agg(
+        F.count("*").alias("streaks"),
+        F.count_if(outlasts(gap)).alias("long_streaks"),
+        F.sum(DURATION).alias("minutes"),
+        F.max(DURATION).alias("longest"),
     )
-    every_hour = spark.range(clock.HOURS_PER_WEEK, numPartitions=1).selectExpr("int(id) AS hour")
-    return aggregate(
-        begun.unionByName(every_hour, allowMissingColumns=True),
-        ["int(hour div 24 + 1) AS day_of_week", "hour % 24 AS hour_of_day"],
-        "nvl(sum(streaks), 0) AS streak_count",
-        "nvl(sum(long_streaks), 0) AS long_streak_count",
-        "count(streaks) AS pair_count",
-        "sum(minutes) / sum(streaks) AS mean_minutes",
-        "max(longest) AS longest_minutes",
+    every_hour = streaks.sparkSession.range(clock.HOURS_PER_WEEK, numPartitions=1).toDF("hour")
+    hour = F.col("hour")
+    return (
+        begun.unionByName(every_hour, allowMissingColumns=True)
+        .groupBy(
+            (hour / clock.HOURS_PER_DAY + 1).cast("int").alias("day_of_week"),
+            (hour % clock.HOURS_PER_DAY).cast("int").alias("hour_of_day"),
+        )
+        .agg(
+            sum_or_zero("streaks").alias("streak_count"),
+            sum_or_zero("long_streaks").alias("long_streak_count"),
+            F.count("streaks").alias("pair_count"),
+            (F.sum("minutes") / F.sum("streaks")).alias("mean_minutes"),
+            F.max("longest").alias("longest_minutes"),
+        )
     )
 
 
-def approx_streak_quantiles(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """Typical and extreme streak lengths per pickup zone, to within a thousandth in rank."""
-    return aggregate(
-        load_streaks(spark, data_dir, gap),
-        ["pu_location"],
-        "count(*) AS streak_count",
-        "percentile_approx(session_duration_minutes, array(0.5, 0.9, 0.99), 1000) AS quantiles",
-        "max(session_duration_minutes) AS longest_minutes",
-    ).selectExpr(
-        "pu_location",
-        "streak_count",
-        "quantiles[0] AS p50_minutes",
-        "quantiles[1] AS p90_minutes",
-        "quantiles[2] AS p99_minutes",
-        "longest_minutes",
+def estimate_length_quantiles(streaks: DataFrame) -> DataFrame:
+    """Quantiles of streak length per pickup zone, to within a thousandth in rank."""
+    shares = list(_LENGTH_QUANTILES.values())
+    per_zone = streaks.groupBy("pu_location").agg(
+        F.count("*").alias("streak_count"),
+        F.percentile_approx(DURATION, shares, _SKETCH_ACCURACY).alias("quantiles"),
+        F.max(DURATION).alias("longest_minutes"),
     )
+    quantiles = (F.get("quantiles", at).alias(name) for at, name in enumerate(_LENGTH_QUANTILES))
+    return per_zone.select("pu_location", "streak_count", *quantiles, "longest_minutes")
 
 
-def streak_gap_sweep(
-    spark: SparkSession, data_dir: str, gap_minutes: Sequence[int] = (1, 2, 5, 10, 15, 30, 60)
-) -> DataFrame:
-    """How the number and length of streaks, and the winning pair, change with the gap.
+def sweep_gaps(trips: DataFrame, gap_minutes: Sequence[int] = SWEPT_GAP_MINUTES) -> DataFrame:
+    """For each gap: the number and length of the streaks it gives, and the longest of them.
 
     Slots as wide as the smallest gap serve all gaps, so the trips are read and sorted only once.
     """
-    spans = trip_spans(load_table(spark, data_dir, "trips"))
-    slots = fold_slots(spans, timedelta(minutes=min(gap_minutes)), totals={"trip_rows": "sum"})
-    in_order = "PARTITION BY pu_location, do_location ORDER BY first_ms"
-    slots = slots.selectExpr(
+    slots = fold_slots(trip_spans(trips), timedelta(minutes=min(gap_minutes)), totals=ROW_TOTAL)
+    in_time_order = Window.partitionBy(*PAIR).orderBy("first_ms")
+    with_waits = slots.select(
         "*",
-        f"first_ms - lag(last_ms) OVER ({in_order}) AS wait_before",
-        f"lead(first_ms) OVER ({in_order}) - last_ms AS wait_after",
+        (F.col("first_ms") - F.lag("last_ms").over(in_time_order)).alias("wait_before"),
+        (F.lead("first_ms").over(in_time_order) - F.col("last_ms")).alias("wait_after"),
     )
-    starts = (
-        f"max(IF(wait_before <= {minutes * clock.MINUTE_MS}, NULL, first_ms))"
-        f" OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS start_{minutes}"
-        for minutes in gap_minutes
-    )
-    summaries = ", ".join(map(_sweep_summary, gap_minutes))
-    return (
-        slots.selectExpr("*", *starts)
-        .selectExpr(f"array({summaries}) AS summaries")
-        .selectExpr("inline(summaries)")
-        .selectExpr(
-            "gap_minutes",
-            "streak_count",
-            "lone_streak_count",
-            f"{clock.minutes('mean_ms')} AS mean_minutes",
-            f"{clock.minutes('-winner.negated_ms')} AS longest_minutes",
-            "winner.pu_location",
-            "winner.do_location",
-            f"{clock.clock_time('winner.start_ms')} AS session_start",
-        )
+    streak_starts = {}
+    for minutes in gap_minutes:
+        opening = F.when(_breaks_streak("wait_before", minutes), F.col("first_ms"))
+        streak_starts[f"start_{minutes}"] = F.max(opening).over(rows_so_far(in_time_order))
+
+    summaries = F.array(*(_summary(minutes, F.col(f"start_{minutes}")) for minutes in gap_minutes))
+    swept = with_waits.withColumns(streak_starts).agg(summaries.alias("summaries"))
+    return swept.select(F.inline("summaries")).select(
+        "gap_minutes",
+        "streak_count",
+        "lone_streak_count",
+        clock.to_minutes("mean_ms").alias("mean_minutes"),
+        clock.to_minutes(-F.col("winner.negated_ms")).alias("longest_minutes"),
+        "winner.pu_location",
+        "winner.do_location",
+        clock.from_epoch_ms("winner.start_ms").alias("session_start"),
     )
 
 
-def _sweep_summary(minutes: int) -> str:
+def _breaks_streak(wait: str, minutes: int) -> Column:
+    """Whether a wait is longer than the gap, or missing at either end of a pair's trips."""
+    return ~is_true(F.col(wait) <= minutes * clock.MINUTE_MS)
+
+
+def _summary(minutes: int, start_ms: Column) -> Column:
     """The aggregates of one gap, taken over the slots that end a streak under it."""
-    gap_ms, start = minutes * clock.MINUTE_MS, f"start_{minutes}"
-    ends = f"FILTER (WHERE nvl(wait_after > {gap_ms}, true))"
-    length = f"(last_ms + {gap_ms} - {start})"
-    contender = f"struct(-{length} AS negated_ms, {start} AS start_ms, pu_location, do_location)"
-    return f"""struct(
-        {minutes:d} AS gap_minutes,
-        count(*) {ends} AS streak_count,
-        count(IF({start} = first_ms AND trip_rows = 1, 1, NULL)) {ends} AS lone_streak_count,
-        avg({length}) {ends} AS mean_ms,
-        min({contender}) {ends} AS winner
-    )"""
+    ends_streak = _breaks_streak("wait_after", minutes)
+    length_ms = end_ms(timedelta(minutes=minutes)) - start_ms
+    is_lone = ends_streak & (start_ms == F.col("first_ms")) & (F.col("trip_rows") == 1)
+    contender = F.struct((-length_ms).alias("negated_ms"), start_ms.alias("start_ms"), *PAIR)
+    return F.struct(
+        F.lit(minutes).alias("gap_minutes"),
+        F.count_if(ends_streak).alias("streak_count"),
+        F.count_if(is_lone).alias("lone_streak_count"),
+        F.avg(F.when(ends_streak, length_ms)).alias("mean_ms"),
+        F.min(F.when(ends_streak, contender)).alias("winner"),
+    )

@@ -2,81 +2,79 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
 from streakline.operators.graphs import connected_components, page_rank, relabel
-from streakline.operators.streaks import fold_spans, gap_millis, number_streaks, slot_of
-from streakline.schema import DEFAULT_GAP, PAIR
-from streakline.sources.tables import load_streaks, load_table
+from streakline.operators.streaks import (
+    NO_TOTALS,
+    fold_spans,
+    gap_millis,
+    number_streaks,
+    outlasts,
+    slot_column,
+)
+from streakline.schema import PAIR
 from streakline.storage.scratch import materialize
 
+_STREAK = (*PAIR, "session_start", "session_end")
 
-def streak_clusters(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    longer_than: timedelta = timedelta(minutes=10),
-) -> DataFrame:
-    """Surges: long streaks linked, in any number of steps, by a shared zone at a shared time.
 
-    Streaks are never paired with each other. The overlapping streaks of one zone form a *spell*,
-    each streak ties the spells of its two zones together, and a surge is a component of spells.
+def find_surges(streaks: DataFrame, longer_than: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Each long streak between known zones, with the cluster of streaks that it belongs to.
+
+    Streaks are linked, in any number of steps, by a shared zone at a shared time. They are never
+    paired with each other: the overlapping streaks of one zone form a *spell*, each streak ties
+    the spells of its two zones together, and a cluster is a connected component of spells.
     """
-    gap_ms = gap_millis(gap)
-    streaks = materialize(
-        load_streaks(spark, data_dir, gap)
-        .where("pu_location IS NOT NULL AND do_location IS NOT NULL")
-        .where(f"last_ms + {gap_ms} - first_ms > {clock.millis(longer_than)}")
-        .selectExpr(*PAIR, "first_ms", "last_ms")
-    )
-    tied = materialize(_with_spells(streaks, gap))
-    members = materialize(relabel(tied, "a", connected_components(tied)))
-    clusters = aggregate(
-        members,
-        ["a"],
-        "min(struct(first_ms, pu_location, do_location)) AS opener",
-        "max(last_ms) AS cluster_last_ms",
-        "count(*) AS cluster_size",
+    kept = materialize(streaks.where(outlasts(longer_than)).select(*_STREAK).dropna())
+    tied = materialize(_with_spells(kept, longer_than))
+    members = relabel(tied, "a", connected_components(tied)).withColumnRenamed("a", "cluster")
+    clusters = members.groupBy("cluster").agg(
+        F.min(F.struct("session_start", *PAIR)).alias("opener"),
+        F.max("session_end").alias("cluster_end"),
+        F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "a").selectExpr(
-        *PAIR,
-        f"{clock.clock_time('first_ms')} AS session_start",
-        f"{clock.clock_time(f'last_ms + {gap_ms}')} AS session_end",
-        f"{clock.clock_time('opener.first_ms')} AS cluster_start",
-        "opener.pu_location AS cluster_pu",
-        "opener.do_location AS cluster_do",
-        f"{clock.clock_time(f'cluster_last_ms + {gap_ms}')} AS cluster_end",
+    return members.join(clusters, "cluster").select(
+        *_STREAK,
+        F.col("opener.session_start").alias("cluster_start"),
+        F.col("opener.pu_location").alias("cluster_pu"),
+        F.col("opener.do_location").alias("cluster_do"),
+        "cluster_end",
         "cluster_size",
     )
 
 
-def _with_spells(streaks: DataFrame, gap: timedelta) -> DataFrame:
-    """Add ``a`` and ``b``, the spells of a streak's zones. Streaks that only touch stay apart."""
-    overlap = gap - timedelta(milliseconds=1)
-    visits = streaks.selectExpr(
-        "*", slot_of(overlap), "explode(array(pu_location, do_location)) AS zone"
-    )
-    spells = number_streaks(fold_spans(visits, ["zone", "slot"], {}), overlap, ["zone"]).selectExpr(
-        "zone", "slot", "shiftleft(bigint(zone), 32) + streak_no AS spell"
+def _with_spells(streaks: DataFrame, longer_than: timedelta) -> DataFrame:
+    """Add ``a`` and ``b``, the spells of a streak's two zones.
+
+    Spells are chained like streaks, with ``longer_than`` as the gap: each streak becomes the span
+    that ends one such gap before its last open millisecond. Streaks that only touch stay apart.
+    """
+    spans = streaks.select(
+        "*",
+        clock.epoch_ms("session_start").alias("first_ms"),
+        (clock.epoch_ms("session_end") - 1 - gap_millis(longer_than)).alias("last_ms"),
     )
-    return aggregate(
-        visits.join(spells, ["zone", "slot"]), streaks.columns, "min(spell) AS a", "max(spell) AS b"
+    visits = spans.select("*", slot_column(longer_than), F.explode(F.array(*PAIR)).alias("zone"))
+    slots = fold_spans(visits, ["zone", "slot"], NO_TOTALS)
+    spell = F.shiftleft(F.col("zone").cast("bigint"), 32) + F.col("streak_no")
+    spells = number_streaks(slots, longer_than, ["zone"]).select("slot", "zone", spell.alias("id"))
+    return (
+        visits.join(spells, ["slot", "zone"])
+        .groupBy(*_STREAK)
+        .agg(F.min("id").alias("a"), F.max("id").alias("b"))
     )
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Zones scored by where cabs end up when they keep following the observed trips (PageRank)."""
-    trips = load_table(spark, data_dir, "trips")
-    flows = aggregate(
-        trips.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL"),
-        ["pulocationid AS source", "dolocationid AS target"],
-        "count(*) AS weight",
-    )
-    return page_rank(flows, damping).selectExpr(
-        "node AS location_id",
-        "score AS flow_score",
-        "weight_out AS trips_out",
-        "weight_in AS trips_in",
+def score_zones(trips: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Each zone's PageRank in the graph of trips between known zones, with its trips out and in."""
+    ends = trips.select(F.col("pulocationid").alias("source"), F.col("dolocationid").alias("target"))
+    flows = ends.dropna().groupBy("source", "target").agg(F.count("*").alias("weight"))
+    return page_rank(flows, damping).select(
+        F.col("node").alias("location_id"),
+        F.col("score").alias("flow_score"),
+        F.col("weight_out").alias("trips_out"),
+        F.col("weight_in").alias("trips_in"),
     )

@@ -1,43 +1,46 @@
-"""How each zone pair behaves: its traffic, its waits, and what is normal for its streaks."""
+"""How each zone pair behaves: its traffic, its waits, and what is normal for its streaks.
+
+A pair's streaks do not overlap, so their number is bounded by the calendar and not by its traffic.
+That makes a window over one pair's streaks safe; its trips are never put into one.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
+from streakline.functions.columns import rows_before, sum_or_zero
 from streakline.operators.instants import (
-    IN_CHUNK,
+    chunk_window,
     count_waits,
     dropoff_instants,
     in_overlapping_chunks,
 )
-from streakline.operators.streaks import gap_millis
-from streakline.operators.trips import project_trips
-from streakline.schema import DEFAULT_GAP, DROPOFF, PAIR, PAIR_OF_TRIP, STREAK_HEADLINE
-from streakline.sources.tables import load_streaks, load_table
-
-_OF_PAIR = "PARTITION BY pu_location, do_location"
-_IN_TIME_ORDER = f"{_OF_PAIR} ORDER BY first_ms"
-
-
-def pair_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone pair's traffic and its share of all trips, which exposes the hot pairs."""
-    trips = load_table(spark, data_dir, "trips")
-    totals = aggregate(
-        project_trips(trips, f"date({DROPOFF}) AS dropoff_date"),
-        PAIR_OF_TRIP,
-        "count(*) AS trip_rows",
-        "sum(passenger_count) AS total_passengers",
-        "sum(trip_distance) AS total_distance",
-        "sum(tip_amount) AS total_tips",
-        "avg(tip_amount) AS avg_tip",
-        "count(DISTINCT dropoff_date) AS active_days",
+from streakline.operators.streaks import gap_millis, outlasts
+from streakline.operators.trips import dropoff_date, pair_columns, project_trips
+from streakline.schema import DEFAULT_GAP, DURATION, PAIR, STREAK_HEADLINE
+
+
+def traffic_totals(trips: DataFrame) -> DataFrame:
+    """Each zone pair's trips, passengers, distance, tips and active days, and its share of all."""
+    all_trips = trips.select(F.count("*")).scalar()
+    totals = (
+        project_trips(trips, dropoff_date())
+        .groupBy(*pair_columns())
+        .agg(
+            F.count("*").alias("trip_rows"),
+            F.sum("passenger_count").alias("total_passengers"),
+            F.sum("trip_distance").alias("total_distance"),
+            F.sum("tip_amount").alias("total_tips"),
+            F.avg("tip_amount").alias("avg_tip"),
+            F.count_distinct("dropoff_date").alias("active_days"),
+        )
     )
-    return totals.withColumn("all_rows", trips.selectExpr("count(*)").scalar()).selectExpr(
+    return totals.select(
         *PAIR,
         "trip_rows",
-        "trip_rows / all_rows AS trip_share",
+        (F.col("trip_rows") / all_trips).alias("trip_share"),
         "total_passengers",
         "total_distance",
         "total_tips",
@@ -46,124 +49,113 @@ def pair_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pair_streak_summary(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """How steady each zone pair is: its streaks' number and length, and its longest pause.
+def wait_profile(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """Exact quantiles of the waits between each pair's drop-offs, and their share within ``gap``.
 
-    The exact median is affordable: a pair's streaks do not overlap, so their number is bounded by
-    the calendar and not by its traffic.
+    The quantiles keep one counter per distinct wait. A pair's waits add up to the time it covers,
+    so a month holds fewer than 75,000 different ones, whatever the traffic.
     """
-    pause_ms = f"first_ms - lag(last_ms) OVER ({_IN_TIME_ORDER}) - {gap_millis(gap)} AS pause_ms"
-    return aggregate(
-        load_streaks(spark, data_dir, gap).selectExpr("*", pause_ms),
-        PAIR,
-        "count(*) AS streak_count",
-        "count_if(last_ms > first_ms) AS long_streak_count",
-        "sum(trip_count) AS total_trips",
-        "avg(session_duration_minutes) AS mean_minutes",
-        "median(session_duration_minutes) AS median_minutes",
-        "max(session_duration_minutes) AS longest_minutes",
-        f"{clock.minutes('max(pause_ms)')} AS longest_pause_minutes",
+    within_gap = F.when(F.col("wait_ms") <= gap_millis(gap), F.col("waits"))
+    per_pair = (
+        count_waits(dropoff_instants(trips))
+        .groupBy(*PAIR)
+        .agg(
+            F.sum("waits").alias("wait_count"),
+            F.percentile("wait_ms", [0.5, 0.9], F.col("waits")).alias("quantiles"),
+            (F.max("wait_ms") / clock.SECOND_MS).alias("max_seconds"),
+            (sum_or_zero(within_gap) / F.sum("waits")).alias("share_within_gap"),
+        )
     )
-
-
-def pair_gap_profile(spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """The waits between each zone pair's drop-offs, to judge whether the gap suits it.
-
-    The exact quantiles keep one counter per distinct wait. A pair's waits add up to the time it
-    covers, so a month holds fewer than 75,000 different ones, whatever the traffic.
-    """
-    waits = count_waits(dropoff_instants(load_table(spark, data_dir, "trips")))
-    return aggregate(
-        waits,
-        PAIR,
-        "sum(waits) AS wait_count",
-        "percentile(wait_ms, array(0.5, 0.9), waits) AS quantiles",
-        "max(wait_ms) AS max_ms",
-        f"sum(IF(wait_ms <= {gap_millis(gap)}, waits, 0)) AS within_gap",
-    ).selectExpr(
+    return per_pair.select(
         *PAIR,
         "wait_count",
-        "quantiles[0] / 1000 AS median_seconds",
-        "quantiles[1] / 1000 AS p90_seconds",
-        "max_ms / 1000 AS max_seconds",
-        "within_gap / wait_count AS share_within_gap",
+        (F.get("quantiles", 0) / clock.SECOND_MS).alias("median_seconds"),
+        (F.get("quantiles", 1) / clock.SECOND_MS).alias("p90_seconds"),
+        "max_seconds",
+        "share_within_gap",
     )
 
 
-def pair_busiest_window(
-    spark: SparkSession, data_dir: str, length: timedelta = timedelta(minutes=5)
-) -> DataFrame:
-    """The densest five minutes of each zone pair, a measure of intensity beside streak length.
+def busiest_windows(trips: DataFrame, length: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Each zone pair's window of this ``length`` with the most drop-offs, the earliest of equals.
 
-    Every drop-off opens a window with both ends included; the earliest fullest one wins. A window's
-    total is the difference of two running sums, because Spark re-adds a sliding frame for each row.
+    Every drop-off opens a window with both ends included. A window's total is the difference of two
+    running sums, because Spark adds up a sliding frame afresh for each row.
     """
     length_ms = clock.millis(length)
+    up_to_start = chunk_window().rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_end = chunk_window().rangeBetween(Window.unboundedPreceding, length_ms)
 
-    def in_window(value: str) -> str:
-        running = f"sum({value}) OVER ({IN_CHUNK} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        return f"({running} {length_ms} FOLLOWING) - {running} CURRENT ROW) + {value})"
+    def window_total(value: Column) -> Column:
+        return F.sum(value).over(up_to_end) - F.sum(value).over(up_to_start) + value
 
-    instants = dropoff_instants(load_table(spark, data_dir, "trips")).selectExpr(
+    passengers = window_total(F.coalesce("passengers", F.lit(0)))
+    has_passengers = window_total(F.isnotnull("passengers").cast("int")) > 0
+    chunk_ms = max(clock.HOUR_MS, 4 * length_ms)
+    instants = in_overlapping_chunks(dropoff_instants(trips), chunk_ms, look_ahead_ms=length_ms)
+    windows = instants.select(
         *PAIR,
         "at_ms",
-        "trip_rows",
-        "nvl(passengers, 0) AS riders",
-        "int(passengers IS NOT NULL) AS has_riders",
-    )
-    chunk_ms = max(clock.HOUR_MS, 4 * length_ms)
-    windows = in_overlapping_chunks(instants, chunk_ms, look_ahead_ms=length_ms).selectExpr(
-        "*",
-        f"{in_window('trip_rows')} AS window_rows",
-        f"IF({in_window('has_riders')} > 0, {in_window('riders')}, NULL) AS total_passengers",
+        "is_own",
+        window_total(F.col("trip_rows")).alias("trip_rows"),
+        F.when(has_passengers, passengers).alias("total_passengers"),
     )
-    place = f"row_number() OVER ({_OF_PAIR} ORDER BY window_rows DESC, at_ms) AS place"
-    busiest = windows.where("is_own").selectExpr("*", place).where("place = 1")
-    return busiest.selectExpr(
-        *PAIR,
-        f"{clock.clock_time('at_ms')} AS window_start",
-        "window_rows AS trip_rows",
-        "total_passengers",
+
+    fullest_first = Window.partitionBy(*PAIR).orderBy(F.desc("trip_rows"), "at_ms")
+    placed = windows.where("is_own").withColumn("place", F.row_number().over(fullest_first))
+    return placed.where(F.col("place") == 1).select(
+        *PAIR, clock.from_epoch_ms("at_ms").alias("window_start"), "trip_rows", "total_passengers"
     )
 
 
-def streak_record_history(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """How each zone pair's record for the longest streak was broken over time."""
-    earlier = f"{_IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    to_beat = f"max(session_duration_minutes) OVER ({earlier}) AS previous_record_minutes"
+def summarize_streaks(streaks: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """Per zone pair: the number and length of its streaks, and the longest pause between two."""
+    pause_ms = clock.ms_between(F.lag("session_end").over(_in_time_order()), "session_start")
     return (
-        load_streaks(spark, data_dir, gap)
-        .selectExpr("*", to_beat)
-        .where("session_duration_minutes > nvl(previous_record_minutes, 0)")
-        .selectExpr(
-            *STREAK_HEADLINE,
-            "previous_record_minutes",
-            f"lead(session_start) OVER ({_IN_TIME_ORDER}) AS beaten_at",
+        streaks.withColumn("pause_ms", pause_ms)
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("streak_count"),
+            F.count_if(outlasts(gap)).alias("long_streak_count"),
+            F.sum("trip_count").alias("total_trips"),
+            F.avg(DURATION).alias("mean_minutes"),
+            F.median(DURATION).alias("median_minutes"),
+            F.max(DURATION).alias("longest_minutes"),
+            clock.to_minutes(F.max("pause_ms")).alias("longest_pause_minutes"),
         )
     )
 
 
-def unusual_streaks(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    min_streaks: int = 20,
-    deviations: float = 3.0,
-) -> DataFrame:
-    """Streaks far longer than is normal for their own pair, which busy pairs hide in rankings."""
-    compared = load_streaks(spark, data_dir, gap).selectExpr(
+def record_streaks(streaks: DataFrame) -> DataFrame:
+    """The streaks that outlasted all earlier ones of their pair, and when each was beaten."""
+    in_time_order = _in_time_order()
+    to_beat = F.max(DURATION).over(rows_before(in_time_order))
+    return (
+        streaks.select(*STREAK_HEADLINE, to_beat.alias("previous_record_minutes"))
+        .where(F.col(DURATION) > F.coalesce("previous_record_minutes", F.lit(0)))
+        .withColumn("beaten_at", F.lead("session_start").over(in_time_order))
+    )
+
+
+def outlier_streaks(streaks: DataFrame, min_streaks: int = 20, min_score: float = 3.0) -> DataFrame:
+    """The streaks whose ``z_score`` within their own pair is above ``min_score``.
+
+    Pairs with fewer than ``min_streaks`` streaks, or only equally long ones, have no outliers.
+    """
+    of_pair = Window.partitionBy(*PAIR)
+    compared = streaks.select(
         *STREAK_HEADLINE,
-        f"avg(session_duration_minutes) OVER ({_OF_PAIR}) AS pair_mean_minutes",
-        f"stddev_samp(session_duration_minutes) OVER ({_OF_PAIR}) AS pair_std_minutes",
-        f"count(*) OVER ({_OF_PAIR}) AS pair_streaks",
+        F.avg(DURATION).over(of_pair).alias("pair_mean_minutes"),
+        F.stddev_samp(DURATION).over(of_pair).alias("pair_std_minutes"),
+        F.count("*").over(of_pair).alias("pair_streaks"),
     )
-    z_score = "try_divide(session_duration_minutes - pair_mean_minutes, pair_std_minutes)"
+    z_score = F.try_divide(F.col(DURATION) - F.col("pair_mean_minutes"), "pair_std_minutes")
     return (
-        compared.selectExpr("*", f"{z_score} AS z_score")
-        .where(f"pair_streaks >= {min_streaks:d} AND z_score > {deviations}")
+        compared.withColumn("z_score", z_score)
+        .where((F.col("pair_streaks") >= min_streaks) & (F.col("z_score") > min_score))
         .drop("pair_streaks")
     )
+
+
+def _in_time_order() -> WindowSpec:
+    return Window.partitionBy(*PAIR).orderBy("session_start")

@@ -1,23 +1,13 @@
 """Which streaks and zone pairs last longest: overall, per day, per district and per week."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
-from streakline.operators.ranking import (
-    best_streak_per_pair,
-    longest,
-    longest_per_group,
-    rank_pairs,
-    rank_streaks,
-)
+from streakline.operators.ranking import best_streak_per_pair, longest_per_group, rank_streaks
 from streakline.operators.trips import look_up_zone
-from streakline.plans.streaks import session_streaks
-from streakline.schema import DEFAULT_GAP, PAIR, STREAK_HEADLINE
-from streakline.sources.tables import load_streaks, load_table
-from streakline.storage.scratch import materialize, scratch_path, store
+from streakline.schema import DURATION, PAIR, STREAK_HEADLINE
+from streakline.storage.scratch import materialize
 
 
 def register_ranking(streaks: DataFrame, view: str = "longest_streaks") -> DataFrame:
@@ -26,87 +16,46 @@ def register_ranking(streaks: DataFrame, view: str = "longest_streaks") -> DataF
     return streaks.sparkSession.table(view)
 
 
-def longest_streaks(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP, table: str | None = None
-) -> DataFrame:
-    """Store all streaks and number them from the longest, as the view ``longest_streaks``."""
-    path = table or scratch_path(spark, "streaks")
-    return register_ranking(store(session_streaks(spark, data_dir, gap), path))
-
-
-def top_streaks(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP, count: int = 10
-) -> DataFrame:
-    """The ten longest unbroken streaks of the archive."""
-    return longest(session_streaks(spark, data_dir, gap).drop("avg_tip"), count)
-
-
-def pair_longest_streak(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """All zone pairs, ranked by their longest streak."""
-    return rank_pairs(load_streaks(spark, data_dir, gap))
-
-
-def daily_top_streaks(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP, count: int = 3
-) -> DataFrame:
-    """Each day's leaderboard: the three zone pairs with the longest streak begun that day."""
-    streaks = load_streaks(spark, data_dir, gap).selectExpr(
-        "date(session_start) AS streak_date", *STREAK_HEADLINE
-    )
-    best = best_streak_per_pair(streaks, "streak_date")
-    leaders = longest_per_group(best, "streak_date", count, "day_rank")
-    return leaders.selectExpr("streak_date", "day_rank", *STREAK_HEADLINE)
+def daily_leaders(streaks: DataFrame, count: int) -> DataFrame:
+    """For each date, the ``count`` zone pairs with the longest streak begun on it."""
+    dated = streaks.select(clock.date_of("session_start").alias("streak_date"), *STREAK_HEADLINE)
+    best = best_streak_per_pair(dated, "streak_date")
+    leaders = longest_per_group(best, ["streak_date"], count, "day_rank")
+    return leaders.select("streak_date", "day_rank", *STREAK_HEADLINE)
 
 
-def district_streak_leaderboard(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP, count: int = 5
-) -> DataFrame:
-    """The five zone pairs with the longest streaks out of each district, with zone names."""
-    zones = load_table(spark, data_dir, "zones")
-    best = best_streak_per_pair(load_streaks(spark, data_dir, gap).selectExpr(*STREAK_HEADLINE))
-    best = look_up_zone(
-        best, zones, "pu_location", "district AS pu_district", "zone_name AS pu_zone_name"
+def district_leaders(streaks: DataFrame, zones: DataFrame, count: int) -> DataFrame:
+    """For each pickup district, the ``count`` zone pairs with the longest streaks, by name."""
+    best = best_streak_per_pair(streaks.select(*STREAK_HEADLINE))
+    located = look_up_zone(
+        best, zones, "pu_location", pu_district="district", pu_zone_name="zone_name"
     )
-    leaders = longest_per_group(best, "pu_district", count, "district_rank")
-    return look_up_zone(leaders, zones, "do_location", "zone_name AS do_zone_name").selectExpr(
+    leaders = longest_per_group(located, ["pu_district"], count, "district_rank")
+    return look_up_zone(leaders, zones, "do_location", do_zone_name="zone_name").select(
         "pu_district", "district_rank", "pu_zone_name", "do_zone_name", *STREAK_HEADLINE
     )
 
 
-def weekly_pair_rank_moves(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """Each zone pair's weekly rank by longest streak, and its move since the week before.
+def weekly_rank_moves(streaks: DataFrame) -> DataFrame:
+    """Each zone pair's rank by longest streak in each week, and its move since the week before.
 
     Weeks begin on Monday and ties share a rank. Ranks are therefore worked out on a week's
     distinct lengths, which are far fewer than its pairs.
     """
     weekly = materialize(
-        aggregate(
-            load_streaks(spark, data_dir, gap),
-            [f"{clock.monday_of('session_start')} AS week_start", *PAIR],
-            "max(session_duration_minutes) AS longest_minutes",
+        streaks.groupBy(clock.monday_of("session_start").alias("week_start"), *PAIR).agg(
+            F.max(DURATION).alias("longest_minutes")
         )
     )
     length = ["week_start", "longest_minutes"]
-    at_least_as_long = "sum(pairs) OVER (PARTITION BY week_start ORDER BY longest_minutes DESC)"
-    ranks = aggregate(weekly, length, "count(*) AS pairs").selectExpr(
-        *length, f"{at_least_as_long} - pairs + 1 AS week_rank"
-    )
-    week_before = (
-        "PARTITION BY pu_location, do_location ORDER BY week_start"
-        " RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    )
+    at_least_as_long = Window.partitionBy("week_start").orderBy(F.desc("longest_minutes"))
+    week_rank = F.sum("count").over(at_least_as_long) - F.col("count") + 1
+    ranks = weekly.groupBy(*length).count().select(*length, week_rank.alias("week_rank"))
+
+    seven_days_before = Window.partitionBy(*PAIR).orderBy("week_start").rangeBetween(-7, -7)
     return (
         weekly.join(ranks, length)
-        .selectExpr(
-            "week_start",
-            *PAIR,
-            "longest_minutes",
-            "week_rank",
-            f"max(week_rank) OVER ({week_before}) AS previous_rank",
-        )
-        .selectExpr("*", "previous_rank - week_rank AS places_gained")
+        .select("week_start", *PAIR, "longest_minutes", "week_rank")
+        .withColumn("previous_rank", F.max("week_rank").over(seven_days_before))
+        .withColumn("places_gained", F.col("previous_rank") - F.col("week_rank"))
     )

@@ -1,132 +1,154 @@
-"""Streaks against the clock: outages, load, daily coverage and two-way overlaps."""
+"""Streaks against the clock: active spans, outages, load, daily coverage and two-way overlaps."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate
-from streakline.operators.streaks import fold_slots, fold_spans, gap_millis, trip_spans
-from streakline.schema import DEFAULT_GAP, PAIR
-from streakline.sources.tables import load_streaks, load_table
-
-
-def _windows(spark: SparkSession, data_dir: str, gap: timedelta) -> DataFrame:
-    """The time each streak is open: from ``start_ms``, included, to ``end_ms``, excluded."""
-    return load_streaks(spark, data_dir, gap).selectExpr(
-        *PAIR, "first_ms AS start_ms", f"last_ms + {gap_millis(gap)} AS end_ms"
+from streakline.functions.columns import rows_so_far
+from streakline.operators.streaks import (
+    NO_TOTALS,
+    fold_slots,
+    fold_spans,
+    gap_millis,
+    outlasts,
+    trip_spans,
+)
+from streakline.schema import DEFAULT_GAP, PAIR, STREAK_HEADLINE
+
+
+def active_spans(streaks: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """The streaks that outlast one gap, with the span from their first drop-off to their last.
+
+    A streak's duration includes the closing gap, in which nothing happened; the span does not.
+    """
+    last_dropoff = F.col("session_end") - clock.interval(gap_millis(gap) * clock.MILLISECOND)
+    span_ms = clock.ms_between("session_start", last_dropoff)
+    return streaks.where(outlasts(gap)).select(
+        *STREAK_HEADLINE,
+        last_dropoff.alias("last_dropoff"),
+        clock.to_minutes(span_ms).alias("activity_span_minutes"),
     )
 
 
-def _split_windows(windows: DataFrame, width: int) -> DataFrame:
-    """One row for each period, ``width`` milliseconds from ``period_ms``, that a window covers."""
-    periods = f"sequence({clock.floor_to('start_ms', width)}, end_ms - 1, {width})"
-    return windows.selectExpr("*", f"explode({periods}) AS period_ms")
-
-
-def feed_silences(spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """Outages: spells of more than one gap without a drop-off anywhere, which break all streaks.
+def find_silences(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """The spells of more than one gap without a drop-off anywhere.
 
     No silence fits inside a gap-wide slot. Each day's occupied slots are compared on their own, and
     the silences across midnight are found from one row per day.
     """
-    spans = trip_spans(load_table(spark, data_dir, "trips"))
-    day = f"{clock.period_no('slot', clock.DAY_MS)} AS day"
-    slots = fold_slots(spans, gap, keys=[], totals={}).selectExpr("*", day)
-    within_days = slots.selectExpr(
-        "first_ms", "lag(last_ms) OVER (PARTITION BY day ORDER BY slot) AS previous_ms"
-    )
-    between_days = fold_spans(slots, ["day"], {}).selectExpr(
-        "first_ms", "lag(last_ms) OVER (ORDER BY day) AS previous_ms"
-    )
-    return (
-        within_days.unionByName(between_days)
-        .where(f"first_ms - previous_ms > {gap_millis(gap)}")
-        .selectExpr(
-            f"{clock.clock_time('previous_ms')} AS silence_start",
-            f"{clock.clock_time('first_ms')} AS silence_end",
-            f"{clock.minutes('first_ms - previous_ms')} AS silence_minutes",
-        )
+    slots = fold_slots(trip_spans(trips), gap, keys=[], totals=NO_TOTALS)
+    slots = slots.withColumn("day", clock.period_no("slot", clock.DAY_MS))
+    previous_slot_ms = F.lag("last_ms").over(Window.partitionBy("day").orderBy("slot"))
+    within_days = slots.select("first_ms", previous_slot_ms.alias("previous_ms"))
+
+    days = fold_spans(slots, ["day"], NO_TOTALS)
+    previous_day_ms = F.lag("last_ms").over(Window.orderBy("day"))
+    between_days = days.select("first_ms", previous_day_ms.alias("previous_ms"))
+
+    silence_ms = F.col("first_ms") - F.col("previous_ms")
+    silences = within_days.unionByName(between_days).where(silence_ms > gap_millis(gap))
+    return silences.select(
+        clock.from_epoch_ms("previous_ms").alias("silence_start"),
+        clock.from_epoch_ms("first_ms").alias("silence_end"),
+        clock.to_minutes(silence_ms).alias("silence_minutes"),
     )
 
 
-def peak_open_streaks(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """The most streaks running at once in each hour: city-wide load, and the stream's state size.
+def hourly_peaks(streaks: DataFrame) -> DataFrame:
+    """For each hour in which streaks start: the most that are open at any of those starts.
 
     A streak is entered afresh in every hour that it reaches, so each hour is swept on its own.
     """
-    steps = _split_windows(_windows(spark, data_dir, gap), clock.HOUR_MS).selectExpr(
-        "period_ms",
-        "stack(2, greatest(start_ms, period_ms), 1, start_ms >= period_ms, end_ms, -1, false)"
-        " AS (at_ms, step, starts)",
+    start_ms, hour_ms = F.col("start_ms"), F.col("period_ms")
+    opens = (F.greatest(start_ms, hour_ms), F.lit(1), start_ms >= hour_ms)
+    closes = (F.col("end_ms"), F.lit(-1), F.lit(False))
+    instants = (
+        _split_by_period(streaks, clock.HOUR_MS)
+        .select(hour_ms, F.stack(F.lit(2), *opens, *closes).alias("at_ms", "change", "starts"))
+        .groupBy(hour_ms, "at_ms")
+        .agg(F.sum("change").alias("change"), F.count_if("starts").alias("started"))
     )
-    instants = aggregate(
-        steps, ["period_ms", "at_ms"], "sum(step) AS step", "count_if(starts) AS started"
-    ).selectExpr("*", "sum(step) OVER (PARTITION BY period_ms ORDER BY at_ms) AS open_streaks")
-    return aggregate(
-        instants.where("started > 0"),
-        ["period_ms"],
-        "sum(started) AS streaks_started",
-        "max(open_streaks) AS peak_open",
-        "min_by(at_ms, struct(-open_streaks, at_ms)) AS peak_ms",
-    ).selectExpr(
-        f"{clock.clock_time('period_ms')} AS hour_start",
-        "streaks_started",
-        "peak_open",
-        f"{clock.clock_time('peak_ms')} AS peak_at",
+    so_far = rows_so_far(Window.partitionBy(hour_ms).orderBy("at_ms"))
+    peak_ms = F.min_by("at_ms", F.struct(-F.col("open_streaks"), "at_ms"))
+    peaks = (
+        instants.withColumn("open_streaks", F.sum("change").over(so_far))
+        .where(F.col("started") > 0)
+        .groupBy(hour_ms)
+        .agg(
+            F.sum("started").alias("streaks_started"),
+            F.max("open_streaks").alias("peak_open"),
+            clock.from_epoch_ms(peak_ms).alias("peak_at"),
+        )
     )
+    hour_start = clock.from_epoch_ms(hour_ms).alias("hour_start")
+    return peaks.select(hour_start, "streaks_started", "peak_open", "peak_at")
 
 
-def daily_streak_coverage(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """How much of each day a zone pair spent inside streaks, with streaks split at midnight."""
-    covered_ms = f"least(end_ms, period_ms + {clock.DAY_MS}) - greatest(start_ms, period_ms)"
-    return aggregate(
-        _split_windows(_windows(spark, data_dir, gap), clock.DAY_MS),
-        [*PAIR, f"{clock.clock_date('period_ms')} AS service_date"],
-        "count(*) AS streak_count",
-        f"{clock.minutes(f'sum({covered_ms})')} AS covered_minutes",
+def daily_coverage(streaks: DataFrame) -> DataFrame:
+    """Per zone pair and date: the streaks that cover part of it, and the minutes they cover."""
+    midnight_ms = F.col("period_ms")
+    covered_ms = F.least("end_ms", midnight_ms + clock.DAY_MS) - F.greatest("start_ms", midnight_ms)
+    service_date = clock.date_of(clock.from_epoch_ms(midnight_ms)).alias("service_date")
+    return (
+        _split_by_period(streaks, clock.DAY_MS)
+        .groupBy(*PAIR, service_date)
+        .agg(
+            F.count("*").alias("streak_count"),
+            clock.to_minutes(F.sum(covered_ms)).alias("covered_minutes"),
+        )
     )
 
 
-def opposite_streak_overlaps(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """Times when streaks ran both ways between two zones, so cabs could shuttle without empty runs.
+def two_way_overlaps(streaks: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """One row for each two streaks that ran in opposite directions at the same time.
 
     Only streaks that outlast one gap count. Those of one direction never overlap, so a streak can
     begin inside just one opposite streak, the latest before it. One sort finds all overlaps.
     """
-    windows = _windows(spark, data_dir, gap).where(
-        f"pu_location <> do_location AND end_ms - start_ms > {gap_millis(gap)}"
+    is_outbound = F.col("pu_location") < F.col("do_location")
+    routes = streaks.where((F.col("pu_location") != F.col("do_location")) & outlasts(gap)).select(
+        F.least(*PAIR).alias("zone_a"),
+        F.greatest(*PAIR).alias("zone_b"),
+        is_outbound.alias("is_outbound"),
+        "session_start",
+        "session_end",
     )
-    both_ways = windows.selectExpr(
-        "least(pu_location, do_location) AS zone_a",
-        "greatest(pu_location, do_location) AS zone_b",
-        "pu_location < do_location AS is_outbound",
-        "start_ms",
-        "end_ms",
-    )
-    so_far = "PARTITION BY zone_a, zone_b ORDER BY start_ms, is_outbound ROWS UNBOUNDED PRECEDING"
-    latest = both_ways.selectExpr(
+    on_route = Window.partitionBy("zone_a", "zone_b").orderBy("session_start", "is_outbound")
+
+    def latest(bound: str, outbound: bool) -> Column:
+        of_direction = F.when(F.col("is_outbound") == outbound, F.col(bound))
+        return F.max(of_direction).over(rows_so_far(on_route))
+
+    at_each_start = routes.select(
         "zone_a",
         "zone_b",
-        "start_ms",
-        f"max(IF(is_outbound, start_ms, NULL)) OVER ({so_far}) AS outbound_ms",
-        f"max(IF(is_outbound, end_ms, NULL)) OVER ({so_far}) AS outbound_end_ms",
-        f"max(IF(is_outbound, NULL, start_ms)) OVER ({so_far}) AS return_ms",
-        f"max(IF(is_outbound, NULL, end_ms)) OVER ({so_far}) AS return_end_ms",
+        latest("session_start", outbound=True).alias("outbound_start"),
+        latest("session_start", outbound=False).alias("return_start"),
+        F.col("session_start").alias("overlap_start"),
+        latest("session_end", outbound=True).alias("outbound_end"),
+        latest("session_end", outbound=False).alias("return_end"),
     )
-    end_ms = "least(outbound_end_ms, return_end_ms)"
-    return latest.where("outbound_end_ms > start_ms AND return_end_ms > start_ms").selectExpr(
-        "zone_a",
-        "zone_b",
-        f"{clock.clock_time('outbound_ms')} AS outbound_start",
-        f"{clock.clock_time('return_ms')} AS return_start",
-        f"{clock.clock_time('start_ms')} AS overlap_start",
-        f"{clock.clock_time(end_ms)} AS overlap_end",
-        f"{clock.minutes(f'{end_ms} - start_ms')} AS overlap_minutes",
+    overlap_ms = clock.ms_between("overlap_start", "overlap_end")
+    return (
+        at_each_start.dropna(subset=["outbound_end", "return_end"])
+        .withColumn("overlap_end", F.least("outbound_end", "return_end"))
+        .where(F.col("overlap_end") > F.col("overlap_start"))
+        .withColumn("overlap_minutes", clock.to_minutes(overlap_ms))
+        .drop("outbound_end", "return_end")
+    )
+
+
+def _split_by_period(streaks: DataFrame, width: int) -> DataFrame:
+    """Each streak once for every period of ``width`` milliseconds that it covers part of.
+
+    The period begins at ``period_ms``; the streak is open from ``start_ms`` to before ``end_ms``.
+    """
+    bounds = streaks.select(
+        *PAIR,
+        clock.epoch_ms("session_start").alias("start_ms"),
+        clock.epoch_ms("session_end").alias("end_ms"),
     )
+    periods = F.sequence(clock.period_start("start_ms", width), F.col("end_ms") - 1, F.lit(width))
+    return bounds.withColumn("period_ms", F.explode(periods))

@@ -20,8 +20,8 @@ TRIP_COLUMNS = tuple(field.lower() for field in TRIP_FIELDS)
 NUMERIC_FIELDS = tuple(field for field, kind in TRIP_FIELDS.items() if kind != "timestamp_ntz")
 PICKUP, DROPOFF = TRIP_COLUMNS[:2]
 
+# A zone pair: the pickup zone and the drop-off zone, in that order.
 PAIR = ("pu_location", "do_location")
-PAIR_OF_TRIP = ("pulocationid AS pu_location", "dolocationid AS do_location")
 
 # The ten columns of a published streak.
 STREAK_FIELDS = {
@@ -37,7 +37,8 @@ STREAK_FIELDS = {
     "avg_tip": "double",
 }
 STREAK_COLUMNS = tuple(STREAK_FIELDS)
-STREAK_BOUNDS = ("session_start", "session_end", "session_duration_minutes")
+DURATION = "session_duration_minutes"
+STREAK_BOUNDS = ("session_start", "session_end", DURATION)
 STREAK_HEADLINE = (*PAIR, *STREAK_BOUNDS, "trip_count")
 
 
@@ -49,4 +50,5 @@ def ddl(fields: Mapping[str, str]) -> str:
 TRIP_SCHEMA = ddl(TRIP_FIELDS)
 STREAK_SCHEMA = ddl(STREAK_FIELDS)
 MESSAGE_SCHEMA = "msg_offset bigint, appended_at timestamp_ntz, payload string"
+LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 LANDING_SCHEMA = "test_data int, event_timestamp timestamp_ntz"

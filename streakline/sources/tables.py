@@ -1,12 +1,8 @@
 """The Parquet tables of a data folder: ``<name>.parquet``, each a file or a folder of files."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from streakline.operators.frames import spread
-from streakline.operators.streaks import streak_details
-from streakline.schema import DEFAULT_GAP, LANDING_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
+from streakline.schema import LANDING_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
 
 TABLE_SCHEMAS = {
     "trips": (
@@ -14,7 +10,7 @@ TABLE_SCHEMAS = {
         " total_amount double, remark string"
     ),
     "late_trips": f"delivered_on date, {TRIP_SCHEMA}",
-    "trip_csv_lines": "file_name string, line_no bigint, line_text string",
+    "trip_csv_lines": LINE_SCHEMA,
     "trip_messages": MESSAGE_SCHEMA,
     "zones": "location_id bigint, zone_name string, district string",
     "landing_events": LANDING_SCHEMA,
@@ -31,14 +27,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived trip topic, ready for decoding."""
-    return spread(load_table(spark, data_dir, "trip_messages"), "msg_offset")
+def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip archive."""
+    return load_table(spark, data_dir, "trips")
 
 
-def load_streaks(spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """The streaks of the trip archive, with published and span columns, partitioned by pair."""
-    return streak_details(load_table(spark, data_dir, "trips"), gap)
+def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup."""
+    return load_table(spark, data_dir, "zones")
 
 
 def stream_parquet(

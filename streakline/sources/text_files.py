@@ -1,17 +1,18 @@
 """Text files, gzip-compressed or plain, as rows of ``file_name``, ``line_no`` and ``line_text``.
 
-A gzip file cannot be split, so one task has to unpack it. A large file can instead be kept as
-consecutive parts, ``file_name=<name>/first_line=<number>/*.gz``, which are read in parallel.
+A gzip file cannot be split, so one task has to unpack it. A large file can instead be delivered in
+consecutive parts, ``file_name=<name>/first_line=<number>/*.gz``, which are unpacked in parallel.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from streakline.operators.frames import aggregate, spread
-from streakline.storage.scratch import materialize, scratch_path
+from streakline.operators.frames import spread
+from streakline.storage.scratch import materialize
 
-LINES_PER_PART = 100_000
+_LINES_PER_UNPACKED_FILE = 250_000
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -20,56 +21,43 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The reading tasks only unpack, into a scratch table that can be split; all parsing then runs on
     every core. Files are known by their base names, which must therefore differ.
     """
-    text = spark.read.text(list(paths), lineSep="\n")
-    origin = ["url_decode(replace(_metadata.file_name, '+', '%2B'))", "1L"]
-    if "first_line" in text.columns:
-        reader = spark.read.schema("value string, file_name string, first_line bigint")
-        text = reader.text(list(paths), lineSep="\n")
-        origin = ["nvl(file_name, '')", "first_line"]
-    lines = text.selectExpr(
-        f"{origin[0]} AS file_name",
-        f"{origin[1]} AS first_line",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS id",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    scanned = _scan(spark, list(paths)).select(
+        "file_name",
+        "first_line",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        without_return.alias("line_text"),
     )
-    unpacked = scratch_path(spark, "lines")
-    lines.write.option("maxRecordsPerFile", LINES_PER_PART).parquet(unpacked)
-    return _number_lines(spark.read.schema(lines.schema).parquet(unpacked))
+    unpacked = materialize(scanned, maxRecordsPerFile=_LINES_PER_UNPACKED_FILE)
+    shifted = spread(unpacked, "id").join(materialize(_block_shifts(unpacked)), ["path", "block"])
+    return shifted.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Ids are consecutive within the block that a task read, so each block needs one shift."""
-    blocks = aggregate(
-        lines, ["file_name", "first_line", "path", "block"], "min(id) AS id", "count(*) AS size"
-    )
-    so_far = "PARTITION BY file_name, first_line ORDER BY path, block"
-    shift = f"first_line + sum(size) OVER ({so_far}) - size - id"
-    clash = "raise_error('two input files are both named ' || file_name)"
-    shifts = blocks.selectExpr(
-        "path", "block", f"IF(path = min(path) OVER ({so_far}), {shift}, {clash}) AS shift"
-    )
-    numbered = spread(lines, "id").join(materialize(shifts), ["path", "block"])
-    return numbered.selectExpr("file_name", "id + shift AS line_no", "line_text")
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line as ``value``, with its ``file_name`` and the ``first_line`` of its file or part."""
+    text = spark.read.text(paths, lineSep="\n")
+    if "first_line" in text.columns:
+        reader = spark.read.schema("value string, file_name string, first_line bigint")
+        return reader.text(paths, lineSep="\n").fillna({"file_name": ""})
+    # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.withColumns({"file_name": name, "first_line": F.lit(1)})
 
 
-def write_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write numbered lines into a new folder as gzip files in parts, for ``read_lines``.
+def _block_shifts(lines: DataFrame) -> DataFrame:
+    """The ``shift`` from id to line number in each block of a file.
 
-    Null lines and skipped numbers become blank lines, so every line keeps its number.
+    A block is what one task read of a file, so its ids are consecutive.
     """
-    part = f"PARTITION BY file_name, line_no div {lines_per_part:d} ORDER BY line_no"
-    skipped = f"int(nvl(line_no - lag(line_no) OVER ({part}) - 1, 0))"
-    (
-        lines.selectExpr(
-            "file_name",
-            f"min(line_no) OVER ({part} ROWS UNBOUNDED PRECEDING) AS first_line",
-            "line_no",
-            rf"concat(repeat('\n', {skipped}), nvl(line_text, '')) AS value",
-        )
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_name", "first_line")
-        .text(folder, compression="gzip")
+    blocks = lines.groupBy("file_name", "first_line", "path", "block").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("lines")
     )
+    so_far = Window.partitionBy("file_name", "first_line").orderBy("path", "block")
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    shift = F.col("first_line") + lines_before - F.col("first_id")
+    name_clash = F.raise_error(F.format_string("two input files are both named %s", "file_name"))
+    checked = F.when(F.col("path") == F.min("path").over(so_far), shift).otherwise(name_clash)
+    return blocks.select("path", "block", checked.alias("shift"))

@@ -13,7 +13,7 @@ from streakline.operators.frames import spread
 from streakline.schema import MESSAGE_SCHEMA
 from streakline.sources.tables import stream_parquet, table_path
 from streakline.storage.folders import Folder
-from streakline.storage.tables import Batch
+from streakline.storage.tables import BatchId
 
 # Producer settings: 16 KB batches, held back for at most 5 ms, compressed with gzip.
 _PRODUCER_OPTIONS = {
@@ -32,9 +32,9 @@ class Receipt(NamedTuple):
 
 @dataclass
 class FolderTopic:
-    """A topic kept as compressed Parquet files, one sub-folder per append.
+    """A topic kept as compressed Parquet files, in one *segment* folder per append.
 
-    An append becomes visible all at once, and its files are dated in offset order. A stream
+    A segment becomes visible all at once, and its files are dated in offset order. A stream
     therefore sees the offsets in order however many ``files_per_batch`` it takes.
     """
 
@@ -51,56 +51,57 @@ class FolderTopic:
         return Folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All messages stored so far."""
-        reader = self.spark.read.schema(MESSAGE_SCHEMA)
-        return spread(reader.parquet(self.path, recursiveFileLookup=True), "msg_offset")
+        """All messages stored so far, shared out for decoding."""
+        return spread(self._scan(self.path), "msg_offset")
 
     def stream(self) -> DataFrame:
         """The messages as a stream from the earliest offset."""
         return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
 
-    def publish(self, rows: DataFrame, batch: Batch, position: str | None = None) -> Receipt:
-        """Append the ``payload`` of every row, creating the topic if absent.
+    def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
+        """Append the ``payload`` of every row exactly once, creating the topic if absent.
 
         ``position`` names a column of distinct numbers from 0 that fixes the order of the messages.
         """
-        within = position or "monotonically_increasing_id()"
-        messages = rows.selectExpr(
-            f"{self._next_offset()} + {within} AS msg_offset",
-            "localtimestamp() AS appended_at",
+        within = F.col(position).cast("bigint") if position else F.monotonically_increasing_id()
+        messages = rows.select(
+            (within + self._next_offset()).alias("msg_offset"),
+            F.localtimestamp().alias("appended_at"),
             "payload",
         )
         return self.append(messages, batch) if position else self._add_segment(messages, batch)
 
-    def append(self, messages: DataFrame, batch: Batch) -> Receipt:
+    def append(self, messages: DataFrame, batch: BatchId) -> Receipt:
         """Append messages that already have offsets, above those of the topic."""
         return self._add_segment(messages.orderBy("msg_offset"), batch)
 
-    def _add_segment(self, in_order: DataFrame, batch: Batch) -> Receipt:
+    def _add_segment(self, in_offset_order: DataFrame, batch: BatchId) -> Receipt:
         folder = self.create()
-        if folder.names(f"segment-*-{batch}"):
+        if folder.names(f"segment_*_of_{batch}"):
             return Receipt(0)
-        draft = folder.new_draft()
-        in_order.write.parquet(folder.child(draft), compression=self.compression)
+        draft, written = folder.new_draft(), Observation()
+        counted = in_offset_order.observe(
+            written, F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset")
+        )
+        counted.write.parquet(folder.child(draft), compression=self.compression)
         folder.stamp_in_order(draft)
-        last = folder.last_name("segment-*")
-        segment = f"segment-{int(last.split('-')[1]) + 1 if last else 0:012d}-{batch}"
-        folder.commit(draft, segment)
-        return self._receipt(folder.child(segment))
-
-    def _receipt(self, path: str) -> Receipt:
-        stored = self.spark.read.schema(MESSAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
-        return Receipt(*stored.selectExpr("count(*)", "max(msg_offset)").first())
+        last = folder.last_name("segment_*")
+        number = int(last.split("_")[1]) + 1 if last else 0
+        folder.commit(draft, f"segment_{number:012d}_of_{batch}")
+        return Receipt(**written.get)
 
     def _next_offset(self) -> int:
         folder = self.create()
-        last = folder.last_name("segment-*")
-        if last is None:
-            return 0
-        receipt = self._receipt(folder.child(last))
-        if not receipt.messages:
-            receipt = self._receipt(self.path)
-        return receipt.last_offset + 1 if receipt.messages else 0
+        last = folder.last_name("segment_*")
+        # The whole topic is searched only if its last segment is empty.
+        for path in [folder.child(last), self.path] if last else []:
+            (last_offset,) = self._scan(path).select(F.max("msg_offset")).first()
+            if last_offset is not None:
+                return last_offset + 1
+        return 0
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
 @dataclass
@@ -139,11 +140,12 @@ class KafkaTopic:
         Offsets order messages only within a partition. A job that uses ``msg_offset`` therefore
         fails on a topic with several; a job that does not is unaffected.
         """
-        unordered = "raise_error('this job needs a topic with a single partition')"
-        return records.selectExpr(
-            f"IF(`partition` = 0, `offset`, {unordered}) AS msg_offset",
-            "cast(`timestamp` AS timestamp_ntz) AS appended_at",
-            "string(value) AS payload",
+        unordered = F.raise_error("this job needs a topic with a single partition")
+        offset = F.when(F.col("partition") == 0, F.col("offset")).otherwise(unordered)
+        return records.select(
+            offset.alias("msg_offset"),
+            F.col("timestamp").cast("timestamp_ntz").alias("appended_at"),
+            F.col("value").cast("string").alias("payload"),
         )
 
     def read(self) -> DataFrame:
@@ -154,14 +156,15 @@ class KafkaTopic:
         """The messages as a stream from the earliest offset."""
         return self.as_messages(self.spark.readStream.load(format="kafka", **self.read_options()))
 
-    def publish(self, rows: DataFrame, batch: Batch, position: str | None = None) -> Receipt:
-        """Send the ``payload`` of every row, without keys. Delivery is at least once."""
+    def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
+        """Send the ``payload`` of every row, without keys. A repeated ``batch`` is sent again."""
         if position:
             raise ValueError("parallel Kafka producers cannot keep an order; use a folder topic")
         sent = Observation()
-        values = rows.selectExpr("payload AS value").observe(sent, F.expr("count(*) AS messages"))
-        values.write.save(format="kafka", mode="append", **self.write_options())
-        return Receipt(sent.get["messages"])
+        values = rows.select(F.col("payload").alias("value"))
+        counted = values.observe(sent, F.count("*").alias("messages"))
+        counted.write.save(format="kafka", mode="append", **self.write_options())
+        return Receipt(**sent.get)
 
 
 Topic = FolderTopic | KafkaTopic

@@ -7,136 +7,153 @@ to its lines; the lines are parsed wherever they lie, however large one file is.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 
-from streakline.functions.csv_fields import is_blank, split_fields
-from streakline.operators.frames import aggregate, spread
-from streakline.operators.trips import trips_from_text
-from streakline.schema import TRIP_FIELDS
+from streakline.functions.columns import evaluated_once
+from streakline.functions.csv_fields import split_fields, unquote
+from streakline.functions.values import is_blank
+from streakline.operators.frames import spread
+from streakline.operators.trips import with_trip_columns
+from streakline.schema import TRIP_COLUMNS, TRIP_FIELDS
 from streakline.sources.tables import load_table
-from streakline.sources.text_files import read_lines, write_lines
-from streakline.storage.scratch import materialize, scratch_path, store
+from streakline.sources.text_files import read_lines
+from streakline.storage.scratch import materialize, store
 
 log = logging.getLogger(__name__)
 
-_REQUIRED = f"array({', '.join(map(repr, TRIP_FIELDS))})"
 _PROBLEMS_LOGGED = 20
 
 
-class Problems(NamedTuple):
+class ProblemCounts(NamedTuple):
     """How much of a delivery is unusable."""
 
     refused_files: int
     rejected_lines: int
 
 
+@dataclass(frozen=True)
 class TripFiles:
-    """CSV files, given as rows of ``file_name``, ``line_no`` and ``line_text``.
+    """A set of CSV files: their numbered ``lines``, and one row of ``headers`` per file.
 
     A file's first line is its header. A file that lacks one of the seven trip fields is refused
     whole. Blank lines are skipped; a line with surplus fields or broken quoting is rejected; a
     short line gets nulls.
     """
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines
-        # Stored, so that Spark broadcasts the headers only while there are few enough of them.
-        self.headers = materialize(_read_headers(lines))
+    lines: DataFrame
+    headers: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, paths: Sequence[str]) -> Self:
         """The gzip or plain CSV files at ``paths``."""
-        return cls(read_lines(spark, paths))
+        return cls.from_lines(read_lines(spark, paths))
 
     @classmethod
-    def archived(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The files whose unpacked lines the ``trip_csv_lines`` table holds."""
-        return cls(spread(load_table(spark, data_dir, "trip_csv_lines"), "file_name", "line_no"))
+    def from_lines(cls, lines: DataFrame) -> Self:
+        """The files given as rows of ``file_name``, ``line_no`` and ``line_text``."""
+        # Stored, so that Spark broadcasts the headers only while there are few enough of them.
+        return cls(lines, materialize(_read_headers(lines)))
 
-    @classmethod
-    def restored(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The archived files, packed as gzip again and opened like a fresh delivery."""
-        folder = scratch_path(spark, "delivery")
-        write_lines(load_table(spark, data_dir, "trip_csv_lines"), folder)
-        return cls.open(spark, [folder])
+    def only(self, *names: str) -> Self:
+        """The files with these names."""
+        is_named = F.col("file_name").isin(*names)
+        return type(self)(self.lines.where(is_named), self.headers.where(is_named))
+
+    def accepted_names(self) -> DataFrame:
+        """The ``file_name`` of every file that is not refused."""
+        return self.headers.where("is_accepted").select("file_name")
 
     def data_lines(self) -> DataFrame:
-        """The non-blank lines below all headers, each with the layout of its file."""
-        layouts = self.headers.selectExpr(
-            "file_name",
-            "header_line",
-            "positions",
-            "size(columns) AS column_count",
-            "size(missing) = 0 AS is_accepted",
-        )
-        with_layout = self.lines.join(layouts, "file_name")
-        return with_layout.where(f"line_no > header_line AND NOT {is_blank('line_text')}")
+        """The non-blank lines below the headers, each with the layout of its file."""
+        with_layout = self.lines.join(self.headers.drop("columns", "missing"), "file_name")
+        return with_layout.where((F.col("line_no") > F.col("header_line")) & ~is_blank("line_text"))
 
     def records(self) -> DataFrame:
-        """The data lines with their ``fields`` and any ``defect``."""
-        defect = """CASE
-            WHEN fields IS NULL THEN 'broken quoting'
-            WHEN size(fields) > column_count THEN 'more fields than the header'
-        END"""
-        # The generator keeps the optimizer from splitting the line again for each filter.
-        fields = f"explode(array({split_fields('line_text')})) AS fields"
-        return self.data_lines().selectExpr("*", fields).selectExpr("*", f"{defect} AS defect")
-
-    def _sound_records(self) -> DataFrame:
-        return self.records().where("is_accepted AND defect IS NULL")
+        """The data lines with their ``fields``, still quoted, and any ``defect``."""
+        fields = evaluated_once(split_fields(F.col("line_text")))
+        defect = F.when(F.isnull("fields"), "broken quoting").when(
+            F.size("fields") > F.col("column_count"), "more fields than the header"
+        )
+        return self.data_lines().withColumn("fields", fields).withColumn("defect", defect)
 
     def trips(self) -> DataFrame:
         """``file_name``, ``line_no`` and the seven trip columns of every usable line."""
-        return _as_trips(self._sound_records())
+        return _as_trips(self._usable_records())
 
     def head(self, count: int) -> DataFrame:
-        """The first ``count`` trips of each file, with their ``place`` from 1."""
-        place = "row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place"
-        first = self._sound_records().selectExpr("*", place).where(f"place <= {count:d}")
-        return _as_trips(first, "place")
+        """The first ``count`` of each file's ``trips``, with their ``place`` from 1.
 
-    def accepted_names(self) -> DataFrame:
-        """The ``file_name`` of every file that is not refused."""
-        return self.headers.where("size(missing) = 0").selectExpr("file_name")
+        Spark applies the limit before the shuffle as well, so a large file is never moved whole.
+        """
+        place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+        placed = self._usable_records().withColumn("place", place)
+        return _as_trips(placed.where(F.col("place") <= count), "place")
 
     def problems(self) -> DataFrame:
-        """One row per refused file, with a null ``line_no``, and one per rejected line."""
-        refused = self.headers.where("size(missing) > 0").selectExpr(
-            "file_name", "'lacks ' || array_join(missing, ', ') AS problem"
-        )
-        rejected = self.records().where("is_accepted AND defect IS NOT NULL")
-        return rejected.selectExpr(
-            "file_name", "line_no", "defect AS problem", "line_text"
+        """The ``problem`` of each rejected line and, with a null ``line_no``, each refused file."""
+        rejected = self.records().where(F.col("is_accepted") & F.isnotnull("defect"))
+        lacks = F.concat(F.lit("lacks "), F.array_join("missing", ", ")).alias("problem")
+        refused = self.headers.where(~F.col("is_accepted")).select("file_name", lacks)
+        return rejected.select(
+            "file_name", "line_no", F.col("defect").alias("problem"), "line_text"
         ).unionByName(refused, allowMissingColumns=True)
 
-    def report_problems(self, path: str | None = None) -> Problems:
+    def report_problems(self, path: str | None = None) -> ProblemCounts:
         """Log the number of ``problems`` and the first of them; keep all at ``path``, if given."""
-        stored = store(self.problems(), path) if path else materialize(self.problems())
-        refused, rejected = stored.selectExpr("count_if(line_no IS NULL)", "count(line_no)").first()
-        if refused or rejected:
-            log.warning("%d files refused, %d lines rejected", refused, rejected)
-            first = stored.drop("line_text").orderBy("line_no", "file_name").take(_PROBLEMS_LOGGED)
-            for file_name, line_no, problem in first:
-                where = file_name if line_no is None else f"{file_name}, line {line_no}"
-                log.info("%s: %s", where, problem)
-        return Problems(refused, rejected)
+        written = Observation()
+        problems = self.problems().observe(
+            written,
+            F.count_if(F.isnull("line_no")).alias("refused_files"),
+            F.count("line_no").alias("rejected_lines"),
+        )
+        stored = store(problems, path) if path else materialize(problems)
+        counts = ProblemCounts(**written.get)
+        if any(counts):
+            log.warning("%d files refused, %d lines rejected", *counts)
+            for row in stored.orderBy("line_no", "file_name").take(_PROBLEMS_LOGGED):
+                if row.line_no is None:
+                    log.warning("refused %s: %s", row.file_name, row.problem)
+                else:
+                    log.info("rejected line %d of %s: %s", row.line_no, row.file_name, row.problem)
+        return counts
+
+    def _usable_records(self) -> DataFrame:
+        return self.records().where(F.col("is_accepted") & F.isnull("defect"))
+
+
+def archived_files(spark: SparkSession, data_dir: str) -> TripFiles:
+    """The files whose unpacked lines the ``trip_csv_lines`` table holds."""
+    lines = load_table(spark, data_dir, "trip_csv_lines")
+    return TripFiles(spread(lines, "file_name", "line_no"), TripFiles.from_lines(lines).headers)
 
 
 def _read_headers(lines: DataFrame) -> DataFrame:
     """Per file: its ``columns``, the ``positions`` of the trip fields and those ``missing``."""
-    first_lines = aggregate(
-        lines, ["file_name"], "min(line_no) AS header_line", "min_by(line_text, line_no) AS header"
+    first_lines = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
     )
-    columns = f"nvl(IF({is_blank('header')}, NULL, {split_fields('header')}), array())"
-    return first_lines.selectExpr("file_name", "header_line", f"{columns} AS columns").selectExpr(
-        "*",
-        f"transform({_REQUIRED}, name -> int(array_position(columns, name)) - 1) AS positions",
-        f"array_except({_REQUIRED}, columns) AS missing",
+    names = F.when(~is_blank("header"), F.transform(split_fields(F.col("header")), unquote))
+    required = F.lit(list(TRIP_FIELDS))
+    positions = F.transform(required, lambda name: F.array_position("columns", name) - 1)
+    missing = F.array_except(required, "columns")
+    return first_lines.withColumn("columns", F.coalesce(names, F.array())).select(
+        "file_name",
+        "header_line",
+        "columns",
+        F.size("columns").alias("column_count"),
+        positions.cast("array<int>").alias("positions"),
+        missing.alias("missing"),
+        (F.size(missing) == 0).alias("is_accepted"),
     )
 
 
-def _as_trips(records: DataFrame, *keep: str) -> DataFrame:
-    texts = {field: f"get(fields, positions[{index}])" for index, field in enumerate(TRIP_FIELDS)}
-    return trips_from_text(records, texts, "file_name", "line_no", *keep)
+def _as_trips(records: DataFrame, *extra: str) -> DataFrame:
+    texts = {
+        field: unquote(F.get("fields", F.get("positions", index)))
+        for index, field in enumerate(TRIP_FIELDS)
+    }
+    return with_trip_columns(records, texts).select("file_name", "line_no", *TRIP_COLUMNS, *extra)

@@ -1 +1 @@
-"""Parquet tables that can be written twice without harm, and shared scratch space."""
+"""Parquet tables whose writes are safe to repeat, and shared scratch space."""

@@ -3,11 +3,21 @@
 import time
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def unique_name(prefix: str) -> str:
+    """A file or folder name that nothing has used yet."""
+    return f"{prefix}-{uuid4().hex[:16]}"
+
+
 class Folder:
-    """A folder, created if absent. Methods take names relative to it."""
+    """A folder, created if absent. Methods take names relative to it.
+
+    Content is written under a hidden *draft* name and renamed when complete, so that readers never
+    see half of it. This needs a file system whose rename is atomic, such as HDFS.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -16,7 +26,7 @@ class Folder:
         self._fs.mkdirs(self._at(""))
         self._made: set[str] = set()
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))
 
     def child(self, name: str) -> str:
@@ -38,7 +48,7 @@ class Folder:
 
     def new_draft(self) -> str:
         """An unused name to write to. Spark's readers skip it because of its underscore."""
-        return f"_draft-{uuid4().hex}"
+        return unique_name("_draft")
 
     def commit(self, draft: str, name: str) -> None:
         """Make a finished draft visible under its final name, all at once."""
@@ -49,15 +59,18 @@ class Folder:
     def discard_own(self, keep: set[str]) -> None:
         """Delete the entries committed through this very object, apart from ``keep``."""
         for name in self._made - keep:
-            self.delete(name)
+            self._fs.delete(self._at(name), True)
         self._made &= keep
 
-    def delete(self, name: str) -> None:
-        """Delete an entry that this process has made."""
-        self._fs.delete(self._at(name), True)
+    def make_temporary(self, prefix: str) -> str:
+        """The path of a new sub-folder that is deleted when the Spark application's JVM ends."""
+        name = unique_name(prefix)
+        self._fs.mkdirs(self._at(name))
+        self._fs.deleteOnExit(self._at(name))
+        return self.child(name)
 
     def stamp_in_order(self, draft: str) -> None:
-        """Give a draft's part files rising times: a file stream reads them oldest first."""
+        """Give a draft's part files rising times, because a file stream reads the oldest first."""
         for name in self.names(f"{draft}/part-*"):
             self._fs.setTimes(self._at(f"{draft}/{name}"), time.time_ns() // 1_000_000, -1)
             time.sleep(0.001)

@@ -1,59 +1,55 @@
-"""Scratch space that every executor can reach and that outlives any of them."""
+"""Scratch space that every executor can reach and that outlives any of them.
+
+Each process works in a new folder of its own below ``spark.checkpoint.dir``. That folder, and only
+that one, is deleted when the application ends, so results must be written elsewhere to last.
+"""
 
-import atexit
-import shutil
 import tempfile
-from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streakline.storage.folders import Folder
+from streakline.storage.folders import Folder, unique_name
 
-_OWN_FOLDER = f"streakline-{uuid4().hex}"
+_own_folder_by_root: dict[str, str] = {}
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
-    Only a local session may go without one; it gets a temporary folder for the life of the process.
+    Only a local session may go without one; it uses the machine's temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
-        return shared.rstrip("/")
+        return shared
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _temporary_root()
-
-
-@cache
-def _temporary_root() -> str:
-    root = tempfile.mkdtemp(prefix="streakline-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    return f"file://{root}"
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, in this process's own folder below the scratch root."""
-    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex[:12]}"
+    """A path that nothing has used yet, in this process's own scratch folder."""
+    root = scratch_root(spark)
+    if root not in _own_folder_by_root:
+        _own_folder_by_root[root] = Folder(spark, root).make_temporary("streakline")
+    return f"{_own_folder_by_root[root]}/{unique_name(purpose)}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Delete the scratch files of this process. Results that still read from them become invalid."""
-    Folder(spark, scratch_root(spark)).delete(_OWN_FOLDER)
+def work_path(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    """The path ``name`` below ``work_dir``, or a scratch path if the caller keeps no such folder."""
+    return f"{work_dir}/{name}" if work_dir else scratch_path(spark, name)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **write_options: int | str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
+def materialize(rows: DataFrame, **write_options: int | str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage.
 
     Unlike ``checkpoint()``, a table lets later steps read single columns, and it tells the planner
     its size, so a join broadcasts it only if it really is small.
     """
-    return store(rows, scratch_path(rows.sparkSession, "step"))
+    return store(rows, scratch_path(rows.sparkSession, "step"), **write_options)

@@ -1,26 +1,34 @@
 """A stored streak table that takes in further trips, from whatever time they date."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate, cache_scope
+from streakline.functions.columns import ColumnOrName, sum_or_zero
+from streakline.operators.frames import cache_scope
 from streakline.operators.streaks import (
     SPAN_SCHEMA,
     TRIP_TOTALS,
     as_streaks,
     chain_slots,
+    end_ms,
     fold_slots,
     gap_millis,
 )
 from streakline.schema import DEFAULT_GAP
-from streakline.storage.tables import Batch, RevisedTable
+from streakline.storage.tables import BatchId, VersionedTable
 
 
-def _week(ms: str) -> str:
-    return clock.period_no(ms, clock.WEEK_MS)
+class Mark(NamedTuple):
+    """A further column of stored streaks, and the aggregate function that combines its values."""
+
+    name: str
+    data_type: str
+    combine: Callable[[str], Column]
 
 
 class StreakStore:
@@ -28,7 +36,7 @@ class StreakStore:
 
     The table is partitioned by the weeks of a streak's first and last drop-off. The partition names
     alone therefore tell which streaks new trips can reach; all others are neither read nor
-    rewritten. ``marks`` maps the name of any further column to its type and aggregate function.
+    rewritten.
     """
 
     def __init__(
@@ -36,49 +44,60 @@ class StreakStore:
         spark: SparkSession,
         path: str,
         gap: timedelta = DEFAULT_GAP,
-        marks: Mapping[str, tuple[str, str]] | None = None,
+        marks: Sequence[Mark] = (),
     ):
         self.gap = gap
-        self.marks = dict(marks or {})
-        schema = ", ".join([SPAN_SCHEMA, *(f"{n} {kind}" for n, (kind, _) in self.marks.items())])
-        weeks = f"concat({_week('first_ms')}, '_', {_week('last_ms')})"
-        self.table = RevisedTable(spark, path, schema, weeks)
-        if self.table.latest().notes.get("gap_ms") not in (None, gap_millis(gap)):
+        self.marks = marks
+        schema = ", ".join([SPAN_SCHEMA, *(f"{mark.name} {mark.data_type}" for mark in marks)])
+        weeks = F.concat_ws("_", _week("first_ms"), _week("last_ms"))
+        self.table = VersionedTable(spark, path, schema, weeks)
+        if self.table.latest().metadata.get("gap_ms") not in (None, gap_millis(gap)):
             raise ValueError(f"the streaks in {path} were built with another gap than {gap}")
 
-    def merge(self, spans: DataFrame, batch: Batch) -> None:
-        """Take in trip spans: add streaks, extend them, and replace those that are fused."""
+    def merge(self, spans: DataFrame, batch: BatchId) -> None:
+        """Take in trip spans: add streaks, extend them, and replace those that are fused.
+
+        Marks that the spans lack are null. Merging the same batch again changes nothing.
+        """
         before = self.table.latest()
         if before.holds(batch):
             return
-        gap_ms = gap_millis(self.gap)
-        totals = {**TRIP_TOTALS, **{name: how for name, (_, how) in self.marks.items()}}
-        unset = [name for name in self.marks if name not in spans.columns]
-        marked = spans.selectExpr("*", *(f"{self.marks[name][0]}(NULL) AS {name}" for name in unset))
-        with cache_scope() as keep:
-            fresh = keep(fold_slots(marked, self.gap, totals=totals).drop("slot"))
-            reach = [_week(f"first_ms - {gap_ms}"), _week(f"last_ms + {gap_ms}")]
-            reached = aggregate(fresh, reach, "sum(trip_rows)").collect()
-            weeks = {week for first, last, _ in reached for week in range(first, last + 1)}
-            touched = [name for name in before.partitions if not weeks.isdisjoint(_weeks(name))]
-            together = fresh.unionByName(self.table.read(touched))
+        totals = {**TRIP_TOTALS, **{mark.name: mark.combine for mark in self.marks}}
+        lacking = [mark for mark in self.marks if mark.name not in spans.columns]
+        spans = spans.withColumns({mark.name: F.lit(None).cast(mark.data_type) for mark in lacking})
+        with cache_scope() as cache:
+            fresh = cache(fold_slots(spans, self.gap, totals=totals).drop("slot"))
+            weeks, trips = self._weeks_reached_and_trips(fresh)
+            touched = [name for name in before.partitions if not weeks.isdisjoint(_weeks_in(name))]
+            together = fresh.unionByName(self.table.read(touched, before))
             merged = chain_slots(together, self.gap, totals=totals).drop("streak_no")
-            trips = self.trips_taken_in() + sum(count for _, _, count in reached)
-            self.table.replace(merged, batch, touched, {"gap_ms": gap_ms, "trips": trips})
+            metadata = {"gap_ms": gap_millis(self.gap), "trips": self.trips_taken_in() + trips}
+            self.table.replace(merged, batch, touched, metadata)
 
     def trips_taken_in(self) -> int:
         """How many trips have been handed to ``merge`` so far."""
-        return self.table.latest().notes.get("trips", 0)
+        return self.table.latest().metadata.get("trips", 0)
 
     def trips_held(self) -> int:
         """How many trips the stored streaks account for."""
-        return self.table.read().selectExpr("nvl(sum(trip_rows), 0)").first()[0]
+        return self.table.read().select(sum_or_zero("trip_rows")).first()[0]
+
+    def read(self, *marks: str) -> DataFrame:
+        """The ten columns of every stored streak, followed by the named marks."""
+        return as_streaks(self.table.read(), self.gap, *marks)
 
-    def read(self) -> DataFrame:
-        """The ten columns of every stored streak, followed by its marks."""
-        return as_streaks(self.table.read(), self.gap, *self.marks)
+    def _weeks_reached_and_trips(self, spans: DataFrame) -> tuple[set[int], int]:
+        """The weeks that lie within one gap of any of the spans, and the spans' number of trips."""
+        first_week = _week(F.col("first_ms") - gap_millis(self.gap))
+        reached = spans.groupBy(first_week, _week(end_ms(self.gap))).sum("trip_rows").collect()
+        weeks = {week for first, last, _ in reached for week in range(first, last + 1)}
+        return weeks, sum(trips for _, _, trips in reached)
+
+
+def _week(ms: ColumnOrName) -> Column:
+    return clock.period_no(ms, clock.WEEK_MS)
 
 
-def _weeks(partition: str) -> range:
+def _weeks_in(partition: str) -> range:
     first, last = map(int, partition.split("_"))
     return range(first, last + 1)

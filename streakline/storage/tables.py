@@ -1,8 +1,11 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 A stream delivers a micro-batch again if it fails between storing rows and recording its progress,
-and people rerun batch jobs. So every write names its ``Batch``, and a table ignores a batch that it
-already holds. Each table expects one writer at a time; readers are free.
+and people rerun batch jobs. Spark's own ``append`` would then double rows, and its ``overwrite``
+deletes the old rows before the new ones are safe. So every write here names its ``BatchId``, goes
+to a new folder, and is ignored if the table already holds that batch.
+
+Each table expects one writer at a time; readers are free.
 """
 
 import json
@@ -10,27 +13,27 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple, Self
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.operators.frames import cache_scope
-from streakline.storage.folders import Folder
+from streakline.storage.folders import Folder, unique_name
 
 
-class Batch(NamedTuple):
-    """Identifies a write: who makes it, and its number among that source's writes."""
+class BatchId(NamedTuple):
+    """Identifies a write: who makes it, and its number among that writer's writes."""
 
-    source: str
+    writer: str
     number: int = 0
 
     @classmethod
     def unique(cls) -> Self:
         """A batch that no table holds yet."""
-        return cls(uuid4().hex)
+        return cls(unique_name("once"))
 
     def __str__(self) -> str:
-        return f"{self.source}-{self.number}"
+        return f"{self.writer}-{self.number}"
 
 
 class AppendTable:
@@ -41,7 +44,7 @@ class AppendTable:
         self.schema = schema
         self.folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows, unless the batch is already stored."""
         name = f"batch={batch}"
         if not self.folder.exists(name):
@@ -74,11 +77,14 @@ class LandingTable(AppendTable):
 
     @classmethod
     def recreate(cls, spark: SparkSession, name: str, parent: str, schema: str) -> Self:
-        """Drop any table of this name and create an empty one in a new folder below ``parent``."""
+        """Drop any table of this name and create an empty one in a new folder below ``parent``.
+
+        Landing tables are external, so dropping one leaves its files where they are.
+        """
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        return cls(spark, name, f"{parent}/table-{uuid4().hex[:12]}", schema)
+        return cls(spark, name, f"{parent}/{unique_name('table')}", schema)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
         super().append(rows, batch)
         self.spark.catalog.refreshTable(self.name)
 
@@ -87,31 +93,39 @@ class LandingTable(AppendTable):
 
 
 @dataclass(frozen=True)
-class Revision:
-    """One state of a ``RevisedTable``: where its partitions lie and which batches it holds."""
+class Version:
+    """One state of a ``VersionedTable``.
+
+    ``partitions`` maps each partition to the folder that holds it, and ``applied`` each writer to
+    its latest batch number. ``metadata`` is whatever the writer saved along with the rows.
+    """
 
     number: int = 0
     partitions: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+    metadata: dict[str, Any] = field(default_factory=dict)
 
     @property
     def file_name(self) -> str:
-        """The name of the JSON file that records this revision."""
-        return f"revision-{self.number:012d}.json"
+        """The name of the JSON file that records this version."""
+        return f"version-{self.number:012d}.json"
 
-    def holds(self, batch: Batch) -> bool:
+    def holds(self, batch: BatchId) -> bool:
         """Whether the batch has been applied."""
-        return self.applied.get(batch.source, -1) >= batch.number
+        return self.applied.get(batch.writer, -1) >= batch.number
+
+    def as_batch(self) -> BatchId:
+        """The id under which to copy this version's rows elsewhere, the same on every attempt."""
+        return BatchId(f"{min(self.applied)}-version", self.number)
 
 
-class RevisedTable:
+class VersionedTable:
     """A table whose rows change, rewritten one partition at a time.
 
-    ``partition`` is a SQL expression for a row's partition: never null, made of letters, digits,
-    ``-`` and ``_``, and with few values, such as a date. A write puts the changed partitions in a
-    new folder and then records a ``Revision``, so a failure in between leaves the table as it was.
-    Superseded files are deleted a few revisions later, and only if this object wrote them.
+    ``partition`` gives a row's partition: never null, made of letters, digits, ``-`` and ``_``, and
+    with few values, such as a date. A write puts the changed partitions in a new folder and then
+    records a ``Version``, so a failure in between leaves the table as it was. Superseded files are
+    deleted after ``versions_kept`` further writes, and only if this object wrote them.
     """
 
     def __init__(
@@ -119,42 +133,42 @@ class RevisedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition: str | None = None,
-        revisions_kept: int = 10,
+        partition: Column | None = None,
+        versions_kept: int = 10,
     ):
         self.spark = spark
         self.schema = schema
-        self.partition = partition
+        self.is_partitioned = partition is not None
+        self.partition = partition.cast("string") if self.is_partitioned else F.lit("all")
         self.folder = Folder(spark, path)
-        self._recent: deque[Revision] = deque(maxlen=revisions_kept)
+        self._recent: deque[Version] = deque(maxlen=versions_kept)
 
-    def latest(self) -> Revision:
+    def latest(self) -> Version:
         """The current state of the table."""
-        name = self.folder.last_name("revision-*.json")
-        return Revision(**json.loads(self.folder.read_text(name))) if name else Revision()
+        name = self.folder.last_name("version-*.json")
+        return Version(**json.loads(self.folder.read_text(name))) if name else Version()
 
     def read(
-        self, partitions: Iterable[str] | None = None, revision: Revision | None = None
+        self, partitions: Iterable[str] | None = None, version: Version | None = None
     ) -> DataFrame:
-        """The rows of the given partitions, or of all, in the given or the latest revision."""
-        stored = (revision or self.latest()).partitions
+        """The rows of the given partitions, or of all, in the given or the latest version."""
+        stored = (version or self.latest()).partitions
         wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
         paths = [self.folder.child(f"{stored[name]}/part={name}") for name in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
-        names = rows.selectExpr(f"string({self.partition})").distinct()
-        return {name for (name,) in names.collect()}
+        return {name for (name,) in rows.select(self.partition).distinct().collect()}
 
     def replace(
         self,
         rows: DataFrame,
-        batch: Batch,
+        batch: BatchId,
         partitions: Iterable[str] | None = None,
-        notes: dict[str, Any] | None = None,
+        metadata: dict[str, Any] | None = None,
     ) -> None:
-        """Put ``rows`` in place of the given partitions, or of all; ``notes`` are saved with them."""
+        """Put ``rows`` in place of the given partitions, or of all, and save ``metadata`` too."""
         before = self.latest()
         if before.holds(batch):
             return
@@ -164,37 +178,32 @@ class RevisedTable:
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall into partitions that are not being replaced: {clashes}")
         self._record(
-            Revision(
-                before.number + 1,
-                kept | written,
-                before.applied | {batch.source: batch.number},
-                before.notes if notes is None else notes,
+            Version(
+                number=before.number + 1,
+                partitions=kept | written,
+                applied=before.applied | {batch.writer: batch.number},
+                metadata=before.metadata if metadata is None else metadata,
             )
         )
 
     def upsert(
-        self, changes: DataFrame, batch: Batch, merge: Callable[[DataFrame, DataFrame], DataFrame]
+        self, changes: DataFrame, batch: BatchId, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``."""
-        with cache_scope() as keep:
-            touched = self.partitions_of(keep(changes)) if self.partition else None
+        with cache_scope() as cache:
+            touched = self.partitions_of(cache(changes)) if self.is_partitioned else None
             self.replace(merge(self.read(touched), changes), batch, touched)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Store rows in a new folder. Rebalancing splits a large partition over many tasks."""
-        if self.partition:
-            rows = rows.selectExpr("*", f"string({self.partition}) AS part")
-            rows = rows.hint("rebalance", "part")
-        else:
-            rows = rows.selectExpr("*", "'all' AS part").hint("rebalance")
-        draft, data = self.folder.new_draft(), f"data-{uuid4().hex[:12]}"
-        rows.write.partitionBy("part").parquet(self.folder.child(draft))
+        draft, data = self.folder.new_draft(), unique_name("data")
+        writer = rows.withColumn("part", self.partition).write.partitionBy("part")
+        writer.parquet(self.folder.child(draft))
         self.folder.commit(draft, data)
         return {name.removeprefix("part="): data for name in self.folder.names(f"{data}/part=*")}
 
-    def _record(self, revision: Revision) -> None:
-        self.folder.write_text(revision.file_name, json.dumps(asdict(revision)))
-        self._recent.append(revision)
+    def _record(self, version: Version) -> None:
+        self.folder.write_text(version.file_name, json.dumps(asdict(version)))
+        self._recent.append(version)
         in_use = {recent.file_name for recent in self._recent}
         in_use.update(data for recent in self._recent for data in recent.partitions.values())
         self.folder.discard_own(keep=in_use)

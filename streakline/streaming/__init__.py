@@ -1 +1,5 @@
-"""Structured Streaming jobs over the trip topic."""
+"""Structured Streaming jobs on the trip topic.
+
+Every job can run until stopped or catch up once, and resumes from its state folder. ``queries``
+runs each job over the archived topic of a data folder, and ``sql`` states what it must produce.
+"""

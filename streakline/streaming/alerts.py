@@ -2,18 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.functions.values import bigint
-from streakline.operators.frames import aggregate, join_null_safe
+from streakline.functions.columns import bigint, is_true, sum_or_zero
+from streakline.operators.frames import join_null_safe
 from streakline.operators.messages import decode_trips
-from streakline.operators.streaks import fold_spans, gap_millis, label_slots, slot_of, trip_spans
+from streakline.operators.streaks import (
+    NO_TOTALS,
+    ROW_TOTAL,
+    SPAN_BOUNDS,
+    SPAN_BOUNDS_SCHEMA,
+    end_ms,
+    fold_spans,
+    gap_millis,
+    label_slots,
+    slot_column,
+    trip_spans,
+)
 from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, PAIR
-from streakline.sources.topics import Topic, archived_topic
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import AppendTable
-from streakline.streaming.ordered import OrderedJob, Step
+from streakline.sources.topics import Topic
+from streakline.streaming.ordered import MicroBatch, OrderedJob, State
 from streakline.streaming.sinks import Sink
 
 DEFAULT_ALERT_AFTER = timedelta(minutes=15)
@@ -22,21 +32,17 @@ ALERT_SCHEMA = (
     " trips_so_far bigint"
 )
 
-_PIECE_SCHEMA = (
-    "pu_location int, do_location int, streak_first_ms bigint, first_ms bigint, last_ms bigint,"
-    " trip_rows bigint"
-)
-_PIECE = (*PAIR, "first_ms", "last_ms", "trip_rows")
+_PIECE = (*SPAN_BOUNDS, "trip_rows")
 _STREAK = (*PAIR, "streak_first_ms")
-_TOTALS = {"trip_rows": "sum"}
+_STATE_SCHEMA = f"{SPAN_BOUNDS_SCHEMA}, trip_rows bigint, streak_first_ms bigint"
 
 
 class AlertJob(OrderedJob):
     """Raises one alert per streak, at its first drop-off at least ``after`` its start.
 
     An alert is written as soon as the watermark has passed that drop-off, for until then an earlier
-    one can still arrive. The state holds *pieces* of the open streaks: one for everything behind
-    the watermark, and one for each drop-off time that is not.
+    one can still arrive. The state holds *pieces* of the open streaks: one span for everything
+    behind the watermark, and one for each drop-off time that is not.
     """
 
     def __init__(
@@ -48,71 +54,69 @@ class AlertJob(OrderedJob):
         delay: timedelta = DEFAULT_DELAY,
         after: timedelta = DEFAULT_ALERT_AFTER,
     ):
-        super().__init__(topic, state_dir, _PIECE_SCHEMA, delay, gap=gap, after=after)
+        super().__init__(topic, state_dir, _STATE_SCHEMA, delay, gap=gap, after=after)
         self.sink = sink
         self.gap = gap
-        self._due_ms = f"streak_first_ms + {clock.millis(after)}"
+        self._due_ms = F.col("streak_first_ms") + clock.millis(after)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return trip_spans(decode_trips(messages), "msg_offset").selectExpr("msg_offset", *_PIECE)
+        return trip_spans(decode_trips(messages), "msg_offset").select("msg_offset", *_PIECE)
 
-    def advance(self, state: DataFrame, arrivals: DataFrame, step: Step) -> DataFrame:
-        gap_ms, watermark = gap_millis(self.gap), bigint(step.after.watermark_ms)
-        pieces = arrivals.where("NOT is_late").selectExpr(*_PIECE)
-        pieces = pieces.unionByName(state.selectExpr(*_PIECE)).selectExpr("*", slot_of(self.gap))
-        labels = (
-            label_slots(fold_spans(pieces, [*PAIR, "slot"], {}), self.gap)
-            .selectExpr("*", f"streak_last_ms + {gap_ms} >= {watermark} AS is_open")
-            .where(f"is_open OR streak_last_ms >= {self._due_ms}")
-            .selectExpr(*_STREAK, "slot", "is_open")
-        )
-        # Single drop-offs matter only ahead of the watermark and in the gap after the due time.
-        resolution = f"""CASE
-            WHEN last_ms >= {watermark} THEN last_ms
-            WHEN last_ms >= {self._due_ms} THEN least(last_ms, {self._due_ms} + {gap_ms})
-        END AS resolution"""
-        labelled = join_null_safe(pieces, labels, [*PAIR, "slot"])
-        folded = step.keep(fold_spans(labelled, [*_STREAK, "is_open", resolution], _TOTALS))
+    def advance(self, state: State, batch: MicroBatch) -> State:
+        watermark_ms = batch.progress.watermark_ms
+        on_time = batch.arrivals.where(~F.col("is_late")).select(*_PIECE)
+        together = on_time.unionByName(state.rows.select(*_PIECE))
+        pieces = batch.cache(self._fold_by_streak(together, watermark_ms))
 
-        is_new = f"nvl(alert_ms >= {bigint(step.before.watermark_ms)}, true)"
-        self.sink.append(self._alerts(folded, f"{is_new} AND alert_ms < {watermark}"), step.batch)
+        # The watermark passes each time in exactly one batch, so no alert is raised twice.
+        self.sink.append(self._alerts(pieces, state.progress.watermark_ms, watermark_ms), batch.id)
 
-        unsettled = f"IF(last_ms >= {watermark}, last_ms, NULL) AS unsettled"
-        return fold_spans(folded.where("is_open"), [*_STREAK, unsettled], _TOTALS).drop("unsettled")
+        last_ms = F.col("last_ms")
+        unsettled = F.when(last_ms >= bigint(watermark_ms), last_ms).alias("unsettled")
+        still_open = fold_spans(pieces.where("is_open"), [*_STREAK, unsettled], ROW_TOTAL)
+        return State(still_open.drop("unsettled"), batch.progress)
 
     def pending_alerts(self) -> DataFrame:
         """The alerts that are due but still ahead of the watermark, and so not yet in the sink."""
-        revision = self.state.latest()
-        watermark = bigint(self.progress(revision).watermark_ms)
-        return self._alerts(self.state.read(revision=revision), f"alert_ms >= {watermark}")
-
-    def _alerts(self, pieces: DataFrame, condition: str) -> DataFrame:
-        when_due = f"IF(last_ms >= {self._due_ms}, last_ms, NULL)"
-        alerts = aggregate(
-            pieces,
-            _STREAK,
-            f"min({when_due}) AS alert_ms",
-            f"min_by(trip_rows, {when_due}) AS trips_at_alert",
-            f"sum(IF(last_ms < {self._due_ms}, trip_rows, 0)) AS trips_before",
+        pieces, progress = self.load()
+        return self._alerts(pieces, from_ms=progress.watermark_ms)
+
+    def _fold_by_streak(self, pieces: DataFrame, watermark_ms: int | None) -> DataFrame:
+        """The pieces of the streaks that are open or due, with their streak and ``is_open``.
+
+        Single drop-offs matter only ahead of the watermark and in the gap after the due time. All
+        others are folded, so a streak of any size leaves a bounded number of pieces.
+        """
+        watermark, last_ms = bigint(watermark_ms), F.col("last_ms")
+        slotted = pieces.select("*", slot_column(self.gap))
+        labels = (
+            label_slots(fold_spans(slotted, [*PAIR, "slot"], NO_TOTALS), self.gap)
+            .withColumn("is_open", end_ms(self.gap, "streak_last_ms") >= watermark)
+            .where(F.col("is_open") | (F.col("streak_last_ms") >= self._due_ms))
+            .select("slot", *_STREAK, "is_open")
+        )
+        kept_apart = F.when(last_ms >= watermark, last_ms).when(
+            last_ms >= self._due_ms, F.least(last_ms, self._due_ms + gap_millis(self.gap))
+        )
+        labelled = join_null_safe(slotted, labels, ["slot", *PAIR])
+        return fold_spans(labelled, [*_STREAK, "is_open", kept_apart.alias("apart")], ROW_TOTAL)
+
+    def _alerts(
+        self, pieces: DataFrame, from_ms: int | None, before_ms: int | None = None
+    ) -> DataFrame:
+        """The alerts whose time lies within the given bounds; None leaves a side open."""
+        is_due = F.col("last_ms") >= self._due_ms
+        due_dropoff_ms = F.when(is_due, F.col("last_ms"))
+        alerts = pieces.groupBy(*_STREAK).agg(
+            F.min(due_dropoff_ms).alias("alert_ms"),
+            F.min_by("trip_rows", due_dropoff_ms).alias("trips_at_alert"),
+            sum_or_zero(F.when(~is_due, F.col("trip_rows"))).alias("trips_before"),
         )
-        return alerts.where(condition).selectExpr(
+        alert_ms = F.col("alert_ms")
+        is_outside = is_true((alert_ms < bigint(from_ms)) | (alert_ms >= bigint(before_ms)))
+        return alerts.where(alert_ms.isNotNull() & ~is_outside).select(
             *PAIR,
-            f"{clock.clock_time('streak_first_ms')} AS session_start",
-            f"{clock.clock_time('alert_ms')} AS alert_time",
-            "trips_before + trips_at_alert AS trips_so_far",
+            clock.from_epoch_ms("streak_first_ms").alias("session_start"),
+            clock.from_epoch_ms(alert_ms).alias("alert_time"),
+            (F.col("trips_before") + F.col("trips_at_alert")).alias("trips_so_far"),
         )
-
-
-def stream_streak_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-    after: timedelta = DEFAULT_ALERT_AFTER,
-) -> DataFrame:
-    """One alert for each streak that has run for 15 minutes, raised without waiting for its end."""
-    table = AppendTable(spark, scratch_path(spark, "alerts"), ALERT_SCHEMA)
-    topic = archived_topic(spark, data_dir)
-    job = AlertJob(topic, table, scratch_path(spark, "job"), gap, delay, after)
-    job.run()
-    return table.read().unionByName(job.pending_alerts())

@@ -1,14 +1,15 @@
 """Archiving the trip topic: as it comes, and without the trips that were sent again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streakline.functions.csv_fields import is_blank
-from streakline.operators.frames import aggregate, cache_scope, spread
+from streakline.functions.values import is_blank
+from streakline.operators.frames import cache_scope, spread
 from streakline.operators.messages import decode_trips, read_messages
-from streakline.schema import DROPOFF, PAIR_OF_TRIP, TRIP_COLUMNS, TRIP_SCHEMA
-from streakline.sources.topics import Topic, archived_topic
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import AppendTable, Batch
+from streakline.operators.trips import pair_columns
+from streakline.schema import DROPOFF, TRIP_COLUMNS, TRIP_SCHEMA
+from streakline.sources.topics import Topic
+from streakline.storage.tables import AppendTable, BatchId
 from streakline.streaming.job import StatefulJob, StreamJob
 
 _STORED_TRIP_SCHEMA = f"msg_offset bigint, {TRIP_SCHEMA}"
@@ -25,32 +26,43 @@ class IngestJob(StreamJob):
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return self.topic.stream().drop("appended_at")
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        reason = f"""CASE
-            WHEN {is_blank("payload")} THEN 'blank'
-            WHEN document IS NULL THEN 'malformed'
-            WHEN {DROPOFF} IS NULL THEN 'no_dropoff'
-        END"""
-        with cache_scope() as keep:
-            judged = keep(
-                read_messages(spread(rows, "msg_offset")).selectExpr(
-                    "msg_offset",
-                    *TRIP_COLUMNS,
-                    f"{reason} AS reason",
-                    "IF(reason IS NULL, NULL, payload) AS payload",
-                )
-            )
-            self.trips.append(judged.where("reason IS NULL").drop("reason", "payload"), batch)
-            self.quarantine.append(judged.where("reason IS NOT NULL").drop(*TRIP_COLUMNS), batch)
+        return self.topic.stream().select("msg_offset", "payload")
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        is_trip = F.isnotnull(DROPOFF)
+        reason = (
+            F.when(is_blank("payload"), "blank")
+            .when(F.col("is_malformed"), "malformed")
+            .otherwise("no_dropoff")
+        )
+        # Only unusable messages keep their payload, which keeps the cache small.
+        decoded = read_messages(spread(rows, "msg_offset"))
+        decoded = decoded.withColumn("payload", F.when(~is_trip, F.col("payload")))
+        with cache_scope() as cache:
+            trips, others = cache(decoded).where(is_trip), decoded.where(~is_trip)
+            self.trips.append(trips.select("msg_offset", *TRIP_COLUMNS), batch)
+            unusable = others.select("msg_offset", "payload", reason.alias("reason"))
+            self.quarantine.append(unusable, batch)
+
+    def outcomes(self) -> DataFrame:
+        """One row per message from both tables: its ``outcome``, and its trip or its payload."""
+        stored = self.trips.read().select(
+            "msg_offset",
+            F.lit("stored").alias("outcome"),
+            F.col(DROPOFF).alias("dropoff_time"),
+            *pair_columns(),
+        )
+        renamed = {"reason": "outcome", "payload": "raw_payload"}
+        quarantined = self.quarantine.read().withColumnsRenamed(renamed)
+        return stored.unionByName(quarantined, allowMissingColumns=True)
 
 
 class DistinctTripsJob(StatefulJob):
     """Appends the first copy of every trip to a table and leaves out all that were sent again.
 
     A resend may come at any time, so the state store remembers every trip. ``dropDuplicates`` would
-    keep an arbitrary copy from within a batch; an aggregation keeps the lowest offset.
+    keep an arbitrary copy from within a batch and send all copies to one task; an aggregation keeps
+    the lowest offset and folds copies before the shuffle.
     """
 
     output_mode = "update"
@@ -62,37 +74,19 @@ class DistinctTripsJob(StatefulJob):
 
     def stream(self) -> DataFrame:
         # On a stream, current_timestamp() is the logged time of the batch and so identifies it.
-        trips = decode_trips(self.topic.stream()).where(f"{DROPOFF} IS NOT NULL")
-        first_copies = aggregate(
-            trips.selectExpr("*", "current_timestamp() AS batch_time"),
-            TRIP_COLUMNS,
-            "min(msg_offset) AS msg_offset",
-            "min_by(batch_time, msg_offset) AS first_batch_time",
+        batch_time = F.current_timestamp()
+        first_copies = (
+            decode_trips(self.topic.stream())
+            .where(F.isnotnull(DROPOFF))
+            .withColumn("batch_time", batch_time)
+            .groupBy(*TRIP_COLUMNS)
+            .agg(
+                F.min("msg_offset").alias("msg_offset"),
+                F.min_by("batch_time", "msg_offset").alias("first_batch_time"),
+            )
         )
-        new = first_copies.where("first_batch_time = current_timestamp()")
-        return new.selectExpr("msg_offset", *TRIP_COLUMNS)
+        new = first_copies.where(F.col("first_batch_time") == batch_time)
+        return new.select("msg_offset", *TRIP_COLUMNS)
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
         self.table.append(rows, batch)
-
-
-def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic into a typed table and a quarantine, and tell where each message went."""
-    topic = archived_topic(spark, data_dir)
-    job = IngestJob(topic, scratch_path(spark, "ingested"), scratch_path(spark, "job"))
-    job.run()
-    stored = job.trips.read().selectExpr(
-        "msg_offset", "'stored' AS outcome", f"{DROPOFF} AS dropoff_time", *PAIR_OF_TRIP
-    )
-    quarantined = job.quarantine.read().selectExpr(
-        "msg_offset", "reason AS outcome", "payload AS raw_payload"
-    )
-    return stored.unionByName(quarantined, allowMissingColumns=True)
-
-
-def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's distinct trips, each at the offset that first carried it."""
-    topic = archived_topic(spark, data_dir)
-    job = DistinctTripsJob(topic, scratch_path(spark, "distinct"), scratch_path(spark, "job"))
-    job.run()
-    return job.table.read()

@@ -1,5 +1,6 @@
-"""What all streaming jobs share: starting, stopping, and naming each micro-batch."""
+"""What all streaming jobs share: starting, stopping, reporting, and naming each micro-batch."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,7 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streakline.functions import clock
 from streakline.operators.frames import cache_scope
-from streakline.storage.tables import Batch
+from streakline.storage.tables import BatchId
+
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 60
 
 _STATE_STORE_DEFAULTS = {
     # RocksDB keeps state off the heap and uploads only each batch's changes.
@@ -18,6 +23,8 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge sessions before the shuffle, so that a hot pair sends sessions instead of trips.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -41,7 +48,7 @@ class StreamJob(ABC):
         """The streaming DataFrame to process."""
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
         """Handle one micro-batch. After a failure the same batch comes again."""
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
@@ -60,7 +67,10 @@ class StreamJob(ABC):
         """Process all input that is there and return; with ``every``, go on until stopped."""
         query = self.start(every)
         try:
-            query.awaitTermination()
+            has_ended = False
+            while not has_ended:
+                has_ended = query.awaitTermination(_REPORT_SECONDS)
+                _log_progress(query)
         finally:
             query.stop()
 
@@ -68,7 +78,7 @@ class StreamJob(ABC):
         # The query id lives as long as the checkpoint. A job that starts afresh counts from 0 again
         # under a new id, so a sink does not mistake its batches for repeats.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(rows, Batch(query_id, number))
+        self.process(rows, BatchId(query_id, number))
 
 
 class StatefulJob(StreamJob):
@@ -80,11 +90,26 @@ class StatefulJob(StreamJob):
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # State is committed by reading the batch, so read it once even if the sink will skip it.
-        with cache_scope() as keep:
-            if keep(rows).count():
+        with cache_scope() as cache:
+            if cache(rows).count():
                 super()._on_batch(rows, number)
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """How many late rows Spark's own stateful operators dropped in the query's recent batches."""
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)
+
+
+def _log_progress(query: StreamingQuery) -> None:
+    if not log.isEnabledFor(logging.INFO) or (last := query.lastProgress) is None:
+        return
+    rate = last.processedRowsPerSecond
+    log.info("batch %d read %d rows (%.0f rows/s)", last.batchId, last.numInputRows, rate)
+    if dropped := dropped_by_watermark(query):
+        log.info("recent batches dropped %d rows behind the watermark", dropped)
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, just while a starting stream copies them."""

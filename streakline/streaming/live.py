@@ -3,16 +3,15 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streakline.functions import clock
+from streakline.operators.lateness import delay_millis
 from streakline.operators.messages import decode_trips
 from streakline.operators.streaks import as_streaks, fold_spans, gap_millis, trip_spans
-from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, PAIR, STREAK_SCHEMA
-from streakline.sources.topics import Topic, archived_topic
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import AppendTable, Batch
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, PAIR
+from streakline.sources.topics import Topic
+from streakline.storage.tables import BatchId
 from streakline.streaming.job import StatefulJob
 from streakline.streaming.sinks import Sink
 
@@ -26,9 +25,9 @@ def session_windows(trips: DataFrame, gap: timedelta, delay: timedelta) -> DataF
     filter on it below the merging of sessions, which gives streaks that do not exist.
     """
     # A watermark needs a zoned timestamp; one made from milliseconds ignores the session's zone.
-    spans = trip_spans(trips, "timestamp_millis(first_ms) AS event_time")
-    watermarked = spans.withWatermark("event_time", f"{clock.millis(delay)} milliseconds")
-    session = f"session_window(event_time, '{gap_millis(gap)} milliseconds')"
+    spans = trip_spans(trips, F.timestamp_millis("first_ms").alias("event_time"))
+    watermarked = spans.withWatermark("event_time", f"{delay_millis(delay)} milliseconds")
+    session = F.session_window("event_time", f"{gap_millis(gap)} milliseconds")
     return as_streaks(fold_spans(watermarked, [*PAIR, session]), gap)
 
 
@@ -57,24 +56,5 @@ class LiveStreakJob(StatefulJob):
         log.info("reading %s with delay %s and gap %s", self.topic, self.delay, self.gap)
         return session_windows(decode_trips(self.topic.stream()), self.gap, self.delay)
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
         self.sink.append(rows, batch)
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """How many late sessions the query's recent batches dropped, as Spark reports them."""
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
-
-
-def live_session_streaks(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """Let the endless job with a periodic watermark catch up, and return the streaks it closed."""
-    table = AppendTable(spark, scratch_path(spark, "streaks"), STREAK_SCHEMA)
-    topic = archived_topic(spark, data_dir)
-    LiveStreakJob(topic, table, scratch_path(spark, "job"), gap, delay).run()
-    return table.read()

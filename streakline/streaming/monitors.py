@@ -2,61 +2,62 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate, cache_scope, spread
+from streakline.functions.columns import bigint, sum_or_zero
+from streakline.operators.frames import cache_scope, spread
 from streakline.operators.messages import decode_trips, read_messages
-from streakline.schema import DEFAULT_DELAY, DROPOFF, PAIR, PAIR_OF_TRIP
-from streakline.sources.topics import Topic, archived_topic
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import Batch, RevisedTable
+from streakline.operators.trips import pair_columns
+from streakline.schema import DEFAULT_DELAY, DROPOFF, PAIR, ddl
+from streakline.sources.topics import Topic
+from streakline.storage.tables import BatchId, VersionedTable
 from streakline.streaming.job import StreamJob
-from streakline.streaming.ordered import OrderedJob, Step
+from streakline.streaming.ordered import MicroBatch, OrderedJob, State
 
-_COUNTERS = {
-    "message_count": "count(*)",
-    "payload_bytes": "nvl(sum(bytes), 0)",
-    "malformed_count": "count_if(is_malformed)",
-    "no_dropoff_count": "count_if(NOT is_malformed AND last_ms IS NULL)",
-    "late_count": "count_if(is_late)",
-    "accepted_count": "count_if(last_ms IS NOT NULL AND NOT is_late)",
-}
+_VOLUMES = ("message_count", "payload_bytes")
+_OUTCOMES = ("malformed_count", "no_dropoff_count", "late_count", "accepted_count")
+_METRICS_SCHEMA = ddl(dict.fromkeys(["hour_ms", *_VOLUMES, *_OUTCOMES], "bigint"))
+_SECONDS_PER_HOUR = 3600
+
+_COUNTER_SCHEMA = "pu_location int, do_location int, trips bigint"
 
 
 class MetricsJob(OrderedJob):
     """Keeps a table with one row of counters for each hour in which messages were stored."""
 
     def __init__(self, topic: Topic, state_dir: str, delay: timedelta = DEFAULT_DELAY):
-        schema = ", ".join(f"{name} bigint" for name in ["hour_ms", *_COUNTERS])
-        super().__init__(topic, state_dir, schema, delay)
+        super().__init__(topic, state_dir, _METRICS_SCHEMA, delay)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return read_messages(messages).selectExpr(
+        return read_messages(messages).select(
             "msg_offset",
-            f"{clock.epoch_ms(DROPOFF)} AS last_ms",
-            f"{clock.floor_to(clock.epoch_ms('appended_at'), clock.HOUR_MS)} AS hour_ms",
-            "octet_length(payload) AS bytes",
-            "document IS NULL AS is_malformed",
+            clock.epoch_ms(DROPOFF).alias("last_ms"),
+            clock.period_start(clock.epoch_ms("appended_at"), clock.HOUR_MS).alias("hour_ms"),
+            F.octet_length("payload").alias("bytes"),
+            "is_malformed",
         )
 
-    def advance(self, state: DataFrame, arrivals: DataFrame, step: Step) -> DataFrame:
-        counted = (f"{counter} AS {name}" for name, counter in _COUNTERS.items())
-        added = (f"sum({name}) AS {name}" for name in _COUNTERS)
-        hours = aggregate(arrivals, ["hour_ms"], *counted).unionByName(state)
-        return aggregate(hours, ["hour_ms"], *added)
+    def advance(self, state: State, batch: MicroBatch) -> State:
+        counted = batch.arrivals.groupBy("hour_ms").agg(
+            F.count("*").alias("message_count"),
+            sum_or_zero("bytes").alias("payload_bytes"),
+            F.count_if("is_malformed").alias("malformed_count"),
+            F.count_if(F.isnull("last_ms") & ~F.col("is_malformed")).alias("no_dropoff_count"),
+            F.count_if("is_late").alias("late_count"),
+            F.count_if(F.isnotnull("last_ms") & ~F.col("is_late")).alias("accepted_count"),
+        )
+        added = (F.sum(name).alias(name) for name in (*_VOLUMES, *_OUTCOMES))
+        return State(counted.unionByName(state.rows).groupBy("hour_ms").agg(*added), batch.progress)
 
     def read(self) -> DataFrame:
         """The metrics so far; usable while the job runs."""
-        return self.state.read().selectExpr(
-            f"{clock.clock_time('hour_ms')} AS hour_start",
-            "message_count",
-            "payload_bytes",
-            "message_count / 3600 AS messages_per_second",
-            "malformed_count",
-            "no_dropoff_count",
-            "late_count",
-            "accepted_count",
+        return self.load().rows.select(
+            clock.from_epoch_ms("hour_ms").alias("hour_start"),
+            *_VOLUMES,
+            (F.col("message_count") / _SECONDS_PER_HOUR).alias("messages_per_second"),
+            *_OUTCOMES,
         )
 
 
@@ -72,50 +73,40 @@ class HotPairsJob(StreamJob):
         super().__init__(topic.spark, state_dir)
         self.topic = topic
         self.counters = counters
-        schema = "pu_location int, do_location int, estimated_trips bigint"
-        self.summary = RevisedTable(self.spark, f"{state_dir}/summary", schema)
+        self.summary = VersionedTable(self.spark, f"{state_dir}/summary", _COUNTER_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return self.topic.stream().selectExpr("payload")
+        return self.topic.stream().select("payload")
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        revision = self.summary.latest()
-        if revision.holds(batch):
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        before = self.summary.latest()
+        if before.holds(batch):
             return
-        trips = decode_trips(spread(rows)).where(f"{DROPOFF} IS NOT NULL")
-        together = trips.selectExpr(*PAIR_OF_TRIP, "1L AS estimated_trips", "true AS is_new")
-        together = together.unionByName(self.summary.read(), allowMissingColumns=True)
-        with cache_scope() as keep:
-            counts = keep(
-                aggregate(together, PAIR, "sum(estimated_trips) AS trips", "count(is_new) AS new")
-            )
-            (new_trips,) = counts.selectExpr("nvl(sum(new), 0)").first()
-            largest = counts.orderBy("trips", ascending=False).limit(self.counters + 1)
-            (excess,) = largest.selectExpr(f"IF(count(*) > {self.counters}, min(trips), 0)").first()
-            reduced = counts.selectExpr(*PAIR, f"trips - {excess} AS estimated_trips")
-            notes = {"trips": revision.notes.get("trips", 0) + new_trips}
-            self.summary.replace(reduced.where("estimated_trips > 0"), batch, notes=notes)
+        trips = decode_trips(spread(rows)).where(F.isnotnull(DROPOFF))
+        new = trips.select(*pair_columns(), F.lit(1).alias("trips"), F.lit(1).alias("new_trips"))
+        merged = (
+            new.unionByName(self.summary.read(version=before), allowMissingColumns=True)
+            .groupBy(*PAIR)
+            .agg(F.sum("trips").alias("trips"), F.sum("new_trips").alias("new_trips"))
+        )
+        with cache_scope() as cache:
+            (new_trips,) = cache(merged).select(sum_or_zero("new_trips")).first()
+            metadata = {"trips": before.metadata.get("trips", 0) + new_trips}
+            self.summary.replace(self._reduce(merged), batch, metadata=metadata)
 
     def read(self, share: float = 0.005) -> DataFrame:
         """Every pair with at least ``share`` of the trips, and perhaps some just below it."""
-        revision = self.summary.latest()
-        total = revision.notes.get("trips", 0)
-        counted = self.summary.read(revision=revision)
-        hot = counted.where(f"estimated_trips >= {total * (share - 1 / self.counters)}D")
-        return hot.selectExpr("*", f"{total}L AS total_trips")
-
-
-def stream_ingest_metrics(
-    spark: SparkSession, data_dir: str, delay: timedelta = DEFAULT_DELAY
-) -> DataFrame:
-    """Hourly messages, bytes and throughput, split into malformed, untimed, late and accepted."""
-    job = MetricsJob(archived_topic(spark, data_dir), scratch_path(spark, "job"), delay)
-    job.run()
-    return job.read()
-
-
-def approx_hot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone pairs with at least half a percent of the stream's trips, with estimated counts."""
-    job = HotPairsJob(archived_topic(spark, data_dir), scratch_path(spark, "job"))
-    job.run()
-    return job.read()
+        version = self.summary.latest()
+        total = version.metadata.get("trips", 0)
+        may_be_hot = F.col("trips") >= total * (share - 1 / self.counters)
+        hot = self.summary.read(version=version).where(may_be_hot)
+        return hot.select(
+            *PAIR, F.col("trips").alias("estimated_trips"), bigint(total).alias("total_trips")
+        )
+
+    def _reduce(self, counts: DataFrame) -> DataFrame:
+        """Lower all counts by the greatest one that finds no counter, and keep what is left."""
+        first_without_counter = counts.orderBy(F.desc("trips")).offset(self.counters).first()
+        excess = first_without_counter.trips if first_without_counter else 0
+        lowered = counts.select(*PAIR, (F.col("trips") - excess).alias("trips"))
+        return lowered.where(F.col("trips") > 0)

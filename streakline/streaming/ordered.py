@@ -1,23 +1,37 @@
-"""Jobs that follow the trip topic in offset order, with a watermark that moves at every message."""
+"""Jobs that follow the trip topic in offset order, with a watermark that moves at every message.
+
+Spark's stateful operators see one key at a time and a watermark that moves only between
+micro-batches, so they cannot tell which trips of *other* pairs came before a message. These jobs
+work out the watermark for each whole micro-batch instead, and carry their few state rows from one
+batch to the next in a table.
+"""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from streakline.functions import clock
-from streakline.operators.frames import Keep, cache_scope, spread
-from streakline.operators.lateness import Stretch, divide_log, later, with_watermark
+from streakline.operators.frames import Cache, cache_scope, spread
+from streakline.operators.lateness import (
+    OffsetRange,
+    delay_millis,
+    later,
+    offset_ranges,
+    with_watermark,
+)
 from streakline.sources.topics import Topic
-from streakline.storage.tables import Batch, RevisedTable, Revision
+from streakline.storage.tables import BatchId, VersionedTable
 from streakline.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a job has come. It is saved together with the job's state rows."""
+    """How far a job has come: its position, its watermark, and where its trips went."""
 
     last_offset: int | None = None
     latest_ms: int | None = None
@@ -33,23 +47,31 @@ class Progress:
         return self.trips - self.open_trips - self.closed_trips
 
 
-@dataclass
-class Step:
-    """One micro-batch at work: the progress before and after it, and a way to cache for it."""
+class State(NamedTuple):
+    """All that a job remembers between two micro-batches."""
+
+    rows: DataFrame
+    progress: Progress
 
-    batch: Batch
-    before: Progress
-    after: Progress
-    keep: Keep
+
+class MicroBatch(NamedTuple):
+    """Decoded ``arrivals`` with their watermarks, and the ``progress`` once they are read.
+
+    Whatever is passed to ``cache`` stays cached until the next state has been saved.
+    """
+
+    id: BatchId
+    arrivals: DataFrame
+    progress: Progress
+    cache: Cache
 
 
 class OrderedJob(StreamJob):
     """A job whose results do not depend on how the topic is cut into micro-batches.
 
     Each batch is decoded, every message is given the watermark that it met, and ``advance`` turns
-    the saved state rows into the next ones. State and progress are saved last and together. If the
-    job fails before that, the batch is done again from the same state, and sinks skip what they
-    already hold.
+    the saved state into the next. That is saved last. If the job fails before, the batch is done
+    again from the same state, and sinks skip what they already hold.
 
     ``settings`` are the durations that give the state its meaning; a restart may not change them.
     """
@@ -65,9 +87,10 @@ class OrderedJob(StreamJob):
         super().__init__(topic.spark, state_dir)
         self.topic = topic
         self.delay = delay
-        self.state = RevisedTable(self.spark, f"{state_dir}/state", state_schema)
-        self._settings = {k: clock.millis(v) for k, v in {"delay": delay, **settings}.items()}
-        saved = self.state.latest().notes.get("settings", self._settings)
+        self.state_table = VersionedTable(self.spark, f"{state_dir}/state", state_schema)
+        self._settings = {name: clock.millis(span) for name, span in settings.items()}
+        self._settings["delay"] = delay_millis(delay)
+        saved = self.state_table.latest().metadata.get("settings", self._settings)
         if saved != self._settings:
             raise ValueError(f"the state in {state_dir} was built with {saved} (milliseconds)")
 
@@ -76,47 +99,45 @@ class OrderedJob(StreamJob):
         """The rows to work on: ``msg_offset``, the drop-off as ``last_ms``, and any others."""
 
     @abstractmethod
-    def advance(self, state: DataFrame, arrivals: DataFrame, step: Step) -> DataFrame:
-        """Write the batch's results and return the next state rows."""
+    def advance(self, state: State, batch: MicroBatch) -> State:
+        """Write the batch's results and return the next state."""
 
     def stream(self) -> DataFrame:
         return self.topic.stream()
 
-    def progress(self, revision: Revision | None = None) -> Progress:
-        """The progress saved with the given or the latest state."""
-        return Progress(**(revision or self.state.latest()).notes.get("progress", {}))
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        revision = self.state.latest()
-        if revision.holds(batch):
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        if self.state_table.latest().holds(batch):
             return
-        before = self.progress(revision)
-        with cache_scope() as keep:
-            decoded = keep(self.decode(spread(rows, "msg_offset")))
-            stretches = divide_log(decoded)
-            if not stretches:
-                return
-            step = Step(batch, before, self._moved_on(before, stretches), keep)
-            arrivals = with_watermark(decoded, stretches, self.delay, before.latest_ms)
-            state = self.advance(self.state.read(revision=revision), arrivals, step)
-            self.save(state, batch, step.after)
-
-    def save(self, state: DataFrame, batch: Batch, progress: Progress) -> None:
-        """Store the next state rows and the progress in one step."""
-        notes = {"settings": self._settings, "progress": asdict(progress)}
-        self.state.replace(state, batch, notes=notes)
-
-    def _moved_on(self, progress: Progress, stretches: list[Stretch]) -> Progress:
-        if progress.last_offset is not None and stretches[0].first_offset <= progress.last_offset:
+        state = self.load()
+        with cache_scope() as cache:
+            decoded = cache(self.decode(spread(rows, "msg_offset")))
+            if ranges := offset_ranges(decoded):
+                arrivals = with_watermark(decoded, ranges, self.delay, state.progress.latest_ms)
+                progress = self._progress_after(state.progress, ranges)
+                self.save(self.advance(state, MicroBatch(batch, arrivals, progress, cache)), batch)
+
+    def load(self) -> State:
+        """The state after the last finished micro-batch; safe to call while the job runs."""
+        version = self.state_table.latest()
+        progress = Progress(**version.metadata.get("progress", {}))
+        return State(self.state_table.read(version=version), progress)
+
+    def save(self, state: State, batch: BatchId) -> None:
+        """Store the state's rows, in as few files as suit their size, along with its progress."""
+        metadata = {"settings": self._settings, "progress": asdict(state.progress)}
+        self.state_table.replace(state.rows.hint("rebalance"), batch, metadata=metadata)
+
+    def _progress_after(self, before: Progress, ranges: Sequence[OffsetRange]) -> Progress:
+        first_offset = ranges[0].first_offset
+        if before.last_offset is not None and first_offset <= before.last_offset:
             raise ValueError(
-                f"{self.topic} delivered offset {stretches[0].first_offset}"
-                f" after offset {progress.last_offset}"
+                f"{self.topic} delivered offset {first_offset} after offset {before.last_offset}"
             )
-        latest_ms = reduce(later, (stretch.latest_ms for stretch in stretches), progress.latest_ms)
+        latest_ms = reduce(later, (part.latest_ms for part in ranges), before.latest_ms)
         return replace(
-            progress,
-            last_offset=stretches[-1].last_offset,
+            before,
+            last_offset=ranges[-1].last_offset,
             latest_ms=latest_ms,
-            watermark_ms=None if latest_ms is None else latest_ms - clock.millis(self.delay),
-            trips=progress.trips + sum(stretch.trips for stretch in stretches),
+            watermark_ms=None if latest_ms is None else latest_ms - delay_millis(self.delay),
+            trips=before.trips + sum(part.trips for part in ranges),
         )

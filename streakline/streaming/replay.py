@@ -3,23 +3,22 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from streakline.operators.frames import spread
 from streakline.operators.messages import decode_trips
 from streakline.operators.streaks import trip_spans
-from streakline.schema import DEFAULT_GAP, STREAK_SCHEMA
-from streakline.sources.topics import Topic, archived_topic
+from streakline.schema import DEFAULT_GAP
+from streakline.sources.topics import Topic
 from streakline.storage.folders import Folder
-from streakline.storage.scratch import scratch_path
 from streakline.storage.streak_store import StreakStore
-from streakline.storage.tables import AppendTable, Batch
+from streakline.storage.tables import BatchId
 from streakline.streaming.job import StreamJob
 from streakline.streaming.sinks import Sink
 
 log = logging.getLogger(__name__)
 
-_FINISHED = "finished"
+_FINISHED_MARKER = "finished"
 
 
 class ReplayJob(StreamJob):
@@ -37,9 +36,9 @@ class ReplayJob(StreamJob):
         self.store = StreakStore(self.spark, f"{state_dir}/streaks", gap)
 
     def stream(self) -> DataFrame:
-        return self.topic.stream().selectExpr("payload")
+        return self.topic.stream().select("payload")
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
         self.store.merge(trip_spans(decode_trips(spread(rows))), batch)
 
     def run(self, every: timedelta | None = None) -> None:
@@ -47,23 +46,15 @@ class ReplayJob(StreamJob):
         if every is not None:
             raise ValueError("a replay stops by itself at the end of the topic")
         folder = Folder(self.spark, self.state_dir)
-        if folder.exists(_FINISHED):
+        if folder.exists(_FINISHED_MARKER):
             raise ValueError(f"the replay in {self.state_dir} has finished; use a new state folder")
         super().run()
+
         read, held = self.store.trips_taken_in(), self.store.trips_held()
         if read != held:
             raise RuntimeError(f"read {read} trips from {self.topic}, but the streaks hold {held}")
         if held:
-            self.sink.append(self.store.read(), Batch(min(self.store.table.latest().applied)))
+            self.sink.append(self.store.read(), self.store.table.latest().as_batch())
         summary = f"replayed {read} trips from {self.topic}; none was dropped"
-        folder.write_text(_FINISHED, summary)
+        folder.write_text(_FINISHED_MARKER, summary)
         log.info(summary)
-
-
-def stream_replay_streaks(
-    spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP
-) -> DataFrame:
-    """Replay the whole topic into a streak table, keeping late trips and closing all at the end."""
-    table = AppendTable(spark, scratch_path(spark, "streaks"), STREAK_SCHEMA)
-    ReplayJob(archived_topic(spark, data_dir), table, scratch_path(spark, "job"), gap).run()
-    return table.read()

@@ -1,23 +1,24 @@
 """Where closed streaks go. ``AppendTable`` and ``LandingTable`` are sinks as they are."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate, join_null_safe
+from streakline.operators.frames import join_null_safe
 from streakline.operators.messages import encode_streaks
-from streakline.schema import PAIR, STREAK_BOUNDS, STREAK_FIELDS, STREAK_HEADLINE, ddl
+from streakline.schema import DURATION, PAIR, STREAK_BOUNDS, STREAK_FIELDS, STREAK_HEADLINE, ddl
 from streakline.sources.topics import Topic
-from streakline.storage.tables import Batch, RevisedTable
+from streakline.storage.tables import BatchId, VersionedTable
 
 
 class Sink(Protocol):
     """Takes the rows of one micro-batch."""
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Store or send the rows. After a failure the same batch may be offered again."""
 
 
@@ -27,7 +28,7 @@ class ConsoleSink:
 
     max_rows: int = 100
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
         print(f"Batch {batch.number}")
         rows.show(self.max_rows, truncate=False)
 
@@ -39,7 +40,7 @@ class TopicSink:
     topic: Topic
     writers: int | None = None
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
         writers = self.writers or rows.sparkSession.sparkContext.defaultParallelism
         self.topic.publish(encode_streaks(rows.repartition(writers)), batch)
 
@@ -52,20 +53,20 @@ class DatabaseSink:
     stored in part. Each write therefore first looks up which of its streaks are already there.
     """
 
-    options: Mapping[str, str]
+    options: Mapping[str, str] = field(repr=False)
     source: str = "jdbc"
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
         rows.limit(0).write.save(format=self.source, mode="ignore", **self.options)
-        first_end, last_end = rows.selectExpr("min(session_end)", "max(session_end)").first()
+        first_end, last_end = rows.select(F.min("session_end"), F.max("session_end")).first()
         if first_end is None:
             return
-        key = [*PAIR, "session_end"]
         reader = rows.sparkSession.read.option("preferTimestampNTZ", True)
         stored = reader.load(format=self.source, **self.options).where(
-            f"session_end BETWEEN {clock.literal(first_end)} AND {clock.literal(last_end)}"
+            F.col("session_end").between(clock.literal(first_end), clock.literal(last_end))
         )
-        missing = join_null_safe(rows, stored.selectExpr(*key), key, "left_anti")
+        key = [*PAIR, "session_end"]
+        missing = join_null_safe(rows, stored.select(*key), key, "left_anti")
         missing.write.save(format=self.source, mode="append", **self.options)
 
 
@@ -74,10 +75,11 @@ class Leaderboard:
 
     def __init__(self, spark: SparkSession, path: str):
         fields = {name: STREAK_FIELDS[name] for name in STREAK_HEADLINE}
-        self.table = RevisedTable(spark, path, ddl({**fields, "streak_count": "bigint"}))
+        self.table = VersionedTable(spark, path, ddl({**fields, "streak_count": "bigint"}))
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(rows.selectExpr(*STREAK_HEADLINE, "1L AS streak_count"), batch, _leaders)
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
+        closed = rows.select(*STREAK_HEADLINE, F.lit(1).alias("streak_count"))
+        self.table.upsert(closed, batch, _leaders)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -86,9 +88,10 @@ class Leaderboard:
 
 def _leaders(stored: DataFrame, closed: DataFrame) -> DataFrame:
     details = (*STREAK_BOUNDS, "trip_count")
-    return aggregate(
-        stored.unionByName(closed),
-        PAIR,
-        f"min(struct(-session_duration_minutes, {', '.join(details)})) AS best",
-        "sum(streak_count) AS streak_count",
-    ).selectExpr(*PAIR, *(f"best.{name}" for name in details), "streak_count")
+    longest_then_earliest = F.min(F.struct(-F.col(DURATION), *details))
+    return (
+        stored.unionByName(closed)
+        .groupBy(*PAIR)
+        .agg(longest_then_earliest.alias("best"), F.sum("streak_count").alias("streak_count"))
+        .select(*PAIR, *(f"best.{name}" for name in details), "streak_count")
+    )

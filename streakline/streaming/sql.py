@@ -13,30 +13,18 @@ from streakline.operators.sql import (
     streaks,
 )
 
-_STREAMED = f"""{TOPIC},
+STREAMED = f"""{TOPIC},
 streamed AS (
     SELECT *, (SELECT max(t) FROM arrivals) - {DELAY} AS watermark_time FROM ({streaks("on_time")})
 ),
 emitted AS (SELECT {TEN} FROM streamed WHERE session_end < watermark_time)"""
 
-STREAM_SESSION_STREAKS_SQL = f"WITH {_STREAMED} SELECT * FROM emitted"
+STREAM_SESSION_STREAKS_SQL = f"WITH {STREAMED} SELECT * FROM emitted"
 
-STREAM_STREAKS_TO_LANDING_SQL = STREAM_SESSION_STREAKS_SQL
-
-STREAM_OPEN_STREAKS_SQL = f"""WITH {_STREAMED}
+STREAM_OPEN_STREAKS_SQL = f"""WITH {STREAMED}
 SELECT * FROM streamed WHERE session_end >= watermark_time"""
 
-STREAM_STREAKS_RESTART_SQL = f"""WITH {_STREAMED},
-first_run AS (
-    SELECT * FROM arrivals
-    WHERE 2 * msg_offset::HUGEINT
-        <= (SELECT min(msg_offset)::HUGEINT + max(msg_offset) FROM trip_messages)
-)
-SELECT *,
-    CASE WHEN session_end < (SELECT max(t) FROM first_run) - {DELAY} THEN 1 ELSE 2 END AS run_no
-FROM emitted"""
-
-STREAM_PAIR_LEADERBOARD_SQL = f"""WITH {_STREAMED},
+STREAM_PAIR_LEADERBOARD_SQL = f"""WITH {STREAMED},
 counted AS (SELECT {HEADLINE}, count(*) OVER (PARTITION BY {PAIR}) AS streak_count FROM emitted)
 {best_per_pair("counted")}"""
 

@@ -1,35 +1,36 @@
 """The main job: trips from the topic in, each streak out once when it closes."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streakline.functions import clock
-from streakline.functions.values import bigint
-from streakline.operators.frames import Keep
-from streakline.operators.messages import decode_streaks, decode_trips
+from streakline.functions.columns import bigint, sum_or_zero
+from streakline.operators.messages import decode_trips
 from streakline.operators.stragglers import merge_with_stragglers
 from streakline.operators.streaks import (
     SPAN_COLUMNS,
     SPAN_SCHEMA,
     as_streaks,
-    gap_millis,
+    end_ms,
     merge_spans,
     trip_spans,
 )
-from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, STREAK_SCHEMA, TRIP_SCHEMA
-from streakline.sources.tables import load_table
-from streakline.sources.topics import FolderTopic, Topic, archived_topic
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import AppendTable, Batch, LandingTable
-from streakline.streaming.ordered import OrderedJob, Step
-from streakline.streaming.sinks import Leaderboard, Sink, TopicSink
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, TRIP_SCHEMA
+from streakline.sources.topics import Topic
+from streakline.storage.tables import BatchId
+from streakline.streaming.ordered import MicroBatch, OrderedJob, State
+from streakline.streaming.sinks import Sink
 
 log = logging.getLogger(__name__)
 
+# A small batch goes to the sink from few tasks, so that it does not leave many tiny files.
+_STREAKS_PER_WRITER = 50_000
+
 
 class StreakJob(OrderedJob):
     """Groups the topic's trips into streaks and hands each to ``sink`` when it closes.
@@ -58,195 +59,58 @@ class StreakJob(OrderedJob):
     def decode(self, messages: DataFrame) -> DataFrame:
         return trip_spans(decode_trips(messages), "msg_offset")
 
-    def merge(self, open_streaks: DataFrame, arrivals: DataFrame, keep: Keep) -> DataFrame:
-        """All streaks, open or not, that result when the arrivals meet the open streaks."""
-        on_time = arrivals.where("NOT is_late").selectExpr(*SPAN_COLUMNS)
+    def merge(self, open_streaks: DataFrame, batch: MicroBatch) -> DataFrame:
+        """All streak spans, open or not, that result when the arrivals meet the open streaks."""
+        on_time = batch.arrivals.where(~F.col("is_late")).select(*SPAN_COLUMNS)
         return merge_spans(on_time.unionByName(open_streaks), self.gap)
 
-    def advance(self, state: DataFrame, arrivals: DataFrame, step: Step) -> DataFrame:
-        streaks = step.keep(self.merge(state, arrivals, step.keep).drop("streak_no"))
-        is_closed = f"last_ms + {gap_millis(self.gap)} < {bigint(step.after.watermark_ms)}"
-        closed, closed_trips, open_trips = streaks.selectExpr(
-            f"count_if({is_closed})",
-            f"nvl(sum(IF({is_closed}, trip_rows, 0)), 0)",
-            f"nvl(sum(IF({is_closed}, 0, trip_rows)), 0)",
-        ).first()
-        if closed:
-            self.sink.append(as_streaks(streaks.where(is_closed), self.gap), step.batch)
-        step.after = replace(
-            step.after,
-            open_trips=open_trips,
-            closed_trips=step.before.closed_trips + closed_trips,
-            closed_streaks=step.before.closed_streaks + closed,
-        )
-        log.info(
-            "up to offset %d: %d trips, %d dropped as late, %d streaks closed",
-            step.after.last_offset,
-            step.after.trips,
-            step.after.dropped_trips,
-            step.after.closed_streaks,
-        )
-        return streaks.where(f"NOT {is_closed}")
+    def advance(self, state: State, batch: MicroBatch) -> State:
+        streaks = batch.cache(self.merge(state.rows, batch).select(*SPAN_COLUMNS))
+        is_closed = end_ms(self.gap) < bigint(batch.progress.watermark_ms)
+        return self._emit(State(streaks, batch.progress), is_closed, batch.id)
 
     def open_streaks(self) -> DataFrame:
         """The streaks running now, with the ``watermark_time``; usable while the job runs."""
-        revision = self.state.latest()
-        watermark = clock.clock_time(bigint(self.progress(revision).watermark_ms))
-        spans = self.state.read(revision=revision)
-        return as_streaks(spans, self.gap, f"{watermark} AS watermark_time")
+        spans, progress = self.load()
+        watermark_time = clock.from_epoch_ms(bigint(progress.watermark_ms))
+        return as_streaks(spans, self.gap, watermark_time.alias("watermark_time"))
 
     def close_all(self) -> None:
         """Emit the streaks that are still open, once the job has stopped and its input is over."""
-        revision = self.state.latest()
-        progress = self.progress(revision)
-        if not progress.open_trips:
-            return
-        batch = Batch(f"{min(revision.applied)}-end", revision.number)
-        spans = self.state.read(revision=revision)
-        self.sink.append(as_streaks(spans, self.gap), batch)
+        state = self.load()
+        if state.progress.open_trips:
+            batch = self.state_table.latest().as_batch()
+            self.save(self._emit(state, F.lit(True), batch), batch)
+
+    def _emit(self, state: State, is_closed: Column, batch: BatchId) -> State:
+        """Hand the closed streaks to the sink and return the state without them."""
+        spans, before = state
+        closed, closed_trips, all_trips = spans.select(
+            F.count_if(is_closed),
+            sum_or_zero(F.when(is_closed, F.col("trip_rows"))),
+            sum_or_zero("trip_rows"),
+        ).first()
+        if closed:
+            streaks = as_streaks(spans.where(is_closed), self.gap)
+            self.sink.append(streaks.coalesce(closed // _STREAKS_PER_WRITER + 1), batch)
         after = replace(
-            progress,
-            open_trips=0,
-            closed_trips=progress.closed_trips + progress.open_trips,
-            closed_streaks=progress.closed_streaks + spans.count(),
+            before,
+            open_trips=all_trips - closed_trips,
+            closed_trips=before.closed_trips + closed_trips,
+            closed_streaks=before.closed_streaks + closed,
+        )
+        log.info(
+            "up to offset %d: %d trips, %d dropped as late, %d streaks closed",
+            after.last_offset,
+            after.trips,
+            after.dropped_trips,
+            after.closed_streaks,
         )
-        self.save(spans.limit(0), batch, after)
+        return State(spans.where(~is_closed), after)
 
 
 class LenientStreakJob(StreakJob):
     """A ``StreakJob`` in which a trip behind the watermark counts while its streak is open."""
 
-    def merge(self, open_streaks: DataFrame, arrivals: DataFrame, keep: Keep) -> DataFrame:
-        return merge_with_stragglers(open_streaks, arrivals, self.gap, keep)
-
-
-def _streak_table(spark: SparkSession, schema: str = STREAK_SCHEMA) -> AppendTable:
-    return AppendTable(spark, scratch_path(spark, "streaks"), schema)
-
-
-def _run_over_archive(
-    spark: SparkSession, data_dir: str, sink: Sink, gap: timedelta, delay: timedelta
-) -> StreakJob:
-    job = StreakJob(archived_topic(spark, data_dir), sink, scratch_path(spark, "job"), gap, delay)
-    job.run()
-    return job
-
-
-def stream_session_streaks(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """Run the main job over the trip topic and return the streaks it emitted as they closed."""
-    table = _streak_table(spark)
-    _run_over_archive(spark, data_dir, table, gap, delay)
-    return table.read()
-
-
-def stream_open_streaks(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """The streaks still running at the end of the topic, which the main job is holding back."""
-    return _run_over_archive(spark, data_dir, _streak_table(spark), gap, delay).open_streaks()
-
-
-def stream_streaks_to_topic(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """Publish each closed streak as JSON to a result topic, and read that topic back."""
-    results = FolderTopic(spark, scratch_path(spark, "results"))
-    results.create()
-    _run_over_archive(spark, data_dir, TopicSink(results), gap, delay)
-    return decode_streaks(results.read())
-
-
-def stream_pair_leaderboard(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """A live table of each zone pair's longest closed streak, updated as streaks close."""
-    leaderboard = Leaderboard(spark, scratch_path(spark, "leaderboard"))
-    _run_over_archive(spark, data_dir, leaderboard, gap, delay)
-    return leaderboard.read()
-
-
-def stream_streaks_with_stragglers(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """Stream leniently: a late trip counts while its streak is open, and all close at the end."""
-    table = _streak_table(spark)
-    topic = archived_topic(spark, data_dir)
-    job = LenientStreakJob(topic, table, scratch_path(spark, "job"), gap, delay)
-    job.run()
-    job.close_all()
-    return table.read()
-
-
-@dataclass
-class _Redelivering:
-    """Offers each batch twice, as Spark does after a failure between storing and committing."""
-
-    sink: Sink
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        self.sink.append(rows, batch)
-        self.sink.append(rows, batch)
-
-
-def stream_streaks_to_landing(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """Stream closed streaks into a landing table, exactly once though every write is repeated."""
-    parent = scratch_path(spark, "landing")
-    landing = LandingTable.recreate(spark, "closed_streaks", parent, STREAK_SCHEMA)
-    _run_over_archive(spark, data_dir, _Redelivering(landing), gap, delay)
-    return landing.read()
-
-
-@dataclass
-class _MarkedWithRun:
-    """Adds the number of the run that emitted a streak."""
-
-    sink: Sink
-    run_no: int
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        self.sink.append(rows.selectExpr("*", f"{self.run_no:d} AS run_no"), batch)
-
-
-def stream_streaks_restart(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-) -> DataFrame:
-    """Stop the streak stream halfway through the offsets and resume it from its saved state.
-
-    The topic receives the first half of the messages before run 1 and the rest before run 2. The
-    two runs share nothing but their state folder and their sink.
-    """
-    messages = load_table(spark, data_dir, "trip_messages")
-    least, greatest = messages.selectExpr("min(msg_offset)", "max(msg_offset)").first()
-    middle = bigint(None if least is None else (least + greatest) // 2)
-    topic = FolderTopic(spark, scratch_path(spark, "topic"), compression="snappy")
-    table = _streak_table(spark, f"{STREAK_SCHEMA}, run_no int")
-    state_dir = scratch_path(spark, "job")
-    for run_no, half in enumerate([f"msg_offset <= {middle}", f"msg_offset > {middle}"], start=1):
-        topic.append(messages.where(half), Batch("half", run_no))
-        StreakJob(topic, _MarkedWithRun(table, run_no), state_dir, gap, delay).run()
-    return table.read()
+    def merge(self, open_streaks: DataFrame, batch: MicroBatch) -> DataFrame:
+        return merge_with_stragglers(open_streaks, batch.arrivals, self.gap, batch.cache)

@@ -3,20 +3,19 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import aggregate, join_null_safe
-from streakline.operators.messages import decode_trips
+from streakline.operators.frames import join_null_safe
 from streakline.operators.streaks import trip_spans
 from streakline.operators.trips import look_up_zone
-from streakline.schema import PAIR, TRIP_SCHEMA
-from streakline.sources.tables import load_table, stream_parquet, table_path
-from streakline.sources.topics import archived_topic
-from streakline.storage.scratch import scratch_path
-from streakline.storage.tables import Batch, RevisedTable
+from streakline.schema import PAIR
+from streakline.storage.tables import BatchId, VersionedTable
 from streakline.streaming.job import StatefulJob
 
+DISTRICT = ("do_district",)
+
 
 class WindowTableJob(StatefulJob):
     """Keeps one stored row per ``keys`` and ``window_start`` of a streaming aggregation.
@@ -30,46 +29,33 @@ class WindowTableJob(StatefulJob):
     def __init__(self, totals: DataFrame, keys: Sequence[str], path: str, state_dir: str):
         super().__init__(totals.sparkSession, state_dir)
         self.totals = totals
-        self.keys = [*keys, "window_start"]
+        self.keys = ["window_start", *keys]
         week = clock.monday_of("window_start")
-        self.table = RevisedTable(self.spark, path, totals.schema.toNullable().toDDL(), week)
+        self.table = VersionedTable(self.spark, path, totals.schema.toNullable().toDDL(), week)
 
     def stream(self) -> DataFrame:
         return self.totals
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
         self.table.upsert(rows, batch, self._revise)
 
     def _revise(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = join_null_safe(stored, changed.selectExpr(*self.keys), self.keys, "left_anti")
+        unchanged = join_null_safe(stored, changed.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(changed)
 
 
-def _in_windows(
-    spans: DataFrame, keys: Sequence[str], length: timedelta, slide: timedelta, *measures: str
-) -> DataFrame:
-    sizes = f"'{clock.millis(length)} milliseconds', '{clock.millis(slide)} milliseconds'"
-    totals = aggregate(spans, [*keys, f"window(timestamp_millis(first_ms), {sizes})"], *measures)
-    return totals.selectExpr(
-        *keys,
-        f"{clock.clock_time('unix_millis(window.start)')} AS window_start",
-        f"{clock.clock_time('unix_millis(window.end)')} AS window_end",
-        *totals.columns[-len(measures) :],
-    )
-
-
 def pair_totals(trips: DataFrame, length: timedelta = timedelta(hours=1)) -> DataFrame:
     """Trips, passengers, distance and tips per zone pair in tumbling windows of drop-off time."""
     return _in_windows(
         trip_spans(trips),
         PAIR,
         length,
-        length,
-        "sum(trip_count) AS trip_count",
-        "sum(passengers) AS total_passengers",
-        "sum(total_distance) AS total_distance",
-        "sum(total_tips) AS total_tips",
-        "avg(total_tips) AS avg_tip",
+        slide=length,
+        trip_count=F.sum("trip_count"),
+        total_passengers=F.sum("passengers"),
+        total_distance=F.sum("total_distance"),
+        total_tips=F.sum("total_tips"),
+        avg_tip=F.avg("total_tips"),
     )
 
 
@@ -81,30 +67,24 @@ def district_arrivals(
 ) -> DataFrame:
     """Arrivals and their passengers per drop-off district in sliding windows."""
     return _in_windows(
-        look_up_zone(trip_spans(trips), zones, "do_location", "district AS do_district"),
-        ["do_district"],
+        look_up_zone(trip_spans(trips), zones, "do_location", do_district="district"),
+        DISTRICT,
         length,
         slide,
-        "count(*) AS arrival_count",
-        "sum(passengers) AS total_passengers",
+        arrival_count=F.count("*"),
+        total_passengers=F.sum("passengers"),
     )
 
 
-def _run_into_table(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    spark = totals.sparkSession
-    job = WindowTableJob(totals, keys, scratch_path(spark, "windows"), scratch_path(spark, "job"))
-    job.run()
-    return job.table.read()
-
-
-def stream_tumbling_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archive into a table of hourly totals per zone pair."""
-    trips = stream_parquet(spark, table_path(data_dir, "trips"), TRIP_SCHEMA)
-    return _run_into_table(pair_totals(trips), PAIR)
-
-
-def stream_sliding_district_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table of arrivals per district over 15 minutes, every 5 minutes."""
-    trips = decode_trips(archived_topic(spark, data_dir).stream())
-    arrivals = district_arrivals(trips, load_table(spark, data_dir, "zones"))
-    return _run_into_table(arrivals, ["do_district"])
+def _in_windows(
+    spans: DataFrame, keys: Sequence[str], length: timedelta, slide: timedelta, **measures: Column
+) -> DataFrame:
+    sizes = (f"{clock.millis(size)} milliseconds" for size in (length, slide))
+    windows = spans.groupBy(*keys, F.window(F.timestamp_millis("first_ms"), *sizes))
+    totals = windows.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return totals.select(
+        *keys,
+        clock.from_epoch_ms(F.unix_millis("window.start")).alias("window_start"),
+        clock.from_epoch_ms(F.unix_millis("window.end")).alias("window_end"),
+        *measures,
+    )
