@@ -1,12 +1,13 @@
 """The chance that a running streak goes on."""
 
 import math
+import operator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,12 +62,13 @@ def continuation_cases(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFr
 class ContinuationModel:
     """A logistic regression on how busy the pair is, in general and lately, and on the hour.
 
-    There is no ``regression`` if all training cases had the same outcome.
+    There are no ``weights`` if all training cases had the same outcome.
     """
 
     pair_sizes: DataFrame
     training_share: float
-    regression: LogisticRegressionModel | None
+    intercept: float = 0.0
+    weights: tuple[float, ...] = ()
 
     @classmethod
     def fit(cls, cases: DataFrame) -> Self:
@@ -80,17 +82,18 @@ class ContinuationModel:
         counted = materialize(_with_traits(cases, pair_sizes).groupBy(*_TRAITS, label).count())
         (share,) = counted.select(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()
         if share in (None, 0, 1):
-            return cls(pair_sizes, share or 0.0, regression=None)
+            return cls(pair_sizes, share or 0.0)
         solver = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4)
-        return cls(pair_sizes, share, solver.fit(_with_features(counted)))
+        fitted = solver.fit(counted.withColumn("features", array_to_vector(F.array(*_features()))))
+        return cls(pair_sizes, share, fitted.intercept, tuple(map(float, fitted.coefficients)))
 
     def predict(self, cases: DataFrame) -> DataFrame:
-        """The cases with the ``probability`` that they are continued."""
-        if self.regression is None:
+        """The cases with the ``probability`` that they are continued, as plain column arithmetic."""
+        if not self.weights:
             return cases.withColumn("probability", F.lit(self.training_share))
-        scored = self.regression.transform(_with_features(_with_traits(cases, self.pair_sizes)))
-        of_continuing = vector_to_array(F.col("probability"))[1]
-        return scored.select(*cases.columns, of_continuing.alias("probability"))
+        log_odds = sum(map(operator.mul, self.weights, _features()), F.lit(self.intercept))
+        probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+        return _with_traits(cases, self.pair_sizes).select(*cases.columns, probability)
 
 
 def score_later_dropoffs(
@@ -124,8 +127,7 @@ def _with_traits(cases: DataFrame, pair_sizes: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(described: DataFrame) -> DataFrame:
+def _features() -> list[Column]:
     busyness = F.col("busyness")
     angle = F.col("hour") * (2 * math.pi / clock.HOURS_PER_DAY)
-    values = F.array(busyness, busyness**2, "recency", "density", F.sin(angle), F.cos(angle))
-    return described.withColumn("features", array_to_vector(values))
+    return [busyness, busyness**2, F.col("recency"), F.col("density"), F.sin(angle), F.cos(angle)]

@@ -52,7 +52,8 @@ def weekly_rank_moves(streaks: DataFrame) -> DataFrame:
     week_rank = F.sum("count").over(at_least_as_long) - F.col("count") + 1
     ranks = weekly.groupBy(*length).count().select(*length, week_rank.alias("week_rank"))
 
-    seven_days_before = Window.partitionBy(*PAIR).orderBy("week_start").rangeBetween(-7, -7)
+    by_day_number = Window.partitionBy(*PAIR).orderBy(F.unix_date("week_start"))
+    seven_days_before = by_day_number.rangeBetween(-7, -7)
     return (
         weekly.join(ranks, length)
         .select("week_start", *PAIR, "longest_minutes", "week_rank")

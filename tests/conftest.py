@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from streakline.session import session_builder
 from streakline.sources.topics import FolderTopic
 from tests.awkward import awkward_tables
 from tests.brute_force import stored_messages
@@ -16,7 +16,8 @@ from tests.support import append_messages, as_messages, write_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streakline.schema import MESSAGE_SCHEMA, TRIP_FIELDS
 from streakline.sources.tables import TABLE_SCHEMAS
 from streakline.sources.topics import FolderTopic
-from streakline.storage.tables import Batch
+from streakline.storage.tables import BatchId
 
 NOON = datetime(2022, 8, 10, 12)
 HEADER = ",".join(TRIP_FIELDS)
@@ -80,7 +80,7 @@ def write_gzip(path: Path, lines: list[str], line_end: str = "\n") -> str:
 
 def append_messages(topic: FolderTopic, messages: list[tuple]) -> None:
     """Append rows of offset, time and payload to a topic."""
-    topic.append(frame(topic.spark, messages, MESSAGE_SCHEMA), Batch.unique())
+    topic.append(frame(topic.spark, messages, MESSAGE_SCHEMA), BatchId.unique())
 
 
 def as_messages(trips: list[tuple], first_offset: int = 0) -> list[tuple]:

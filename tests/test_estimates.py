@@ -4,10 +4,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from streakline.audits.archive import approx_active_pairs, approx_trips_profile
+from streakline.audits.queries import approx_active_pairs, approx_trips_profile
 from streakline.operators.sql import ARCHIVE, PAIR, TOPIC
-from streakline.plans.distributions import approx_streak_quantiles
-from streakline.streaming.monitors import approx_hot_pairs
+from streakline.plans.queries import approx_streak_quantiles
+from streakline.streaming.queries import approx_hot_pairs
 from tests.support import rows_of, run_sql
 
 

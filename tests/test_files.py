@@ -3,15 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
-from streakline.audits.files import trip_file_head
+from streakline.audits.queries import trip_file_head
 from streakline.jobs.explore import explore
 from streakline.jobs.load import load_files, open_trip_table
-from streakline.jobs.publish import PublishReport, publish_files, publish_timing_report
-from streakline.jobs.sql import PUBLISH_TRIP_FILES_SQL
+from streakline.jobs.publish import PublishReport, publish_files, publish_files_in_event_order
+from streakline.jobs.queries import publish_timing_report
 from streakline.operators.sql import FILES, SEVEN
 from streakline.schema import TRIP_COLUMNS
-from streakline.sources.tables import TABLE_SCHEMAS
-from streakline.sources.text_files import read_lines, write_lines
+from streakline.sources.text_files import read_lines
 from streakline.sources.topics import FolderTopic
 from streakline.sources.trip_files import TripFiles
 from tests import brute_force
@@ -54,11 +53,11 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
     assert rows_of(lines) == [("long.txt", n, str(n)) for n in range(1, 2001)]
 
 
-def test_lines_survive_being_packed_in_parts(spark, tmp_path):
-    lines = [(name, n, f"line {n}") for name in ("", "01", "a/b") for n in (-4, 0, 1, 2, 5, 2**50)]
-    write_lines(frame(spark, lines, TABLE_SCHEMAS["trip_csv_lines"]), f"{tmp_path}/out", 4)
-    assert len(list(tmp_path.rglob("*.gz"))) == 12
-    assert_same_rows(read_lines(spark, [f"{tmp_path}/out"]), lines)
+def test_a_file_may_be_delivered_in_parts(spark, tmp_path):
+    write_gzip(tmp_path / "file_name=01/first_line=1/part.gz", ["one", "two"])
+    write_gzip(tmp_path / "file_name=01/first_line=3/part.gz", ["three"])
+    lines = read_lines(spark, [str(tmp_path)])
+    assert rows_of(lines) == [("01", 1, "one"), ("01", 2, "two"), ("01", 3, "three")]
 
 
 def test_two_files_of_the_same_name_are_an_error(spark, tmp_path):
@@ -89,7 +88,7 @@ def test_publishing_creates_the_topic_and_then_appends(spark, tmp_path):
     files = delivery(spark, tmp_path / "in", a=trips[:2], b=trips[2:])
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     assert publish_files(files, topic).records_sent == 3
-    assert publish_files(files, topic, ordered=True).records_sent == 3
+    assert publish_files_in_event_order(files, topic).count() == 3
 
     messages = rows_of(topic.read())
     sent = brute_force.trips_in(messages)
@@ -101,7 +100,7 @@ def test_publishing_creates_the_topic_and_then_appends(spark, tmp_path):
 
 def test_the_timing_report_counts_every_trip(spark, data_dir):
     ((records, seconds, rate),) = publish_timing_report(spark, data_dir).collect()
-    assert records == run_sql(PUBLISH_TRIP_FILES_SQL, data_dir).num_rows
+    assert records == run_sql(f"WITH {FILES} SELECT line_no FROM file_trips", data_dir).num_rows
     assert seconds > 0 and rate == pytest.approx(records / seconds)
 
 
@@ -116,7 +115,7 @@ def test_a_redelivered_file_replaces_its_rows_on_all_days(spark, tmp_path):
     before = table.latest().partitions
 
     load_files(delivery(spark, tmp_path / "again", a=[trip(at(days=2))]), table)
-    assert rows_of(table.read()) == [
+    assert rows_of(table.read().drop("dropoff_date")) == [
         ("a.csv.gz", *trip(at(days=2))),
         ("b.csv.gz", *trip(at(days=1), 7)),
         ("c.csv.gz", *trip(at(days=5))),

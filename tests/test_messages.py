@@ -4,7 +4,7 @@ import json
 import random
 from datetime import datetime
 
-from streakline.audits.messages import decode_trip_messages, encode_trip_messages
+from streakline.audits.queries import decode_trip_messages, encode_trip_messages
 from streakline.operators.messages import decode_trips, trip_message
 from streakline.operators.sql import ARCHIVE, SEVEN
 from streakline.schema import MESSAGE_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
@@ -72,7 +72,7 @@ def test_skipped_messages_are_counted(spark, awkward_dir, caplog):
 
 def test_a_message_keeps_null_keys_and_shows_milliseconds_only_if_any(spark):
     trips = frame(spark, [trip(at(0, milliseconds=50), passengers=None)], TRIP_SCHEMA)
-    assert json.loads(trips.selectExpr(trip_message()).first()[0]) == dict(
+    assert json.loads(trips.select(trip_message()).first()[0]) == dict(
         zip(TRIP_FIELDS, ["2022-08-10 12:00:00", "2022-08-10 12:00:00.050", 1, 2, None, 1.0, 1.0])
     )
 

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from streakline.models.continuation import streak_continuation_model
-from streakline.models.demand import zone_demand_forecast
-from streakline.models.evaluation import DEFAULT_CUTOFF
-from streakline.models.rhythms import pair_rhythm_clusters
-from streakline.models.tips import tip_model
+from streakline.models.queries import (
+    DEFAULT_CUTOFF,
+    pair_rhythm_clusters,
+    streak_continuation_model,
+    tip_model,
+    zone_demand_forecast,
+)
 from streakline.operators.sql import ARCHIVE, GAP, PAIR
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_tables
 

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from streakline.operators.graphs import connected_components, page_rank
-from streakline.operators.lateness import divide_log, with_watermark
+from streakline.operators.lateness import offset_ranges, with_watermark
 from streakline.operators.ordering import number_rows, with_max_before
 from streakline.operators.statistics import exact_quantiles
-from streakline.plans.network import zone_flow_rank
+from streakline.plans.queries import zone_flow_rank
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
@@ -23,7 +23,7 @@ def test_rows_are_numbered_across_many_ranges(spark, configure):
     assert rows_of(numbered) == [(value, n) for n, value in enumerate(sorted(values))]
 
 
-def test_the_maximum_before_is_carried_across_stretches(spark):
+def test_the_maximum_before_is_carried_across_ranges(spark):
     chance = random.Random(2)
     rows, expected = [], []
     for key in "ab":
@@ -42,13 +42,13 @@ def test_the_watermark_follows_the_offsets_however_they_are_spaced(spark, carrie
     offsets = [-(2**62), *range(1000), 2**62, 2**62 + 1]
     times = [1000 * place - chance.choice([0, 6000, 6001]) for place in range(len(offsets))]
     arrivals = frame(spark, list(zip(offsets, times)), "msg_offset bigint, last_ms bigint")
-    stretches = divide_log(arrivals)
-    assert max(stretch.trips for stretch in stretches) < len(offsets) / 8
+    ranges = offset_ranges(arrivals)
+    assert max(part.trips for part in ranges) < len(offsets) / 8
 
     latest = [carried, *accumulate(times[:-1], max)]
     if carried:
         latest = [max(time, carried) for time in latest]
-    result = with_watermark(arrivals, stretches, timedelta(seconds=5), carried)
+    result = with_watermark(arrivals, ranges, timedelta(seconds=5), carried)
     assert rows_of(result.select("msg_offset", "latest_ms", "is_late")) == [
         (offset, before, before is not None and before - time > 5000)
         for offset, time, before in zip(offsets, times, latest)

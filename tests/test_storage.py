@@ -1,20 +1,20 @@
 """Repeatable tables, the streak store and scratch space."""
 
 from datetime import date, timedelta
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from streakline.jobs.landing import set_up_landing_zone
-from streakline.jobs.upkeep import DELIVERY_MARKS, RUN_MARKS, add_deliveries, add_period
+from streakline.jobs.upkeep import add_deliveries, add_period, open_streak_store
 from streakline.jobs.validate import validate
 from streakline.operators.streaks import trip_spans
 from streakline.schema import LANDING_SCHEMA, TRIP_SCHEMA
 from streakline.sources.tables import TABLE_SCHEMAS, load_table
-from streakline.storage.scratch import discard_scratch, materialize, scratch_root
+from streakline.storage.scratch import materialize, scratch_root
 from streakline.storage.streak_store import StreakStore
-from streakline.storage.tables import AppendTable, Batch, LandingTable, RevisedTable
+from streakline.storage.tables import AppendTable, BatchId, LandingTable, VersionedTable
 from tests.brute_force import streaks_of
 from tests.support import assert_same_rows, at, frame, rows_of, trip
 
@@ -27,35 +27,35 @@ def failing(spark):
 def test_an_append_is_whole_and_happens_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     with pytest.raises(Exception, match="task lost"):
-        table.append(failing(spark), Batch("job", 0))
+        table.append(failing(spark), BatchId("job", 0))
     assert table.read().count() == 0
-    for batch in [Batch("job", 0), Batch("job", 0), Batch("other", 0)]:
+    for batch in [BatchId("job", 0), BatchId("job", 0), BatchId("other", 0)]:
         table.append(spark.range(2), batch)
     assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)]
 
 
 def test_a_revision_replaces_only_the_named_partitions(spark, tmp_path):
-    table = RevisedTable(spark, str(tmp_path), "id bigint", partition="id div 10")
-    table.replace(spark.range(0, 30, 10), Batch("job", 0), notes={"step": 1})
-    table.replace(spark.range(11, 13), Batch("job", 1), partitions=["0", "1"])
-    table.replace(spark.range(5), Batch("job", 1))
+    table = VersionedTable(spark, str(tmp_path), "id bigint", partition=F.expr("id div 10"))
+    table.replace(spark.range(0, 30, 10), BatchId("job", 0), metadata={"step": 1})
+    table.replace(spark.range(11, 13), BatchId("job", 1), partitions=["0", "1"])
+    table.replace(spark.range(5), BatchId("job", 1))
     with pytest.raises(Exception, match="task lost"):
-        table.replace(failing(spark), Batch("job", 2))
+        table.replace(failing(spark), BatchId("job", 2))
     with pytest.raises(ValueError, match="not being replaced"):
-        table.replace(spark.range(21, 22), Batch("job", 2), partitions=["1"])
+        table.replace(spark.range(21, 22), BatchId("job", 2), partitions=["1"])
 
-    reopened = RevisedTable(spark, str(tmp_path), "id bigint")
+    reopened = VersionedTable(spark, str(tmp_path), "id bigint")
     assert rows_of(reopened.read()) == [(11,), (12,), (20,)]
-    assert reopened.latest().notes == {"step": 1}
+    assert reopened.latest().metadata == {"step": 1}
 
 
 def test_a_table_discards_only_superseded_files_of_its_own(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
-    RevisedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), Batch("earlier"))
+    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), BatchId("earlier"))
     inherited = set(tmp_path.iterdir())
-    table = RevisedTable(spark, str(tmp_path), "id bigint", revisions_kept=2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint", versions_kept=2)
     for number in range(4):
-        table.replace(spark.range(number + 1), Batch("job", number))
+        table.replace(spark.range(number + 1), BatchId("job", number))
     assert inherited <= set(tmp_path.iterdir())
     assert len(list(tmp_path.glob("data-*"))) == 3
     assert table.read().count() == 4
@@ -75,11 +75,11 @@ def test_a_late_trip_fuses_two_streaks_and_counts_once(spark, tmp_path):
     archive = frame(spark, [trip(at(0), tip=4.0), trip(at(10), tip=None)], TRIP_SCHEMA)
     late = frame(spark, [(date(2022, 9, 1), *trip(at(5)))], TABLE_SCHEMAS["late_trips"])
     for _ in range(2):
-        store = StreakStore(spark, str(tmp_path), marks=RUN_MARKS | DELIVERY_MARKS)
+        store = open_streak_store(spark, str(tmp_path))
         add_period(store, archive, 1, end=at(10))
         add_period(store, archive, 2, start=at(10))
         add_deliveries(store, late)
-        assert rows_of(store.read()) == [
+        assert rows_of(store.read("first_run", "last_run", "last_delivery")) == [
             (1, 2, at(0), at(15), 15.0, 3, 3, 3.0, 5.0, 2.5, 1, 2, date(2022, 9, 1))
         ]
     with pytest.raises(ValueError, match="another gap"):
@@ -91,9 +91,9 @@ def test_a_merge_finds_streaks_of_many_weeks_and_leaves_other_weeks_alone(spark,
     stored = [trip(at(days=day)) for day in [*range(0, 40, 2), 300]]
     arriving = [trip(at(days=21)), trip(at(days=40)), trip(at(days=-2))]
     store = StreakStore(spark, str(tmp_path), gap)
-    store.merge(trip_spans(frame(spark, stored, TRIP_SCHEMA)), Batch("first"))
+    store.merge(trip_spans(frame(spark, stored, TRIP_SCHEMA)), BatchId("first"))
     before = store.table.latest().partitions
-    store.merge(trip_spans(frame(spark, arriving, TRIP_SCHEMA)), Batch("second"))
+    store.merge(trip_spans(frame(spark, arriving, TRIP_SCHEMA)), BatchId("second"))
     assert_same_rows(store.read(), streaks_of(stored + arriving, gap))
     assert len(before.items() & store.table.latest().partitions.items()) == 1
 
@@ -108,12 +108,10 @@ def test_validation_moves_every_trip_unchanged_into_one_table(spark, awkward_dir
     assert both.count() == trips.count() and both.exceptAll(trips).isEmpty()
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_discarded(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    (shared / "other-job").mkdir()
-    assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
-    discard_scratch(spark)
-    assert (shared / "other-job").exists() and not list(shared.glob("streakline-*"))
+def test_scratch_tables_lie_in_a_folder_of_their_own_in_the_shared_one(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(f"{shared}/streakline-" in path for path in files)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -11,10 +11,12 @@ from streakline.schema import STREAK_SCHEMA
 from streakline.storage.tables import AppendTable
 from streakline.streaming import sql
 from streakline.streaming.alerts import ALERT_SCHEMA, AlertJob
-from streakline.streaming.live import LiveStreakJob, dropped_by_watermark, live_session_streaks
+from streakline.streaming.job import dropped_by_watermark
+from streakline.streaming.live import LiveStreakJob
+from streakline.streaming.queries import live_session_streaks, stream_streaks_with_stragglers
 from streakline.streaming.replay import ReplayJob
 from streakline.streaming.sinks import Leaderboard
-from streakline.streaming.streaks import LenientStreakJob, StreakJob, stream_streaks_with_stragglers
+from streakline.streaming.streaks import LenientStreakJob, StreakJob
 from tests import brute_force
 from tests.support import (
     append_messages,
@@ -40,10 +42,10 @@ def bounds(streaks):
 def test_the_cut_into_batches_does_not_matter(sliced_topic, awkward_dir, table, state_dir):
     job = StreakJob(sliced_topic, table, state_dir)
     job.run()
-    assert job.state.latest().number >= 5
+    assert job.state_table.latest().number >= 5
     assert_matches_sql(table.read(), sql.STREAM_SESSION_STREAKS_SQL, awkward_dir)
     assert_matches_sql(job.open_streaks(), sql.STREAM_OPEN_STREAKS_SQL, awkward_dir)
-    assert job.progress().dropped_trips == run_sql(LATE_MESSAGES_SQL, awkward_dir).num_rows
+    assert job.load().progress.dropped_trips == run_sql(LATE_MESSAGES_SQL, awkward_dir).num_rows
 
 
 def test_a_running_job_emits_a_streak_once_the_watermark_is_past_it(topic, send, table, state_dir):
@@ -58,7 +60,7 @@ def test_a_running_job_emits_a_streak_once_the_watermark_is_past_it(topic, send,
         query.processAllAvailable()
         assert bounds(table.read()) == [(1, at(0), at(10), 2)]
         assert {row.pu_location for row in job.open_streaks().collect()} == {9}
-        assert job.progress().dropped_trips == 1
+        assert job.load().progress.dropped_trips == 1
     finally:
         query.stop()
 
@@ -71,7 +73,7 @@ def test_a_restart_keeps_position_watermark_and_open_streaks(topic, send, table,
         job = StreakJob(topic, table, state_dir)
         job.run()
         assert bounds(table.read()) == [(1, at(0), at(13), 3)]
-        assert job.progress().trips == 5
+        assert job.load().progress.trips == 5
     with pytest.raises(ValueError, match="was built with"):
         StreakJob(topic, table, state_dir, gap=timedelta(minutes=1))
 
@@ -140,7 +142,7 @@ def test_heavy_disorder_with_stragglers(topic, send, table, state_dir, batches):
     job.close_all()
     expected, dropped = brute_force.lenient_streaks_of(trips)
     assert_same_rows(table.read(), expected)
-    assert job.progress().dropped_trips == dropped
+    assert job.load().progress.dropped_trips == dropped
 
 
 def test_an_alert_comes_once_while_its_streak_is_open(spark, topic, send, tmp_path):

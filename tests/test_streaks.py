@@ -8,8 +8,7 @@ import pytest
 
 from streakline import find_streaks, rank_pairs, rank_streaks
 from streakline.operators.ranking import longest
-from streakline.plans.rankings import longest_streaks
-from streakline.plans.streaks import trips_projection
+from streakline.plans.queries import longest_streaks, trips_projection
 from streakline.schema import TRIP_SCHEMA
 from tests.brute_force import streaks_of
 from tests.support import assert_same_rows, at, frame, rows_of, trip

@@ -9,10 +9,10 @@ import pytest
 from streakline.jobs.publish import check_topic
 from streakline.schema import STREAK_COLUMNS, STREAK_SCHEMA
 from streakline.sources.topics import KafkaTopic, open_topic
-from streakline.storage.tables import Batch
+from streakline.storage.tables import BatchId
+from streakline.streaming.queries import stream_streaks_to_topic
 from streakline.streaming.sinks import ConsoleSink, DatabaseSink, Leaderboard, TopicSink
 from streakline.streaming.sql import STREAM_SESSION_STREAKS_SQL
-from streakline.streaming.streaks import stream_streaks_to_topic
 from tests.brute_force import streaks_of
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, trip
 
@@ -33,7 +33,7 @@ def test_result_messages_hold_exactly_the_ten_columns(spark, data_dir):
 
 def test_results_are_spread_evenly_and_published_once(topic, streaks, tmp_path):
     for _ in range(2):
-        TopicSink(topic, writers=4).append(streaks, Batch("job"))
+        TopicSink(topic, writers=4).append(streaks, BatchId("job"))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("topic/*/*.parquet")]
     assert sizes == [30] * 4
 
@@ -41,26 +41,26 @@ def test_results_are_spread_evenly_and_published_once(topic, streaks, tmp_path):
 def test_a_database_write_is_completed_but_not_repeated(spark, streaks, tmp_path):
     sink = DatabaseSink({"path": f"{tmp_path}/table"}, source="parquet")
     for offered in (streaks.limit(0), streaks.limit(7), streaks, streaks):
-        sink.append(offered, Batch("job"))
+        sink.append(offered, BatchId("job"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), streaks)
 
 
 def test_a_repeated_leaderboard_update_changes_nothing(spark, streaks, tmp_path):
     leaderboard = Leaderboard(spark, str(tmp_path))
     for _ in range(2):
-        leaderboard.append(streaks, Batch("job"))
+        leaderboard.append(streaks, BatchId("job"))
     assert rows_of(leaderboard.read()) == [(pu, 2, at(0), at(5), 5.0, 1, 60) for pu in (None, 1)]
 
 
 def test_the_console_shows_a_batch(streaks, capsys):
-    ConsoleSink().append(streaks, Batch("job", 3))
+    ConsoleSink().append(streaks, BatchId("job", 3))
     printed = capsys.readouterr().out
     assert "Batch 3" in printed and "2022-08-10 12:05:00" in printed
 
 
 def test_probes_get_rising_offsets_even_after_an_empty_append(spark, topic):
     assert check_topic(topic) == (1, 0)
-    topic.publish(spark.sql("SELECT '' AS payload WHERE false"), Batch.unique())
+    topic.publish(spark.sql("SELECT '' AS payload WHERE false"), BatchId.unique())
     assert check_topic(topic) == (1, 1)
     probe = json.loads(topic.read().first().payload)
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}", probe["timestamp"])
