@@ -16,7 +16,7 @@ from streakline.operators.messages import decode_trips
 from streakline.operators.statistics import exact_quantiles
 from streakline.operators.streaks import end_ms, merge_spans
 from streakline.operators.trips import pair_columns
-from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, DROPOFF, PAIR
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, DROPOFF, EVENT_COLUMNS, PAIR
 from streakline.storage.scratch import materialize
 
 SWEPT_DELAY_SECONDS = (0, 5, 30, 60, 300, 1800, 3600, 86400)
@@ -120,7 +120,7 @@ def profile_delivery_lag(messages: DataFrame) -> DataFrame:
     """
     lag_ms = clock.epoch_ms("appended_at") - clock.epoch_ms(DROPOFF)
     lags = materialize(
-        decode_trips(messages).select(
+        decode_trips(messages, [DROPOFF]).select(
             clock.date_of("appended_at").alias("arrival_date"),
             (lag_ms / clock.SECOND_MS).alias("value"),
         )
@@ -138,7 +138,7 @@ def profile_delivery_lag(messages: DataFrame) -> DataFrame:
 
 def _arrivals(messages: DataFrame, delay: timedelta, *extra: str) -> DataFrame:
     """The topic's trips with the watermark that each of them met. Payloads are decoded once."""
-    decoded = decode_trips(messages).select(
+    decoded = decode_trips(messages, EVENT_COLUMNS).select(
         "msg_offset", *pair_columns(), clock.epoch_ms(DROPOFF).alias("last_ms"), *extra
     )
     arrivals = materialize(decoded).where(F.isnotnull("last_ms"))

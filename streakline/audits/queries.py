@@ -8,8 +8,7 @@ from streakline.audits import archive, files, lateness, messages
 from streakline.operators.messages import decode_trips, trip_message
 from streakline.operators.trips import project_trips
 from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP
-from streakline.sources.tables import load_table, load_trips
-from streakline.sources.topics import archived_topic
+from streakline.sources.tables import load_messages, load_table, load_trips
 from streakline.sources.trip_files import archived_files
 
 
@@ -40,17 +39,17 @@ def encode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips on the topic, decoded forgivingly; messages that are no JSON object are counted."""
-    return messages.decode_and_count_skipped(archived_topic(spark, data_dir).read())
+    return messages.decode_and_count_skipped(load_messages(spark, data_dir))
 
 
 def message_field_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """What forgiving decoding hides: how often each trip field is absent, empty or unreadable."""
-    return messages.field_health(archived_topic(spark, data_dir).read())
+    return messages.field_health(load_messages(spark, data_dir))
 
 
 def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: every top-level JSON key that producers send, how often, and from when."""
-    return messages.key_drift(archived_topic(spark, data_dir).read())
+    return messages.key_drift(load_messages(spark, data_dir))
 
 
 def publish_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def publish_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many file trips reached the topic, are missing from it, or are surplus on it."""
-    topic_trips = decode_trips(archived_topic(spark, data_dir).read())
+    topic_trips = decode_trips(load_messages(spark, data_dir))
     return messages.reconcile(archived_files(spark, data_dir).trips(), topic_trips)
 
 
@@ -68,19 +67,19 @@ def late_messages(
     spark: SparkSession, data_dir: str, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """The trips that the streak stream drops as late, and by how much, so they can be recovered."""
-    return lateness.find_late_trips(archived_topic(spark, data_dir).read(), delay)
+    return lateness.find_late_trips(load_messages(spark, data_dir), delay)
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips each watermark delay from none to a day would lose, for choosing one."""
-    return lateness.sweep_delays(archived_topic(spark, data_dir).read())
+    return lateness.sweep_delays(load_messages(spark, data_dir))
 
 
 def watermark_jumps(
     spark: SparkSession, data_dir: str, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """The messages that made other trips late, which exposes meters whose clocks run ahead."""
-    return lateness.blame_late_trips(archived_topic(spark, data_dir).read(), delay)
+    return lateness.blame_late_trips(load_messages(spark, data_dir), delay)
 
 
 def late_data_impact(
@@ -90,12 +89,12 @@ def late_data_impact(
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Streaks with and without late trips, to see where the stream understates or splits them."""
-    return lateness.compare_without_late_trips(archived_topic(spark, data_dir).read(), gap, delay)
+    return lateness.compare_without_late_trips(load_messages(spark, data_dir), gap, delay)
 
 
 def daily_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trips took to reach the topic each day, which tells slow links from fast clocks."""
-    return lateness.profile_delivery_lag(archived_topic(spark, data_dir).read())
+    return lateness.profile_delivery_lag(load_messages(spark, data_dir))
 
 
 def daily_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

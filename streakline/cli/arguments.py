@@ -1,5 +1,6 @@
 """The arguments of the sub-commands."""
 
+import json
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import datetime, timedelta
@@ -43,7 +44,7 @@ def build_parser() -> ArgumentParser:
 def _add_file_commands(add: AddCommand) -> None:
     add("explore", commands.explore_files, _files, _result)
 
-    sub = add("publish", commands.publish_files, _files, _problems)
+    sub = add("publish", commands.publish_files, _files, _problems, _kafka)
     sub.add_argument("--topic", required=True, help=_TOPIC_HELP)
     sub.add_argument("--in-event-order", action="store_true", help="send in drop-off order")
 
@@ -55,7 +56,7 @@ def _add_file_commands(add: AddCommand) -> None:
 
 
 def _add_stream_commands(add: AddCommand) -> None:
-    add("check-topic", commands.check_topic).add_argument("topic", help=_TOPIC_HELP)
+    add("check-topic", commands.check_topic, _kafka).add_argument("topic", help=_TOPIC_HELP)
 
     sub = add("stream", commands.stream_streaks, _source, _every, _sink, _gap, _delay)
     sub.add_argument(
@@ -128,6 +129,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def options_file(path: str) -> dict[str, str]:
+    """Options given as a JSON file, which keeps passwords off the command line."""
+    return json.loads(Path(path).read_text())
+
+
 def _files(sub: ArgumentParser) -> None:
     sub.add_argument("files", nargs="+", help="CSV files, gzip or plain; folders and patterns too")
 
@@ -155,7 +161,12 @@ def _source(sub: ArgumentParser) -> None:
     sub.add_argument("topic", help=_TOPIC_HELP)
     sub.add_argument("--state", required=True, metavar="FOLDER", help="for position and state")
     sub.add_argument("--batch-limit", type=int, metavar="N", help="files or messages per batch")
-    sub.add_argument("--group-id", help="Kafka consumer group")
+    _kafka(sub)
+
+
+def _kafka(sub: ArgumentParser) -> None:
+    meaning = "JSON file with connector options such as kafka.group.id or kafka.security.protocol"
+    sub.add_argument("--kafka-options", type=options_file, metavar="FILE", help=meaning)
 
 
 def _every(sub: ArgumentParser) -> None:
@@ -166,7 +177,7 @@ def _every(sub: ArgumentParser) -> None:
 def _sink(sub: ArgumentParser) -> None:
     sub.add_argument("--sink", default="console", help=_SINK_HELP)
     meaning = "JSON file with JDBC options such as dbtable, user and password"
-    sub.add_argument("--jdbc-options", type=Path, metavar="FILE", help=meaning)
+    sub.add_argument("--jdbc-options", type=options_file, default={}, metavar="FILE", help=meaning)
 
 
 def _result(sub: ArgumentParser) -> None:

@@ -1,11 +1,9 @@
 """What each sub-command does. A command's docstring is its help text."""
 
 import inspect
-import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,26 +44,6 @@ def run(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def open_sink(spark: SparkSession, address: str, jdbc_options: Path | None = None) -> Sink:
-    """The streak sink at ``address``; ``jdbc_options`` is a JSON file with further JDBC options."""
-    match address.split(":", 1):
-        case ["console"]:
-            return ConsoleSink()
-        case ["table", path]:
-            return AppendTable(spark, path, STREAK_SCHEMA)
-        case ["landing", target] if "=" in target:
-            name, path = target.split("=", 1)
-            return LandingTable(spark, name, path, STREAK_SCHEMA)
-        case ["leaderboard", path]:
-            return Leaderboard(spark, path)
-        case ["topic", topic]:
-            return TopicSink(open_topic(spark, topic))
-        case ["jdbc", _]:
-            options = json.loads(jdbc_options.read_text()) if jdbc_options else {}
-            return DatabaseSink({"url": address, "dbtable": "streaks", **options})
-    raise ValueError(f"unknown sink {address}")
-
-
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     query = QUERIES[args.name]
@@ -82,14 +60,14 @@ def explore_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check_topic(spark: SparkSession, args: Namespace) -> None:
     """Send a probe message to a topic."""
-    receipt = publish.check_topic(open_topic(spark, args.topic))
+    receipt = publish.check_topic(_target(spark, args))
     log.info("%s confirmed the probe: %s", args.topic, receipt)
 
 
 def publish_files(spark: SparkSession, args: Namespace) -> None:
     """Send every trip of the files to a topic."""
     job = publish.publish_files_in_event_order if args.in_event_order else publish.publish_files
-    job(TripFiles.open(spark, args.files), open_topic(spark, args.topic), args.problems)
+    job(TripFiles.open(spark, args.files), _target(spark, args), args.problems)
 
 
 def load_files(spark: SparkSession, args: Namespace) -> None:
@@ -136,15 +114,13 @@ def rank_streaks(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream_streaks(spark: SparkSession, args: Namespace) -> None:
     """Turn the trips on a topic into streaks, emitting each when it closes."""
-    sink = open_sink(spark, args.sink, args.jdbc_options)
-    job = STREAK_JOBS[args.mode](_source(spark, args), sink, args.state, args.gap, args.delay)
-    job.run(args.every)
+    topic, sink = _source(spark, args), _sink(spark, args)
+    STREAK_JOBS[args.mode](topic, sink, args.state, args.gap, args.delay).run(args.every)
 
 
 def replay_topic(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all streaks from the whole topic, keeping late trips, and stop."""
-    sink = open_sink(spark, args.sink, args.jdbc_options)
-    ReplayJob(_source(spark, args), sink, args.state, args.gap).run()
+    ReplayJob(_source(spark, args), _sink(spark, args), args.state, args.gap).run()
 
 
 def raise_alerts(spark: SparkSession, args: Namespace) -> None:
@@ -184,4 +160,26 @@ def total_windows(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _source(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, args.batch_limit, args.group_id)
+    return open_topic(spark, args.topic, args.batch_limit, args.kafka_options)
+
+
+def _target(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, kafka_options=args.kafka_options)
+
+
+def _sink(spark: SparkSession, args: Namespace) -> Sink:
+    match args.sink.split(":", 1):
+        case ["console"]:
+            return ConsoleSink()
+        case ["table", path]:
+            return AppendTable(spark, path, STREAK_SCHEMA)
+        case ["landing", target] if "=" in target:
+            name, path = target.split("=", 1)
+            return LandingTable(spark, name, path, STREAK_SCHEMA)
+        case ["leaderboard", path]:
+            return Leaderboard(spark, path)
+        case ["topic", topic]:
+            return TopicSink(open_topic(spark, topic, kafka_options=args.kafka_options))
+        case ["jdbc", _]:
+            return DatabaseSink({"url": args.sink, "dbtable": "streaks"} | args.jdbc_options)
+    raise ValueError(f"unknown sink {args.sink}")

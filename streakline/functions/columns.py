@@ -1,5 +1,6 @@
 """General helpers for column expressions and window frames."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -18,10 +19,9 @@ def bigint(value: int | None) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def bigint_array(values: Iterable[int | None]) -> Column:
-    """An ``array<bigint>`` literal. ``F.lit`` would make one call into the JVM per element."""
-    elements = ", ".join("NULL" if value is None else f"{value:d}L" for value in values)
-    return F.expr(f"array({elements})").cast("array<bigint>")
+def constant_array(values: Iterable[float | None], element_type: str = "bigint") -> Column:
+    """A constant array. ``F.lit`` would make one expression and one JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def evaluated_once(expression: Column) -> Column:

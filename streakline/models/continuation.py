@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from streakline.functions import clock
 from streakline.functions.columns import is_true
 from streakline.models.evaluation import report_errors, squared_error
-from streakline.operators.frames import join_null_safe
 from streakline.operators.instants import chunk_window, dropoff_instants, in_overlapping_chunks
 from streakline.operators.streaks import gap_millis
 from streakline.schema import DEFAULT_GAP, PAIR
@@ -22,24 +21,25 @@ from streakline.storage.scratch import materialize
 
 # How many gaps a case looks back, and how many such spans make a chunk that one task sorts.
 _MEMORY_GAPS = 6
-_MEMORIES_PER_CHUNK = 6
-# Added to a wait before taking its logarithm, so that very short waits do not dominate.
-_WAIT_OFFSET = 0.05
-_TRAITS = ("busyness", "recency", "density", "hour")
+_MEMORIES_PER_CHUNK = 12
+# The traits of a case: how close it is to the drop-off that lies so many places before it.
+_PLACES_BACK = {"last_closeness": 1, "third_closeness": 3, "sixth_closeness": 6}
+_GREATEST_CLOSENESS = 6
 
 
 def continuation_cases(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """One row per pair and ``dropoff_time``: whether it was ``continued`` within one gap.
 
-    ``last_wait`` and ``third_wait`` reach back to the pair's previous and third previous drop-off,
-    as shares of the six gaps that a case remembers; they are 1 if there is none that recent.
+    A case also has its *closeness* to three of the pair's earlier drop-offs. That is 0 for a wait
+    of six gaps or more, and rises by 1 each time the wait halves.
     """
     gap_ms = gap_millis(gap)
     memory_ms = _MEMORY_GAPS * gap_ms
     at_ms, in_chunk = F.col("at_ms"), chunk_window()
 
-    def wait(dropoffs_back: int) -> Column:
-        return F.least((at_ms - F.lag(at_ms, dropoffs_back).over(in_chunk)) / memory_ms, F.lit(1))
+    def closeness(places_back: int) -> Column:
+        wait_ms = F.least(at_ms - F.lag(at_ms, places_back).over(in_chunk), F.lit(memory_ms))
+        return F.least(F.ceil(F.log2(memory_ms / wait_ms)), F.lit(_GREATEST_CLOSENESS))
 
     instants = in_overlapping_chunks(
         dropoff_instants(trips),
@@ -51,8 +51,7 @@ def continuation_cases(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFr
         *PAIR,
         clock.from_epoch_ms(at_ms).alias("dropoff_time"),
         is_true(F.lead(at_ms).over(in_chunk) - at_ms <= gap_ms).alias("continued"),
-        wait(1).alias("last_wait"),
-        wait(3).alias("third_wait"),
+        *(closeness(places).alias(name) for name, places in _PLACES_BACK.items()),
         "is_own",
     )
     return cases.where("is_own").drop("is_own")
@@ -60,12 +59,12 @@ def continuation_cases(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFr
 
 @dataclass(frozen=True)
 class ContinuationModel:
-    """A logistic regression on how busy the pair is, in general and lately, and on the hour.
+    """A logistic regression on the pair's latest drop-offs and on the hour of the day.
 
-    There are no ``weights`` if all training cases had the same outcome.
+    A pair's overall traffic is left out on purpose: for a rare pair it mostly counts the very burst
+    that is to be predicted. There are no ``weights`` if all training cases had the same outcome.
     """
 
-    pair_sizes: DataFrame
     training_share: float
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
@@ -74,26 +73,25 @@ class ContinuationModel:
     def fit(cls, cases: DataFrame) -> Self:
         """Learn from ``continuation_cases``.
 
-        Cases with equal traits are counted first, so each of the solver's passes reads a few
-        thousand weighted rows instead of the archive.
+        Equal cases are counted first, so each of the solver's passes reads a few thousand weighted
+        rows instead of the archive.
         """
-        pair_sizes = materialize(cases.groupBy(*PAIR).agg(F.count("*").alias("pair_cases")))
         label = F.col("continued").cast("double").alias("label")
-        counted = materialize(_with_traits(cases, pair_sizes).groupBy(*_TRAITS, label).count())
+        counted = materialize(cases.groupBy(*_PLACES_BACK, _hour(), label).count())
         (share,) = counted.select(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()
         if share in (None, 0, 1):
-            return cls(pair_sizes, share or 0.0)
+            return cls(share or 0.0)
         solver = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4)
         fitted = solver.fit(counted.withColumn("features", array_to_vector(F.array(*_features()))))
-        return cls(pair_sizes, share, fitted.intercept, tuple(map(float, fitted.coefficients)))
+        return cls(share, fitted.intercept, tuple(map(float, fitted.coefficients)))
 
     def predict(self, cases: DataFrame) -> DataFrame:
-        """The cases with the ``probability`` that they are continued, as plain column arithmetic."""
+        """The cases with the ``probability`` that they are continued."""
         if not self.weights:
             return cases.withColumn("probability", F.lit(self.training_share))
         log_odds = sum(map(operator.mul, self.weights, _features()), F.lit(self.intercept))
         probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-        return _with_traits(cases, self.pair_sizes).select(*cases.columns, probability)
+        return cases.select("*", _hour()).select(*cases.columns, probability)
 
 
 def score_later_dropoffs(
@@ -111,23 +109,12 @@ def score_later_dropoffs(
     return scored.select(*PAIR, dropoff_time, "continued", "probability")
 
 
-def _with_traits(cases: DataFrame, pair_sizes: DataFrame) -> DataFrame:
-    """Add what is known at each drop-off, in coarse steps so that many cases are equal."""
-
-    def in_half_steps(value: Column) -> Column:
-        return F.rint(2 * value) / 2
-
-    sized = join_null_safe(cases, pair_sizes, PAIR, "left").fillna({"pair_cases": 0})
-    return sized.select(
-        "*",
-        in_half_steps(F.log1p("pair_cases")).alias("busyness"),
-        in_half_steps(-F.log(F.col("last_wait") + _WAIT_OFFSET)).alias("recency"),
-        in_half_steps(-F.log(F.col("third_wait") + _WAIT_OFFSET)).alias("density"),
-        F.hour("dropoff_time").alias("hour"),
-    )
+def _hour() -> Column:
+    return F.hour("dropoff_time").alias("hour")
 
 
 def _features() -> list[Column]:
-    busyness = F.col("busyness")
+    closenesses = [F.col(name) for name in _PLACES_BACK]
+    is_recent = [F.signum(closeness) for closeness in closenesses]
     angle = F.col("hour") * (2 * math.pi / clock.HOURS_PER_DAY)
-    return [busyness, busyness**2, F.col("recency"), F.col("density"), F.sin(angle), F.cos(angle)]
+    return [*closenesses, *is_recent, F.sin(angle), F.cos(angle)]

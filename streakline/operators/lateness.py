@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.functions.columns import bigint_array, is_true, rows_before
+from streakline.functions.columns import constant_array, is_true, rows_before
 
-_RANGES_PER_PARTITION = 16
+_RANGES_PER_PARTITION = 8
 
 
 class OffsetRange(NamedTuple):
@@ -52,9 +52,10 @@ def offset_ranges(arrivals: DataFrame) -> list[OffsetRange]:
     """
     partitions = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = _RANGES_PER_PARTITION * partitions
-    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
+    shares = constant_array((step / count for step in range(1, count)), "double")
     (cuts,) = arrivals.select(F.percentile_approx("msg_offset", shares, 10 * count)).first()
-    summaries = arrivals.groupBy(_range_no(cuts or []).alias("_range")).agg(
+    ranges = _with_range_no(arrivals, cuts or []).groupBy("_range")
+    summaries = ranges.agg(
         F.min("msg_offset"), F.max("msg_offset"), F.max("last_ms"), F.count("last_ms")
     )
     return sorted(OffsetRange(*summary) for summary in summaries.drop("_range").collect())
@@ -74,23 +75,25 @@ def with_watermark(
     before_range = accumulate([carried_ms, *(part.latest_ms for part in ranges)], later)
     earlier_in_range = rows_before(Window.partitionBy("_range").orderBy("msg_offset"))
     latest_ms = F.greatest(
-        F.get(bigint_array(before_range), "_range"), F.max("last_ms").over(earlier_in_range)
+        F.get(constant_array(before_range), "_range"), F.max("last_ms").over(earlier_in_range)
     )
     return (
-        arrivals.withColumn("_range", _range_no([part.first_offset for part in ranges[1:]]))
+        _with_range_no(arrivals, [part.first_offset for part in ranges[1:]])
         .select(*arrivals.columns, latest_ms.alias("latest_ms"))
         .withColumn("watermark_ms", F.col("latest_ms") - delay_millis(delay))
         .withColumn("is_late", is_true(F.col("last_ms") < F.col("watermark_ms")))
     )
 
 
-def _range_no(cuts: Sequence[int]) -> Column:
-    """How many of the sorted ``cuts`` lie at or below ``msg_offset``, by binary search."""
-    sorted_cuts = bigint_array(cuts)
-    steps = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
+def _with_range_no(arrivals: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Add ``_range``: how many of the sorted ``cuts`` lie at or below ``msg_offset``.
 
-    def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.col("msg_offset") >= F.get(sorted_cuts, passed + step - 1)
-        return F.when(is_passed, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    Each projection is one step of a binary search. Unlike a lambda function, they are compiled.
+    """
+    sorted_cuts, passed = constant_array(cuts), F.col("_range")
+    placed = arrivals.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**bit
+        is_passed = F.col("msg_offset") >= F.try_element_at(sorted_cuts, further)
+        placed = placed.withColumn("_range", F.when(is_passed, further).otherwise(passed))
+    return placed

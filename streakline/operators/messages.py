@@ -1,16 +1,16 @@
 """Trips and streaks as JSON messages, and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.columns import evaluated_once
 from streakline.operators.trips import with_trip_columns
-from streakline.schema import STREAK_COLUMNS, STREAK_SCHEMA, TRIP_FIELDS
+from streakline.schema import STREAK_COLUMNS, STREAK_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS
 
-# Values are parsed as text and typed afterwards. A typed schema would lose 1.0 for an integer,
-# which is how producers write whole numbers from a column with gaps.
-_TRIP_TEXTS = f"struct<{', '.join(f'{field}: string' for field in TRIP_FIELDS)}>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _STREAK_FORMAT = {**_KEEP_NULLS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
@@ -28,37 +28,45 @@ def trip_message() -> Column:
     return F.to_json(F.struct(*(member(field).alias(field) for field in TRIP_FIELDS)), _KEEP_NULLS)
 
 
-def parse_payloads(messages: DataFrame, shape: str = _TRIP_TEXTS) -> DataFrame:
+def parse_payloads(messages: DataFrame, shape: str) -> DataFrame:
     """Add ``document``: the payload parsed as ``shape``, null unless it is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first object. Parsing the payload as the first of
-    two array elements makes such a tail an error.
+    On its own, ``from_json`` ignores whatever follows the first object and keeps the readable parts
+    of a broken one. So the payload is parsed inside an envelope, as the first of two items: a tail
+    breaks the envelope, and the envelope records any error.
     """
-    as_array = F.concat(F.lit("["), F.col("payload"), F.lit(",null]"))
-    parsed = F.from_json(as_array, f"array<{shape}>", {"allowSingleQuotes": "false"})
-    is_one_object = (F.size("_parsed") == 2) & F.get("_parsed", 1).isNull()
+    envelope = F.concat(F.lit('{"items":['), F.col("payload"), F.lit(",null]}"))
+    parsed = F.from_json(envelope, f"items array<{shape}>, error string", _STRICT_JSON)
+    items = F.col("_parsed.items")
+    is_one_object = F.isnull("_parsed.error") & (F.size(items) == 2) & F.get(items, 1).isNull()
     return (
         messages.withColumn("_parsed", evaluated_once(parsed))
-        .withColumn("document", F.when(is_one_object, F.get("_parsed", 0)))
+        .withColumn("document", F.when(is_one_object, F.get(items, 0)))
         .drop("_parsed")
     )
 
 
-def read_messages(messages: DataFrame) -> DataFrame:
-    """Add the seven trip columns, and ``is_malformed`` for a payload that is no JSON object."""
+def read_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Add the trip ``columns``, and ``is_malformed`` for a payload that is no JSON object.
+
+    Values are parsed as text and typed afterwards. A typed schema would lose 1.0 for an integer,
+    which is how producers write whole numbers from a column with gaps.
+    """
+    fields = [field for field in TRIP_FIELDS if field.lower() in columns]
+    shape = f"struct<{', '.join(f'{field}: string' for field in fields)}>"
     document = F.col("document")
-    texts = {field: document[field] for field in TRIP_FIELDS}
-    read = with_trip_columns(parse_payloads(messages), texts)
+    texts = {field: document[field] for field in fields}
+    read = with_trip_columns(parse_payloads(messages, shape), texts)
     return read.withColumn("is_malformed", document.isNull()).drop("document")
 
 
-def decode_trips(messages: DataFrame) -> DataFrame:
-    """The messages whose payload is one JSON object, with the seven trip columns added.
+def decode_trips(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """The messages whose payload is one JSON object, with the trip ``columns`` added.
 
     A missing or unreadable field is null and leaves the rest of its trip intact. Works on a table
-    and on a stream.
+    and on a stream. Spark cannot prune this parse, so ask only for the columns that are needed.
     """
-    return read_messages(messages).where(~F.col("is_malformed")).drop("is_malformed")
+    return read_messages(messages, columns).where(~F.col("is_malformed")).drop("is_malformed")
 
 
 def encode_streaks(streaks: DataFrame) -> DataFrame:

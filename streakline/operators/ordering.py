@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streakline.functions.columns import ColumnOrName, bigint_array, rows_before
+from streakline.functions.columns import ColumnOrName, constant_array, rows_before
 from streakline.storage.scratch import materialize
 
 _POSITION_BITS_PER_RANGE = 16
@@ -34,7 +34,7 @@ def number_rows(
     for range_no, first_id, size in ranges:
         shifts[range_no] = start - first_id
         start += size
-    number = F.col("_id") + F.get(bigint_array(shifts), "_range")
+    number = F.col("_id") + F.get(constant_array(shifts), "_range")
     return stored.select(*rows.columns, number.alias(name))
 
 

@@ -34,7 +34,7 @@ from streakline.operators.streaks import (
 )
 from streakline.schema import PAIR
 
-_STREAK = (*PAIR, "streak_no")
+_STREAK = (*PAIR, "until_ms")
 _BEFORE_ALL_OFFSETS = -(2**63)
 
 
@@ -59,7 +59,7 @@ def merge_with_stragglers(
     is_before_start = F.col("first_ms") < F.col("start_ms")
     admitted = _admit_before_start(stale.where(is_before_start), live, streaks, gap)
 
-    columns = [*SPAN_COLUMNS, "streak_no"]
+    columns = [*SPAN_COLUMNS, "until_ms"]
     members = (
         streaks.withColumn("first_ms", F.col("start_ms"))
         .select(columns)
@@ -70,7 +70,9 @@ def merge_with_stragglers(
 
 
 def _merge_live(live: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge shortened windows; ``first_ms`` is where they open, ``start_ms`` the first drop-off.
+    """Merge shortened windows into streaks that are open from ``first_ms`` to ``until_ms``.
+
+    A streak's first drop-off, which may lie before that, is its ``start_ms``.
 
     A shortened window may be narrower than a gap, so each is folded in a slot no wider than itself.
     Slot widths are powers of two, which leaves few enough of them for the folding to pay.
@@ -85,7 +87,8 @@ def _merge_live(live: DataFrame, gap: timedelta) -> DataFrame:
     )
     totals = {**TRIP_TOTALS, "start_ms": F.min}
     slot = clock.period_start("first_ms", F.col("width")).alias("slot")
-    return chain_slots(fold_spans(windows, [*PAIR, "width", slot], totals), gap, totals=totals)
+    slots = fold_spans(windows, [*PAIR, "width", slot], totals)
+    return chain_slots(slots, gap, totals=totals).withColumn("until_ms", end_ms(gap))
 
 
 def _with_streak_open_at(
@@ -95,17 +98,13 @@ def _with_streak_open_at(
     gap_ms = gap_millis(gap)
     slots = F.sequence(clock.period_no("first_ms", gap_ms), clock.period_no(end_ms(gap), gap_ms))
     covered = streaks.select(
-        *_STREAK,
-        "start_ms",
-        F.col("first_ms").alias("from_ms"),
-        end_ms(gap).alias("until_ms"),
-        F.explode(slots).alias("slot"),
+        *_STREAK, "start_ms", F.col("first_ms").alias("from_ms"), F.explode(slots).alias("slot")
     )
     slotted = trips.withColumn("slot", clock.period_no(time, gap_ms))
     return (
         join_null_safe(slotted, covered, ["slot", *PAIR])
         .where(F.col(time).between(F.col("from_ms"), F.col("until_ms")))
-        .select(*SPAN_COLUMNS, "msg_offset", "streak_no", "start_ms")
+        .select(*SPAN_COLUMNS, "msg_offset", "until_ms", "start_ms")
     )
 
 

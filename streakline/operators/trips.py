@@ -39,14 +39,14 @@ def project_trips(trips: DataFrame, *extra: ColumnOrName) -> DataFrame:
 
 
 def with_trip_columns(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
-    """Add the seven trip columns, each read from the text that ``texts`` gives for its field.
+    """Add a typed trip column for each trip field in ``texts``, read from the text given for it.
 
     Files and messages both go through here, so a value means the same wherever it was written.
     An unreadable value makes only its own column null.
     """
-    kinds = {field.lower(): kind for field, kind in TRIP_FIELDS.items()}
+    kinds = {field.lower(): TRIP_FIELDS[field] for field in texts}
     # Each step refers to its input several times; separate projections evaluate that input once.
-    found = rows.withColumns({field.lower(): texts[field] for field in TRIP_FIELDS})
+    found = rows.withColumns({field.lower(): text for field, text in texts.items()})
     read = found.withColumns({name: _READERS[kind](F.col(name)) for name, kind in kinds.items()})
     return read.withColumns(
         {name: _RANGE_CHECKS[kind](name) for name, kind in kinds.items() if kind in _RANGE_CHECKS}

@@ -19,6 +19,8 @@ TRIP_FIELDS = {
 TRIP_COLUMNS = tuple(field.lower() for field in TRIP_FIELDS)
 NUMERIC_FIELDS = tuple(field for field, kind in TRIP_FIELDS.items() if kind != "timestamp_ntz")
 PICKUP, DROPOFF = TRIP_COLUMNS[:2]
+# The columns that decide which streak a trip belongs to.
+EVENT_COLUMNS = (DROPOFF, "pulocationid", "dolocationid")
 
 # A zone pair: the pickup zone and the drop-off zone, in that order.
 PAIR = ("pu_location", "do_location")

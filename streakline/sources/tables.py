@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streakline.operators.frames import spread
 from streakline.schema import LANDING_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
+from streakline.storage.folders import is_file
 
 TABLE_SCHEMAS = {
     "trips": (
@@ -16,6 +18,8 @@ TABLE_SCHEMAS = {
     "landing_events": LANDING_SCHEMA,
 }
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
@@ -37,13 +41,27 @@ def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "zones")
 
 
+def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived trip topic, shared out for decoding."""
+    return spread(load_table(spark, data_dir, "trip_messages"), "msg_offset")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file, or a growing folder of them, as a stream from its oldest file."""
+    """A Parquet file, or a growing folder of them, as a stream from its oldest file.
+
+    A micro-batch takes ``files_per_batch`` files, or else about 256 MB for each core, so a long
+    backlog is worked off, and its progress saved, in steps.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the plain path of a single file but takes a pattern that matches it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    if is_file(spark, path):
+        # A file stream refuses the plain path of a single file but takes a pattern that matches it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)

@@ -3,7 +3,9 @@
 A topic lives in Kafka or in a folder, and jobs use both alike.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streakline.operators.frames import spread
 from streakline.schema import MESSAGE_SCHEMA
-from streakline.sources.tables import stream_parquet, table_path
+from streakline.sources.tables import load_table, stream_parquet, table_path
 from streakline.storage.folders import Folder
 from streakline.storage.tables import BatchId
 
@@ -21,6 +23,10 @@ _PRODUCER_OPTIONS = {
     "kafka.linger.ms": "5",
     "kafka.compression.type": "gzip",
 }
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+_WHOLE_BACKLOG = 2**31 - 1
+
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 class Receipt(NamedTuple):
@@ -83,7 +89,7 @@ class FolderTopic:
         counted = in_offset_order.observe(
             written, F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset")
         )
-        counted.write.parquet(folder.child(draft), compression=self.compression)
+        counted.write.options(**FAST_GZIP).parquet(folder.child(draft), compression=self.compression)
         folder.stamp_in_order(draft)
         last = folder.last_name("segment_*")
         number = int(last.split("_")[1]) + 1 if last else 0
@@ -106,32 +112,37 @@ class FolderTopic:
 
 @dataclass
 class KafkaTopic:
-    """A Kafka topic. The ``spark-sql-kafka-0-10`` package must be on the class path."""
+    """A Kafka topic. The ``spark-sql-kafka-0-10`` package must be on the class path.
+
+    ``options`` are further connector options, such as ``kafka.group.id`` or those for security.
+    """
 
     spark: SparkSession
     servers: str
     name: str
-    group_id: str | None = None
     messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __str__(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
 
     def read_options(self) -> dict[str, str]:
         """Connector options for reading from the start; one partition is shared by many tasks."""
-        options = {
+        cores = self.spark.sparkContext.defaultParallelism
+        batch_limit = self.messages_per_batch or cores * _BATCH_MESSAGES_PER_CORE
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
-            "kafka.group.id": self.group_id,
-            "maxOffsetsPerTrigger": self.messages_per_batch,
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(batch_limit),
+            **self.options,
         }
-        return {name: str(value) for name, value in options.items() if value is not None}
 
     def write_options(self) -> dict[str, str]:
         """Connector options for publishing."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS}
+        target = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**target, **_PRODUCER_OPTIONS, **self.options}
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -171,7 +182,10 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(
-    spark: SparkSession, address: str, batch_limit: int | None = None, group_id: str | None = None
+    spark: SparkSession,
+    address: str,
+    batch_limit: int | None = None,
+    kafka_options: Mapping[str, str] | None = None,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
 
@@ -182,12 +196,29 @@ def open_topic(
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/name, not {address}")
-    return KafkaTopic(spark, servers, name, group_id, batch_limit)
+    return KafkaTopic(spark, servers, name, batch_limit, kafka_options or {})
 
 
 def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The ``trip_messages`` table as a topic, read where it lies.
 
-    Its files need not be in offset order, so a stream takes the whole backlog as one micro-batch.
+    A stream takes the oldest files first. If that is not the order of the offsets, as in a table
+    written in parallel, the backlog cannot be cut between files and becomes one micro-batch.
     """
-    return FolderTopic(spark, table_path(data_dir, "trip_messages"))
+    in_order = _files_are_in_offset_order(load_table(spark, data_dir, "trip_messages"))
+    files_per_batch = None if in_order else _WHOLE_BACKLOG
+    return FolderTopic(spark, table_path(data_dir, "trip_messages"), files_per_batch)
+
+
+def _files_are_in_offset_order(messages: DataFrame) -> bool:
+    if len(messages.inputFiles()) < 2:
+        return True
+    written_ms = F.unix_millis("_metadata.file_modification_time").alias("written_ms")
+    files = messages.groupBy("_metadata.file_path", written_ms).agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    oldest_first = sorted(files.select("written_ms", "first", "last").collect())
+    return all(
+        older.written_ms < newer.written_ms and older.last < newer.first
+        for older, newer in pairwise(oldest_first)
+    )

@@ -12,6 +12,19 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid4().hex[:16]}"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file, and not a folder, at ``path``."""
+    return _file_system(spark, path).isFile(_hadoop_path(spark, path))
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Folder:
     """A folder, created if absent. Methods take names relative to it.
 
@@ -21,13 +34,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._fs = _file_system(spark, self.child(""))
         self._fs.mkdirs(self._at(""))
         self._made: set[str] = set()
 
     def _at(self, name: str) -> JavaObject:
-        return self._hadoop_path(self.child(name))
+        return _hadoop_path(self._spark, self.child(name))
 
     def child(self, name: str) -> str:
         """The full path of an entry."""

@@ -19,9 +19,9 @@ from streakline.operators.streaks import (
     gap_millis,
     label_slots,
     slot_column,
-    trip_spans,
 )
-from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, PAIR
+from streakline.operators.trips import pair_columns
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, DROPOFF, EVENT_COLUMNS, PAIR
 from streakline.sources.topics import Topic
 from streakline.streaming.ordered import MicroBatch, OrderedJob, State
 from streakline.streaming.sinks import Sink
@@ -60,16 +60,19 @@ class AlertJob(OrderedJob):
         self._due_ms = F.col("streak_first_ms") + clock.millis(after)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return trip_spans(decode_trips(messages), "msg_offset").select("msg_offset", *_PIECE)
+        trips = decode_trips(messages, EVENT_COLUMNS).where(F.isnotnull(DROPOFF))
+        return trips.select("msg_offset", *pair_columns(), clock.epoch_ms(DROPOFF).alias("last_ms"))
 
     def advance(self, state: State, batch: MicroBatch) -> State:
-        watermark_ms = batch.progress.watermark_ms
-        on_time = batch.arrivals.where(~F.col("is_late")).select(*_PIECE)
+        settled_ms, watermark_ms = state.progress.watermark_ms, batch.progress.watermark_ms
+        on_time = batch.arrivals.where(~F.col("is_late")).select(
+            *PAIR, F.col("last_ms").alias("first_ms"), "last_ms", bigint(1).alias("trip_rows")
+        )
         together = on_time.unionByName(state.rows.select(*_PIECE))
-        pieces = batch.cache(self._fold_by_streak(together, watermark_ms))
+        pieces = batch.cache(self._fold_by_streak(together, settled_ms, watermark_ms))
 
         # The watermark passes each time in exactly one batch, so no alert is raised twice.
-        self.sink.append(self._alerts(pieces, state.progress.watermark_ms, watermark_ms), batch.id)
+        self.sink.append(self._alerts(pieces, settled_ms, watermark_ms), batch.id)
 
         last_ms = F.col("last_ms")
         unsettled = F.when(last_ms >= bigint(watermark_ms), last_ms).alias("unsettled")
@@ -81,11 +84,14 @@ class AlertJob(OrderedJob):
         pieces, progress = self.load()
         return self._alerts(pieces, from_ms=progress.watermark_ms)
 
-    def _fold_by_streak(self, pieces: DataFrame, watermark_ms: int | None) -> DataFrame:
+    def _fold_by_streak(
+        self, pieces: DataFrame, settled_ms: int | None, watermark_ms: int | None
+    ) -> DataFrame:
         """The pieces of the streaks that are open or due, with their streak and ``is_open``.
 
         Single drop-offs matter only ahead of the watermark and in the gap after the due time. All
-        others are folded, so a streak of any size leaves a bounded number of pieces.
+        others are folded, so a streak of any size leaves a bounded number of pieces. What lies
+        before ``settled_ms`` stays apart, since it tells that an alert has been raised already.
         """
         watermark, last_ms = bigint(watermark_ms), F.col("last_ms")
         slotted = pieces.select("*", slot_column(self.gap))
@@ -98,8 +104,9 @@ class AlertJob(OrderedJob):
         kept_apart = F.when(last_ms >= watermark, last_ms).when(
             last_ms >= self._due_ms, F.least(last_ms, self._due_ms + gap_millis(self.gap))
         )
-        labelled = join_null_safe(slotted, labels, ["slot", *PAIR])
-        return fold_spans(labelled, [*_STREAK, "is_open", kept_apart.alias("apart")], ROW_TOTAL)
+        is_settled = last_ms < bigint(settled_ms)
+        piece = [*_STREAK, "is_open", is_settled.alias("is_settled"), kept_apart.alias("apart")]
+        return fold_spans(join_null_safe(slotted, labels, ["slot", *PAIR]), piece, ROW_TOTAL)
 
     def _alerts(
         self, pieces: DataFrame, from_ms: int | None, before_ms: int | None = None

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streakline.functions import clock
 from streakline.operators.lateness import delay_millis
 from streakline.operators.messages import decode_trips
 from streakline.operators.streaks import as_streaks, fold_spans, gap_millis, trip_spans
@@ -17,6 +18,10 @@ from streakline.streaming.sinks import Sink
 
 log = logging.getLogger(__name__)
 
+# Spark's watermark starts in 1970 and drops anything earlier, so event time runs exactly 2,000
+# years ahead. Progress reports show the watermark that way too.
+_EVENT_TIME_LEAD_MS = 730_485 * clock.DAY_MS
+
 
 def session_windows(trips: DataFrame, gap: timedelta, delay: timedelta) -> DataFrame:
     """The streaks of a stream of trips, each emitted when Spark's watermark reaches its end.
@@ -25,7 +30,8 @@ def session_windows(trips: DataFrame, gap: timedelta, delay: timedelta) -> DataF
     filter on it below the merging of sessions, which gives streaks that do not exist.
     """
     # A watermark needs a zoned timestamp; one made from milliseconds ignores the session's zone.
-    spans = trip_spans(trips, F.timestamp_millis("first_ms").alias("event_time"))
+    event_time = F.timestamp_millis(F.col("first_ms") + _EVENT_TIME_LEAD_MS)
+    spans = trip_spans(trips, event_time.alias("event_time"))
     watermarked = spans.withWatermark("event_time", f"{delay_millis(delay)} milliseconds")
     session = F.session_window("event_time", f"{gap_millis(gap)} milliseconds")
     return as_streaks(fold_spans(watermarked, [*PAIR, session]), gap)

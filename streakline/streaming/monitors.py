@@ -10,7 +10,7 @@ from streakline.functions.columns import bigint, sum_or_zero
 from streakline.operators.frames import cache_scope, spread
 from streakline.operators.messages import decode_trips, read_messages
 from streakline.operators.trips import pair_columns
-from streakline.schema import DEFAULT_DELAY, DROPOFF, PAIR, ddl
+from streakline.schema import DEFAULT_DELAY, DROPOFF, EVENT_COLUMNS, PAIR, ddl
 from streakline.sources.topics import Topic
 from streakline.storage.tables import BatchId, VersionedTable
 from streakline.streaming.job import StreamJob
@@ -31,7 +31,7 @@ class MetricsJob(OrderedJob):
         super().__init__(topic, state_dir, _METRICS_SCHEMA, delay)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return read_messages(messages).select(
+        return read_messages(messages, [DROPOFF]).select(
             "msg_offset",
             clock.epoch_ms(DROPOFF).alias("last_ms"),
             clock.period_start(clock.epoch_ms("appended_at"), clock.HOUR_MS).alias("hour_ms"),
@@ -82,7 +82,7 @@ class HotPairsJob(StreamJob):
         before = self.summary.latest()
         if before.holds(batch):
             return
-        trips = decode_trips(spread(rows)).where(F.isnotnull(DROPOFF))
+        trips = decode_trips(spread(rows), EVENT_COLUMNS).where(F.isnotnull(DROPOFF))
         new = trips.select(*pair_columns(), F.lit(1).alias("trips"), F.lit(1).alias("new_trips"))
         merged = (
             new.unionByName(self.summary.read(version=before), allowMissingColumns=True)

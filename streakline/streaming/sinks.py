@@ -35,13 +35,16 @@ class ConsoleSink:
 
 @dataclass
 class TopicSink:
-    """Publishes each streak as a JSON message without a key, dealt out evenly to the writers."""
+    """Publishes each streak as a JSON message without a key, dealt out in turn to the writers.
+
+    A batch that comes in more partitions than ``min_writers`` keeps their number.
+    """
 
     topic: Topic
-    writers: int | None = None
+    min_writers: int = 8
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
-        writers = self.writers or rows.sparkSession.sparkContext.defaultParallelism
+        writers = max(self.min_writers, rows.rdd.getNumPartitions())
         self.topic.publish(encode_streaks(rows.repartition(writers)), batch)
 
 

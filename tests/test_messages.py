@@ -4,6 +4,8 @@ import json
 import random
 from datetime import datetime
 
+import pytest
+
 from streakline.audits.queries import decode_trip_messages, encode_trip_messages
 from streakline.operators.messages import decode_trips, trip_message
 from streakline.operators.sql import ARCHIVE, SEVEN
@@ -12,10 +14,10 @@ from tests import brute_force
 from tests.support import NOON, assert_matches_sql, at, frame, payload, rows_of, trip
 
 
-def decoded(spark, payloads):
-    """Each payload's seven values, or None where it is skipped."""
+def decoded(spark, payloads, columns=TRIP_COLUMNS):
+    """Each payload's values, or None where it is skipped."""
     messages = frame(spark, [(n, NOON, text) for n, text in enumerate(payloads)], MESSAGE_SCHEMA)
-    trips = rows_of(decode_trips(messages).select("msg_offset", *TRIP_COLUMNS))
+    trips = rows_of(decode_trips(messages, columns).select("msg_offset", *columns))
     by_offset = {offset: tuple(values) for offset, *values in trips}
     return [by_offset.get(offset) for offset in range(len(payloads))]
 
@@ -46,7 +48,8 @@ def test_only_single_objects_are_trips(spark):
     assert decoded(spark, ["{}", *others]) == [(None,) * 7] + [None] * len(others)
 
 
-def test_damaged_payloads_decode_as_in_plain_python(spark):
+@pytest.mark.parametrize("width", [7, 1])
+def test_damaged_payloads_decode_as_in_plain_python(spark, width):
     # The damage is made up for the test: random characters are swapped into sound messages.
     chance = random.Random(5)
     sound = payload(trip(at(1, milliseconds=250)))[:-1] + ', "meter": {"fix": [1, "a"]}}'
@@ -58,8 +61,9 @@ def test_damaged_payloads_decode_as_in_plain_python(spark):
             new = chance.choice(["", *'{}[]",:. -+e019x\\\n'])
             text = text[:place] + new + text[place + chance.choice([0, 1, 1, 12]) :]
         payloads.append(text)
-    for text, values in zip(payloads, decoded(spark, payloads)):
-        assert values == brute_force.decode(text), text
+    for text, values in zip(payloads, decoded(spark, payloads, TRIP_COLUMNS[:width])):
+        expected = brute_force.decode(text)
+        assert values == (expected and expected[:width]), text
 
 
 def test_skipped_messages_are_counted(spark, awkward_dir, caplog):

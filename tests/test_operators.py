@@ -73,14 +73,15 @@ def test_exact_quantiles_agree_with_numpy(spark):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("links_per_block", [1000, 40])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, links_per_block):
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
-    components = connected_components(frame(spark, edges, "a bigint, b bigint"))
+    components = connected_components(frame(spark, edges, "a bigint, b bigint"), links_per_block)
     members = components.toPandas().groupby("component")["node"].apply(sorted)
     assert sorted(members) == [list(range(201)), list(range(1000, 1100))]
 
 
-def solved_page_rank(flows: list[tuple]) -> list[tuple]:
+def solved_page_rank(flows: list[tuple], damping: float = 0.85) -> list[tuple]:
     """Node, score, weight out and weight in, from the linear equations."""
     nodes = sorted({node for flow in flows for node in flow[:2]})
     count = len(nodes)
@@ -88,8 +89,8 @@ def solved_page_rank(flows: list[tuple]) -> list[tuple]:
     for source, target, weight in flows:
         weights[nodes.index(target), nodes.index(source)] = weight
     passed = np.where(weights.sum(axis=0) > 0, weights, 1)
-    equations = np.eye(count) - 0.85 * passed / passed.sum(axis=0)
-    scores = np.linalg.solve(equations, np.full(count, 0.15) / count)
+    equations = np.eye(count) - damping * passed / passed.sum(axis=0)
+    scores = np.linalg.solve(equations, np.full(count, 1 - damping) / count)
     return list(zip(nodes, scores, weights.sum(axis=0), weights.sum(axis=1)))
 
 
@@ -99,6 +100,14 @@ def test_page_rank_with_dead_ends_and_a_closed_circle(spark):
     assert_same_rows(ranked, solved_page_rank(flows))
 
 
+def test_page_rank_is_carried_between_blocks(spark):
+    flows = [(node, (node * node + step) % 12, step) for node in range(10) for step in (1, 2)]
+    graph = frame(spark, flows, "source int, target int, weight bigint")
+    ranked = page_rank(graph, damping=0.5, tolerance=1e-3, links_per_block=8)
+    compared = zip(rows_of(ranked), solved_page_rank(flows, damping=0.5), strict=True)
+    assert sum(abs(got[1] - wanted[1]) for got, wanted in compared) <= 1e-3
+
+
 def test_zone_scores_solve_the_page_rank_equations(spark, data_dir):
     flows = """SELECT pulocationid, dolocationid, count(*) FROM trips
         WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY ALL"""

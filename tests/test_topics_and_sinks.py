@@ -1,26 +1,39 @@
 """Topics, and the sinks that closed streaks go to."""
 
 import json
+import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from streakline.jobs.publish import check_topic
-from streakline.schema import STREAK_COLUMNS, STREAK_SCHEMA
-from streakline.sources.topics import KafkaTopic, open_topic
+from streakline.schema import MESSAGE_SCHEMA, STREAK_COLUMNS, STREAK_SCHEMA
+from streakline.sources.topics import KafkaTopic, archived_topic, open_topic
+from streakline.storage.scratch import materialize
 from streakline.storage.tables import BatchId
+from streakline.streaming.monitors import MetricsJob
 from streakline.streaming.queries import stream_streaks_to_topic
 from streakline.streaming.sinks import ConsoleSink, DatabaseSink, Leaderboard, TopicSink
 from streakline.streaming.sql import STREAM_SESSION_STREAKS_SQL
 from tests.brute_force import streaks_of
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, trip
+from tests.support import (
+    arrow_table,
+    as_messages,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    trip,
+)
 
 
 @pytest.fixture
 def streaks(spark):
     trips = [trip(at(hours=hour), pu) for hour in range(60) for pu in (1, None)]
-    return frame(spark, streaks_of(trips), STREAK_SCHEMA).coalesce(1)
+    return materialize(frame(spark, streaks_of(trips), STREAK_SCHEMA).coalesce(1))
 
 
 def test_result_messages_hold_exactly_the_ten_columns(spark, data_dir):
@@ -33,7 +46,7 @@ def test_result_messages_hold_exactly_the_ten_columns(spark, data_dir):
 
 def test_results_are_spread_evenly_and_published_once(topic, streaks, tmp_path):
     for _ in range(2):
-        TopicSink(topic, writers=4).append(streaks, BatchId("job"))
+        TopicSink(topic, min_writers=4).append(streaks, BatchId("job"))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("topic/*/*.parquet")]
     assert sizes == [30] * 4
 
@@ -66,8 +79,31 @@ def test_probes_get_rising_offsets_even_after_an_empty_append(spark, topic):
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}", probe["timestamp"])
 
 
+def test_a_missing_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        open_topic(spark, f"{tmp_path}/mistyped").stream()
+
+
+@pytest.mark.parametrize(
+    ("file_times", "batches"), [((1, 2, 3), 3), ((1, 3, 2), 1), ((1, 1, 2), 1)]
+)
+def test_an_archive_is_cut_only_if_its_files_are_in_order(
+    spark, tmp_path, monkeypatch, state_dir, file_times, batches
+):
+    monkeypatch.setattr("streakline.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    (tmp_path / "trip_messages.parquet").mkdir()
+    for offset, seconds in enumerate(file_times):
+        path = tmp_path / f"trip_messages.parquet/{offset}.parquet"
+        pq.write_table(arrow_table(as_messages([trip(at(offset))], offset), MESSAGE_SCHEMA), path)
+        os.utime(path, (seconds, seconds))
+    job = MetricsJob(archived_topic(spark, str(tmp_path)), state_dir)
+    job.run()
+    assert job.state_table.latest().number == batches
+    assert job.read().first().accepted_count == 3
+
+
 def test_kafka_options(spark):
-    topic = open_topic(spark, "kafka://a:9092,b:9092/trips", batch_limit=500, group_id="streaks")
+    topic = open_topic(spark, "kafka://a:9092,b:9092/trips", 500, {"kafka.group.id": "streaks"})
     assert topic.read_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "trips",
@@ -76,7 +112,7 @@ def test_kafka_options(spark):
         "kafka.group.id": "streaks",
         "maxOffsetsPerTrigger": "500",
     }
-    assert topic.write_options() == {
+    assert open_topic(spark, "kafka://a:9092,b:9092/trips").write_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "topic": "trips",
         "kafka.batch.size": "16384",
