@@ -116,7 +116,7 @@ def compare_without_late_trips(
 def profile_delivery_lag(messages: DataFrame) -> DataFrame:
     """Per day of arrival: how long after their drop-off trips reached the topic, in seconds.
 
-    Quantiles are exact. ``early_trips`` were stored before their drop-off, so their clock ran ahead.
+    Quantiles are exact. ``early_trips`` were stored before their drop-off: their clock ran ahead.
     """
     lag_ms = clock.epoch_ms("appended_at") - clock.epoch_ms(DROPOFF)
     lags = materialize(

@@ -59,7 +59,8 @@ FROM cells GROUP BY file_name, column_position, column_name"""
 
 TRIP_FILE_PROBLEMS_SQL = f"""WITH {FILES}
 SELECT file_name, line_no,
-    CASE WHEN fields IS NULL THEN 'broken quoting' ELSE 'more fields than the header' END AS problem,
+    CASE WHEN fields IS NULL THEN 'broken quoting' ELSE 'more fields than the header' END
+        AS problem,
     line_text
 FROM records WHERE is_rejected AND len(missing) = 0
 UNION ALL

@@ -104,6 +104,7 @@ def _add_table_commands(add: AddCommand) -> None:
     scope = sub.add_mutually_exclusive_group()
     scope.add_argument("--top", type=int, metavar="N", help="only the N longest streaks")
     scope.add_argument("--pairs", action="store_true", help="rank zone pairs instead of streaks")
+    scope.add_argument("--sql", help="a query on the ranking, which is the view longest_streaks")
 
 
 def _add_query_command(add: AddCommand) -> None:
@@ -154,7 +155,9 @@ def _gap(sub: ArgumentParser) -> None:
 
 def _delay(sub: ArgumentParser) -> None:
     meaning = "how far a trip may lag before it is late; default 5"
-    sub.add_argument("--delay", type=seconds, default=DEFAULT_DELAY, metavar="SECONDS", help=meaning)
+    sub.add_argument(
+        "--delay", type=seconds, default=DEFAULT_DELAY, metavar="SECONDS", help=meaning
+    )
 
 
 def _source(sub: ArgumentParser) -> None:

@@ -109,7 +109,8 @@ def rank_streaks(spark: SparkSession, args: Namespace) -> DataFrame:
         return rank_pairs(streaks).orderBy("pair_rank")
     if args.top:
         return longest(streaks.drop("avg_tip"), args.top)
-    return register_ranking(streaks).orderBy("streak_rank")
+    ranking = register_ranking(streaks)
+    return spark.sql(args.sql) if args.sql else ranking.orderBy("streak_rank")
 
 
 def stream_streaks(spark: SparkSession, args: Namespace) -> None:

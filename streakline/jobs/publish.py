@@ -47,7 +47,9 @@ class PublishReport:
         )
 
 
-def publish_files(files: TripFiles, topic: Topic, problems_path: str | None = None) -> PublishReport:
+def publish_files(
+    files: TripFiles, topic: Topic, problems_path: str | None = None
+) -> PublishReport:
     """Report refused files and rejected lines, then send all other trips from all tasks at once."""
     files.report_problems(problems_path)
     return publish_trips(files.trips(), topic)

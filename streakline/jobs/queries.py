@@ -20,7 +20,9 @@ from streakline.storage.scratch import work_path
 _WEEKLY_CUTS = (datetime(2022, 8, 13), datetime(2022, 8, 20), datetime(2022, 8, 27))
 
 
-def landing_zone_setup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def landing_zone_setup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Drop and recreate the landing table, load the waiting events and total it by day."""
     events = load_table(spark, data_dir, "landing_events")
     table = landing.set_up_landing_zone(spark, work_path(spark, work_dir, "landing"), events)
@@ -35,7 +37,9 @@ def publish_timing_report(
     return publish.publish_trips(archived_files(spark, data_dir).trips(), topic).as_row(spark)
 
 
-def backfill_trip_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def backfill_trip_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Refill a topic from the archive, as for a new consumer, and read its trips back."""
     topic = FolderTopic(spark, work_path(spark, work_dir, "topic"))
     publish.publish_trips(project_trips(load_trips(spark, data_dir)), topic)

@@ -45,7 +45,7 @@ def add_period(
 
 
 def add_deliveries(store: StreakStore, late_trips: DataFrame) -> None:
-    """Merge the late trips one ``delivered_on`` date after another, skipping those merged before."""
+    """Merge the late trips one ``delivered_on`` date after another, and no date twice."""
     for (day,) in sorted(late_trips.select("delivered_on").distinct().collect()):
         delivery = late_trips.where(F.col("delivered_on") == day)
         spans = trip_spans(delivery, F.col("delivered_on").alias("last_delivery"))

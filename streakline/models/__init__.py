@@ -1 +1,4 @@
-"""Predictions and groupings learned from the trip archive. ``queries`` runs them on a data folder."""
+"""Predictions and groupings learned from the trip archive.
+
+``queries`` runs each model on a data folder.
+"""

@@ -39,8 +39,8 @@ def forecast_week(history: DataFrame, start: datetime, end: datetime) -> DataFra
     rhythm = F.coalesce(F.try_divide(F.sum("trips_seen"), F.sum(expected)), F.lit(1))
     city = grid.groupBy("hour").agg(rhythm.alias("rhythm"))
 
-    hour = F.col("hour")
-    alike = Window.partitionBy("pu_location", hour % clock.HOURS_PER_DAY, hour < _FIRST_WEEKEND_HOUR)
+    is_working_day = F.col("hour") < _FIRST_WEEKEND_HOUR
+    alike = Window.partitionBy("pu_location", F.col("hour") % clock.HOURS_PER_DAY, is_working_day)
     observed = F.sum("trips_seen").over(alike)
     at_city_rhythm = F.sum(expected * F.col("rhythm")).over(alike)
     lean = (_PRIOR_TRIPS + observed) / (_PRIOR_TRIPS + at_city_rhythm)

@@ -19,6 +19,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """For each pair of known zones with enough trips, the ``profile`` of their drop-off hours."""
     timed = trips.select(*pair_columns(), F.hour(DROPOFF).alias("hour")).dropna()
     counts = timed.groupBy(*PAIR).pivot("hour", _HOURS).count().fillna(0)
+    peak_hour = F.array_position("by_hour", F.array_max("by_hour")) - 1
     return (
         counts.select(*PAIR, F.array(*map(str, _HOURS)).alias("by_hour"))
         .withColumn("trip_rows", F.aggregate("by_hour", F.lit(0).cast("bigint"), operator.add))
@@ -26,7 +27,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
         .select(
             *PAIR,
             "trip_rows",
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
             F.transform("by_hour", lambda count: count / F.col("trip_rows")).alias("profile"),
         )
     )
@@ -35,7 +36,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 def cluster_rhythms(
     trips: DataFrame, clusters: int = 4, min_trips: int = 20, seed: int = 1
 ) -> DataFrame:
-    """Each busy pair's k-means ``cluster_no`` and its ``centre_distance`` to that cluster's mean."""
+    """Each busy pair's k-means ``cluster_no`` and its ``centre_distance`` within it."""
     profiles = materialize(hourly_profiles(trips, min_trips))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))

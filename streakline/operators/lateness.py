@@ -90,10 +90,9 @@ def _with_range_no(arrivals: DataFrame, cuts: Sequence[int]) -> DataFrame:
 
     Each projection is one step of a binary search. Unlike a lambda function, they are compiled.
     """
-    sorted_cuts, passed = constant_array(cuts), F.col("_range")
-    placed = arrivals.withColumn("_range", F.lit(0))
+    placed = arrivals.withColumns({"_cuts": constant_array(cuts), "_range": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + 2**bit
-        is_passed = F.col("msg_offset") >= F.try_element_at(sorted_cuts, further)
-        placed = placed.withColumn("_range", F.when(is_passed, further).otherwise(passed))
-    return placed
+        further = f"_range + {2**bit}"
+        step = F.expr(f"IF(msg_offset >= try_element_at(_cuts, {further}), {further}, _range)")
+        placed = placed.withColumn("_range", step)
+    return placed.drop("_cuts")

@@ -47,7 +47,7 @@ def measure_fields(
     fields: Sequence[str],
     measures: Mapping[str, Callable[[Column], Column]],
 ) -> DataFrame:
-    """Aggregate each field's finite values in one pass; one row per ``keys`` and ``column_name``."""
+    """Measure each field's finite values in one pass; one row per ``keys`` and ``column_name``."""
 
     def measured(field: str) -> Column:
         values = _finite_values(field)

@@ -17,56 +17,74 @@ from streakline.operators.streaks import (
     trip_spans,
 )
 from streakline.schema import DEFAULT_GAP, PAIR, PICKUP
+from streakline.storage.scratch import materialize
 
+_SLOT = ("slot", *PAIR)
 _OF_STREAK = ("streak_no", "streak_first_ms", "streak_last_ms")
 
 
-def label_trips(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+def label_trips(
+    trips: DataFrame, gap: timedelta = DEFAULT_GAP, crowded_above: int = 50_000
+) -> DataFrame:
     """Every trip that has a drop-off, with its streak and its place in it.
 
-    Equal drop-offs share a position. Labels are worked out once per distinct drop-off and then
-    joined to the trips, so that not even a mass of equal drop-offs is sorted by one task.
+    Equal drop-offs share a position. Trips are sorted slot by slot, except in slots with more than
+    ``crowded_above`` of them. There only the distinct drop-offs are sorted, and their labels are
+    joined to the trips, so that not even a mass of copies ends up in one task.
     """
-    spans = trip_spans(trips, clock.cut_to_ms(PICKUP).alias("pickup_time"))
-    return join_null_safe(spans, _label_dropoffs(spans, gap), ["first_ms", *PAIR]).select(
-        *PAIR,
-        "pickup_time",
-        clock.from_epoch_ms("first_ms").alias("dropoff_time"),
-        clock.from_epoch_ms("streak_first_ms").alias("session_start"),
-        clock.from_epoch_ms(end_ms(gap, "streak_last_ms")).alias("session_end"),
-        "streak_no",
-        "position_in_streak",
-        "ms_since_previous",
-    )
+    spans = trip_spans(trips, slot_column(gap), PICKUP)
+    headers = materialize(_slot_headers(spans, gap))
+    crowded = headers.where(F.col("slot_rows") > crowded_above)
+    if crowded.isEmpty():
+        return _published(_label_in_slots(spans, headers), gap)
 
-
-def _label_dropoffs(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Per pair and distinct drop-off: its streak, its position and the wait before it.
-
-    A slot's header sorts before its drop-offs, so one window hands its values on to all of them.
-    """
-    dropoffs = spans.groupBy(*PAIR, "first_ms").agg(F.count("*").alias("trip_rows"))
-    dropoffs = dropoffs.select("*", F.col("first_ms").alias("last_ms"), slot_column(gap))
-    in_slot = Window.partitionBy("slot", *PAIR).orderBy(F.asc_nulls_first("first_ms"))
-    so_far = rows_so_far(in_slot)
-    labelled = dropoffs.unionByName(_slot_headers(spans, gap), allowMissingColumns=True).select(
-        *PAIR,
-        "first_ms",
-        *(F.first(name).over(so_far).alias(name) for name in _OF_STREAK),
-        (F.sum("trip_rows").over(so_far) - F.col("trip_rows") + 1).alias("position_in_streak"),
-        (F.col("first_ms") - F.lag("last_ms").over(in_slot)).alias("ms_since_previous"),
-    )
-    return labelled.where(F.isnotnull("first_ms"))
+    crowded = materialize(crowded)
+    ordinary = _label_in_slots(join_null_safe(spans, crowded, _SLOT, "left_anti"), headers)
+    crowds = join_null_safe(spans, crowded, _SLOT, "left_semi")
+    dropoff = [*_SLOT, "first_ms", "last_ms"]
+    dropoffs = crowds.groupBy(dropoff).agg(F.count("*").alias("trip_rows"))
+    in_crowds = join_null_safe(crowds, materialize(_label_in_slots(dropoffs, crowded)), dropoff)
+    return _published(ordinary, gap).unionByName(_published(in_crowds, gap))
 
 
 def _slot_headers(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Per slot: its streak, and that streak's ``trip_rows`` and ``last_ms`` before the slot."""
+    """Per slot: its streak, and one span that stands for all that streak's trips before it."""
     in_streak = rows_so_far(Window.partitionBy("streak_no", *PAIR).orderBy("first_ms"))
     continues_streak = F.col("first_ms") > F.col("streak_first_ms")
     return label_slots(fold_slots(spans, gap, totals=ROW_TOTAL), gap).select(
-        *PAIR,
-        "slot",
+        *_SLOT,
         *_OF_STREAK,
-        (F.sum("trip_rows").over(in_streak) - F.col("trip_rows")).alias("trip_rows"),
+        F.col("trip_rows").alias("slot_rows"),
+        (F.col("slot") - 1).alias("first_ms"),
         F.when(continues_streak, F.col("previous_ms")).alias("last_ms"),
+        (F.sum("trip_rows").over(in_streak) - F.col("trip_rows")).alias("trip_rows"),
+    )
+
+
+def _label_in_slots(spans: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add to each span its streak, its position and the wait before it.
+
+    A slot's header sorts before its spans, so one window hands its values on to all of them.
+    """
+    in_slot = Window.partitionBy(*_SLOT).orderBy("first_ms")
+    strictly_earlier = in_slot.rangeBetween(Window.unboundedPreceding, -1)
+    labelled = spans.unionByName(headers, allowMissingColumns=True).select(
+        *spans.columns,
+        *(F.max(name).over(strictly_earlier).alias(name) for name in _OF_STREAK),
+        (F.sum("trip_rows").over(strictly_earlier) + 1).alias("position_in_streak"),
+        (F.col("first_ms") - F.max("last_ms").over(strictly_earlier)).alias("ms_since_previous"),
+    )
+    return labelled.where(F.col("first_ms") >= F.col("slot"))
+
+
+def _published(labelled: DataFrame, gap: timedelta) -> DataFrame:
+    return labelled.select(
+        *PAIR,
+        clock.cut_to_ms(PICKUP).alias("pickup_time"),
+        clock.from_epoch_ms("first_ms").alias("dropoff_time"),
+        clock.from_epoch_ms("streak_first_ms").alias("session_start"),
+        clock.from_epoch_ms(end_ms(gap, "streak_last_ms")).alias("session_end"),
+        "streak_no",
+        "position_in_streak",
+        "ms_since_previous",
     )

@@ -70,7 +70,7 @@ def _with_spells(streaks: DataFrame, longer_than: timedelta) -> DataFrame:
 
 def score_zones(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each zone's PageRank in the graph of trips between known zones, with its trips out and in."""
-    ends = trips.select(F.col("pulocationid").alias("source"), F.col("dolocationid").alias("target"))
+    ends = trips.select("pulocationid", "dolocationid").toDF("source", "target")
     flows = ends.dropna().groupBy("source", "target").agg(F.count("*").alias("weight"))
     return page_rank(flows, damping).select(
         F.col("node").alias("location_id"),

@@ -207,7 +207,9 @@ GROUP BY ALL"""
 
 STREAK_GAP_SWEEP_SQL = f"""WITH {ARCHIVE},
 gaps AS (SELECT unnest([1, 2, 5, 10, 15, 30, 60]) AS gap_minutes),
-tried AS (SELECT *, unnest((SELECT list(gap_minutes) FROM gaps)) AS gap_minutes FROM archive_events),
+tried AS (
+    SELECT *, unnest((SELECT list(gap_minutes) FROM gaps)) AS gap_minutes FROM archive_events
+),
 swept AS (
     {streaks("tried", "count(*) AS trip_rows", f"gap_minutes, {PAIR}", "to_minutes(gap_minutes)")}
 )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
+# The longest wait within a streak, and how far a streamed trip may lag before it is late.
 DEFAULT_GAP = timedelta(minutes=5)
 DEFAULT_DELAY = timedelta(seconds=5)
 

@@ -24,6 +24,7 @@ _PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 _BATCH_MESSAGES_PER_CORE = 2_000_000
+_MESSAGES_PER_STRETCH = 2_000_000
 _WHOLE_BACKLOG = 2**31 - 1
 
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
@@ -89,7 +90,8 @@ class FolderTopic:
         counted = in_offset_order.observe(
             written, F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset")
         )
-        counted.write.options(**FAST_GZIP).parquet(folder.child(draft), compression=self.compression)
+        writer = counted.write.options(compression=self.compression, **FAST_GZIP)
+        writer.parquet(folder.child(draft))
         folder.stamp_in_order(draft)
         last = folder.last_name("segment_*")
         number = int(last.split("_")[1]) + 1 if last else 0
@@ -114,6 +116,7 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. The ``spark-sql-kafka-0-10`` package must be on the class path.
 
+    The brokers create the topic on the first send, if they are set to.
     ``options`` are further connector options, such as ``kafka.group.id`` or those for security.
     """
 
@@ -168,14 +171,26 @@ class KafkaTopic:
         return self.as_messages(self.spark.readStream.load(format="kafka", **self.read_options()))
 
     def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
-        """Send the ``payload`` of every row, without keys. A repeated ``batch`` is sent again."""
-        if position:
-            raise ValueError("parallel Kafka producers cannot keep an order; use a folder topic")
+        """Send the ``payload`` of every row, without keys. A repeated ``batch`` is sent again.
+
+        Producers that work side by side cannot keep an order. With a ``position``, the messages
+        therefore go out in consecutive stretches, each from a task of its own.
+        """
+        if not position:
+            return Receipt(self._send(rows))
+        (last,) = rows.select(F.max(position)).first()
+        sent = 0
+        for first in range(0, (last or 0) + 1, _MESSAGES_PER_STRETCH):
+            stretch = rows.where(F.col(position).between(first, first + _MESSAGES_PER_STRETCH - 1))
+            sent += self._send(stretch.repartition(1).sortWithinPartitions(position))
+        return Receipt(sent)
+
+    def _send(self, rows: DataFrame) -> int:
         sent = Observation()
         values = rows.select(F.col("payload").alias("value"))
         counted = values.observe(sent, F.count("*").alias("messages"))
         counted.write.save(format="kafka", mode="append", **self.write_options())
-        return Receipt(**sent.get)
+        return sent.get["messages"]
 
 
 Topic = FolderTopic | KafkaTopic
@@ -211,6 +226,7 @@ def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def _files_are_in_offset_order(messages: DataFrame) -> bool:
+    """Collects one row per file, which is no more than the listing that Spark already holds."""
     if len(messages.inputFiles()) < 2:
         return True
     written_ms = F.unix_millis("_metadata.file_modification_time").alias("written_ms")

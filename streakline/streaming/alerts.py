@@ -12,7 +12,6 @@ from streakline.operators.messages import decode_trips
 from streakline.operators.streaks import (
     NO_TOTALS,
     ROW_TOTAL,
-    SPAN_BOUNDS,
     SPAN_BOUNDS_SCHEMA,
     end_ms,
     fold_spans,
@@ -32,7 +31,6 @@ ALERT_SCHEMA = (
     " trips_so_far bigint"
 )
 
-_PIECE = (*SPAN_BOUNDS, "trip_rows")
 _STREAK = (*PAIR, "streak_first_ms")
 _STATE_SCHEMA = f"{SPAN_BOUNDS_SCHEMA}, trip_rows bigint, streak_first_ms bigint"
 
@@ -65,10 +63,12 @@ class AlertJob(OrderedJob):
 
     def advance(self, state: State, batch: MicroBatch) -> State:
         settled_ms, watermark_ms = state.progress.watermark_ms, batch.progress.watermark_ms
-        on_time = batch.arrivals.where(~F.col("is_late")).select(
-            *PAIR, F.col("last_ms").alias("first_ms"), "last_ms", bigint(1).alias("trip_rows")
+        dropoffs = (
+            batch.arrivals.where(~F.col("is_late"))
+            .groupBy(*PAIR, F.col("last_ms").alias("first_ms"), "last_ms")
+            .agg(F.count("*").alias("trip_rows"))
         )
-        together = on_time.unionByName(state.rows.select(*_PIECE))
+        together = batch.cache(dropoffs).unionByName(state.rows.drop("streak_first_ms"))
         pieces = batch.cache(self._fold_by_streak(together, settled_ms, watermark_ms))
 
         # The watermark passes each time in exactly one batch, so no alert is raised twice.

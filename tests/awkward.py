@@ -101,7 +101,8 @@ def _messages(chance: random.Random, trips: list[tuple]) -> list[tuple]:
     messages, offset, stored = [], -50, datetime(2022, 3, 13, 1, 30)
     for text in payloads:
         offset += chance.choice([1, 1, 2, 1000, 2**40])
-        stored += timedelta(seconds=chance.choice([0, 1, 45, -2]), microseconds=chance.choice([0, 7]))
+        stored += timedelta(seconds=chance.choice([0, 1, 45, -2]))
+        stored += timedelta(microseconds=chance.choice([0, 7]))
         messages.append((offset, stored, text))
     return messages
 
@@ -112,7 +113,7 @@ def _csv_lines(chance: random.Random, trips: list[tuple]) -> list[tuple]:
     files = {
         "plain.csv.gz": [HEADER, *map(csv_line, trips[::3]), *_ODD_LINES],
         "Süd/depot 1+2%=.csv.gz": [backwards, *(csv_line(values[::-1]) for values in trips[1::3])],
-        "007": [f"{HEADER},tip_amount,count", *(f"{csv_line(values)},9,-3" for values in trips[:4])],
+        "007": [f"{HEADER},tip_amount,count", *(f"{csv_line(row)},9,-3" for row in trips[:4])],
         "lacking.csv.gz": [HEADER.lower(), "1,2,3,9223372036854775808", "1,2,3,4,5,6,7,8"],
         "header only.csv.gz": [HEADER],
         "no header.csv.gz": [None, HEADER, csv_line(trips[0])],
@@ -133,12 +134,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     steady = [trip(at(hours=hour), 4, 4) for hour in range(25)]
     outlier = [trip(at(minutes), 4, 4) for minutes in (4, 8, 12)]
     late = awkward_trips(chance, 3) + chance.sample(trips, 10)
+    zones = [(1, "Mill", "North"), (2, "Mill", "north "), (3, None, "North"), (4, "Quay", None)]
     payments = [("V", "card", 10.0), ("V", "cash", math.nan), (None, None, None)]
     return {
         "trips": [values + chance.choice(payments) for values in trips + steady + outlier],
         "late_trips": [(date(2022, 9, chance.choice([1, 8])), *values) for values in late],
         "trip_messages": _messages(chance, trips),
         "trip_csv_lines": _csv_lines(chance, trips),
-        "zones": [(1, "Mill", "North"), (2, "Mill", "north "), (3, None, "North"), (4, "Quay", None)],
+        "zones": zones,
         "landing_events": [(2**31 - 1, at(microseconds=1))] * 3 + [(None, at(days=1)), (-5, None)],
     }

@@ -1,6 +1,7 @@
 """The command line, from delivered files to rankings."""
 
 import json
+import shlex
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     at,
     csv_line,
+    frame,
     rows_of,
     trip,
     write_gzip,
@@ -31,7 +33,7 @@ def streakline(spark, tmp_path):
     """A function that runs a command line, in which ``~`` is the test's folder."""
 
     def command(line: str) -> None:
-        run(spark, build_parser().parse_args(line.replace("~", str(tmp_path)).split()))
+        run(spark, build_parser().parse_args(shlex.split(line.replace("~", str(tmp_path)))))
 
     return command
 
@@ -63,6 +65,14 @@ def test_publish_stream_and_rank(spark, streakline, result_of, tmp_path, mode):
     assert result_of("rank ~/streaks --top 1").first().session_duration_minutes == 21
 
 
+def test_stored_streaks_are_ranked_for_sql_and_by_pair(spark, result_of, tmp_path):
+    frame(spark, streaks_of(TRIPS), STREAK_SCHEMA).write.parquet(f"{tmp_path}/streaks")
+    second = "SELECT pu_location FROM longest_streaks WHERE streak_rank = 2"
+    assert rows_of(result_of(f"rank ~/streaks --sql '{second}'")) == [(3,)]
+    pairs = result_of("rank ~/streaks --pairs").select("pair_rank", "pu_location")
+    assert rows_of(pairs) == [(1, 1), (2, 3), (3, 4)]
+
+
 def test_the_chain_ranks_pairs(result_of):
     ranked = result_of("chain ~/trips.csv.gz --work-dir ~/work --gap 4")
     columns = ["pair_rank", "pu_location", "session_duration_minutes"]
@@ -98,7 +108,8 @@ def test_a_streak_table_is_extended_and_corrected(streakline, result_of, tmp_pat
     write_tables(tmp_path, trips=TRIPS[1:], late_trips=[(date(2022, 9, 1), *TRIPS[0])])
     streakline("extend ~/trips.parquet --store ~/store --run 1 --end 2022-08-10T12:10")
     streakline("extend ~/trips.parquet --store ~/store --run 2 --start 2022-08-10T12:10")
-    assert_same_rows(result_of("merge-late ~/late_trips.parquet --store ~/store"), streaks_of(TRIPS))
+    merged = result_of("merge-late ~/late_trips.parquet --store ~/store")
+    assert_same_rows(merged, streaks_of(TRIPS))
 
 
 def test_the_landing_table_is_loaded(result_of, tmp_path):

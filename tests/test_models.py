@@ -96,7 +96,8 @@ def test_probabilities_ignore_later_trips(spark, awkward_dir, tmp_path):
 
     whole = streak_continuation_model(spark, awkward_dir).where(f"dropoff_time < '{horizon}'")
     assert not whole.isEmpty()
-    assert_same_rows(streak_continuation_model(spark, altered(awkward_dir, tmp_path, change)), whole)
+    cut_short = streak_continuation_model(spark, altered(awkward_dir, tmp_path, change))
+    assert_same_rows(cut_short, whole)
 
 
 def test_every_zone_gets_168_forecasts(spark, data_dir):
@@ -104,7 +105,8 @@ def test_every_zone_gets_168_forecasts(spark, data_dir):
     grid = f"""{PICKUPS},
     grid AS (
         SELECT pu_location,
-            unnest(range(TIMESTAMP '2022-08-25', TIMESTAMP '2022-09-01', INTERVAL 1 HOUR)) hour_start
+            unnest(range(TIMESTAMP '2022-08-25', TIMESTAMP '2022-09-01', INTERVAL 1 HOUR))
+                AS hour_start
         FROM levels
     )
     SELECT pu_location, hour_start, coalesce(trips, 0) AS actual_trips

@@ -9,8 +9,11 @@ from streakline.audits import queries as audits
 from streakline.functions import clock
 from streakline.operators.streaks import fold_slots, trip_spans
 from streakline.plans import queries as plans
+from streakline.plans.membership import label_trips
+from streakline.plans.sql import TRIP_STREAK_MEMBERSHIP_SQL
 from streakline.schema import DEFAULT_GAP, DROPOFF, TRIP_SCHEMA
-from tests.support import NOON, frame, trip
+from streakline.sources.tables import load_trips
+from tests.support import NOON, assert_matches_sql, frame, trip
 
 
 @pytest.fixture
@@ -33,6 +36,12 @@ def test_a_hot_pair_is_sorted_as_slots_and_not_as_trips(spark):
     assert tuple(slots.select(F.count("*"), F.sum("trip_rows")).first()) == (288, 86_400)
 
 
+@pytest.mark.parametrize("crowded_above", [0, 2])
+def test_trips_in_crowded_slots_get_the_same_labels(spark, awkward_dir, crowded_above):
+    labelled = label_trips(load_trips(spark, awkward_dir), crowded_above=crowded_above)
+    assert_matches_sql(labelled, TRIP_STREAK_MEMBERSHIP_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "query",
     [

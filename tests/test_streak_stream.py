@@ -132,7 +132,8 @@ def test_heavy_disorder_with_stragglers(topic, send, table, state_dir, batches):
     for _ in range(4000):
         clock += chance.choice([0, 0, 0, 1, 1, 2, 6] if chance.random() < 0.4 else [0])
         behind = chance.choice([0, 0, chance.randrange(8), chance.randrange(25)])
-        trips.append(trip(at(clock - behind, seconds=chance.choice([0, 5])), chance.choice([1, None])))
+        dropoff = at(clock - behind, seconds=chance.choice([0, 5]))
+        trips.append(trip(dropoff, chance.choice([1, None])))
     job = LenientStreakJob(topic, table, state_dir)
     size = len(trips) // batches
     for start in range(0, len(trips), size):

@@ -123,6 +123,20 @@ def test_kafka_options(spark):
         open_topic(spark, "kafka://a:9092")
 
 
+def test_kafka_is_handed_ordered_messages_in_order(spark, monkeypatch):
+    stretches = []
+
+    def send(_, rows):
+        stretches.append([row.payload for row in rows.collect()])
+        return len(stretches[-1])
+
+    monkeypatch.setattr(KafkaTopic, "_send", send)
+    monkeypatch.setattr("streakline.sources.topics._MESSAGES_PER_STRETCH", 2)
+    messages = frame(spark, list(enumerate("abcde"))[::-1], "place bigint, payload string")
+    receipt = KafkaTopic(spark, "a:9092", "trips").publish(messages, BatchId.unique(), "place")
+    assert stretches == [["a", "b"], ["c", "d"], ["e"]] and receipt.messages == 5
+
+
 def test_only_jobs_that_need_an_order_refuse_several_kafka_partitions(spark):
     records = spark.range(2).selectExpr(
         "int(id) AS `partition`", "7L AS `offset`", "now() AS `timestamp`", "binary('{}') AS value"
