@@ -11,6 +11,9 @@ from tests.awkward import awkward_tables
 from tests.brute_force import stored_messages
 from tests.support import append_messages, as_messages, write_tables
 
+# Tests run many short queries, which the JVM's optimizing compiler only slows down.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
