@@ -36,7 +36,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def work_path(spark: SparkSession, work_dir: str | None, name: str) -> str:
-    """The path ``name`` below ``work_dir``, or a scratch path if the caller keeps no such folder."""
+    """The path ``name`` below ``work_dir``, or a scratch path if there is no such folder."""
     return f"{work_dir}/{name}" if work_dir else scratch_path(spark, name)
 
 

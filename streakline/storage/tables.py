@@ -155,6 +155,9 @@ class VersionedTable:
         stored = (version or self.latest()).partitions
         wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
         paths = [self.folder.child(f"{stored[name]}/part={name}") for name in sorted(wanted)]
+        if not paths:
+            # The limit tells the optimizer that there is nothing to join or unite with.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:

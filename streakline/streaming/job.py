@@ -1,6 +1,7 @@
 """What all streaming jobs share: starting, stopping, reporting, and naming each micro-batch."""
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from streakline.storage.tables import BatchId
 log = logging.getLogger(__name__)
 
 _REPORT_SECONDS = 60
+_POLL_SECONDS = 0.05
 
 _STATE_STORE_DEFAULTS = {
     # RocksDB keeps state off the heap and uploads only each batch's changes.
@@ -67,10 +69,10 @@ class StreamJob(ABC):
         """Process all input that is there and return; with ``every``, go on until stopped."""
         query = self.start(every)
         try:
-            has_ended = False
-            while not has_ended:
-                has_ended = query.awaitTermination(_REPORT_SECONDS)
+            while query.isActive:
+                _wait_for_end(query, _REPORT_SECONDS)
                 _log_progress(query)
+            query.awaitTermination()
         finally:
             query.stop()
 
@@ -101,6 +103,13 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return sum(state.numRowsDroppedByWatermark for state in operators)
 
 
+def _wait_for_end(query: StreamingQuery, seconds: float) -> None:
+    """Wait in Python, because Ctrl-C cannot cleanly interrupt a call that waits in the JVM."""
+    deadline = time.monotonic() + seconds
+    while query.isActive and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+
+
 def _log_progress(query: StreamingQuery) -> None:
     if not log.isEnabledFor(logging.INFO) or (last := query.lastProgress) is None:
         return

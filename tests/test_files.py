@@ -17,10 +17,8 @@ from tests import brute_force
 from tests.support import (
     HEADER,
     assert_matches_sql,
-    assert_same_rows,
     at,
     csv_line,
-    frame,
     rows_of,
     run_sql,
     trip,
