@@ -25,6 +25,7 @@ _PRODUCER_OPTIONS = {
 }
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 _MESSAGES_PER_STRETCH = 2_000_000
+_OFFSETS_PER_PARTITION = 2**48
 _WHOLE_BACKLOG = 2**31 - 1
 
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
@@ -65,6 +66,10 @@ class FolderTopic:
         """The messages as a stream from the earliest offset."""
         return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
 
+    def ordered_stream(self) -> DataFrame:
+        """The ``stream``, for jobs that take ``msg_offset`` as the order of arrival."""
+        return self.stream()
+
     def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
         """Append the ``payload`` of every row exactly once, creating the topic if absent.
 
@@ -149,13 +154,8 @@ class KafkaTopic:
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """Kafka records in the columns of a topic.
-
-        Offsets order messages only within a partition. A job that uses ``msg_offset`` therefore
-        fails on a topic with several; a job that does not is unaffected.
-        """
-        unordered = F.raise_error("this job needs a topic with a single partition")
-        offset = F.when(F.col("partition") == 0, F.col("offset")).otherwise(unordered)
+        """Kafka records in the columns of a topic. Each partition has its own range of offsets."""
+        offset = F.col("partition") * _OFFSETS_PER_PARTITION + F.col("offset")
         return records.select(
             offset.alias("msg_offset"),
             F.col("timestamp").cast("timestamp_ntz").alias("appended_at"),
@@ -170,6 +170,13 @@ class KafkaTopic:
         """The messages as a stream from the earliest offset."""
         return self.as_messages(self.spark.readStream.load(format="kafka", **self.read_options()))
 
+    def ordered_stream(self) -> DataFrame:
+        """The ``stream``, failing at any message of a second partition, which has no order."""
+        offset = F.col("msg_offset")
+        unordered = F.raise_error("this job needs a topic with a single partition")
+        checked = F.when(offset < _OFFSETS_PER_PARTITION, offset).otherwise(unordered)
+        return self.stream().withColumn("msg_offset", checked)
+
     def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
         """Send the ``payload`` of every row, without keys. A repeated ``batch`` is sent again.
 

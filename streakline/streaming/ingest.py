@@ -76,7 +76,7 @@ class DistinctTripsJob(StatefulJob):
         # On a stream, current_timestamp() is the logged time of the batch and so identifies it.
         batch_time = F.current_timestamp()
         first_copies = (
-            decode_trips(self.topic.stream())
+            decode_trips(self.topic.ordered_stream())
             .where(F.isnotnull(DROPOFF))
             .withColumn("batch_time", batch_time)
             .groupBy(*TRIP_COLUMNS)

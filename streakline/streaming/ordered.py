@@ -103,7 +103,7 @@ class OrderedJob(StreamJob):
         """Write the batch's results and return the next state."""
 
     def stream(self) -> DataFrame:
-        return self.topic.stream()
+        return self.topic.ordered_stream()
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         if self.state_table.latest().holds(batch):
@@ -125,7 +125,9 @@ class OrderedJob(StreamJob):
     def save(self, state: State, batch: BatchId) -> None:
         """Store the state's rows, in as few files as suit their size, along with its progress."""
         metadata = {"settings": self._settings, "progress": asdict(state.progress)}
-        self.state_table.replace(state.rows.hint("rebalance"), batch, metadata=metadata)
+        # A retried task must send each row to the same place, and sums of doubles may vary.
+        stable = [name for name, kind in state.rows.dtypes if kind != "double"]
+        self.state_table.replace(state.rows.hint("rebalance", *stable), batch, metadata=metadata)
 
     def _progress_after(self, before: Progress, ranges: Sequence[OffsetRange]) -> Progress:
         first_offset = ranges[0].first_offset

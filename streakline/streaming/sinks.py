@@ -14,6 +14,9 @@ from streakline.schema import DURATION, PAIR, STREAK_BOUNDS, STREAK_FIELDS, STRE
 from streakline.sources.topics import Topic
 from streakline.storage.tables import BatchId, VersionedTable
 
+# Streaks of the lenient job may share a start, but no two of a pair share an end.
+_STREAK_KEY = (*PAIR, "session_end")
+
 
 class Sink(Protocol):
     """Takes the rows of one micro-batch."""
@@ -45,7 +48,11 @@ class TopicSink:
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         writers = max(self.min_writers, rows.rdd.getNumPartitions())
-        self.topic.publish(encode_streaks(rows.repartition(writers)), batch)
+        # Spark's own round robin orders rows by all their bytes. A sum computed again after a lost
+        # executor may differ in its last bit, which would deal some streaks twice and others never.
+        turn = (F.monotonically_increasing_id() % writers).cast("int")
+        in_turn = rows.sortWithinPartitions(*_STREAK_KEY).withColumn("writer", turn)
+        self.topic.publish(encode_streaks(in_turn.repartitionById(writers, "writer")), batch)
 
 
 @dataclass
@@ -68,8 +75,7 @@ class DatabaseSink:
         stored = reader.load(format=self.source, **self.options).where(
             F.col("session_end").between(clock.literal(first_end), clock.literal(last_end))
         )
-        key = [*PAIR, "session_end"]
-        missing = join_null_safe(rows, stored.select(*key), key, "left_anti")
+        missing = join_null_safe(rows, stored.select(*_STREAK_KEY), _STREAK_KEY, "left_anti")
         missing.write.save(format=self.source, mode="append", **self.options)
 
 

@@ -11,11 +11,20 @@ from streakline.models.queries import (
     DEFAULT_CUTOFF,
     pair_rhythm_clusters,
     streak_continuation_model,
+    streaks_with_filled_tips,
     tip_model,
     zone_demand_forecast,
 )
 from streakline.operators.sql import ARCHIVE, GAP, PAIR
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    trip,
+    write_tables,
+)
 
 CASES = f"""WITH {ARCHIVE}, cases AS (
     SELECT {PAIR}, t AS dropoff_time,
@@ -73,6 +82,20 @@ def test_predicted_tips_ignore_the_scored_tips(spark, awkward_dir, tmp_path):
     assert_same_rows(*(tip_model(spark, d).drop("tip_amount") for d in (awkward_dir, other_dir)))
 
 
+def test_missing_tips_are_filled_at_the_rate_of_their_payment_type(spark, tmp_path):
+    def paid(minute, payment_type, fare, tip):
+        return (*trip(at(minute), None, tip=tip), None, payment_type, fare)
+
+    complete = [paid(0, "card", 10.0, 2.0), paid(1, "cash", 10.0, 0.0)]
+    partly = [paid(30, "card", 5.0, 1.0), paid(31, "card", 20.0, None), paid(32, "cash", 9.0, None)]
+    unknown = [paid(60, "voucher", None, math.nan)]
+    data_dir = write_tables(tmp_path, trips=complete + partly + unknown)
+    assert_same_rows(
+        streaks_with_filled_tips(spark, data_dir),
+        [(None, 2, at(30), at(37), 7.0, 2, 1.0, 5.0), (None, 2, at(60), at(65), 5.0, 1, None, 1.0)],
+    )
+
+
 def test_every_later_dropoff_gets_a_probability(spark, data_dir):
     scored = streak_continuation_model(spark, data_dir)
     later = f"{CASES} SELECT * FROM cases WHERE dropoff_time >= '2022-08-25'"

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from streakline.audits.sql import LATE_MESSAGES_SQL
 from streakline.schema import STREAK_SCHEMA
+from streakline.sources.topics import archived_topic
 from streakline.storage.tables import AppendTable
 from streakline.streaming import sql
 from streakline.streaming.alerts import ALERT_SCHEMA, AlertJob
@@ -98,6 +99,25 @@ def test_a_failure_after_a_write_neither_loses_nor_repeats(
     assert bounds(table.read()) == [(None, at(0), at(5), 1), (1, at(30), at(36), 2)]
 
 
+def test_a_batch_survives_the_loss_of_all_that_executors_hold(
+    spark, awkward_dir, table, state_dir, monkeypatch
+):
+    append, environment = table.append, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_shuffles_and_caches_then_append(*args):
+        executor = environment.executorId()
+        environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        append(*args)
+
+    monkeypatch.setattr(table, "append", lose_shuffles_and_caches_then_append)
+    job = StreakJob(archived_topic(spark, awkward_dir), table, state_dir)
+    job.run()
+    assert_matches_sql(table.read(), sql.STREAM_SESSION_STREAKS_SQL, awkward_dir)
+    assert_matches_sql(job.open_streaks(), sql.STREAM_OPEN_STREAKS_SQL, awkward_dir)
+
+
 def test_offsets_that_go_backwards_stop_the_job(topic, table, state_dir):
     job = StreakJob(topic, table, state_dir)
     append_messages(topic, as_messages([trip(at(0))], first_offset=10))

@@ -137,12 +137,16 @@ def test_kafka_is_handed_ordered_messages_in_order(spark, monkeypatch):
     assert stretches == [["a", "b"], ["c", "d"], ["e"]] and receipt.messages == 5
 
 
-def test_only_jobs_that_need_an_order_refuse_several_kafka_partitions(spark):
+def test_only_jobs_that_need_an_order_refuse_several_kafka_partitions(spark, monkeypatch):
     records = spark.range(2).selectExpr(
         "int(id) AS `partition`", "7L AS `offset`", "now() AS `timestamp`", "binary('{}') AS value"
     )
-    messages = KafkaTopic.as_messages(records)
-    assert rows_of(messages.select("payload")) == [("{}",), ("{}",)]
-    assert KafkaTopic.as_messages(records.where("`partition` = 0")).first().msg_offset == 7
+    topic = KafkaTopic(spark, "a:9092", "trips")
+    messages = topic.as_messages(records)
+    assert rows_of(messages.select("msg_offset", "payload")) == [(7, "{}"), (2**48 + 7, "{}")]
+
+    monkeypatch.setattr(topic, "stream", lambda: topic.as_messages(records.limit(1)))
+    assert topic.ordered_stream().first().msg_offset == 7
+    monkeypatch.setattr(topic, "stream", lambda: messages)
     with pytest.raises(Exception, match="single partition"):
-        messages.collect()
+        topic.ordered_stream().collect()
