@@ -18,6 +18,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """A stored table of numbers, marked for broadcast only if a count shows that it is small.
+
+    Spark alone would shuffle the other side of the join before it learns how few the keys are.
+    """
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Share out a scan that would keep most cores idle, before costly parsing starts.
 

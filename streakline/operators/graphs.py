@@ -11,36 +11,51 @@ from pyspark.sql import functions as F
 
 from streakline.functions.columns import sum_or_zero
 from streakline.operators.kernels import circulate_scores, label_components
-from streakline.storage.scratch import materialize
+from streakline.storage.scratch import materialize, scratch_scope
 
 LINKS_PER_BLOCK = 250_000
 
 
-def connected_components(
-    edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK, seed: int = 0
-) -> DataFrame:
-    """``node`` and ``component`` for every node that an edge (``a``, ``b``) links to another.
+def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+    """Each ``node`` that an edge ``a``-``b`` links to another, and the least in its ``component``.
 
-    Links are dealt to blocks by hash, so even a hub's links are spread evenly. Each node is then
+    In every pass the links are dealt to blocks, at least one for each core, and each node is
     contracted into the node with the least hash that any block connects it to. That shrinks every
     graph by a constant factor, so a long chain takes only logarithmically many passes (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). A star whose hub is given
+    as ``b`` takes one.
     """
-    undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = materialize(undirected.where(F.col("a") != F.col("b")).distinct())
-    blocks = links.count() // links_per_block + 1
-    found = links.groupBy(_block_of(blocks, "a", "b")).applyInPandas(
+    with scratch_scope(edges.sparkSession) as keep:
+        links = keep(_between_nodes(edges.select(edges.a.cast("bigint"), edges.b.cast("bigint"))))
+        count, passes = links.count(), []
+        while count or not passes:
+            leaders = keep(_find_leaders(links, count // links_per_block + 1, seed=len(passes)))
+            passes.append(leaders)
+            contracted = _between_nodes(relabel(relabel(links, "a", leaders), "b", leaders))
+            ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+            links = keep(contracted.select(*ends).distinct())
+            count = links.count()
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            labels = relabel(leaders, "component", labels)
+        least = labels.groupBy("component").agg(F.min("node").alias("least"))
+        named = labels.join(least, "component").select("node", F.col("least").alias("component"))
+        return materialize(named)
+
+
+def _between_nodes(links: DataFrame) -> DataFrame:
+    return links.where(F.col("a") != F.col("b"))
+
+
+def _find_leaders(links: DataFrame, shares: int, seed: int) -> DataFrame:
+    """The links to one ``b`` stay together, in ``shares`` parts, so that a hub fills no block."""
+    blocks = shares + links.sparkSession.sparkContext.defaultParallelism
+    share = F.pmod(F.xxhash64("a"), shares)
+    found = links.groupBy(F.pmod(F.xxhash64("b", share), blocks)).applyInPandas(
         lambda block: label_components(block, seed),
         "node bigint, component bigint, priority double",
     )
-    leaders = materialize(
-        found.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
-    )
-    if blocks == 1:
-        return leaders
-    contracted = relabel(relabel(links, "a", leaders), "b", leaders)
-    of_leaders = connected_components(contracted, links_per_block, seed + 1)
-    return relabel(leaders, "component", of_leaders)
+    return found.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

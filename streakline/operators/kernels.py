@@ -12,6 +12,18 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def find_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node below ``nodes``, the least node that the links ``a``-``b`` connect it to."""
+    root = np.arange(nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
 def label_components(links: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Each ``node`` of the links ``a``-``b``, with the ``component`` that these links put it in.
 
@@ -21,14 +33,7 @@ def label_components(links: pd.DataFrame, seed: int) -> pd.DataFrame:
     priority, first_seen, ends = np.unique(
         pd.util.hash_array(ids ^ seed), return_index=True, return_inverse=True
     )
-    nodes, ends = ids[first_seen], ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
+    nodes, root = ids[first_seen], find_roots(ends[::2], ends[1::2], len(priority))
     return pd.DataFrame(
         {"node": nodes, "component": nodes[root], "priority": priority[root].astype(float)}
     )

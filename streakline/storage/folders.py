@@ -1,6 +1,8 @@
 """The few file operations that Spark's writers do not offer, on any Hadoop file system."""
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -82,6 +84,16 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Yield the path of a new sub-folder, and delete that folder when the block ends."""
+        name = unique_name(prefix)
+        self._fs.mkdirs(self._at(name))
+        try:
+            yield self.child(name)
+        finally:
+            self._fs.delete(self._at(name), True)
+
     def stamp_in_order(self, draft: str) -> None:
         """Give a draft's part files rising times, because a file stream reads the oldest first."""
         for name in self.names(f"{draft}/part-*"):

@@ -5,11 +5,15 @@ that one, is deleted when the application ends, so results must be written elsew
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streakline.storage.folders import Folder, unique_name
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _own_folder_by_root: dict[str, str] = {}
 
 
@@ -27,12 +31,16 @@ def scratch_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, in this process's own scratch folder."""
+def _own_folder(spark: SparkSession) -> str:
     root = scratch_root(spark)
     if root not in _own_folder_by_root:
         _own_folder_by_root[root] = Folder(spark, root).make_temporary("streakline")
-    return f"{_own_folder_by_root[root]}/{unique_name(purpose)}"
+    return _own_folder_by_root[root]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet, in this process's own scratch folder."""
+    return f"{_own_folder(spark)}/{unique_name(purpose)}"
 
 
 def work_path(spark: SparkSession, work_dir: str | None, name: str) -> str:
@@ -53,3 +61,10 @@ def materialize(rows: DataFrame, **write_options: int | str) -> DataFrame:
     its size, so a join broadcasts it only if it really is small.
     """
     return store(rows, scratch_path(rows.sparkSession, "step"), **write_options)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like ``materialize`` whose tables are deleted when the block ends."""
+    with Folder(spark, _own_folder(spark)).temporary("steps") as folder:
+        yield lambda rows: store(rows, f"{folder}/{unique_name('step')}")
