@@ -1,6 +1,6 @@
 """Arrow batches as flat NumPy arrays, so that tasks work on many documents at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -8,6 +8,8 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _BYTES_PER_ROW = 256
 
@@ -125,3 +127,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], megabytes: int = 1) -> Iterat
         starts = np.flatnonzero(np.diff(slice_no, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def from_text(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, **more: Column) -> Column:
+    """A column of type ``kind``, computed from ``text_slices`` of the column ``text`` and ``more``."""
+    names = ["text", *more]
+
+    def sliced(*columns: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch(list(columns), names)])
+        return pa.concat_arrays([*map(compute, slices)])
+
+    return F.arrow_udf(sliced, kind)("text", *more.values())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakline.functions.columns import sum_or_zero
-from streakline.llm.arrays import Ragged, text_slices
+from streakline.llm.arrays import Ragged, from_text
 from streakline.llm.structure import byte_shares, count_words
 from streakline.operators.frames import join_null_safe
 from streakline.storage.scratch import Keep, materialize, scratch_scope
@@ -57,7 +57,7 @@ def measure_documents(docs: DataFrame, quality: Column | None = None, seed: int
     rows = docs.select(
         F.struct("*").alias("document"),
         "source",
-        F.arrow_udf(_measure_texts, "size long, prose double")("text").alias("measures"),
+        from_text(_measure_texts, "size long, prose double").alias("measures"),
         F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text"))).alias("draw"),
         F.lit(quality).cast("double").alias("given"),
     )
@@ -90,14 +90,11 @@ def plan_mix(measured: DataFrame, weights: DataFrame, volume: float, max_epochs:
         return Mix(materialize(planned.select("source", "source_size", "target", "epochs", "last_key")))
 
 
-def _measure_texts(texts: pa.Array) -> pa.Array:
-    measured = []
-    for batch in text_slices([pa.record_batch({"text": texts})]):
-        text_bytes = Ragged.of_bytes(batch["text"])
-        shares = byte_shares(text_bytes)
-        prose = 1 - sum(shares[kind] for kind in ("upper", "digit", "exclamation", "symbol"))
-        measured.append(pa.record_batch({"size": count_words(text_bytes), "prose": prose}))
-    return pa.concat_batches(measured).to_struct_array()
+def _measure_texts(batch: pa.RecordBatch) -> pa.StructArray:
+    text_bytes = Ragged.of_bytes(batch["text"])
+    shares = byte_shares(text_bytes)
+    prose = 1 - sum(shares[kind] for kind in ("upper", "digit", "exclamation", "symbol"))
+    return pa.record_batch({"size": count_words(text_bytes), "prose": prose}).to_struct_array()
 
 
 def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:

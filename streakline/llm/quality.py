@@ -5,15 +5,15 @@ in a long text and junk in a short one. It is fitted on a bounded sample of labe
 then scores every document where it lies, without a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streakline.llm.arrays import Ragged, SparseRows, text_slices
+from streakline.llm.arrays import Ragged, SparseRows, from_text
 from streakline.llm.factorization import FactorizationMachine
 from streakline.llm.labels import collect_examples, labelled_sample
 from streakline.llm.structure import structure_statistics
@@ -49,34 +49,30 @@ def fit_quality_model(
     The features of at most ``max_examples`` documents are collected. Without any label, every
     document gets a score near 0.9.
     """
-    sample = labelled_sample(_inputs(docs, metadata), labels, label, max_examples)
+    inputs = docs.select("doc_id", "text", _hashes_of(metadata).alias("metadata"))
+    sample = labelled_sample(inputs, labels, label, max_examples)
     rows, is_good = collect_examples(sample, _features)
     n_features = _WORD_FEATURES + _METADATA_FEATURES + _STATISTIC_FEATURES
     machine = FactorizationMachine.fit(rows, is_good, n_features, rank, _GOOD_WITHOUT_LABELS)
     return QualityModel(machine, tuple(metadata))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the chance from 0 to 1 that the whole ``text`` is good.
+def quality_score(model: QualityModel) -> Column:
+    """The chance, from 0 to 1, that the whole ``text`` of a row is good.
 
-    Every row gets one result row, also a repeated row or one without an id. A null text scores as
-    the empty one does.
+    It depends on nothing but that row, so copies score alike. A null text scores as the empty one.
     """
     machine = model.machine
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            scores = machine.probabilities(_features(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
-
-    return _inputs(docs, model.metadata).mapInArrow(score, "doc_id long, score double")
+    return from_text(
+        lambda batch: pa.array(machine.probabilities(_features(batch))),
+        "double",
+        metadata=_hashes_of(model.metadata),
+    )
 
 
-def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+def _hashes_of(metadata: Sequence[str]) -> Column:
     hashes = [F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata]
-    return docs.select(
-        F.col("doc_id").cast("long"), "text", F.array(*hashes).cast("array<long>").alias("metadata")
-    )
+    return F.array(*hashes).cast("array<long>")
 
 
 def _features(batch: pa.RecordBatch) -> SparseRows:

@@ -4,27 +4,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.llm import recipe
+from streakline.llm.embedding_dedup import find_similar_vectors
 from streakline.llm.mixing import measure_documents
-from streakline.llm.quality import score_quality
+from streakline.llm.neighbours import nearest_neighbours
+from streakline.llm.quality import quality_score
 from streakline.llm.tables import load_corpus
+from streakline.llm.text_dedup import Similarity, find_near_duplicates
 from streakline.llm.token_counts import count_section_tokens
 from streakline.llm.tokenizer import load_encoder
-from streakline.llm.toxicity import score_toxicity
+from streakline.llm.toxicity import toxicity
+from streakline.llm.url_filter import apply_listed_rules, judge_urls, mine_url_rules
 from streakline.storage.scratch import materialize
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, whether it passes, and whether its label was held out."""
-    model = recipe.quality_model(spark, data_dir)
-    scores = score_quality(load_corpus(spark, data_dir, "documents"), model)
-    return _with_verdicts(scores, recipe.quality_hold_out(), recipe.GOOD_FROM)
+    score = quality_score(recipe.quality_model(spark, data_dir))
+    docs = load_corpus(spark, data_dir, "documents")
+    return _with_verdicts(docs, score, recipe.GOOD_FROM, recipe.quality_hold_out())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, whether it is toxic, and whether its label was held out."""
-    lexicon = recipe.toxicity_lexicon(spark, data_dir)
-    scores = score_toxicity(load_corpus(spark, data_dir, "documents"), lexicon)
-    return _with_verdicts(scores, recipe.toxicity_hold_out(), recipe.TOXIC_FROM)
+    score = toxicity(recipe.toxicity_lexicon(spark, data_dir))["score"]
+    docs = load_corpus(spark, data_dir, "documents")
+    return _with_verdicts(docs, score, recipe.TOXIC_FROM, recipe.toxicity_hold_out())
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the listed rules, or else by mined ones.
+
+    The mined rules learn from every page that has a label. That is the verdict of a listed rule or,
+    failing that, the label of the document whose id is the first number in the URL's path.
+    """
+    pages, listed = load_corpus(spark, data_dir, "pages"), recipe.listed_url_rules(spark)
+    shown = F.regexp_extract("path", r"\d+", 0).try_cast("long").alias("doc_id")
+    ruled = apply_listed_rules(pages, listed).select("url", "verdict", shown)
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1).alias("is_bad")
+    labels = load_corpus(spark, data_dir, "labels").select("doc_id", is_bad)
+    unwanted = F.coalesce(F.col("verdict") == "block", "is_bad")
+    labelled = ruled.join(labels, "doc_id", "left").withColumn("unwanted", unwanted)
+    return judge_urls(pages, listed, mine_url_rules(labelled))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by two-word shingles and a similarity of 0.8."""
+    return find_near_duplicates(load_corpus(spark, data_dir, "documents"), Similarity(width=2))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.98."""
+    return find_similar_vectors(load_corpus(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
+    vectors = load_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
 def line_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -47,6 +83,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", taken)
 
 
-def _with_verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+def _with_verdicts(docs: DataFrame, score: Column, threshold: float, held_out: Column) -> DataFrame:
+    scores = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

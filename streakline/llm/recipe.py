@@ -18,6 +18,14 @@ SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = [3, 1, 2]
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
+# Host, path and verdict of each listed rule.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def quality_hold_out() -> Column:
@@ -42,6 +50,12 @@ def toxicity_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return fit_lexicon(load_corpus(spark, data_dir, "documents"), labels)
 
 
+def listed_url_rules(spark: SparkSession) -> DataFrame:
+    """``URL_RULES`` as a table, made of literals so that reading it needs no Python worker."""
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    return spark.range(1).select(F.inline(rules)).toDF("host", "path", "verdict")
+
+
 def training_mix(measured: DataFrame) -> Mix:
     """The mix in which the sources, by name and with null last, take ``SOURCE_WEIGHTS`` in turn."""
     order = [F.col("source").asc_nulls_last()]

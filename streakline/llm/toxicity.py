@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streakline.llm.arrays import Ragged, SparseRows, sigmoid, text_slices
+from streakline.llm.arrays import Ragged, SparseRows, from_text, sigmoid, text_slices
 from streakline.llm.labels import collect_examples, labelled_sample
 from streakline.llm.lexicon import TermMatcher, folded_words, spelling_key
 from streakline.storage.scratch import scratch_scope
@@ -49,24 +49,21 @@ class Lexicon:
 ENGLISH_LEXICON = Lexicon(dict.fromkeys(_INSULTS, 4.0), _HARMLESS)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_LEXICON) -> DataFrame:
-    """``doc_id``, the ``score`` from 0 to 1 of its whole ``text``, and the ``terms`` found in it.
+def toxicity(lexicon: Lexicon = ENGLISH_LEXICON) -> Column:
+    """A struct of the ``score``, from 0 to 1, of a row's whole ``text`` and the ``terms`` in it.
 
-    Every row gets one result row, also a repeated row or one without an id. A null or empty text
-    scores like any other without hits. Nothing is shuffled.
+    It depends on nothing but that text. A null or empty one scores like any other without hits.
     """
+    terms, weights = [*lexicon.weights], np.array([*lexicon.weights.values()], float)
+    matcher, names = TermMatcher(terms, lexicon.exceptions), pa.array(terms, pa.string())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, weights = [*lexicon.weights], np.array([*lexicon.weights.values()], float)
-        matcher, names = TermMatcher(terms, lexicon.exceptions), pa.array(terms, pa.string())
-        for batch in text_slices(batches):
-            found, values = _hits(matcher, batch["text"])
-            scores = sigmoid(lexicon.bias + found.reduce(weights[found.values] * values))
-            listed = Ragged(names.take(found.values), found.offsets).to_lists()
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "terms": listed})
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(score, "doc_id long, score double, terms array<string>")
+    def score(batch: pa.RecordBatch) -> pa.StructArray:
+        found, values = _hits(matcher, batch["text"])
+        scores = sigmoid(lexicon.bias + found.reduce(weights[found.values] * values))
+        listed = Ragged(names.take(found.values), found.offsets).to_lists()
+        return pa.record_batch({"score": scores, "terms": listed}).to_struct_array()
+
+    return from_text(score, "score double, terms array<string>")
 
 
 def fit_lexicon(
