@@ -19,12 +19,12 @@ from streakline.llm.labels import collect_examples, labelled_sample
 from streakline.llm.lexicon import TermMatcher, folded_words, spelling_key
 from streakline.storage.scratch import scratch_scope
 
-# Common English insults, and harmless phrases that contain one.
+# Common English insults, slights that also have innocent uses, and harmless phrases with either.
 _INSULTS = (
-    *("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fuck you"),
-    *("idiot", "idiots", "imbecile", "kill yourself", "loser", "losers", "moron", "morons"),
-    *("pathetic", "piece of shit", "scum", "scumbag", "shut up", "stupid", "trash", "worthless"),
+    *("asshole", "bastard", "bitch", "cretin", "dumbass", "fuck you", "idiot", "idiots"),
+    *("imbecile", "kill yourself", "moron", "morons", "piece of shit", "scum", "scumbag"),
 )
+_SLIGHTS = ("clown", "disgusting", "loser", "pathetic", "shut up", "stupid", "trash", "worthless")
 _HARMLESS = (
     *("bastard sword", "circus clown", "clown fish", "idiot proof", "idiot-proof", "pond scum"),
     *("pathetic fallacy", "soap scum", "take out the trash", "trash bag", "trash bin", "trash can"),
@@ -35,6 +35,8 @@ _USUAL_WORDS = 250
 # Every text counts as longer by this many words, so that a few words do not weigh without bound.
 _PADDING_WORDS = 50
 _LONGEST_LEARNED_TERM = 40
+# A learned term that earns the first weight by itself is expected to deserve the second.
+_EARNED_WEIGHT, _EXPECTED_WEIGHT = 0.1, 4.0
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Lexicon:
     bias: float = -4.0
 
 
-ENGLISH_LEXICON = Lexicon(dict.fromkeys(_INSULTS, 4.0), _HARMLESS)
+ENGLISH_LEXICON = Lexicon(dict.fromkeys(_INSULTS, 6.0) | dict.fromkeys(_SLIGHTS, 5.0), _HARMLESS)
 
 
 def toxicity(lexicon: Lexicon = ENGLISH_LEXICON) -> Column:
@@ -79,32 +81,38 @@ def fit_lexicon(
     At most ``max_examples`` labelled documents are used, and copies of a text count once. Words
     that lean clearly to the toxic ones become candidates, the ``max_terms`` clearest at most. All
     weights are then fitted together, so a harmless word that merely stands beside insults gets
-    none. Without labels the result is ``start``.
+    none. Insults stand beside each other too, which leaves each too light for a text that has few.
+    A second fit therefore starts the words that earned a weight as high as their evidence allows.
+    Without labels the result is ``start``.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, label, max_examples)
     with scratch_scope(docs.sparkSession) as keep:
         examples = keep(sample)
-        terms = [*_telling_words(examples, max_terms), *start.weights]
-        terms = [*{spelling_key(term): term for term in terms}.values()]
+        evidence = _telling_words(examples, max_terms)
+        terms = [*{spelling_key(term): term for term in [*evidence, *start.weights]}.values()]
         matcher = TermMatcher(terms, start.exceptions)
         hits, is_toxic = collect_examples(examples, lambda batch: _hits(matcher, batch["text"]))
     prior = np.array([start.weights.get(term, 0.0) for term in terms])
+    has_earned = _fit_weights(hits, is_toxic, prior, start.bias)[0] > _EARNED_WEIGHT
+    log_odds = np.array([evidence.get(term, 0.0) for term in terms]) - np.log1p(len(is_toxic))
+    prior = np.where(prior > 0, prior, has_earned * sigmoid(log_odds) * _EXPECTED_WEIGHT)
     weights, bias = _fit_weights(hits, is_toxic, prior, start.bias)
-    kept = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
+    kept = {terms[number]: float(weights[number]) for number in np.flatnonzero(weights)}
     return replace(start, weights=kept, bias=bias)
 
 
 def _hits(matcher: TermMatcher, texts: pa.Array) -> SparseRows:
     """The terms in each text, and their counts as normalised by its length."""
     counted, words = zip(*(matcher.count(text or "") for text in texts.to_pylist()), strict=True)
-    terms, counts = np.array([item for hits in counted for item in hits.items()], int).reshape(-1, 2).T
+    entries = [entry for hits in counted for entry in hits.items()]
+    terms, counts = np.array(entries, int).reshape(-1, 2).T
     found = Ragged.of_lengths(terms, [*map(len, counted)])
     scale = np.sqrt((_USUAL_WORDS + _PADDING_WORDS) / (np.array(words) + _PADDING_WORDS))
     return SparseRows(found, counts * scale[found.rows])
 
 
-def _telling_words(examples: DataFrame, most: int) -> list[str]:
-    """Words that occur in two or more toxic documents and in few others, the clearest first."""
+def _telling_words(examples: DataFrame, most: int) -> dict[str, float]:
+    """Words in two or more toxic documents and few others, each with its log likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, megabytes=4):
@@ -124,7 +132,7 @@ def _telling_words(examples: DataFrame, most: int) -> list[str]:
         .where(F.length("word") <= _LONGEST_LEARNED_TERM)
     )
     surprise = _surprise(toxic, total * share) + _surprise(total - toxic, total * (1 - share))
-    return [row.word for row in telling.orderBy(surprise.desc(), "word").take(most)]
+    return dict(telling.orderBy(surprise.desc(), "word").select("word", surprise).take(most))
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
@@ -142,8 +150,8 @@ def _fit_weights(
 ) -> tuple[np.ndarray, float]:
     """Logistic regression with weights of at least 0, by accelerated projected gradient descent.
 
-    Weights are drawn to their ``prior`` with some ``stiffness``. A new term also has a ``cost``
-    for each unit of weight, which keeps those at 0 that explain nothing by themselves.
+    Weights are drawn to their ``prior`` with some ``stiffness``. Where that is below 1, each
+    unit of weight also has a ``cost``, which keeps terms at 0 that explain nothing by themselves.
     """
     found, values = hits
     rows, weights, bias = found.rows, prior, prior_bias
@@ -153,7 +161,7 @@ def _fit_weights(
     for step in range(steps):
         errors = sigmoid(bias_ahead + found.reduce(ahead[found.values] * values)) - labels
         slope = np.bincount(found.values, errors[rows] * values, len(prior))
-        slope = slope + stiffness * (ahead - prior) + cost * (prior == 0)
+        slope = slope + stiffness * (ahead - prior) + cost * (prior < 1)
         moved = np.maximum(ahead - slope / (bound + stiffness), 0)
         bias_moved = bias_ahead - (errors.sum() + bias_ahead - prior_bias) / (bias_bound + 1)
         momentum = step / (step + 3)
