@@ -130,7 +130,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], megabytes: int = 1) -> Iterat
 
 
 def from_text(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, **more: Column) -> Column:
-    """A column of type ``kind``, computed from ``text_slices`` of the column ``text`` and ``more``."""
+    """A column of type ``kind``, computed from slices of the column ``text`` and any ``more``."""
     names = ["text", *more]
 
     def sliced(*columns: pa.Array) -> pa.Array:

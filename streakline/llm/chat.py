@@ -45,7 +45,8 @@ def as_events(messages: DataFrame) -> DataFrame:
 
     Every row is a message of its own, even if it repeats another.
     """
-    event = {"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("message")}
+    message_id = F.monotonically_increasing_id()
+    event = {"message_id": message_id, "seq": F.lit(0), "kind": F.lit("message")}
     return messages.select("conv_id", "turn", "role", "text").withColumns(event)
 
 
@@ -58,8 +59,9 @@ def fold_events(events: DataFrame, section_turns: int = 1024) -> DataFrame:
     """
     is_delta = F.col("kind").eqNullSafe("delta")
     in_order = Window.partitionBy(*_MESSAGE).orderBy("seq", is_delta, "kind", "text", "role")
+    section = F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns))
     log = (
-        events.withColumn("section", F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns)))
+        events.withColumn("section", section)
         .select(*_MESSAGE, "seq", "kind", "role", "text")
         .repartition(*_SECTION)
         .distinct()
@@ -96,13 +98,14 @@ def render_messages(
     without a turn come last, and those of one turn go by role and text. The ``loss_spans`` give the
     ``start`` and ``end``, in code points of the row's text, of each text of the ``trained_role``.
     """
-    opening = [F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start)]
-    body = template.escape(F.col("text"))
-    turns = messages.withColumns({"opening": F.concat(*opening), "body": body}).withColumn(
-        "formatted", F.concat("opening", "body", F.lit(template.turn_end))
-    )
+    role, body = template.escape(F.col("role")), template.escape(F.col("text"))
+    opening = F.concat(F.lit(template.turn_start), role, F.lit(template.text_start))
     so_far = rows_so_far(Window.partitionBy(*_SECTION).orderBy("turn", "role", "text"))
-    placed = turns.withColumn("at", F.sum(F.length("formatted")).over(so_far) - F.length("formatted"))
+    placed = (
+        messages.withColumns({"opening": opening, "body": body})
+        .withColumn("formatted", F.concat("opening", "body", F.lit(template.turn_end)))
+        .withColumn("at", F.sum(F.length("formatted")).over(so_far) - F.length("formatted"))
+    )
 
     start = F.col("at") + F.length("opening")
     span = F.struct(start.alias("start"), (start + F.length("body")).alias("end"))
@@ -111,9 +114,7 @@ def render_messages(
         F.sort_array(F.collect_list(F.struct("at", "formatted"))).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("spans"),
     )
-    loss_spans = F.transform(
-        "spans", lambda s: F.struct(*((s[end] - F.col("origin")).alias(end) for end in ("start", "end")))
-    )
+    loss_spans = F.expr("transform(spans, s -> (s.start - origin AS start, s.end - origin AS end))")
     text = F.array_join("turns.formatted", "")
     return parts.select(*_SECTION, "part", text.alias("text"), loss_spans.alias("loss_spans"))
 
@@ -123,7 +124,9 @@ def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplat
     return render_messages(fold_events(events), template)
 
 
-def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Read formatted conversations back, so that they can be checked against their source.
 
     Returns per ``conv_id``: ``n_turns``; ``turns_sha256``, of each turn's role and text with a line

@@ -45,5 +45,5 @@ class ChatTemplate:
 
     @property
     def _openers(self) -> str:
-        """A pattern, for Java and Python, of the first character of a control string or its escape."""
+        """Matches, in Java and Python, the first character of a control string or its escape."""
         return "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)

@@ -59,7 +59,7 @@ def find_similar_vectors(
 
 
 def _with_cuts(vectors: DataFrame, cell_vectors: int, keep: Keep) -> DataFrame:
-    """Add how many ``cuts`` leave about ``cell_vectors`` of a vector's group at home in each cell."""
+    """Add how many ``cuts`` leave about ``cell_vectors`` of a vector's group in each cell."""
     cuts = F.greatest(F.ceil(F.log2(F.count("*") / cell_vectors)), F.lit(_LEAST_CUTS))
     grids = keep(vectors.groupBy("group", "dimensions").agg(cuts.alias("cuts")))
     return vectors.join(grids, ["group", "dimensions"])
@@ -74,7 +74,8 @@ def _visits(vectors: DataFrame, spaces: Subspaces) -> DataFrame:
             for number, block in enumerate(spaces.split(embeddings)):
                 row, cell, is_home = block.cells(cuts)
                 added = {"block": np.full(len(row), number), "cell": cell, "is_host": is_home}
-                yield pa.record_batch(dict(zip(alike.schema.names, alike.take(row).columns)) | added)
+                columns = dict(zip(alike.schema.names, alike.take(row).columns, strict=True))
+                yield pa.record_batch(columns | added)
 
     schema = f"{vectors.schema.toDDL()}, block long, cell long, is_host boolean"
     return vectors.mapInArrow(visit, schema)
@@ -111,7 +112,7 @@ def _link(members: pa.Table, spaces: Subspaces) -> pa.Table:
 
 
 def _summarize(rows: DataFrame, copied: DataFrame, found: DataFrame) -> DataFrame:
-    """Give every vector the links of the first among its exact copies, and links to those copies."""
+    """Give every vector the links of the first of its exact copies, and links to those copies."""
     firsts = copied.select("group", "embedding", "copies", F.col("id").alias("a"))
     members = rows.join(firsts, ["group", "embedding"], "left").select(
         "id", "copies", F.coalesce("a", "id").alias("a")

@@ -33,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
 def collect_examples(
     sample: DataFrame, featurize: Callable[[pa.RecordBatch], SparseRows]
 ) -> tuple[SparseRows, np.ndarray]:
-    """The features, computed in tasks, and the labels of a ``labelled_sample``, in a fixed order."""
+    """The features, computed in tasks, and labels of a ``labelled_sample``, in a fixed order."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

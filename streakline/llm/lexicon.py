@@ -62,7 +62,7 @@ def _substituted(text: str, *tables: bytes) -> str:
 
 
 def folded_words(text: str) -> set[str]:
-    """The distinct words of a text, with homoglyphs and digits read as letters. Numbers are none."""
+    """A text's distinct words, with homoglyphs and digits read as letters. Numbers are no words."""
     words = filter(_LETTER.search, set(_WORD.findall(_unmasked(text))))
     return set(_substituted(" ".join(words), _DIGITS).split())
 
@@ -91,8 +91,8 @@ class TermMatcher:
         plain = _unmasked(text)
         found = sorted(self._matches(plain))
         excused_to = accumulate((0 if is_term else end for _, is_term, end, _ in found), max)
-        hits = Counter(term for (_, _, end, term), excused in zip(found, excused_to) if end > excused)
-        return hits, plain.count(" ") + bool(plain)
+        hits = (term for (_, _, end, term), excused in zip(found, excused_to) if end > excused)
+        return Counter(hits), plain.count(" ") + bool(plain)
 
     def _matches(self, plain: str) -> Iterator[tuple[int, bool, int, int | None]]:
         """Start, whether it is a term, end and term number of each match.

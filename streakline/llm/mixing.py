@@ -87,7 +87,7 @@ def plan_mix(measured: DataFrame, weights: DataFrame, volume: float, max_epochs:
         missing = F.col("target") - epochs * F.col("source_size")
         sources = targets.withColumns({"epochs": epochs, "missing": missing})
         planned = join_null_safe(sources, _last_keys(measured, sources, keep), _SOURCE, "left")
-        return Mix(materialize(planned.select("source", "source_size", "target", "epochs", "last_key")))
+        return Mix(materialize(planned.drop("documents", "weight", "missing")))
 
 
 def _measure_texts(batch: pa.RecordBatch) -> pa.StructArray:

@@ -72,7 +72,8 @@ class CollisionIndex:
             if last_distance <= radius:
                 break
             shortfall = self._threshold / max(np.partition(collisions, -k)[-k], 1)
-            radius = min(last_distance, radius * np.clip(shortfall, _LEAST_GROWTH, _GREATEST_GROWTH))
+            growth = np.clip(shortfall, _LEAST_GROWTH, _GREATEST_GROWTH)
+            radius = min(last_distance, radius * growth)
         verified = np.flatnonzero(np.isfinite(distances))
         nearest = verified[np.lexsort((self._ids[verified], distances[verified]))[:k]]
         return self._ids[nearest], distances[nearest]
@@ -104,7 +105,8 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
             return _FOUND.empty_table()
-        index = CollisionIndex(np.asarray(shard["id"]), as_matrix(shard["embedding"]), lines, miss_rate)
+        members = np.asarray(shard["id"]), as_matrix(shard["embedding"])
+        index = CollisionIndex(*members, lines, miss_rate)
         query_ids = np.asarray(block["id"])
         asked = zip(query_ids, as_matrix(block["embedding"]), strict=True)
         ids, distances = zip(*(index.search(id_, query, k) for id_, query in asked), strict=True)
@@ -113,12 +115,14 @@ def nearest_neighbours(
 
     spark = vectors.sparkSession
     with scratch_scope(spark) as keep:
-        indexed, asking = (keep(one_row_per_id(rows).where(is_usable())) for rows in (vectors, queries))
-        shards = max(math.ceil(indexed.count() / shard_vectors), spark.sparkContext.defaultParallelism)
+        indexed = keep(one_row_per_id(vectors).where(is_usable()))
+        asking = keep(one_row_per_id(queries).where(is_usable()))
+        cores = spark.sparkContext.defaultParallelism
+        shards = max(math.ceil(indexed.count() / shard_vectors), cores)
         blocks = max(math.ceil(asking.count() / block_queries), 1)
-        by_shard = indexed.select("*", _one_of(shards).alias("shard"), _each_of(blocks).alias("block"))
-        by_block = asking.select("*", _each_of(shards).alias("shard"), _one_of(blocks).alias("block"))
-        found = _by_task(by_shard, shards * blocks).cogroup(_by_task(by_block, shards * blocks))
+        indexed = indexed.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
+        asking = asking.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
+        found = _by_task(indexed, shards * blocks).cogroup(_by_task(asking, shards * blocks))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return materialize(
             found.applyInArrow(search, "query_id long, vec_id long, score double")

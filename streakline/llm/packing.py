@@ -27,7 +27,7 @@ _SEQUENCE_BITS_PER_TASK = 32
 
 
 class OpenBins:
-    """At most ``limit`` open bins. Bit ``n`` of a bitset tells whether one has ``n`` free places."""
+    """At most ``limit`` open bins. Bit ``n`` of a bitset tells if one has ``n`` free places."""
 
     def __init__(self, capacity: int, limit: int):
         self._capacity, self._limit = capacity, limit
@@ -93,7 +93,8 @@ def pack_documents(
         for batch in text_slices(batches, megabytes=4):
             pieces = _cut(batch["doc_id"], encoder.encode(batch["text"]), capacity, end_id)
             number, offset = _place(bins, pieces["length"], lookahead)
-            yield pa.record_batch(pieces | {"sequence_id": first_sequence + number, "offset": offset})
+            places = {"sequence_id": first_sequence + number, "offset": offset}
+            yield pa.record_batch(pieces | places)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     tasks = max(texts.count() // _LEAST_DOCUMENTS_PER_TASK, 1)
@@ -104,12 +105,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -63,8 +63,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
-def line_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """The tokens of every line of every document, as they fall when the document is encoded whole."""
+def line_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """The tokens of every line of every document, as they fall when it is encoded whole."""
     return count_section_tokens(load_corpus(spark, data_dir, "documents"), load_encoder(tokenizer))
 
 
@@ -75,7 +77,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the training mix takes of each document, beside its source's size and target."""
+    """The words that the training mix takes of each document, with its source's size and target."""
     measured = measure_documents(load_corpus(spark, data_dir, "documents"))
     stored = materialize(measured.select("document.doc_id", "source", "size", "key"))
     taken = (F.col("size") * F.col("copies")).alias("taken")

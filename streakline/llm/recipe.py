@@ -39,7 +39,7 @@ def toxicity_hold_out() -> Column:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality model of a data folder. It reads only texts, so it favours no language or source."""
+    """A data folder's quality model. It gets no metadata, so as to favour no language or source."""
     labels = load_corpus(spark, data_dir, "labels").where(~quality_hold_out())
     return fit_quality_model(load_corpus(spark, data_dir, "documents"), labels)
 

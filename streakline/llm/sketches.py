@@ -34,7 +34,7 @@ class Banding:
 
     @cached_property
     def _probes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bin that each bin probes at each attempt, and the attempts at which each is probed."""
+        """The bin that each bin probes at each attempt, and the attempts at which each is hit."""
         bins = np.arange(self.bands * self.rows)
         others = np.random.default_rng(0).permuted(np.tile(bins[1:], (len(bins), 1)), axis=1)
         probed = (np.insert(others, 0, 0, axis=1) + bins[:, None]) % len(bins)

@@ -55,7 +55,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Subspaces:
-    """Splits vectors into blocks of about ``block_size`` coordinates, for a cosine ``threshold``."""
+    """Splits vectors into blocks of about ``block_size``, budgeted for a cosine ``threshold``."""
 
     block_size: int
     threshold: float

@@ -49,7 +49,11 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("the width must be at least 1, and the threshold above 0 and up to 1")
+
+    def banding(self) -> Banding:
+        """The bands that find such links."""
+        return Banding.for_threshold(self.threshold, self.rows_per_band, self.miss_rate)
 
 
 def find_near_duplicates(
@@ -79,7 +83,7 @@ def find_near_duplicates(
         spokes = keep(_spokes(members))
         by_stars = connected_components(confirm(_stars(spokes)))
         links = confirm(_unsettled(spokes, by_stars, keep)).union(by_stars).union(_copies(linkable))
-        own = sketches.select(F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id"))
+        own = sketches.select("id", "n_shingles", "id").toDF("doc_id", "n_shingles", "component_id")
         grouped = relabel(own, "component_id", connected_components(links))
         return materialize(grouped.withColumn("kept", F.equal_null("doc_id", "component_id")))
 
@@ -98,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    banding = Banding.for_threshold(similarity.threshold, similarity.rows_per_band, similarity.miss_rate)
+    banding = similarity.banding()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -117,14 +121,16 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _one_of_each_set(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("digest").agg(
-        F.min("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.first("buckets").alias("buckets")
+        F.min("id").alias("id"),
+        F.max("n_bytes").alias("n_bytes"),
+        F.first("buckets").alias("buckets"),
     )
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Links from each document to the first that has the same set."""
-    firsts = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    return sketches.join(firsts.where(F.col("copies") > 1), "digest").select("id", "first")
+    sets = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    return sketches.join(sets.where(F.col("copies") > 1), "digest").select("id", "first")
 
 
 def _shared_buckets(sketches: DataFrame, keep: Keep) -> DataFrame:
@@ -150,7 +156,8 @@ def _stars(spokes: DataFrame) -> DataFrame:
     """For each centre, a bucket in which it is the only host and all its partners are guests."""
     guest = F.struct("id", "n_bytes", F.lit(False).alias("is_host"))
     host = F.struct("centre.id", "centre.n_bytes", F.lit(True).alias("is_host"))
-    return spokes.select(F.col("centre.id").alias("bucket"), F.inline(F.array(guest, host))).distinct()
+    ends = spokes.select(F.col("centre.id").alias("bucket"), F.inline(F.array(guest, host)))
+    return ends.distinct()
 
 
 def _unsettled(spokes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:

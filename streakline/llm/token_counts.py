@@ -116,7 +116,8 @@ def _allocate(
     elif rule == "majority":
         touched = last - first[crossing] + 1
         token, option = np.repeat(crossing, touched), ranges(first[crossing], touched)
-        overlap = np.minimum(ends[token], bounds[option + 1]) - np.maximum(starts[token], bounds[option])
+        low, high = bounds[option], bounds[option + 1]
+        overlap = np.minimum(ends[token], high) - np.maximum(starts[token], low)
         best_first = np.lexsort((-overlap, token))
         part[crossing] = option[best_first[np.cumsum(touched) - touched]]
     return part, crossing

@@ -74,7 +74,9 @@ class ByteLevelEncoder:
         # The pattern by which byte-level tokenizers split a text before merging.
         pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
         special = self.special_ids | {_BETWEEN_WORDS: len(self._token_sizes)}
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ids, special_tokens=special)
+        return tiktoken.Encoding(
+            "words", pat_str=pattern, mergeable_ranks=self.ids, special_tokens=special
+        )
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text; null is empty."""
@@ -82,7 +84,8 @@ class ByteLevelEncoder:
         words = Ragged(text_bytes.values, _word_offsets(text_bytes))
         coded = words.to_binary().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids = self._merger.encode_to_numpy(_BETWEEN_WORDS.join([*distinct, ""]), allowed_special="all")
+        listed = _BETWEEN_WORDS.join([*distinct, ""])
+        ids = self._merger.encode_to_numpy(listed, allowed_special="all")
         is_token = ids < len(self._token_sizes)
         of_distinct = Ragged(ids, np.append(0, np.flatnonzero(~is_token) + 1)).where(is_token)
         of_words = of_distinct.take(np.asarray(coded.indices))
@@ -125,7 +128,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
     return (
         (splitter.get("type"), settings["model"]["type"]) == ("ByteLevel", "BPE")
         and splitter["use_regex"]
-        and not (splitter["add_prefix_space"] or settings["normalizer"] or settings["post_processor"])
+        and not splitter["add_prefix_space"]
+        and not (settings["normalizer"] or settings["post_processor"])
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in special)
         and not any(" " in token["content"] for token in special)
     )

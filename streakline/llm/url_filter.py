@@ -52,15 +52,17 @@ def mine_url_rules(
     pruned. Returns the rules' ``items``, ``support`` and ``confidence``, and as ``anchor`` the
     rarest item, under which the rule is indexed.
 
-    A repeated URL counts once, as unwanted if any of its rows says so; rows with a null are ignored.
-    FP-growth sees a URL's ``tokens_per_url`` most telling tokens, because it would list every subset
-    of a common long URL. Support and confidence are then counted on all tokens of all URLs.
+    A repeated URL counts once, as unwanted if any of its rows says so; rows with a null are left
+    out. FP-growth sees a URL's ``tokens_per_url`` most telling tokens, because it would list every
+    subset of a common long URL. Support and confidence are then counted on all tokens of all URLs.
     """
     with scratch_scope(labelled.sparkSession) as keep:
         by_url = labelled.select("url", "unwanted").dropna().groupBy("url")
         examples = keep(
             by_url.agg(F.max("unwanted").alias("unwanted")).select(
-                F.monotonically_increasing_id().alias("id"), url_tokens().alias("tokens"), "unwanted"
+                F.monotonically_increasing_id().alias("id"),
+                url_tokens().alias("tokens"),
+                "unwanted",
             )
         )
         total = examples.count()
@@ -83,7 +85,7 @@ def mine_url_rules(
 
 
 def apply_listed_rules(pages: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``url``, ``host`` and ``path``, and its ``rule`` and ``verdict`` if any.
+    """Each page's ``page_id``, ``url``, ``host`` and ``path``, with any ``rule`` and ``verdict``.
 
     ``listed`` has rows of ``host``, ``path`` and ``verdict``; those with a null are ignored. A rule
     fits its host and all subdomains if the URL's path starts with its own. The longest rule wins,
@@ -131,7 +133,8 @@ def _frequent_combinations(examples: DataFrame, least: int, width: int, keep: Ke
         F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted_urls")
     )
     frequent = keep(tokens.where(F.col("unwanted_urls") >= least))
-    by_merit = F.sort_array(F.collect_list(F.struct(F.col("urls") / F.col("unwanted_urls"), "token")))
+    dilution = F.col("urls") / F.col("unwanted_urls")
+    by_merit = F.sort_array(F.collect_list(F.struct(dilution, "token")))
     baskets = keep(
         uses.where("unwanted")
         .join(frequent, "token")

@@ -11,7 +11,7 @@ _GREATEST_SQUARE = 1e300
 
 
 def one_row_per_id(vectors: DataFrame, *more: Column) -> DataFrame:
-    """``id``, ``embedding`` and ``more``. Of rows that share a ``vec_id`` the greatest one counts."""
+    """``id``, ``embedding`` and ``more``. Of rows that share a ``vec_id`` the greatest counts."""
     named = vectors.select(
         F.col("vec_id").cast("long").alias("id"), F.struct("embedding", *more).alias("row")
     )
@@ -33,6 +33,7 @@ def random_axes(dimensions: int, count: int, seed: int = 0) -> np.ndarray:
     """``count`` random unit vectors as columns, at right angles as far as the space allows."""
     chance, axes = np.random.default_rng(seed), []
     for first in range(0, count, dimensions):
-        basis, upper = np.linalg.qr(chance.normal(size=(dimensions, min(dimensions, count - first))))
+        drawn = chance.normal(size=(dimensions, min(dimensions, count - first)))
+        basis, upper = np.linalg.qr(drawn)
         axes.append(basis * np.sign(np.diag(upper)))
     return np.hstack(axes)
