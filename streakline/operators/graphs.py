@@ -1,20 +1,21 @@
-"""Connected components and PageRank, block by block.
+"""Connected components and PageRank, computed in the same way at every size.
 
-A graph is counted and divided into blocks of bounded size. In each pass, tasks settle everything
-that can be settled inside their blocks, and joins carry the rest between blocks. That takes far
-fewer passes than one per link. Every pass is stored in the shared scratch folder, which keeps plans
-short and limits the cost of a lost executor to the pass it was working on.
+Both work in passes, which are stored in the shared scratch folder as they go. That keeps plans
+short and limits the cost of a lost executor to the passes it was working on.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from streakline.functions.columns import sum_or_zero
-from streakline.operators.kernels import circulate_scores, label_components
+from streakline.operators.kernels import label_components
 from streakline.storage.scratch import materialize, scratch_scope
 
 LINKS_PER_BLOCK = 250_000
 
+_PASSES_PER_TABLE = 8
+_SUMS = ("score", "passed_on", "change")
+
 
 def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Each ``node`` that an edge ``a``-``b`` links to another, and the least in its ``component``.
@@ -65,39 +66,32 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def page_rank(
-    flows: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    links_per_block: int = LINKS_PER_BLOCK,
-) -> DataFrame:
+def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank: ``node``, ``score``, ``weight_out`` and ``weight_in``.
 
     ``flows`` has one row per ``source`` and ``target`` with a positive ``weight``. A node without
     outflow passes its score evenly to all nodes. The scores add up to 1, and their errors add up
     to at most ``tolerance``.
 
-    Whatever is handed evenly to all nodes sets only the scale of the solution. So every node starts
-    with a pending score of 1, which is passed on until it has died away, and the result is scaled.
+    A pass is one join and one aggregation. What is handed evenly to all nodes sets only the scale
+    of the solution, so it is a constant that is renewed whenever the scores are stored.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
-    flows = materialize(flows)
-    blocks = flows.count() // links_per_block + 1
-    nodes = materialize(_node_weights(flows))
-    links = flows.join(nodes, F.col("source") == F.col("node")).select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    )
-
-    scores = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("pending"))
-    while True:
-        scores = _pass_scores_on(scores, links, blocks)
-        total, pending = scores.select(sum_or_zero("score"), sum_or_zero("pending")).first()
-        if 2 * pending / (1 - damping) <= tolerance * total:
-            break
-    return nodes.join(scores, "node").select(
-        "node", (F.col("score") / total).alias("score"), "weight_out", "weight_in"
-    )
+    with scratch_scope(flows.sparkSession) as keep:
+        flows = keep(flows)
+        nodes = keep(_node_weights(flows))
+        links, count = keep(_links(flows, nodes, damping)), nodes.count()
+        scores, even, error = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping, count
+        while error > tolerance:
+            for _ in range(_PASSES_PER_TABLE):
+                scores = _pass_scores_on(scores, links, even)
+            seen = Observation()
+            stored = keep(scores.observe(seen, *(F.sum(name).alias(name) for name in _SUMS)))
+            total, passed_on, change = map(seen.get.get, _SUMS)
+            scores = stored.select("node", (F.col("score") / total).alias("score"))
+            even, error = (1 - passed_on / total) / count, 2 * change / total / (1 - damping)
+        return materialize(scores.join(nodes, "node"))
 
 
 def _node_weights(flows: DataFrame) -> DataFrame:
@@ -110,22 +104,27 @@ def _node_weights(flows: DataFrame) -> DataFrame:
     )
 
 
-def _pass_scores_on(scores: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
-    """Circulate the pending scores inside each block. What leaves a block is pending afterwards."""
-    stays_inside = _block_of(blocks, "source") == _block_of(blocks, "target")
-    circulated = materialize(
-        scores.groupBy(_block_of(blocks, "node"))
-        .cogroup(links.where(stays_inside).groupBy(_block_of(blocks, "source")))
-        .applyInPandas(circulate_scores, "node bigint, score double, gained double")
+def _links(flows: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that a ``node`` passes to a ``target``.
+
+    Each node also has a link to itself that passes nothing. It keeps the node in every pass and
+    carries the ``outflow``, the sum of the node's shares.
+    """
+    passing = flows.join(nodes, F.col("source") == F.col("node")).select(
+        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    handed_over = (
-        links.where(~stays_inside)
-        .join(circulated.withColumnRenamed("node", "source"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("share") * F.col("gained")).alias("pending"))
+    outflow = F.when(F.col("weight_out") > 0, damping).otherwise(0.0).alias("outflow")
+    staying = nodes.select("node", F.col("node").alias("target"), outflow)
+    return passing.unionByName(staying, allowMissingColumns=True).hint("rebalance", "node")
+
+
+def _pass_scores_on(scores: DataFrame, links: DataFrame, even: float) -> DataFrame:
+    """Each node's next ``score``, its ``change``, and how much of it will be ``passed_on``."""
+    score = even + sum_or_zero(F.col("share") * F.col("score"))
+    before = F.max(F.when(F.isnotnull("outflow"), F.col("score")))
+    received = scores.join(links, "node").groupBy(F.col("target").alias("node"))
+    return received.agg(
+        F.abs(score - before).alias("change"),
+        (score * F.max("outflow")).alias("passed_on"),
+        score.alias("score"),
     )
-    return circulated.drop("gained").join(handed_over, "node", "left").fillna({"pending": 0.0})
-
-
-def _block_of(blocks: int, *nodes: str) -> Column:
-    return F.pmod(F.xxhash64(*(F.col(node).cast("bigint") for node in nodes)), blocks)

@@ -1,7 +1,7 @@
-"""The three small steps that run in Python inside Spark tasks, each on a bounded share of rows."""
+"""The small steps that run in Python inside Spark tasks, each on a bounded share of rows."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,38 +39,23 @@ def label_components(links: pd.DataFrame, seed: int) -> pd.DataFrame:
     )
 
 
-def circulate_scores(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Pass each node's ``pending`` score along the links until nothing is left to pass.
+def admit_stragglers(batches: Iterator[pa.RecordBatch], gap_ms: int) -> Iterator[pa.RecordBatch]:
+    """The ``msg_offset`` of each straggler that touched its streak's start as it then stood.
 
-    Returns the nodes with all that went through them as ``gained``, and added to their ``score``.
+    Rows come sorted by streak and offset, with ``is_first`` set on the first of each streak. A row
+    marked ``is_opener`` is in the streak already: it moves the start but is not passed on.
     """
-    position = pd.Index(nodes["node"])
-    sources, targets = position.get_indexer(links["source"]), position.get_indexer(links["target"])
-    shares, moving = links["share"].to_numpy(), nodes["pending"].to_numpy()
-    gained = np.zeros(len(nodes))
-    while moving.sum() > np.finfo(float).eps * gained.sum():
-        gained += moving
-        moving = np.bincount(targets, shares * moving[sources], minlength=len(nodes))
-    return pd.DataFrame({"node": nodes["node"], "score": nodes["score"] + gained, "gained": gained})
-
-
-def admit_stragglers(
-    batches: Iterator[pa.RecordBatch], streak_key: Sequence[str], gap_ms: int
-) -> Iterator[pa.RecordBatch]:
-    """Keep the stragglers that touched their streak's start as it stood when they arrived.
-
-    Rows come sorted by streak and offset, and only the current start is remembered. A row marked
-    ``is_opener`` is in the streak already: it moves the start but is not passed on.
-    """
-    current, start = None, np.inf
+    start = np.inf
     for batch in batches:
-        admitted = []
-        columns = (batch[name].to_pylist() for name in [*streak_key, "first_ms", "is_opener"])
-        for *streak, time, is_opener in zip(*columns, strict=True):
-            if streak != current:
-                current, start = streak, np.inf
-            joins = not is_opener and time + gap_ms >= start
-            if is_opener or joins:
-                start = min(start, time)
-            admitted.append(joins)
-        yield batch.filter(pa.array(admitted, pa.bool_()))
+        # The start that the last batch left behind leads this one as an opener.
+        time = np.append(start, batch["first_ms"])
+        streak = np.cumsum(np.append(True, batch["is_first"]))
+        is_in = is_opener = np.append(True, batch["is_opener"])
+        while True:
+            starts = pd.Series(np.where(is_in, time, np.inf)).groupby(streak).cummin().to_numpy()
+            touches = is_opener | (time + gap_ms >= starts)
+            if (touches == is_in).all():
+                break
+            is_in = touches
+        start = starts[-1]
+        yield batch.select(["msg_offset"]).filter((is_in & ~is_opener)[1:])

@@ -15,7 +15,7 @@ the start backwards depend on each other, and only they are replayed in arrival
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
@@ -128,7 +128,10 @@ def _admit_before_start(
         .agg(F.min("msg_offset").alias("msg_offset"), F.lit(True).alias("is_opener"))
     )
 
-    both = candidates.unionByName(openers, allowMissingColumns=True)
-    in_order = both.repartition(*_STREAK).sortWithinPartitions(*_STREAK, "msg_offset")
+    in_order = Window.partitionBy(*_STREAK).orderBy("msg_offset")
+    contest = candidates.select(*_STREAK, "first_ms", "msg_offset", F.lit(False).alias("is_opener"))
+    contest = contest.unionByName(openers)
+    replayed = contest.withColumn("is_first", F.row_number().over(in_order) == 1).drop(*_STREAK)
     gap_ms = gap_millis(gap)
-    return in_order.mapInArrow(lambda rows: admit_stragglers(rows, _STREAK, gap_ms), both.schema)
+    admitted = replayed.mapInArrow(lambda rows: admit_stragglers(rows, gap_ms), "msg_offset bigint")
+    return stale.join(admitted, "msg_offset", "semi")

@@ -78,7 +78,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, links_per_block):
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
     components = connected_components(frame(spark, edges, "a bigint, b bigint"), links_per_block)
     members = components.toPandas().groupby("component")["node"].apply(sorted)
-    assert sorted(members) == [list(range(201)), list(range(1000, 1100))]
+    assert dict(members) == {0: list(range(201)), 1000: list(range(1000, 1100))}
 
 
 def solved_page_rank(flows: list[tuple], damping: float = 0.85) -> list[tuple]:
@@ -100,12 +100,11 @@ def test_page_rank_with_dead_ends_and_a_closed_circle(spark):
     assert_same_rows(ranked, solved_page_rank(flows))
 
 
-def test_page_rank_is_carried_between_blocks(spark):
-    flows = [(node, (node * node + step) % 12, step) for node in range(10) for step in (1, 2)]
-    graph = frame(spark, flows, "source int, target int, weight bigint")
-    ranked = page_rank(graph, damping=0.5, tolerance=1e-3, links_per_block=8)
-    compared = zip(rows_of(ranked), solved_page_rank(flows, damping=0.5), strict=True)
-    assert sum(abs(got[1] - wanted[1]) for got, wanted in compared) <= 1e-3
+def test_page_rank_is_the_same_when_the_links_are_too_many_to_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flows = [(node, (node * node + step) % 12, step) for node in range(10) for step in (1, 2, 7)]
+    ranked = page_rank(frame(spark, flows, "source int, target int, weight bigint"))
+    assert_same_rows(ranked, solved_page_rank(flows))
 
 
 def test_zone_scores_solve_the_page_rank_equations(spark, data_dir):
