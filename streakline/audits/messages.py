@@ -5,15 +5,14 @@ A ``messages`` argument holds the rows of a topic, in any order.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.messages import parse_payloads, read_messages
-from streakline.operators.ordering import number_rows
+from streakline.operators.lateness import number_by_offset
+from streakline.operators.messages import decode_trips, parse_payloads
 from streakline.operators.trips import dropoff_date, with_trip_columns
 from streakline.schema import TRIP_COLUMNS, TRIP_FIELDS
-from streakline.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +22,9 @@ _EMPTY_TEXTS = ("", "NaN", '"NaN"')
 
 def decode_and_count_skipped(messages: DataFrame) -> DataFrame:
     """``msg_offset`` and the seven trip columns of each JSON object; logs how many were none."""
-    seen = Observation()
-    read = read_messages(messages).select("msg_offset", *TRIP_COLUMNS, "is_malformed")
-    stored = materialize(read.observe(seen, F.count_if("is_malformed").alias("skipped")))
-    log.info("skipped %d messages that are no JSON object", seen.get["skipped"])
-    return stored.where(~F.col("is_malformed")).drop("is_malformed")
+    skipped = parse_payloads(messages, fields=[]).where(F.isnull("document")).count()
+    log.info("skipped %d messages that are no JSON object", skipped)
+    return decode_trips(messages).select("msg_offset", *TRIP_COLUMNS)
 
 
 def field_health(messages: DataFrame) -> DataFrame:
@@ -80,7 +77,7 @@ def progress_marks(messages: DataFrame, every: int = 10_000) -> DataFrame:
     whole_run = F.struct(
         F.count("*").alias("messages"), F.min_by("appended_at", "msg_offset").alias("began")
     )
-    numbered = number_rows(arrivals, ["msg_offset"], "records_sent")
+    numbered = number_by_offset(arrivals, "records_sent")
     sent, total = F.col("records_sent"), F.col("run.messages")
     elapsed = clock.seconds_between("run.began", "appended_at")
     return (
@@ -120,4 +117,4 @@ def reconcile(file_trips: DataFrame, topic_trips: DataFrame) -> DataFrame:
 
 def _json_objects(messages: DataFrame) -> DataFrame:
     """The messages that are one JSON object, with all its top-level members in ``document``."""
-    return parse_payloads(messages, "map<string, string>").where(F.isnotnull("document"))
+    return parse_payloads(messages).where(F.isnotnull("document"))

@@ -85,6 +85,15 @@ def with_watermark(
     )
 
 
+def number_by_offset(messages: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, counting the messages from 1 in offset order. Nothing is stored."""
+    ranges = offset_ranges(messages.withColumn("last_ms", F.lit(0)))
+    before_range = constant_array(accumulate((part.trips for part in ranges), initial=0))
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy("msg_offset"))
+    placed = _with_range_no(messages, [part.first_offset for part in ranges[1:]])
+    return placed.select(*messages.columns, (F.get(before_range, "_range") + in_range).alias(name))
+
+
 def _with_range_no(arrivals: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Add ``_range``: how many of the sorted ``cuts`` lie at or below ``msg_offset``.
 

@@ -1,5 +1,6 @@
 """Trips and streaks as JSON messages, and back."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from streakline.functions.columns import evaluated_once
 from streakline.operators.trips import with_trip_columns
 from streakline.schema import STREAK_COLUMNS, STREAK_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS
 
+_SEAL = f"seal{secrets.token_hex(8)}"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _STREAK_FORMAT = {**_KEEP_NULLS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
@@ -28,24 +31,34 @@ def trip_message() -> Column:
     return F.to_json(F.struct(*(member(field).alias(field) for field in TRIP_FIELDS)), _KEEP_NULLS)
 
 
-def parse_payloads(messages: DataFrame, shape: str) -> DataFrame:
-    """Add ``document``: the payload parsed as ``shape``, null unless it is exactly one JSON object.
+def parse_payloads(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add ``document``: the texts of the payload's ``fields`` as a struct, or of all as a map.
 
-    On its own, ``from_json`` ignores whatever follows the first object and keeps the readable parts
-    of a broken one. So the payload is parsed inside an envelope, as the first of two items: a tail
-    breaks the envelope, and the envelope records any error.
+    It is null unless the payload is exactly one JSON object. On its own, ``from_json`` ignores
+    whatever follows the first object and keeps the readable parts of a broken one. So the payload
+    is parsed inside an envelope, as the first of two items, and the envelope records any error.
+    Its key and its closing item are a random seal, so no payload can close or reopen it.
     """
-    envelope = F.concat(F.lit('{"items":['), F.col("payload"), F.lit(",null]}"))
-    parsed = F.from_json(envelope, f"items array<{shape}>, error string", _STRICT_JSON)
-    items = F.col("_parsed.items")
-    is_one_object = F.isnull("_parsed.error") & (F.size(items) == 2) & F.get(items, 1).isNull()
+    members = ", ".join(f"{field}: string" for field in [*(fields or []), _SEAL])
+    shape = "map<string, string>" if fields is None else f"struct<{members}>"
+    payload = F.when(~_has_foreign_infinity(F.col("payload")), F.col("payload"))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<{shape}>, error string", _STRICT_JSON)
+    items = F.col("_parsed")[_SEAL]
+    is_sealed = (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
     return (
         messages.withColumn("_parsed", evaluated_once(parsed))
-        .withColumn("document", F.when(is_one_object, F.get(items, 0)))
+        .withColumn("document", F.when(F.isnull("_parsed.error") & is_sealed, F.get(items, 0)))
         .drop("_parsed")
     )
 
 
+def _has_foreign_infinity(payload: Column) -> Column:
+    """Whether there is a bare ``+INF``, ``-INF`` or ``+Infinity``, which Spark would let pass."""
+    outside_strings = F.regexp_replace(payload, _JSON_STRING, "")
+    return (payload.contains("INF") | payload.contains("+I")) & outside_strings.rlike(r"INF|\+I")
+
+
 def read_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
     """Add the trip ``columns``, and ``is_malformed`` for a payload that is no JSON object.
 
@@ -53,10 +66,9 @@ def read_messages(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) ->
     which is how producers write whole numbers from a column with gaps.
     """
     fields = [field for field in TRIP_FIELDS if field.lower() in columns]
-    shape = f"struct<{', '.join(f'{field}: string' for field in fields)}>"
     document = F.col("document")
     texts = {field: document[field] for field in fields}
-    read = with_trip_columns(parse_payloads(messages, shape), texts)
+    read = with_trip_columns(parse_payloads(messages, fields), texts)
     return read.withColumn("is_malformed", document.isNull()).drop("document")
 
 

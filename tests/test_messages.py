@@ -46,6 +46,7 @@ def test_times_must_be_valid_and_are_cut(spark):
 def test_only_single_objects_are_trips(spark):
     # The broken payloads are made up for the test.
     others = [None, "", "null", "7", "[{}]", '{"a": 1', '{"a": 1,}', "{} {}", "{}]", "{},null"]
+    others += ["{},null]} junk", '{},null],"x":[1', '{"a": +INF}', '{"a": [-INF]}']
     assert decoded(spark, ["{}", *others]) == [(None,) * 7] + [None] * len(others)
 
 
