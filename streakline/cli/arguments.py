@@ -10,13 +10,14 @@ from streakline.catalog import QUERIES
 from streakline.cli import commands
 from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP
 from streakline.streaming.alerts import DEFAULT_ALERT_AFTER
+from streakline.streaming.source import DEFAULT_VIEW
 
 AddCommand = Callable[..., ArgumentParser]
 
 _TOPIC_HELP = "a folder, or kafka://host:port/name"
 _SINK_HELP = (
-    "console (the default), table:PATH, landing:NAME=PATH, leaderboard:PATH, topic:TOPIC"
-    " or a JDBC URL"
+    "console (the default), text:PATH, table:PATH, landing:NAME=PATH, leaderboard:PATH,"
+    " topic:TOPIC or a JDBC URL"
 )
 
 
@@ -48,6 +49,11 @@ def _add_file_commands(add: AddCommand) -> None:
     sub.add_argument("--topic", required=True, help=_TOPIC_HELP)
     sub.add_argument("--in-event-order", action="store_true", help="send in drop-off order")
 
+    sub = add("watch", commands.watch_folder, _every, _kafka, _result)
+    sub.add_argument("folder", help="where the files are delivered")
+    sub.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    sub.add_argument("--state", required=True, metavar="FOLDER", help="for the record of files")
+
     sub = add("load", commands.load_files, _files, _problems)
     sub.add_argument("--table", required=True, metavar="PATH", help="the trip table")
 
@@ -75,6 +81,13 @@ def _add_stream_commands(add: AddCommand) -> None:
     )
     sub.add_argument("--table", metavar="PATH", help="store the alerts instead of printing them")
 
+    sub = add("sql", commands.run_statement, _source, _every, _delay, _result)
+    sub.add_argument("statement", help="a query on the streaming table")
+    sub.add_argument("--view", default=DEFAULT_VIEW, help=f"its name; default {DEFAULT_VIEW}")
+    sub.add_argument("--table", required=True, metavar="PATH", help="where the result is kept")
+    meaning = "complete for running totals (the default), append for filters and windows"
+    sub.add_argument("--mode", choices=["complete", "append"], default="complete", help=meaning)
+
     sub = add("ingest", commands.ingest_topic, _source, _every)
     sub.add_argument("folder", help="where the tables go")
     sub.add_argument("--distinct", action="store_true", help="keep only each trip's first copy")
@@ -99,6 +112,9 @@ def _add_table_commands(add: AddCommand) -> None:
 
     add("merge-late", commands.merge_late_trips, _trips_and_store, _gap, _result)
 
+    sub = add("withdraw", commands.withdraw_trips, _trips_and_store, _gap, _result)
+    sub.add_argument("--where", required=True, metavar="SQL", help="which of the trips to withdraw")
+
     sub = add("rank", commands.rank_streaks, _result)
     sub.add_argument("table", help="a Parquet table with the ten streak columns")
     scope = sub.add_mutually_exclusive_group()
@@ -140,7 +156,8 @@ def _files(sub: ArgumentParser) -> None:
 
 
 def _problems(sub: ArgumentParser) -> None:
-    sub.add_argument("--problems", metavar="PATH", help="new table for unusable files and lines")
+    meaning = "new table for unusable files and lines; by default in _problems beside the output"
+    sub.add_argument("--problems", metavar="PATH", help=meaning)
 
 
 def _trips_and_store(sub: ArgumentParser) -> None:

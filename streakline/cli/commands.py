@@ -15,15 +15,18 @@ from streakline.plans.rankings import register_ranking
 from streakline.schema import PAIR, STREAK_SCHEMA
 from streakline.sources.topics import Topic, open_topic
 from streakline.sources.trip_files import TripFiles
-from streakline.storage.tables import AppendTable, LandingTable
+from streakline.storage.tables import AppendTable, BatchId, LandingTable
 from streakline.streaming import windows
 from streakline.streaming.alerts import ALERT_SCHEMA, AlertJob
+from streakline.streaming.console import ConsoleSink, PrintoutSink
 from streakline.streaming.ingest import DistinctTripsJob, IngestJob
 from streakline.streaming.live import LiveStreakJob
 from streakline.streaming.monitors import HotPairsJob, MetricsJob
 from streakline.streaming.replay import ReplayJob
-from streakline.streaming.sinks import ConsoleSink, DatabaseSink, Leaderboard, Sink, TopicSink
+from streakline.streaming.sinks import DatabaseSink, Leaderboard, Sink, TopicSink
+from streakline.streaming.source import StatementJob
 from streakline.streaming.streaks import LenientStreakJob, StreakJob
+from streakline.streaming.watch import WatchJob
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +73,13 @@ def publish_files(spark: SparkSession, args: Namespace) -> None:
     job(TripFiles.open(spark, args.files), _target(spark, args), args.problems)
 
 
+def watch_folder(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Send each trip file that appears in a folder to a topic, once."""
+    job = WatchJob(args.folder, _target(spark, args), args.state)
+    job.run(args.every)
+    return job.handled.read()
+
+
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Load trip files into a table by day, replacing earlier deliveries of the same files."""
     table = load.open_trip_table(spark, args.table)
@@ -102,6 +112,13 @@ def merge_late_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read()
 
 
+def withdraw_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take withdrawn trips out of a stored streak table."""
+    store = upkeep.open_streak_store(spark, args.store, args.gap)
+    upkeep.withdraw_trips(store, spark.read.parquet(args.trips), args.where)
+    return store.read("revised_from")
+
+
 def rank_streaks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank the streaks of a stored table."""
     streaks = spark.read.schema(STREAK_SCHEMA).parquet(args.table, recursiveFileLookup=True)
@@ -129,6 +146,17 @@ def raise_alerts(spark: SparkSession, args: Namespace) -> None:
     sink = AppendTable(spark, args.table, ALERT_SCHEMA) if args.table else ConsoleSink()
     job = AlertJob(_source(spark, args), sink, args.state, args.gap, args.delay, args.after)
     job.run(args.every)
+    if not (pending := job.pending_alerts()).isEmpty():
+        print("Due, but not final until the watermark has passed them:")
+        ConsoleSink().append(pending, BatchId.unique())
+
+
+def run_statement(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Declare a topic as a streaming table and keep the result of an SQL statement on it."""
+    topic, settings = _source(spark, args), (args.view, args.delay, args.mode)
+    job = StatementJob(topic, args.statement, args.table, args.state, *settings)
+    job.run(args.every)
+    return job.table.read()
 
 
 def ingest_topic(spark: SparkSession, args: Namespace) -> None:
@@ -150,12 +178,14 @@ def monitor_topic(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def total_windows(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table of hourly totals per zone pair, or of recent arrivals per district."""
-    trips = decode_trips(_source(spark, args).stream())
+    messages = _source(spark, args).stream()
     if args.zones:
+        trips = decode_trips(messages, windows.ARRIVAL_COLUMNS)
         totals = windows.district_arrivals(trips, spark.read.parquet(args.zones))
         job = windows.WindowTableJob(totals, windows.DISTRICT, args.table, args.state)
     else:
-        job = windows.WindowTableJob(windows.pair_totals(trips), PAIR, args.table, args.state)
+        totals = windows.pair_totals(decode_trips(messages))
+        job = windows.WindowTableJob(totals, PAIR, args.table, args.state)
     job.run(args.every)
     return job.table.read()
 
@@ -172,6 +202,8 @@ def _sink(spark: SparkSession, args: Namespace) -> Sink:
     match args.sink.split(":", 1):
         case ["console"]:
             return ConsoleSink()
+        case ["text", path]:
+            return PrintoutSink(spark, path, STREAK_SCHEMA)
         case ["table", path]:
             return AppendTable(spark, path, STREAK_SCHEMA)
         case ["landing", target] if "=" in target:

@@ -65,6 +65,11 @@ def from_epoch_ms(ms: ColumnOrName) -> Column:
     return literal(EPOCH) + as_column(ms) * interval(MILLISECOND)
 
 
+def utc_reading(instant: ColumnOrName) -> Column:
+    """What a clock on UTC shows at a zoned timestamp, as a ``timestamp_ntz``."""
+    return literal(EPOCH) + F.unix_micros(instant) * interval(_MICROSECOND)
+
+
 def cut_to_ms(timestamp: ColumnOrName) -> Column:
     """The timestamp without its fraction below a millisecond."""
     return from_epoch_ms(epoch_ms(timestamp))
@@ -107,6 +112,12 @@ def to_text(timestamp: ColumnOrName) -> Column:
     return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 3, "0")).otherwise(text)
 
 
+def to_ms_text(timestamp: ColumnOrName) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS``."""
+    text = to_text(timestamp)
+    return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".000")))
+
+
 def to_iso_text(timestamp: ColumnOrName) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSSSS``."""
     parts = F.split(as_column(timestamp).cast("string"), "[ .]")

@@ -1,6 +1,7 @@
 """A first look at a delivery of trip files."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +11,25 @@ from streakline.operators.messages import trip_message
 from streakline.operators.statistics import STATISTICS, profile
 from streakline.schema import NUMERIC_FIELDS, TRIP_COLUMNS
 from streakline.sources.trip_files import TripFiles
-from streakline.storage.scratch import materialize
+from streakline.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_LAYOUTS_LOGGED = 20
 _TRIPS_LOGGED = 5
 
 
 def explore(files: TripFiles) -> DataFrame:
     """Log the files' layouts and first trips, and return exact statistics of the numeric fields."""
     _log_layouts(files)
-    trips = materialize(files.trips())
-    selected = trips.select(*TRIP_COLUMNS)
-    log.info("kept %d trips with %d columns", selected.count(), len(selected.columns))
-    log.info("column types: %s", ", ".join(f"{name} {kind}" for name, kind in selected.dtypes))
-    _log_first_trips(trips)
-    statistics = profile(selected, [], NUMERIC_FIELDS)
-    return statistics.select("column_name", "row_count", "value_count", *STATISTICS)
+    with scratch_scope(files.lines.sparkSession) as keep:
+        parsed = files.parse(keep)
+        selected = parsed.trips().select(*TRIP_COLUMNS)
+        log.info("kept %d trips with %d columns", parsed.trip_count, len(selected.columns))
+        log.info("column types: %s", ", ".join(f"{name} {kind}" for name, kind in selected.dtypes))
+        _log_first_trips(parsed.trips())
+        statistics = profile(selected, [], NUMERIC_FIELDS)
+        columns = "column_name", "row_count", "value_count", *STATISTICS
+        return materialize(statistics.select(*columns))
 
 
 def _log_layouts(files: TripFiles) -> None:
@@ -38,9 +40,12 @@ def _log_layouts(files: TripFiles) -> None:
         .groupBy("columns")
         .agg(F.count("*").alias("files"), sum_or_zero("count").alias("lines"))
     )
-    for columns, file_count, lines in layouts.orderBy(F.desc("lines")).take(_LAYOUTS_LOGGED):
+    totals = Counter(rows=0, files=0, layouts=0)
+    for columns, file_count, lines in layouts.toLocalIterator():
         names = ", ".join(columns)
         log.info("%d rows in %d files with %d columns: %s", lines, file_count, len(columns), names)
+        totals.update(rows=lines, files=file_count, layouts=1)
+    log.info("in all %(rows)d rows in %(files)d files with %(layouts)d layouts", totals)
 
 
 def _log_first_trips(trips: DataFrame) -> None:

@@ -3,40 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.operators.frames import cache_scope
 from streakline.operators.trips import dropoff_date
 from streakline.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from streakline.sources.trip_files import TripFiles
-from streakline.storage.tables import BatchId, VersionedTable
+from streakline.sources.trip_files import TripFiles, report_path_in
+from streakline.storage.keyed_table import KeyedTable
+from streakline.storage.scratch import scratch_scope
+from streakline.storage.tables import BatchId
 
+_FILE_AND_DAY = ("file_name", "dropoff_date")
 
-def open_trip_table(spark: SparkSession, path: str) -> VersionedTable:
+
+def open_trip_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of loaded trips, each with its ``file_name`` and ``dropoff_date``."""
+    schema = f"file_name string, {TRIP_SCHEMA}, dropoff_date date"
     day = F.coalesce(F.col("dropoff_date").cast("string"), F.lit("unknown"))
-    return VersionedTable(spark, path, f"file_name string, {TRIP_SCHEMA}, dropoff_date date", day)
+    return KeyedTable(spark, path, schema, _FILE_AND_DAY, day)
 
 
-def load_files(files: TripFiles, table: VersionedTable, problems_path: str | None = None) -> None:
+def load_files(files: TripFiles, table: KeyedTable, problems_path: str | None = None) -> None:
     """Store the files' trips in place of any that were loaded under the same file names.
 
-    Only the days on which these files have trips, now or before, are rewritten. A refused file
-    leaves its earlier rows alone.
+    Only these files' own rows are written. A refused file leaves its earlier rows alone. The report
+    of refused files and rejected lines is kept at ``problems_path``, or else inside the table.
     """
-    files.report_problems(problems_path)
-    trips = files.trips().select("file_name", *TRIP_COLUMNS, dropoff_date())
-    if not table.latest().partitions:
-        table.replace(_balanced(trips), BatchId.unique())
-        return
-    names = files.accepted_names()
-    with cache_scope() as cache:
-        superseded = table.read().join(names, "file_name", "left_semi")
-        days = table.partitions_of(cache(trips).unionByName(superseded))
-        # The other files' rows are read from files of one day each, so they need no shuffle.
-        others = table.read(days).join(names, "file_name", "left_anti")
-        table.replace(others.unionByName(_balanced(trips)), BatchId.unique(), days)
-
-
-def totals_by_file_and_day(table: VersionedTable) -> DataFrame:
+    with scratch_scope(files.lines.sparkSession) as keep:
+        parsed = files.parse(keep)
+        parsed.report_problems(problems_path or report_path_in(table.path))
+        trips = parsed.trips().select("file_name", *TRIP_COLUMNS, dropoff_date())
+        superseded = table.read().join(files.accepted_names(), "file_name", "left_semi")
+        earlier_days = superseded.select(*_FILE_AND_DAY).distinct()
+        table.revise(_balanced(trips), BatchId.unique(), deleted=earlier_days)
+
+
+def totals_by_file_and_day(table: KeyedTable) -> DataFrame:
     """What the trip table holds from each file for each drop-off date."""
     groups = table.read().groupBy("file_name", "dropoff_date")
     return groups.agg(

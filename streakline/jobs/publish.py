@@ -1,10 +1,6 @@
 """The publisher: trip files in, one JSON message per trip out."""
 
 import logging
-import threading
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,18 +9,17 @@ from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.columns import bigint, is_true
+from streakline.jobs.progress import SendProgress
 from streakline.operators.messages import decode_trips, trip_message
 from streakline.operators.ordering import number_rows, with_max_before
 from streakline.schema import DEFAULT_DELAY, DROPOFF, TRIP_COLUMNS
-from streakline.sources.topics import Receipt, Topic
-from streakline.sources.trip_files import TripFiles
-from streakline.storage.scratch import materialize
+from streakline.sources.topics import FolderTopic, Receipt, Topic
+from streakline.sources.trip_files import ParsedFiles, TripFiles, report_path_in
+from streakline.storage.scratch import scratch_scope
 from streakline.storage.tables import BatchId
 
 log = logging.getLogger(__name__)
 
-_PROGRESS_SECONDS = 2.0
-
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -32,6 +27,7 @@ class PublishReport:
 
     records_sent: int
     seconds: float
+    progress: SendProgress | None = None
 
     @property
     def records_per_second(self) -> float | None:
@@ -50,9 +46,15 @@ class PublishReport:
 def publish_files(
     files: TripFiles, topic: Topic, problems_path: str | None = None
 ) -> PublishReport:
-    """Report refused files and rejected lines, then send all other trips from all tasks at once."""
-    files.report_problems(problems_path)
-    return publish_trips(files.trips(), topic)
+    """Report refused files and rejected lines, then send all other trips from all tasks at once.
+
+    The whole report is kept at ``problems_path``, or else inside a folder topic. For Kafka it is
+    otherwise logged in full.
+    """
+    with scratch_scope(topic.spark) as keep:
+        parsed = files.parse(keep)
+        _report_problems(parsed, topic, problems_path)
+        return publish_trips(parsed.trips(), topic, total=parsed.trip_count)
 
 
 def publish_files_in_event_order(
@@ -66,10 +68,12 @@ def publish_files_in_event_order(
     Files are roughly in pickup order, which puts many trips behind a consumer's watermark. Returns
     each trip's ``send_position`` and whether it would have been ``late_in_file_order``.
     """
-    files.report_problems(problems_path)
-    order = [DROPOFF, "file_name", "line_no"]
-    trips = number_rows(materialize(files.trips()), order, "send_position", start=0)
-    publish_trips(trips, topic, position="send_position")
+    with scratch_scope(topic.spark) as keep:
+        parsed = files.parse(keep)
+        _report_problems(parsed, topic, problems_path)
+        order = [DROPOFF, "file_name", "line_no"]
+        trips = number_rows(parsed.trips(), order, "send_position", start=0)
+    publish_trips(trips, topic, position="send_position", total=parsed.trip_count)
 
     dropoff_time = F.col(DROPOFF).alias("dropoff_time")
     sent = trips.select("send_position", "file_name", "line_no", dropoff_time)
@@ -78,13 +82,24 @@ def publish_files_in_event_order(
     return compared.select(*sent.columns, is_late.alias("late_in_file_order"))
 
 
-def publish_trips(trips: DataFrame, topic: Topic, position: str | None = None) -> PublishReport:
-    """Send rows with the seven trip columns and return once the topic has stored them all."""
+def publish_trips(
+    trips: DataFrame,
+    topic: Topic,
+    position: str | None = None,
+    total: int | None = None,
+    batch: BatchId | None = None,
+) -> PublishReport:
+    """Send rows with the seven trip columns and return once the topic has stored them all.
+
+    The trips are counted first unless their ``total`` is given. A folder topic takes a ``batch``
+    only once.
+    """
+    progress = SendProgress(topic.spark, trips.count() if total is None else total)
+    log.info("sending %d records to %s", progress.total, topic)
     messages = trips.withColumn("payload", trip_message())
-    began = time.perf_counter()
-    with _logged_progress(trips.sparkSession, began):
-        receipt = topic.publish(messages, BatchId.unique(), position)
-    report = PublishReport(receipt.messages, time.perf_counter() - began)
+    with progress.sending():
+        receipt = topic.publish(messages, batch or BatchId.unique(), position, progress.meter)
+    report = PublishReport(receipt.messages, progress.seconds, progress)
     log.info(
         "sent %d records to %s in %.2f s (%.0f records/s)",
         report.records_sent,
@@ -111,24 +126,6 @@ def check_topic(topic: Topic) -> Receipt:
     return topic.publish(message, BatchId.unique())
 
 
-@contextmanager
-def _logged_progress(spark: SparkSession, began: float) -> Iterator[None]:
-    """While the block runs, log every few seconds how many of the sending tasks are done."""
-    tracker = spark.sparkContext.statusTracker()
-    finished = threading.Event()
-
-    def report() -> None:
-        while not finished.wait(_PROGRESS_SECONDS):
-            stages = list(filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds())))
-            if total := sum(stage.numTasks for stage in stages):
-                percent = 100 * sum(stage.numCompletedTasks for stage in stages) / total
-                elapsed = time.perf_counter() - began
-                log.info("sending: %.0f%% of %d tasks done after %.1f s", percent, total, elapsed)
-
-    reporter = threading.Thread(target=report, daemon=True)
-    reporter.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        reporter.join()
+def _report_problems(parsed: ParsedFiles, topic: Topic, path: str | None) -> None:
+    beside_topic = report_path_in(topic.path) if isinstance(topic, FolderTopic) else None
+    parsed.report_problems(path or beside_topic)

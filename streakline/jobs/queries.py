@@ -34,7 +34,7 @@ def publish_timing_report(
 ) -> DataFrame:
     """Time a real publish run: records, seconds until the last is confirmed, and their rate."""
     topic = FolderTopic(spark, work_path(spark, work_dir, "topic"))
-    return publish.publish_trips(archived_files(spark, data_dir).trips(), topic).as_row(spark)
+    return publish.publish_files(archived_files(spark, data_dir), topic).as_row(spark)
 
 
 def backfill_trip_topic(
@@ -75,3 +75,18 @@ def merge_late_trips(
     upkeep.add_period(store, load_trips(spark, data_dir), run_no=1)
     upkeep.add_deliveries(store, load_table(spark, data_dir, "late_trips"))
     return store.read("last_delivery")
+
+
+def retract_trips_from_streaks(
+    spark: SparkSession,
+    data_dir: str,
+    gap: timedelta = DEFAULT_GAP,
+    withdrawn: str = "payment_type = 'dispute'",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store the archive's streaks and take out the disputed trips, which shrinks or splits some."""
+    trips = load_trips(spark, data_dir)
+    store = upkeep.open_streak_store(spark, work_path(spark, work_dir, "revised_streaks"), gap)
+    upkeep.add_period(store, trips, run_no=1)
+    upkeep.withdraw_trips(store, trips, withdrawn)
+    return store.read("revised_from")

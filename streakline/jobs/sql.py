@@ -1,6 +1,6 @@
 """What the batch jobs return, in DuckDB SQL over the same tables."""
 
-from streakline.operators.sql import ARCHIVE, SEVEN, cleaned, events, streaks
+from streakline.operators.sql import ARCHIVE, PAIR, SEVEN, cleaned, events, numbered, streaks
 
 LANDING_ZONE_SETUP_SQL = """
 SELECT event_timestamp::DATE AS event_date, count(*) AS row_count, count(test_data) AS value_count,
@@ -36,3 +36,14 @@ MERGE_LATE_TRIPS_SQL = f"""WITH {ARCHIVE},
 both_tables AS (FROM archive UNION ALL BY NAME {cleaned("late_trips")}),
 all_events AS ({events("both_tables")})
 {streaks("all_events", "max(delivered_on) AS last_delivery")}"""
+
+RETRACT_TRIPS_FROM_STREAKS_SQL = f"""WITH {ARCHIVE},
+remaining AS (
+    SELECT * EXCLUDE (opens, streak_no),
+        CASE WHEN bool_or(payment_type = 'dispute') OVER original THEN min(t) OVER original END
+            AS origin
+    FROM ({numbered("archive_events")})
+    WINDOW original AS (PARTITION BY {PAIR}, streak_no)
+    QUALIFY payment_type IS DISTINCT FROM 'dispute'
+)
+{streaks("remaining", "min(origin) AS revised_from")}"""

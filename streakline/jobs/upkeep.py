@@ -1,4 +1,4 @@
-"""Keeping a stored streak table current as new periods and late deliveries come in."""
+"""Keeping a stored streak table current through new periods, late deliveries and withdrawals."""
 
 from datetime import datetime, timedelta
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
+from streakline.functions.columns import is_true
 from streakline.operators.streaks import trip_spans
-from streakline.schema import DEFAULT_GAP, DROPOFF
+from streakline.schema import DEFAULT_GAP, DROPOFF, TRIP_COLUMNS
 from streakline.storage.streak_store import Mark, StreakStore
 from streakline.storage.tables import BatchId
 
@@ -45,8 +46,37 @@ def add_period(
 
 
 def add_deliveries(store: StreakStore, late_trips: DataFrame) -> None:
-    """Merge the late trips one ``delivered_on`` date after another, and no date twice."""
-    for (day,) in sorted(late_trips.select("delivered_on").distinct().collect()):
+    """Merge the late trips one ``delivered_on`` date after another, and no date twice.
+
+    If a date has been merged before with other trips, nothing is merged and an error names it.
+    """
+    merged, offered = store.notes().get("deliveries", {}), _fingerprints(late_trips)
+    if differing := [day for day in offered if merged.get(day, offered[day]) != offered[day]]:
+        raise ValueError(f"other trips were merged as delivered on {', '.join(differing)}")
+    for day in sorted(offered.keys() - merged.keys()):
         delivery = late_trips.where(F.col("delivered_on") == day)
         spans = trip_spans(delivery, F.col("delivered_on").alias("last_delivery"))
-        store.merge(spans, BatchId(f"delivery-{day}"))
+        merged[day] = offered[day]
+        store.merge(spans, BatchId(f"delivery-{day}"), deliveries=merged)
+
+
+def withdraw_trips(store: StreakStore, trips: DataFrame, condition: str) -> None:
+    """Take the trips that meet an SQL ``condition`` out of the streaks, which shrink, split or go.
+
+    ``trips`` are all that the store has taken in. The store remembers earlier conditions, so a trip
+    is withdrawn once and never comes back.
+    """
+    earlier = store.notes().get("withdrawals", [])
+    if condition in earlier:
+        return
+    for applied in earlier:
+        trips = trips.where(~is_true(F.expr(applied)))
+    withdrawn, remaining = trips.where(condition), trips.where(~is_true(F.expr(condition)))
+    store.withdraw(trip_spans(withdrawn), trip_spans(remaining), withdrawals=[*earlier, condition])
+
+
+def _fingerprints(late_trips: DataFrame) -> dict[str, str]:
+    """For each date of delivery, a sum of its trips' hashes, which their order does not change."""
+    trip = F.xxhash64(F.to_json(F.struct(*TRIP_COLUMNS))).cast("decimal(28, 0)")
+    sums = late_trips.groupBy("delivered_on").agg(F.sum(trip)).collect()
+    return {str(day): str(total) for day, total in sorted(sums)}

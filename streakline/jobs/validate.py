@@ -1,13 +1,14 @@
 """Sorting the archive into sound trips and a quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.values import finite
 from streakline.operators.trips import dropoff_date, look_up_zone
 from streakline.schema import DROPOFF, PICKUP
-from streakline.storage.scratch import store
+from streakline.sources.tables import TABLE_SCHEMAS
+from streakline.storage.tables import BatchId, VersionedTable
 
 VALID = "valid"
 
@@ -28,11 +29,14 @@ def with_verdict(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return looked_up.select(*trips.columns, verdict.alias("verdict"))
 
 
+def open_validated(spark: SparkSession, folder: str) -> VersionedTable:
+    """The trips with their ``verdict``, in the partitions ``clean`` and ``quarantine``."""
+    side = F.when(F.col("verdict") == VALID, "clean").otherwise("quarantine")
+    return VersionedTable(spark, folder, f"{TABLE_SCHEMAS['trips']}, verdict string", side)
+
+
 def validate(trips: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
-    """Write the new tables ``clean`` and ``quarantine`` below ``folder``; count both per day."""
-    judged = with_verdict(trips, zones)
-    is_valid = F.col("verdict") == VALID
-    clean = store(judged.where(is_valid).drop("verdict"), f"{folder}/clean")
-    quarantine = store(judged.where(~is_valid), f"{folder}/quarantine")
-    stored = clean.withColumn("verdict", F.lit(VALID)).unionByName(quarantine)
-    return stored.groupBy(dropoff_date(), "verdict").agg(F.count("*").alias("trip_rows"))
+    """Sort the trips in one pass, in place of any that ``folder`` held; count them per day."""
+    table = open_validated(trips.sparkSession, folder)
+    table.replace(with_verdict(trips, zones), BatchId.unique())
+    return table.read().groupBy(dropoff_date(), "verdict").agg(F.count("*").alias("trip_rows"))

@@ -163,7 +163,11 @@ FILES = f"""split_lines AS (
             CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
             FOR field IN regexp_extract_all(',' || line_text, ',{_FIELD}', 1)
         ] END AS fields
-    FROM trip_csv_lines
+    FROM (
+        SELECT file_name, line_no,
+            regexp_replace(ltrim(line_text, chr(65279)), chr(13) || '$', '') AS line_text
+        FROM trip_csv_lines
+    )
 ),
 headers AS (
     SELECT file_name, names,

@@ -99,6 +99,11 @@ def fold_spans(
     )
 
 
+def count_trips(spans: DataFrame) -> int:
+    """How many trips the spans account for."""
+    return spans.select(F.sum("trip_rows")).first()[0] or 0
+
+
 def slot_column(gap: timedelta) -> Column:
     """The column ``slot``: the start of the gap-wide slot in which a span begins."""
     return clock.period_start("first_ms", gap_millis(gap)).alias("slot")

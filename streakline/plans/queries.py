@@ -18,9 +18,10 @@ from streakline.plans import (
     rankings,
     timeline,
 )
-from streakline.schema import DEFAULT_GAP, DROPOFF
+from streakline.schema import DEFAULT_GAP, DROPOFF, STREAK_SCHEMA
 from streakline.sources.tables import load_table, load_trips, load_zones
-from streakline.storage.scratch import store, work_path
+from streakline.storage.scratch import work_path
+from streakline.storage.tables import BatchId, VersionedTable
 
 
 def trips_projection(spark: SparkSession, data_dir: str, view: str = "trip_source") -> DataFrame:
@@ -39,8 +40,9 @@ def longest_streaks(
     spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP, work_dir: str | None = None
 ) -> DataFrame:
     """All streaks, stored and then numbered from the longest, as the view ``longest_streaks``."""
-    path = work_path(spark, work_dir, "streaks")
-    return rankings.register_ranking(store(session_streaks(spark, data_dir, gap), path))
+    table = VersionedTable(spark, work_path(spark, work_dir, "streaks"), STREAK_SCHEMA)
+    table.replace(session_streaks(spark, data_dir, gap), BatchId.unique())
+    return rankings.register_ranking(table.read())
 
 
 def top_streaks(

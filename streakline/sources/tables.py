@@ -19,6 +19,9 @@ TABLE_SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default a file stream silently skips files dated over a week before the newest it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "10000000d"}
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,6 +49,11 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "trip_messages"), "msg_offset")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a micro-batch takes unless told otherwise."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -54,14 +62,23 @@ def stream_parquet(
     A micro-batch takes ``files_per_batch`` files, or else about 256 MB for each core, so a long
     backlog is worked off, and its progress saved, in steps.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**_EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    if is_file(spark, path):
-        # A file stream refuses the plain path of a single file but takes a pattern that matches it.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    return reader.parquet(_streamable(spark, path))
+
+
+def stream_listing(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` and ``length`` of each file that appears below ``path``. None is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**_EVERY_FILE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(_streamable(spark, path)).select("path", "length")
+
+
+def _streamable(spark: SparkSession, path: str) -> str:
+    """A file stream refuses the plain path of a single file but takes a pattern that matches it."""
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}" if is_file(spark, path) else path

@@ -6,45 +6,51 @@ consecutive parts, ``file_name=<name>/first_line=<number>/*.gz``, which are unpa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakline.operators.frames import spread
-from streakline.storage.scratch import materialize
+from streakline.storage.scratch import Keep, materialize
 
 _LINES_PER_UNPACKED_FILE = 250_000
+# The path of a part: the folder of its file, that file's name, and the part's first line.
+_PART_PATH = r"(?s)\A(.*/file_name=([^/]*))/first_line=(-?\d+)/[^/]*\z"
+# What Spark writes in a folder's name for an empty value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], keep: Keep = materialize) -> DataFrame:
     """The numbered lines of the files at ``paths``, which may be files, folders or patterns.
 
     The reading tasks only unpack, into a scratch table that can be split; all parsing then runs on
     every core. Files are known by their base names, which must therefore differ.
     """
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    scanned = _scan(spark, list(paths)).select(
-        "file_name",
-        "first_line",
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    scanned = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"),
-        without_return.alias("line_text"),
+        F.col("value").alias("line_text"),
     )
-    unpacked = materialize(scanned, maxRecordsPerFile=_LINES_PER_UNPACKED_FILE)
-    shifted = spread(unpacked, "id").join(materialize(_block_shifts(unpacked)), ["path", "block"])
+    unpacked = keep(scanned, maxRecordsPerFile=_LINES_PER_UNPACKED_FILE)
+    shifted = spread(unpacked, "id").join(keep(_block_shifts(unpacked)), ["path", "block"])
     return shifted.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line as ``value``, with its ``file_name`` and the ``first_line`` of its file or part."""
-    text = spark.read.text(paths, lineSep="\n")
-    if "first_line" in text.columns:
-        reader = spark.read.schema("value string, file_name string, first_line bigint")
-        return reader.text(paths, lineSep="\n").fillna({"file_name": ""})
-    # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.withColumns({"file_name": name, "first_line": F.lit(1)})
+def file_name_of(path: Column) -> Column:
+    """The name of the file that lies at ``path``, whole or in part."""
+    folder_name = F.replace(_unescaped(F.regexp_extract(path, _PART_PATH, 2)), F.lit(_EMPTY_NAME))
+    return F.when(path.rlike(_PART_PATH), folder_name).otherwise(F.substring_index(path, "/", -1))
+
+
+def whole_file_at(path: Column) -> Column:
+    """The path itself or, for a part, the folder that holds all parts of its file."""
+    return F.regexp_replace(path, _PART_PATH, "$1")
+
+
+def _unescaped(text: Column) -> Column:
+    """The text without its percent escapes. A plus sign in a path is itself and not a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _block_shifts(lines: DataFrame) -> DataFrame:
@@ -52,12 +58,16 @@ def _block_shifts(lines: DataFrame) -> DataFrame:
 
     A block is what one task read of a file, so its ids are consecutive.
     """
-    blocks = lines.groupBy("file_name", "first_line", "path", "block").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("lines")
+    path = _unescaped(F.col("path"))
+    first_line = F.coalesce(F.regexp_extract(path, _PART_PATH, 3).try_cast("bigint"), F.lit(1))
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+        .withColumns({"file_name": file_name_of(path), "first_line": first_line})
     )
     so_far = Window.partitionBy("file_name", "first_line").orderBy("path", "block")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
     shift = F.col("first_line") + lines_before - F.col("first_id")
     name_clash = F.raise_error(F.format_string("two input files are both named %s", "file_name"))
     checked = F.when(F.col("path") == F.min("path").over(so_far), shift).otherwise(name_clash)
-    return blocks.select("path", "block", checked.alias("shift"))
+    return blocks.select("path", "block", "file_name", checked.alias("shift"))

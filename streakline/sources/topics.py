@@ -3,20 +3,30 @@
 A topic lives in Kafka or in a folder, and jobs use both alike.
 """
 
-from collections.abc import Mapping
+import math
+import time
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from streakline.functions import clock
+from streakline.functions.columns import constant_array
 from streakline.operators.frames import spread
 from streakline.schema import MESSAGE_SCHEMA
-from streakline.sources.tables import load_table, stream_parquet, table_path
-from streakline.storage.folders import Folder
+from streakline.sources.tables import batch_bytes, stream_listing, stream_parquet, table_path
+from streakline.storage.folders import Folder, literal_pattern
 from streakline.storage.tables import BatchId
 
+# Is handed the messages in the very tasks that send them, and passes them all on.
+Meter = Callable[[DataFrame], DataFrame]
+# Is handed the offsets at which a micro-batch could be cut, and returns those at which to cut it.
+Settle = Callable[[list[int]], list[int]]
+
 # Producer settings: 16 KB batches, held back for at most 5 ms, compressed with gzip.
 _PRODUCER_OPTIONS = {
     "kafka.batch.size": "16384",
@@ -26,7 +36,6 @@ _PRODUCER_OPTIONS = {
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 _MESSAGES_PER_STRETCH = 2_000_000
 _OFFSETS_PER_PARTITION = 2**48
-_WHOLE_BACKLOG = 2**31 - 1
 
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
@@ -38,12 +47,26 @@ class Receipt(NamedTuple):
     last_offset: int | None = None
 
 
+def _as_is(messages: DataFrame) -> DataFrame:
+    return messages
+
+
+def _even_cuts(messages: DataFrame, batches: int) -> list[int]:
+    """The offsets at which batches of about equal size begin, apart from the first."""
+    if batches < 2:
+        return []
+    shares = constant_array((step / batches for step in range(1, batches + 1)), "double")
+    (lasts,) = messages.select(F.percentile_approx("msg_offset", shares, 100 * batches)).first()
+    return [last + 1 for last in sorted(set(lasts or []))[:-1]]
+
+
 @dataclass
 class FolderTopic:
     """A topic kept as compressed Parquet files, in one *segment* folder per append.
 
-    A segment becomes visible all at once, and its files are dated in offset order. A stream
-    therefore sees the offsets in order however many ``files_per_batch`` it takes.
+    A segment becomes visible all at once. Any Parquet table of messages can be read as a topic too,
+    however its offsets are spread over its files. A batch holds about as many messages as
+    ``files_per_batch`` files do, or else about 256 MB for each core.
     """
 
     spark: SparkSession
@@ -66,11 +89,33 @@ class FolderTopic:
         """The messages as a stream from the earliest offset."""
         return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
 
-    def ordered_stream(self) -> DataFrame:
-        """The ``stream``, for jobs that take ``msg_offset`` as the order of arrival."""
-        return self.stream()
+    def backlogs(self) -> DataFrame:
+        """A stream for ``in_offset_order``: each micro-batch lists all the files that are new."""
+        return stream_listing(self.spark, self.path)
+
+    def in_offset_order(self, backlog: DataFrame, settle: Settle) -> Iterator[DataFrame]:
+        """The messages of a backlog, in bounded batches of consecutive offsets.
 
-    def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
+        Collects one row per file, which is no more than the listing that Spark already holds.
+        """
+        sizes = dict(backlog.collect())
+        if not sizes:
+            return
+        messages = self._scan(*map(literal_pattern, sizes))
+        by_size = sum(sizes.values()) / batch_bytes(self.spark)
+        batches = math.ceil(len(sizes) / self.files_per_batch if self.files_per_batch else by_size)
+        if not (cuts := settle(_even_cuts(messages, batches))):
+            yield messages
+            return
+        offset = F.col("msg_offset")
+        files = messages.groupBy("_metadata.file_path").agg(F.min(offset), F.max(offset)).collect()
+        for first, end in pairwise([-(2**63), *cuts, 2**63]):
+            paths = [unquote(path) for path, low, high in files if low < end and high >= first]
+            yield self._scan(*map(literal_pattern, paths)).where(offset.between(first, end - 1))
+
+    def publish(
+        self, rows: DataFrame, batch: BatchId, position: str | None = None, meter: Meter = _as_is
+    ) -> Receipt:
         """Append the ``payload`` of every row exactly once, creating the topic if absent.
 
         ``position`` names a column of distinct numbers from 0 that fixes the order of the messages.
@@ -78,26 +123,32 @@ class FolderTopic:
         within = F.col(position).cast("bigint") if position else F.monotonically_increasing_id()
         messages = rows.select(
             (within + self._next_offset()).alias("msg_offset"),
-            F.localtimestamp().alias("appended_at"),
+            clock.utc_reading(F.current_timestamp()).alias("appended_at"),
             "payload",
         )
-        return self.append(messages, batch) if position else self._add_segment(messages, batch)
+        if position:
+            return self.append(messages, batch, meter)
+        return self._add_segment(meter(messages), batch)
+
+    def append(self, messages: DataFrame, batch: BatchId, meter: Meter = _as_is) -> Receipt:
+        """Append messages that already have offsets, above those of the topic.
 
-    def append(self, messages: DataFrame, batch: BatchId) -> Receipt:
-        """Append messages that already have offsets, above those of the topic."""
-        return self._add_segment(messages.orderBy("msg_offset"), batch)
+        Their files are dated in order, so that even a plain file stream replays them in order.
+        """
+        return self._add_segment(meter(messages.orderBy("msg_offset")), batch, is_dated=True)
 
-    def _add_segment(self, in_offset_order: DataFrame, batch: BatchId) -> Receipt:
+    def _add_segment(self, messages: DataFrame, batch: BatchId, is_dated: bool = False) -> Receipt:
         folder = self.create()
         if folder.names(f"segment_*_of_{batch}"):
             return Receipt(0)
-        draft, written = folder.new_draft(), Observation()
-        counted = in_offset_order.observe(
+        draft, written, began_ms = folder.new_draft(), Observation(), time.time_ns() // 1_000_000
+        counted = messages.observe(
             written, F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset")
         )
         writer = counted.write.options(compression=self.compression, **FAST_GZIP)
         writer.parquet(folder.child(draft))
-        folder.stamp_in_order(draft)
+        if is_dated:
+            folder.stamp_in_order(draft, began_ms)
         last = folder.last_name("segment_*")
         number = int(last.split("_")[1]) + 1 if last else 0
         folder.commit(draft, f"segment_{number:012d}_of_{batch}")
@@ -113,8 +164,8 @@ class FolderTopic:
                 return last_offset + 1
         return 0
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path, recursiveFileLookup=True)
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
 
 
 @dataclass
@@ -123,6 +174,7 @@ class KafkaTopic:
 
     The brokers create the topic on the first send, if they are set to.
     ``options`` are further connector options, such as ``kafka.group.id`` or those for security.
+    Messages that are published in order are dealt over the topic's first ``partitions``.
     """
 
     spark: SparkSession
@@ -130,6 +182,7 @@ class KafkaTopic:
     name: str
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 1
 
     def __str__(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
@@ -158,7 +211,7 @@ class KafkaTopic:
         offset = F.col("partition") * _OFFSETS_PER_PARTITION + F.col("offset")
         return records.select(
             offset.alias("msg_offset"),
-            F.col("timestamp").cast("timestamp_ntz").alias("appended_at"),
+            clock.utc_reading("timestamp").alias("appended_at"),
             F.col("value").cast("string").alias("payload"),
         )
 
@@ -170,31 +223,41 @@ class KafkaTopic:
         """The messages as a stream from the earliest offset."""
         return self.as_messages(self.spark.readStream.load(format="kafka", **self.read_options()))
 
-    def ordered_stream(self) -> DataFrame:
+    def backlogs(self) -> DataFrame:
         """The ``stream``, failing at any message of a second partition, which has no order."""
         offset = F.col("msg_offset")
         unordered = F.raise_error("this job needs a topic with a single partition")
         checked = F.when(offset < _OFFSETS_PER_PARTITION, offset).otherwise(unordered)
         return self.stream().withColumn("msg_offset", checked)
 
-    def publish(self, rows: DataFrame, batch: BatchId, position: str | None = None) -> Receipt:
+    def in_offset_order(self, backlog: DataFrame, settle: Settle) -> Iterator[DataFrame]:
+        """The backlog as it is, since the connector has already bounded it by offset."""
+        yield backlog
+
+    def publish(
+        self, rows: DataFrame, batch: BatchId, position: str | None = None, meter: Meter = _as_is
+    ) -> Receipt:
         """Send the ``payload`` of every row, without keys. A repeated ``batch`` is sent again.
 
-        Producers that work side by side cannot keep an order. With a ``position``, the messages
-        therefore go out in consecutive stretches, each from a task of its own.
+        With a ``position``, all partitions are fed side by side, each in order. Only one producer
+        at a time can keep a partition's order, so a long run goes out in consecutive stretches.
         """
         if not position:
-            return Receipt(self._send(rows))
-        (last,) = rows.select(F.max(position)).first()
+            return Receipt(self._send(meter(rows.select("payload"))))
+        place, length = F.col(position), self.partitions * _MESSAGES_PER_STRETCH
+        dealt = rows.withColumn("partition", (place % self.partitions).cast("int"))
+        (last,) = rows.select(F.max(place)).first()
         sent = 0
-        for first in range(0, (last or 0) + 1, _MESSAGES_PER_STRETCH):
-            stretch = rows.where(F.col(position).between(first, first + _MESSAGES_PER_STRETCH - 1))
-            sent += self._send(stretch.repartition(1).sortWithinPartitions(position))
+        for first in range(0, (last or 0) + 1, length):
+            stretch = dealt.where(place.between(first, first + length - 1))
+            apart = stretch.repartitionById(self.partitions, "partition")
+            in_order = apart.sortWithinPartitions(place).select("payload", "partition")
+            sent += self._send(meter(in_order))
         return Receipt(sent)
 
     def _send(self, rows: DataFrame) -> int:
         sent = Observation()
-        values = rows.select(F.col("payload").alias("value"))
+        values = rows.withColumnRenamed("payload", "value")
         counted = values.observe(sent, F.count("*").alias("messages"))
         counted.write.save(format="kafka", mode="append", **self.write_options())
         return sent.get["messages"]
@@ -211,37 +274,18 @@ def open_topic(
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
 
+    A Kafka address may end in ``?partitions=N``, over which ordered messages are then dealt.
     ``batch_limit`` bounds a micro-batch: in messages for Kafka, in files for a folder.
     """
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address, batch_limit)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, partitions = address.removeprefix("kafka://").partition("?partitions=")
+    servers, _, name = location.partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/name, not {address}")
-    return KafkaTopic(spark, servers, name, batch_limit, kafka_options or {})
+    return KafkaTopic(spark, servers, name, batch_limit, kafka_options or {}, int(partitions or 1))
 
 
 def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The ``trip_messages`` table as a topic, read where it lies.
-
-    A stream takes the oldest files first. If that is not the order of the offsets, as in a table
-    written in parallel, the backlog cannot be cut between files and becomes one micro-batch.
-    """
-    in_order = _files_are_in_offset_order(load_table(spark, data_dir, "trip_messages"))
-    files_per_batch = None if in_order else _WHOLE_BACKLOG
-    return FolderTopic(spark, table_path(data_dir, "trip_messages"), files_per_batch)
-
-
-def _files_are_in_offset_order(messages: DataFrame) -> bool:
-    """Collects one row per file, which is no more than the listing that Spark already holds."""
-    if len(messages.inputFiles()) < 2:
-        return True
-    written_ms = F.unix_millis("_metadata.file_modification_time").alias("written_ms")
-    files = messages.groupBy("_metadata.file_path", written_ms).agg(
-        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
-    )
-    oldest_first = sorted(files.select("written_ms", "first", "last").collect())
-    return all(
-        older.written_ms < newer.written_ms and older.last < newer.first
-        for older, newer in pairwise(oldest_first)
-    )
+    """The ``trip_messages`` table as a topic, read where it lies."""
+    return FolderTopic(spark, table_path(data_dir, "trip_messages"))

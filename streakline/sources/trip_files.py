@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakline.functions.columns import evaluated_once
+from streakline.functions.columns import ColumnOrName, evaluated_once
 from streakline.functions.csv_fields import split_fields, unquote
 from streakline.functions.values import is_blank
 from streakline.operators.frames import spread
@@ -21,11 +21,12 @@ from streakline.operators.trips import with_trip_columns
 from streakline.schema import TRIP_COLUMNS, TRIP_FIELDS
 from streakline.sources.tables import load_table
 from streakline.sources.text_files import read_lines
-from streakline.storage.scratch import materialize, store
+from streakline.storage.folders import unique_name
+from streakline.storage.scratch import Keep, materialize, store
 
 log = logging.getLogger(__name__)
 
-_PROBLEMS_LOGGED = 20
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class ProblemCounts(NamedTuple):
@@ -35,28 +36,59 @@ class ProblemCounts(NamedTuple):
     rejected_lines: int
 
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The stored outcome of parsing: the ``records`` of accepted files, and all ``headers``."""
+
+    records: DataFrame
+    headers: DataFrame
+    trip_count: int
+
+    def trips(self) -> DataFrame:
+        """``file_name``, ``line_no`` and the seven trip columns of every usable line."""
+        return self.records.where(F.isnull("defect")).select("file_name", "line_no", *TRIP_COLUMNS)
+
+    def report_problems(self, path: str | None) -> ProblemCounts:
+        """Keep every refused file and rejected line in a new table at ``path``, and log where.
+
+        Refused files are logged too. Without a path, so is every rejected line.
+        """
+        problems = _problems(self.records, self.headers)
+        problems = store(problems, path) if path else problems
+        is_refusal = F.isnull("line_no")
+        counts = ProblemCounts(*problems.select(F.count_if(is_refusal), F.count("line_no")).first())
+        if any(counts):
+            log.warning("%d files refused, %d lines rejected; see %s", *counts, path or "below")
+            shown = problems.where(is_refusal).coalesce(1) if path else problems
+            for name, line_no, problem in shown.drop("line_text").toLocalIterator():
+                what = "refused" if line_no is None else f"rejected line {line_no} of"
+                log.warning("%s %s: %s", what, name, problem)
+        return counts
+
+
 @dataclass(frozen=True)
 class TripFiles:
     """A set of CSV files: their numbered ``lines``, and one row of ``headers`` per file.
 
     A file's first line is its header. A file that lacks one of the seven trip fields is refused
     whole. Blank lines are skipped; a line with surplus fields or broken quoting is rejected; a
-    short line gets nulls.
+    short line gets nulls. A byte-order mark before a line and a carriage return after it are no
+    part of the line.
     """
 
     lines: DataFrame
     headers: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, paths: Sequence[str]) -> Self:
-        """The gzip or plain CSV files at ``paths``."""
-        return cls.from_lines(read_lines(spark, paths))
+    def open(cls, spark: SparkSession, paths: Sequence[str], keep: Keep = materialize) -> Self:
+        """The gzip or plain CSV files at ``paths``, unpacked into tables that ``keep`` stores."""
+        return cls.from_lines(read_lines(spark, paths, keep), keep)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> Self:
+    def from_lines(cls, lines: DataFrame, keep: Keep = materialize) -> Self:
         """The files given as rows of ``file_name``, ``line_no`` and ``line_text``."""
         # Stored, so that Spark broadcasts the headers only while there are few enough of them.
-        return cls(lines, materialize(_read_headers(lines)))
+        return cls(_bare(lines), keep(_read_headers(lines, keep)))
 
     def only(self, *names: str) -> Self:
         """The files with these names."""
@@ -95,31 +127,15 @@ class TripFiles:
 
     def problems(self) -> DataFrame:
         """The ``problem`` of each rejected line and, with a null ``line_no``, each refused file."""
-        rejected = self.records().where(F.col("is_accepted") & F.isnotnull("defect"))
-        lacks = F.concat(F.lit("lacks "), F.array_join("missing", ", ")).alias("problem")
-        refused = self.headers.where(~F.col("is_accepted")).select("file_name", lacks)
-        return rejected.select(
-            "file_name", "line_no", F.col("defect").alias("problem"), "line_text"
-        ).unionByName(refused, allowMissingColumns=True)
-
-    def report_problems(self, path: str | None = None) -> ProblemCounts:
-        """Log the number of ``problems`` and the first of them; keep all at ``path``, if given."""
-        written = Observation()
-        problems = self.problems().observe(
-            written,
-            F.count_if(F.isnull("line_no")).alias("refused_files"),
-            F.count("line_no").alias("rejected_lines"),
-        )
-        stored = store(problems, path) if path else materialize(problems)
-        counts = ProblemCounts(**written.get)
-        if any(counts):
-            log.warning("%d files refused, %d lines rejected", *counts)
-            for row in stored.orderBy("line_no", "file_name").take(_PROBLEMS_LOGGED):
-                if row.line_no is None:
-                    log.warning("refused %s: %s", row.file_name, row.problem)
-                else:
-                    log.info("rejected line %d of %s: %s", row.line_no, row.file_name, row.problem)
-        return counts
+        return _problems(self.records().where("is_accepted"), self.headers)
+
+    def parse(self, keep: Keep) -> ParsedFiles:
+        """Split and read every line once, for a job that needs both the trips and the problems."""
+        rejected_text = F.when(F.isnotnull("defect"), F.col("line_text")).alias("line_text")
+        read = _as_trips(self.records().where("is_accepted"), "defect", rejected_text)
+        seen = Observation()
+        stored = keep(read.observe(seen, F.count_if(F.isnull("defect")).alias("trips")))
+        return ParsedFiles(stored, self.headers, seen.get["trips"])
 
     def _usable_records(self) -> DataFrame:
         return self.records().where(F.col("is_accepted") & F.isnull("defect"))
@@ -127,15 +143,23 @@ class TripFiles:
 
 def archived_files(spark: SparkSession, data_dir: str) -> TripFiles:
     """The files whose unpacked lines the ``trip_csv_lines`` table holds."""
-    lines = load_table(spark, data_dir, "trip_csv_lines")
-    return TripFiles(spread(lines, "file_name", "line_no"), TripFiles.from_lines(lines).headers)
+    files = TripFiles.from_lines(load_table(spark, data_dir, "trip_csv_lines"))
+    return TripFiles(spread(files.lines, "file_name", "line_no"), files.headers)
 
 
-def _read_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``columns``, the ``positions`` of the trip fields and those ``missing``."""
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
-    )
+def report_path_in(folder: str) -> str:
+    """A new path for a problem report inside a topic or table, whose readers will skip it."""
+    return f"{folder}/_problems/{unique_name('report')}"
+
+
+def _read_headers(lines: DataFrame, keep: Keep) -> DataFrame:
+    """Per file: its ``columns``, the ``positions`` of the trip fields and those ``missing``.
+
+    The first lines are found by their numbers alone; aggregating the texts would sort them all.
+    """
+    firsts = keep(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    first_lines = _bare(lines.join(firsts, ["file_name", "line_no"], "semi"))
+    first_lines = first_lines.distinct().toDF("file_name", "header_line", "header")
     names = F.when(~is_blank("header"), F.transform(split_fields(F.col("header")), unquote))
     required = F.lit(list(TRIP_FIELDS))
     positions = F.transform(required, lambda name: F.array_position("columns", name) - 1)
@@ -151,7 +175,24 @@ def _read_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _as_trips(records: DataFrame, *extra: str) -> DataFrame:
+def _bare(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), F.ltrim(line, F.lit(_BYTE_ORDER_MARK)))
+    unreturned = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return lines.withColumn("line_text", unmarked.otherwise(line)).select(
+        "file_name", "line_no", unreturned.otherwise(line).alias("line_text")
+    )
+
+
+def _problems(records: DataFrame, headers: DataFrame) -> DataFrame:
+    rejected = records.where(F.isnotnull("defect")).withColumnRenamed("defect", "problem")
+    lacks = F.concat(F.lit("lacks "), F.array_join("missing", ", ")).alias("problem")
+    refused = headers.where(~F.col("is_accepted")).select("file_name", lacks)
+    listed = rejected.select("file_name", "line_no", "problem", "line_text")
+    return listed.unionByName(refused, allowMissingColumns=True)
+
+
+def _as_trips(records: DataFrame, *extra: ColumnOrName) -> DataFrame:
     texts = {
         field: unquote(F.get("fields", F.get("positions", index)))
         for index, field in enumerate(TRIP_FIELDS)

@@ -1,7 +1,7 @@
 """The few file operations that Spark's writers do not offer, on any Hadoop file system."""
 
-import time
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -19,6 +19,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).isFile(_hadoop_path(spark, path))
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path, for readers that take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _task_then_file(part_name: str) -> tuple[int, int, str]:
+    """Spark pads the numbers in a part file's name to a width that large jobs outgrow."""
+    return int(part_name.split("-")[1]), len(part_name), part_name
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
@@ -71,6 +81,13 @@ class Folder:
             raise FileExistsError(f"another writer has already made {self.child(name)}")
         self._made.add(name)
 
+    def write_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Unless the entry exists, let ``write`` fill the path of a draft and commit that."""
+        if not self.exists(name):
+            draft = self.new_draft()
+            write(self.child(draft))
+            self.commit(draft, name)
+
     def discard_own(self, keep: set[str]) -> None:
         """Delete the entries committed through this very object, apart from ``keep``."""
         for name in self._made - keep:
@@ -94,11 +111,11 @@ class Folder:
         finally:
             self._fs.delete(self._at(name), True)
 
-    def stamp_in_order(self, draft: str) -> None:
+    def stamp_in_order(self, draft: str, first_ms: int) -> None:
         """Give a draft's part files rising times, because a file stream reads the oldest first."""
-        for name in self.names(f"{draft}/part-*"):
-            self._fs.setTimes(self._at(f"{draft}/{name}"), time.time_ns() // 1_000_000, -1)
-            time.sleep(0.001)
+        in_order = sorted(self.names(f"{draft}/part-*"), key=_task_then_file)
+        for written_ms, name in enumerate(in_order, start=first_ms):
+            self._fs.setTimes(self._at(f"{draft}/{name}"), written_ms, -1)
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, all at once."""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streakline.storage.folders import Folder, unique_name
 
-Keep = Callable[[DataFrame], DataFrame]
+# Stores rows, with any write options, and returns them as read back.
+Keep = Callable[..., DataFrame]
 
 _own_folder_by_root: dict[str, str] = {}
 
@@ -67,4 +68,4 @@ def materialize(rows: DataFrame, **write_options: int | str) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like ``materialize`` whose tables are deleted when the block ends."""
     with Folder(spark, _own_folder(spark)).temporary("steps") as folder:
-        yield lambda rows: store(rows, f"{folder}/{unique_name('step')}")
+        yield lambda rows, **options: store(rows, f"{folder}/{unique_name('step')}", **options)

@@ -1,26 +1,36 @@
-"""A stored streak table that takes in further trips, from whatever time they date."""
+"""A stored streak table that takes in and gives up trips, from whatever time they date."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.functions.columns import ColumnOrName, sum_or_zero
-from streakline.operators.frames import cache_scope
+from streakline.functions.columns import ColumnOrName, all_rows, bigint
+from streakline.operators.frames import cache_scope, join_null_safe
 from streakline.operators.streaks import (
+    ROW_TOTAL,
     SPAN_SCHEMA,
     TRIP_TOTALS,
     as_streaks,
     chain_slots,
+    count_trips,
     end_ms,
     fold_slots,
+    fold_spans,
     gap_millis,
+    label_slots,
+    merge_spans,
+    slot_column,
 )
-from streakline.schema import DEFAULT_GAP
-from streakline.storage.tables import BatchId, VersionedTable
+from streakline.schema import DEFAULT_GAP, PAIR
+from streakline.storage.keyed_table import KeyedTable
+from streakline.storage.scratch import scratch_scope
+from streakline.storage.tables import BatchId
+
+_KEY = (*PAIR, "first_ms", "last_ms")
 
 
 class Mark(NamedTuple):
@@ -31,12 +41,16 @@ class Mark(NamedTuple):
     combine: Callable[[str], Column]
 
 
+# The start of the streak that a stored one is left of, if trips were withdrawn from that.
+_REVISED_FROM = Mark("revised_from", "timestamp_ntz", F.min)
+
+
 class StreakStore:
     """Streaks kept as spans, so that they can be extended and fused without their trips.
 
     The table is partitioned by the weeks of a streak's first and last drop-off. The partition names
-    alone therefore tell which streaks new trips can reach; all others are neither read nor
-    rewritten.
+    alone therefore tell which streaks a change can reach. Only those are read, and only the ones
+    that do change are written.
     """
 
     def __init__(
@@ -47,51 +61,89 @@ class StreakStore:
         marks: Sequence[Mark] = (),
     ):
         self.gap = gap
-        self.marks = marks
-        schema = ", ".join([SPAN_SCHEMA, *(f"{mark.name} {mark.data_type}" for mark in marks)])
+        self.marks = [*marks, _REVISED_FROM]
+        schema = ", ".join([SPAN_SCHEMA, *(f"{name} {kind}" for name, kind, _ in self.marks)])
         weeks = F.concat_ws("_", _week("first_ms"), _week("last_ms"))
-        self.table = VersionedTable(spark, path, schema, weeks)
-        if self.table.latest().metadata.get("gap_ms") not in (None, gap_millis(gap)):
+        self.table = KeyedTable(spark, path, schema, _KEY, weeks)
+        if self.notes().get("gap_ms") not in (None, gap_millis(gap)):
             raise ValueError(f"the streaks in {path} were built with another gap than {gap}")
 
-    def merge(self, spans: DataFrame, batch: BatchId) -> None:
+    def notes(self) -> dict[str, Any]:
+        """All that was noted along with the changes so far."""
+        return self.table.latest().metadata
+
+    def read(self, *marks: str) -> DataFrame:
+        """The ten columns of every stored streak, followed by the named marks."""
+        return as_streaks(self.table.read(), self.gap, *marks)
+
+    def merge(self, spans: DataFrame, batch: BatchId, **notes: Any) -> None:
         """Take in trip spans: add streaks, extend them, and replace those that are fused.
 
         Marks that the spans lack are null. Merging the same batch again changes nothing.
         """
-        before = self.table.latest()
-        if before.holds(batch):
+        if self.table.latest().holds(batch):
             return
         totals = {**TRIP_TOTALS, **{mark.name: mark.combine for mark in self.marks}}
-        lacking = [mark for mark in self.marks if mark.name not in spans.columns]
-        spans = spans.withColumns({mark.name: F.lit(None).cast(mark.data_type) for mark in lacking})
+        fresh = fold_slots(self._with_all_marks(spans), self.gap, totals=totals)
         with cache_scope() as cache:
-            fresh = cache(fold_slots(spans, self.gap, totals=totals).drop("slot"))
-            weeks, trips = self._weeks_reached_and_trips(fresh)
-            touched = [name for name in before.partitions if not weeks.isdisjoint(_weeks_in(name))]
-            together = fresh.unionByName(self.table.read(touched, before))
-            merged = chain_slots(together, self.gap, totals=totals).drop("streak_no")
-            metadata = {"gap_ms": gap_millis(self.gap), "trips": self.trips_taken_in() + trips}
-            self.table.replace(merged, batch, touched, metadata)
-
-    def trips_taken_in(self) -> int:
-        """How many trips have been handed to ``merge`` so far."""
-        return self.table.latest().metadata.get("trips", 0)
-
-    def trips_held(self) -> int:
-        """How many trips the stored streaks account for."""
-        return self.table.read().select(sum_or_zero("trip_rows")).first()[0]
-
-    def read(self, *marks: str) -> DataFrame:
-        """The ten columns of every stored streak, followed by the named marks."""
-        return as_streaks(self.table.read(), self.gap, *marks)
+            if not (reached := self.table.partitions() and self._reached_by(cache(fresh))):
+                self._revise(chain_slots(fresh, self.gap, totals=totals), None, batch, notes)
+                return
+            # Stored streaks are the rows without a slot.
+            together = fresh.unionByName(self.table.read(reached), allowMissingColumns=True)
+            whole_streak = all_rows(Window.partitionBy("streak_no", *PAIR).orderBy("first_ms"))
+            labelled = label_slots(together, self.gap)
+            changed = labelled.withColumn("new_slots", F.count("slot").over(whole_streak))
+            changed = cache(changed.where(F.col("new_slots") > 0))
+            outgrown = changed.where(
+                "slot IS NULL AND (first_ms > streak_first_ms OR last_ms < streak_last_ms)"
+            )
+            self._revise(fold_spans(changed, [*PAIR, "streak_no"], totals), outgrown, batch, notes)
+
+    def withdraw(self, withdrawn: DataFrame, remaining: DataFrame, **notes: Any) -> None:
+        """Rebuild, from the ``remaining`` trip spans, the streaks that hold a ``withdrawn`` one.
+
+        The two must together be all the trips of those streaks. What is left of a streak is marked
+        with its start as ``revised_from``.
+        """
+        with scratch_scope(withdrawn.sparkSession) as keep:
+            gone = keep(fold_slots(withdrawn, self.gap, totals=ROW_TOTAL))
+            covered = self._slots_of(self.table.read(self._reached_by(gone)))
+            holders = join_null_safe(covered, gone.select("slot", *PAIR), ["slot", *PAIR], "semi")
+            holders = keep(holders.select(*_KEY, "trip_rows").distinct())
+
+            origin = clock.from_epoch_ms("first_ms").alias("revised_from")
+            slots = keep(self._slots_of(holders).select("slot", *PAIR, origin))
+            slotted = remaining.select("*", slot_column(self.gap))
+            left = join_null_safe(slotted, slots, ["slot", *PAIR])
+            pieces = keep(merge_spans(left, self.gap, [*PAIR, "revised_from"]))
+
+            held, given = count_trips(holders), count_trips(pieces) + count_trips(gone)
+            if held != given:
+                raise ValueError(f"the streaks to revise hold {held} trips, but {given} were given")
+            self._revise(self._with_all_marks(pieces), holders, BatchId.unique(), notes)
+
+    def _revise(
+        self, streaks: DataFrame, deleted: DataFrame | None, batch: BatchId, notes: Mapping
+    ) -> None:
+        metadata = {**self.notes(), **notes, "gap_ms": gap_millis(self.gap)}
+        self.table.revise(streaks.drop("streak_no"), batch, deleted, metadata)
+
+    def _with_all_marks(self, spans: DataFrame) -> DataFrame:
+        lacking = [mark for mark in self.marks if mark.name not in spans.columns]
+        return spans.withColumns({mark.name: F.lit(None).cast(mark.data_type) for mark in lacking})
 
-    def _weeks_reached_and_trips(self, spans: DataFrame) -> tuple[set[int], int]:
-        """The weeks that lie within one gap of any of the spans, and the spans' number of trips."""
+    def _reached_by(self, spans: DataFrame) -> list[str]:
+        """The partitions with a week that lies within one gap of any of the spans."""
         first_week = _week(F.col("first_ms") - gap_millis(self.gap))
-        reached = spans.groupBy(first_week, _week(end_ms(self.gap))).sum("trip_rows").collect()
-        weeks = {week for first, last, _ in reached for week in range(first, last + 1)}
-        return weeks, sum(trips for _, _, trips in reached)
+        reached = spans.select(first_week, _week(end_ms(self.gap))).distinct().collect()
+        weeks = {week for first, last in reached for week in range(first, last + 1)}
+        return [name for name in self.table.partitions() if not weeks.isdisjoint(_weeks_in(name))]
+
+    def _slots_of(self, streaks: DataFrame) -> DataFrame:
+        """A row for each ``slot`` of each streak. No slot has trips of two streaks of one pair."""
+        slots = F.sequence(slot_column(self.gap), "last_ms", bigint(gap_millis(self.gap)))
+        return streaks.withColumn("slot", F.explode(slots))
 
 
 def _week(ms: ColumnOrName) -> Column:

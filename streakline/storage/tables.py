@@ -10,14 +10,13 @@ Each table expects one writer at a time; readers are free.
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.operators.frames import cache_scope
 from streakline.storage.folders import Folder, unique_name
 
 
@@ -46,11 +45,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows, unless the batch is already stored."""
-        name = f"batch={batch}"
-        if not self.folder.exists(name):
-            draft = self.folder.new_draft()
-            rows.write.parquet(self.folder.child(draft))
-            self.folder.commit(draft, name)
+        self.folder.write_once(f"batch={batch}", rows.write.parquet)
+
+    def batches(self) -> list[str]:
+        """The stored batches, each as the text of its id."""
+        return [name.removeprefix("batch=") for name in self.folder.names("batch=*")]
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
@@ -138,8 +137,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.schema = schema
-        self.is_partitioned = partition is not None
-        self.partition = partition.cast("string") if self.is_partitioned else F.lit("all")
+        self.partition = F.lit("all") if partition is None else partition.cast("string")
         self.folder = Folder(spark, path)
         self._recent: deque[Version] = deque(maxlen=versions_kept)
 
@@ -160,10 +158,6 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows belong."""
-        return {name for (name,) in rows.select(self.partition).distinct().collect()}
-
     def replace(
         self,
         rows: DataFrame,
@@ -189,14 +183,6 @@ class VersionedTable:
             )
         )
 
-    def upsert(
-        self, changes: DataFrame, batch: BatchId, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``."""
-        with cache_scope() as cache:
-            touched = self.partitions_of(cache(changes)) if self.is_partitioned else None
-            self.replace(merge(self.read(touched), changes), batch, touched)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         draft, data = self.folder.new_draft(), unique_name("data")
         writer = rows.withColumn("part", self.partition).write.partitionBy("part")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streakline.functions import clock
 from streakline.functions.values import is_blank
 from streakline.operators.frames import cache_scope, spread
 from streakline.operators.messages import decode_trips, read_messages
 from streakline.operators.trips import pair_columns
 from streakline.schema import DROPOFF, TRIP_COLUMNS, TRIP_SCHEMA
 from streakline.sources.topics import Topic
+from streakline.storage.keyed_table import KeyedTable
 from streakline.storage.tables import AppendTable, BatchId
 from streakline.streaming.job import StatefulJob, StreamJob
 
@@ -62,7 +64,8 @@ class DistinctTripsJob(StatefulJob):
 
     A resend may come at any time, so the state store remembers every trip. ``dropDuplicates`` would
     keep an arbitrary copy from within a batch and send all copies to one task; an aggregation keeps
-    the lowest offset and folds copies before the shuffle.
+    the lowest offset and folds copies before the shuffle. Should a later batch bring a lower
+    offset, as in a table written in parallel, its row replaces the stored one.
     """
 
     output_mode = "update"
@@ -70,13 +73,14 @@ class DistinctTripsJob(StatefulJob):
     def __init__(self, topic: Topic, path: str, state_dir: str):
         super().__init__(topic.spark, state_dir)
         self.topic = topic
-        self.table = AppendTable(self.spark, path, _STORED_TRIP_SCHEMA)
+        week = clock.monday_of(DROPOFF)
+        self.table = KeyedTable(self.spark, path, _STORED_TRIP_SCHEMA, TRIP_COLUMNS, week)
 
     def stream(self) -> DataFrame:
         # On a stream, current_timestamp() is the logged time of the batch and so identifies it.
         batch_time = F.current_timestamp()
         first_copies = (
-            decode_trips(self.topic.ordered_stream())
+            decode_trips(self.topic.stream())
             .where(F.isnotnull(DROPOFF))
             .withColumn("batch_time", batch_time)
             .groupBy(*TRIP_COLUMNS)
@@ -89,4 +93,4 @@ class DistinctTripsJob(StatefulJob):
         return new.select("msg_offset", *TRIP_COLUMNS)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.table.append(rows, batch)
+        self.table.revise(rows, batch)

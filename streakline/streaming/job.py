@@ -87,13 +87,17 @@ class StatefulJob(StreamJob):
     """A job whose stream ends in one of Spark's own stateful operators."""
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
-        with _unless_configured(self.spark, _STATE_STORE_DEFAULTS):
+        settings = {
+            name: self.spark.conf.get(name, None) or default
+            for name, default in _STATE_STORE_DEFAULTS.items()
+        }
+        with with_settings(self.spark, settings):
             return super().start(every)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # State is committed by reading the batch, so read it once even if the sink will skip it.
         with cache_scope() as cache:
-            if cache(rows).count():
+            if cache(rows).count() or self.output_mode == "complete":
                 super()._on_batch(rows, number)
 
 
@@ -120,13 +124,16 @@ def _log_progress(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a starting stream copies them."""
-    applied = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, defaults[name])
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just while a stream is planned, or starts and copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,6 +1,5 @@
 """The streak job for a topic with many partitions, on Spark's own session windows."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,7 @@ from streakline.sources.topics import Topic
 from streakline.storage.tables import BatchId
 from streakline.streaming.job import StatefulJob
 from streakline.streaming.sinks import Sink
-
-log = logging.getLogger(__name__)
+from streakline.streaming.source import report_start
 
 # Spark's watermark starts in 1970 and drops anything earlier, so event time runs exactly 2,000
 # years ahead. Progress reports show the watermark that way too.
@@ -59,7 +57,7 @@ class LiveStreakJob(StatefulJob):
         self.delay = delay
 
     def stream(self) -> DataFrame:
-        log.info("reading %s with delay %s and gap %s", self.topic, self.delay, self.gap)
+        report_start(self.topic, self.delay, self.gap)
         return session_windows(decode_trips(self.topic.stream()), self.gap, self.delay)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:

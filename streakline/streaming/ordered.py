@@ -6,11 +6,12 @@ work out the watermark for each whole micro-batch instead, and carry their few s
 batch to the next in a table.
 """
 
+import json
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,12 @@ from streakline.operators.lateness import (
     with_watermark,
 )
 from streakline.sources.topics import Topic
+from streakline.storage.folders import Folder
 from streakline.storage.tables import BatchId, VersionedTable
 from streakline.streaming.job import StreamJob
 
+_BATCHES_PER_BACKLOG = 1_000_000
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -66,7 +70,35 @@ class MicroBatch(NamedTuple):
     cache: Cache
 
 
-class OrderedJob(StreamJob):
+class OffsetOrderJob(StreamJob):
+    """A job that gets a topic's messages in bounded batches of consecutive offsets."""
+
+    def __init__(self, topic: Topic, state_dir: str):
+        super().__init__(topic.spark, state_dir)
+        self.topic = topic
+        self._cuts = Folder(self.spark, f"{state_dir}/cuts")
+
+    @abstractmethod
+    def process_in_order(self, rows: DataFrame, batch: BatchId) -> None:
+        """Handle the next messages. After a failure, batches come again just as they were."""
+
+    def stream(self) -> DataFrame:
+        return self.topic.backlogs()
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        batches = self.topic.in_offset_order(rows, partial(self._settle_cuts, f"{batch}.json"))
+        for number, messages in enumerate(batches, start=batch.number * _BATCHES_PER_BACKLOG):
+            self.process_in_order(messages, BatchId(batch.writer, number))
+
+    def _settle_cuts(self, name: str, proposed: list[int]) -> list[int]:
+        """The cuts first proposed for a backlog, even if the cluster has changed since."""
+        if not self._cuts.exists(name):
+            self._cuts.write_text(name, json.dumps(proposed))
+            self._cuts.discard_own(keep={name})
+        return json.loads(self._cuts.read_text(name))
+
+
+class OrderedJob(OffsetOrderJob):
     """A job whose results do not depend on how the topic is cut into micro-batches.
 
     Each batch is decoded, every message is given the watermark that it met, and ``advance`` turns
@@ -84,8 +116,7 @@ class OrderedJob(StreamJob):
         delay: timedelta,
         **settings: timedelta,
     ):
-        super().__init__(topic.spark, state_dir)
-        self.topic = topic
+        super().__init__(topic, state_dir)
         self.delay = delay
         self.state_table = VersionedTable(self.spark, f"{state_dir}/state", state_schema)
         self._settings = {name: clock.millis(span) for name, span in settings.items()}
@@ -102,10 +133,7 @@ class OrderedJob(StreamJob):
     def advance(self, state: State, batch: MicroBatch) -> State:
         """Write the batch's results and return the next state."""
 
-    def stream(self) -> DataFrame:
-        return self.topic.ordered_stream()
-
-    def process(self, rows: DataFrame, batch: BatchId) -> None:
+    def process_in_order(self, rows: DataFrame, batch: BatchId) -> None:
         if self.state_table.latest().holds(batch):
             return
         state = self.load()

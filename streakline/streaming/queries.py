@@ -17,13 +17,21 @@ from streakline.storage.scratch import work_path
 from streakline.storage.tables import AppendTable
 from streakline.streaming import windows
 from streakline.streaming.alerts import ALERT_SCHEMA, AlertJob
+from streakline.streaming.console import PrintoutSink
 from streakline.streaming.ingest import DistinctTripsJob, IngestJob
-from streakline.streaming.live import LiveStreakJob
 from streakline.streaming.monitors import HotPairsJob, MetricsJob
 from streakline.streaming.replay import ReplayJob
 from streakline.streaming.sinks import Leaderboard, TopicSink
+from streakline.streaming.source import DEFAULT_VIEW, StatementJob
 from streakline.streaming.streaks import LenientStreakJob, StreakJob
 
+_PICKUP_ZONE_TOTALS = f"""
+SELECT pulocationid AS pu_location, count(*) AS message_count,
+    count(lpep_pickup_datetime) AS trip_count, sum(passenger_count) AS total_passengers,
+    sum(trip_distance) AS total_distance, sum(tip_amount) AS total_tips,
+    max(lpep_dropoff_datetime) AS last_dropoff
+FROM {DEFAULT_VIEW} GROUP BY pulocationid"""
+
 
 def stream_session_streaks(
     spark: SparkSession,
@@ -39,6 +47,34 @@ def stream_session_streaks(
     return table.read()
 
 
+def stream_streaks_to_console(
+    spark: SparkSession,
+    data_dir: str,
+    gap: timedelta = DEFAULT_GAP,
+    delay: timedelta = DEFAULT_DELAY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Print each closed streak as a line, into text files, and read the printed lines back."""
+    folder = work_path(spark, work_dir, "printed_streaks")
+    printout = PrintoutSink(spark, f"{folder}/results", STREAK_SCHEMA)
+    StreakJob(archived_topic(spark, data_dir), printout, folder, gap, delay).run()
+    return printout.read()
+
+
+def stream_source_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = _PICKUP_ZONE_TOTALS,
+    delay: timedelta = DEFAULT_DELAY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Declare the topic as the table ``trip_stream``, and keep totals per pickup zone by SQL."""
+    folder, topic = work_path(spark, work_dir, "statement"), archived_topic(spark, data_dir)
+    job = StatementJob(topic, statement, f"{folder}/results", folder, delay=delay)
+    job.run()
+    return job.table.read()
+
+
 def stream_open_streaks(
     spark: SparkSession,
     data_dir: str,
@@ -99,20 +135,6 @@ def stream_streaks_with_stragglers(
     return table.read()
 
 
-def live_session_streaks(
-    spark: SparkSession,
-    data_dir: str,
-    gap: timedelta = DEFAULT_GAP,
-    delay: timedelta = DEFAULT_DELAY,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Let the endless job with a periodic watermark catch up, and return the streaks it closed."""
-    folder = work_path(spark, work_dir, "live_stream")
-    table = _streak_table(spark, folder)
-    LiveStreakJob(archived_topic(spark, data_dir), table, folder, gap, delay).run()
-    return table.read()
-
-
 def stream_replay_streaks(
     spark: SparkSession, data_dir: str, gap: timedelta = DEFAULT_GAP, work_dir: str | None = None
 ) -> DataFrame:
@@ -190,7 +212,7 @@ def stream_sliding_district_arrivals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the topic into a table of arrivals per district over 15 minutes, every 5 minutes."""
-    trips = decode_trips(archived_topic(spark, data_dir).stream())
+    trips = decode_trips(archived_topic(spark, data_dir).stream(), windows.ARRIVAL_COLUMNS)
     arrivals = windows.district_arrivals(trips, load_zones(spark, data_dir))
     return _keep_windows(arrivals, windows.DISTRICT, work_path(spark, work_dir, "arrivals"))
 

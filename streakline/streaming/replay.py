@@ -5,14 +5,20 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from streakline.operators.frames import spread
+from streakline.operators.frames import cache_scope, spread
 from streakline.operators.messages import decode_trips
-from streakline.operators.streaks import trip_spans
+from streakline.operators.streaks import (
+    SPAN_SCHEMA,
+    as_streaks,
+    count_trips,
+    gap_millis,
+    merge_spans,
+    trip_spans,
+)
 from streakline.schema import DEFAULT_GAP
 from streakline.sources.topics import Topic
 from streakline.storage.folders import Folder
-from streakline.storage.streak_store import StreakStore
-from streakline.storage.tables import BatchId
+from streakline.storage.tables import AppendTable, BatchId
 from streakline.streaming.job import StreamJob
 from streakline.streaming.sinks import Sink
 
@@ -24,37 +30,45 @@ _FINISHED_MARKER = "finished"
 class ReplayJob(StreamJob):
     """Reads the topic to its end, keeps every trip however late, and then emits all streaks.
 
-    Without a watermark any streak may still change, so all of them wait in a ``StreakStore``. The
-    order of the messages does not matter, and the topic may have many partitions. A replay that
-    failed can be resumed; one that finished cannot, since its streaks are already out.
+    Without a watermark any streak may still change, so each batch only appends its own pieces of
+    streaks, and they are chained once at the end. The order of the messages does not matter, and
+    the topic may have many partitions. A replay that failed can be resumed; one that finished
+    cannot, since its streaks are already out.
     """
 
     def __init__(self, topic: Topic, sink: Sink, state_dir: str, gap: timedelta = DEFAULT_GAP):
         super().__init__(topic.spark, state_dir)
         self.topic = topic
         self.sink = sink
-        self.store = StreakStore(self.spark, f"{state_dir}/streaks", gap)
+        self.gap = gap
+        self._folder, name = Folder(self.spark, state_dir), f"pieces-{gap_millis(gap)}ms"
+        if set(self._folder.names("pieces-*")) - {name}:
+            raise ValueError(f"the replay in {state_dir} was begun with another gap than {gap}")
+        self.pieces = AppendTable(self.spark, self._folder.child(name), SPAN_SCHEMA)
 
     def stream(self) -> DataFrame:
         return self.topic.stream().select("payload")
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.store.merge(trip_spans(decode_trips(spread(rows))), batch)
+        pieces = merge_spans(trip_spans(decode_trips(spread(rows))), self.gap)
+        self.pieces.append(pieces.drop("streak_no"), batch)
 
     def run(self, every: timedelta | None = None) -> None:
         """Replay the topic, confirm that every trip is in a streak, and write the streaks."""
         if every is not None:
             raise ValueError("a replay stops by itself at the end of the topic")
-        folder = Folder(self.spark, self.state_dir)
-        if folder.exists(_FINISHED_MARKER):
+        if self._folder.exists(_FINISHED_MARKER):
             raise ValueError(f"the replay in {self.state_dir} has finished; use a new state folder")
         super().run()
 
-        read, held = self.store.trips_taken_in(), self.store.trips_held()
-        if read != held:
-            raise RuntimeError(f"read {read} trips from {self.topic}, but the streaks hold {held}")
-        if held:
-            self.sink.append(self.store.read(), self.store.table.latest().as_batch())
+        with cache_scope() as cache:
+            streaks = cache(merge_spans(self.pieces.read(), self.gap))
+            read, held = count_trips(self.pieces.read()), count_trips(streaks)
+            if read != held:
+                raise RuntimeError(f"read {read} trips from {self.topic}, but streaks hold {held}")
+            if held:
+                batch = BatchId(f"{self.pieces.batches()[0]}-replayed")
+                self.sink.append(as_streaks(streaks, self.gap), batch)
         summary = f"replayed {read} trips from {self.topic}; none was dropped"
-        folder.write_text(_FINISHED_MARKER, summary)
+        self._folder.write_text(_FINISHED_MARKER, summary)
         log.info(summary)

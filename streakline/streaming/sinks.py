@@ -25,17 +25,6 @@ class Sink(Protocol):
         """Store or send the rows. After a failure the same batch may be offered again."""
 
 
-@dataclass
-class ConsoleSink:
-    """Prints each batch for a person to watch, up to ``max_rows`` of it."""
-
-    max_rows: int = 100
-
-    def append(self, rows: DataFrame, batch: BatchId) -> None:
-        print(f"Batch {batch.number}")
-        rows.show(self.max_rows, truncate=False)
-
-
 @dataclass
 class TopicSink:
     """Publishes each streak as a JSON message without a key, dealt out in turn to the writers.
@@ -65,16 +54,28 @@ class DatabaseSink:
 
     options: Mapping[str, str] = field(repr=False)
     source: str = "jdbc"
+    readers: int = 8
+
+    def lookup_options(self, least_zone: int, greatest_zone: int) -> dict[str, str]:
+        """Options that share the lookup among several ``readers``, by pickup zone."""
+        return {
+            "preferTimestampNTZ": "true",
+            "partitionColumn": "pu_location",
+            "lowerBound": str(least_zone),
+            "upperBound": str(greatest_zone + 1),
+            "numPartitions": str(self.readers),
+            **self.options,
+        }
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         rows.limit(0).write.save(format=self.source, mode="ignore", **self.options)
-        first_end, last_end = rows.select(F.min("session_end"), F.max("session_end")).first()
+        end, zone = F.col("session_end"), F.zeroifnull("pu_location")
+        bounds = rows.select(F.min(end), F.max(end), F.min(zone), F.max(zone))
+        first_end, last_end, *zones = bounds.first()
         if first_end is None:
             return
-        reader = rows.sparkSession.read.option("preferTimestampNTZ", True)
-        stored = reader.load(format=self.source, **self.options).where(
-            F.col("session_end").between(clock.literal(first_end), clock.literal(last_end))
-        )
+        table = rows.sparkSession.read.load(format=self.source, **self.lookup_options(*zones))
+        stored = table.where(end.between(clock.literal(first_end), clock.literal(last_end)))
         missing = join_null_safe(rows, stored.select(*_STREAK_KEY), _STREAK_KEY, "left_anti")
         missing.write.save(format=self.source, mode="append", **self.options)
 
@@ -88,7 +89,7 @@ class Leaderboard:
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         closed = rows.select(*STREAK_HEADLINE, F.lit(1).alias("streak_count"))
-        self.table.upsert(closed, batch, _leaders)
+        self.table.replace(_leaders(self.table.read(), closed), batch)
 
     def read(self) -> DataFrame:
         """The table as it stands."""

@@ -81,3 +81,10 @@ windowed AS (
 SELECT do_district, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
     count(*) AS arrival_count, sum(passenger_count)::BIGINT AS total_passengers
 FROM windowed GROUP BY ALL"""
+
+STREAM_SOURCE_SQL_SQL = f"""WITH {TOPIC}
+SELECT pulocationid AS pu_location, count(*) AS message_count,
+    count(lpep_pickup_datetime) AS trip_count, sum(passenger_count)::BIGINT AS total_passengers,
+    sum(trip_distance) AS total_distance, sum(tip_amount) AS total_tips,
+    max(lpep_dropoff_datetime) AS last_dropoff
+FROM decoded GROUP BY ALL"""

@@ -20,11 +20,12 @@ from streakline.operators.streaks import (
     merge_spans,
     trip_spans,
 )
-from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP, TRIP_SCHEMA
+from streakline.schema import DEFAULT_DELAY, DEFAULT_GAP
 from streakline.sources.topics import Topic
 from streakline.storage.tables import BatchId
 from streakline.streaming.ordered import MicroBatch, OrderedJob, State
 from streakline.streaming.sinks import Sink
+from streakline.streaming.source import report_start
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +53,7 @@ class StreakJob(OrderedJob):
         self.gap = gap
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
-        log.info("reading %s with delay %s and gap %s", self.topic, self.delay, self.gap)
-        log.info("source schema: %s", TRIP_SCHEMA)
+        report_start(self.topic, self.delay, self.gap)
         return super().start(every)
 
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -85,11 +85,15 @@ class StreakJob(OrderedJob):
     def _emit(self, state: State, is_closed: Column, batch: BatchId) -> State:
         """Hand the closed streaks to the sink and return the state without them."""
         spans, before = state
-        closed, closed_trips, all_trips = spans.select(
+        overflows = F.col("passengers").isNotNull() & F.col("passengers").try_cast("int").isNull()
+        closed, overflowed, closed_trips, all_trips = spans.select(
             F.count_if(is_closed),
+            F.count_if(is_closed & overflows),
             sum_or_zero(F.when(is_closed, F.col("trip_rows"))),
             sum_or_zero("trip_rows"),
         ).first()
+        if overflowed:
+            log.warning("%d streaks have more passengers than 32 bits hold", overflowed)
         if closed:
             streaks = as_streaks(spans.where(is_closed), self.gap)
             self.sink.append(streaks.coalesce(closed // _STREAKS_PER_WRITER + 1), batch)

@@ -7,21 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.operators.frames import join_null_safe
 from streakline.operators.streaks import trip_spans
 from streakline.operators.trips import look_up_zone
-from streakline.schema import PAIR
-from streakline.storage.tables import BatchId, VersionedTable
+from streakline.schema import DROPOFF, PAIR
+from streakline.storage.keyed_table import KeyedTable
+from streakline.storage.tables import BatchId
 from streakline.streaming.job import StatefulJob
 
 DISTRICT = ("do_district",)
+ARRIVAL_COLUMNS = (DROPOFF, "dolocationid", "passenger_count")
 
 
 class WindowTableJob(StatefulJob):
     """Keeps one stored row per ``keys`` and ``window_start`` of a streaming aggregation.
 
     There is no watermark: a trip revises its window however late it comes. Spark emits only the
-    rows that a batch changed, and only the weeks that hold them are rewritten.
+    rows that a batch changed, and only those are written.
     """
 
     output_mode = "update"
@@ -29,19 +30,14 @@ class WindowTableJob(StatefulJob):
     def __init__(self, totals: DataFrame, keys: Sequence[str], path: str, state_dir: str):
         super().__init__(totals.sparkSession, state_dir)
         self.totals = totals
-        self.keys = ["window_start", *keys]
-        week = clock.monday_of("window_start")
-        self.table = VersionedTable(self.spark, path, totals.schema.toNullable().toDDL(), week)
+        schema, week = totals.schema.toNullable().toDDL(), clock.monday_of("window_start")
+        self.table = KeyedTable(self.spark, path, schema, ["window_start", *keys], week)
 
     def stream(self) -> DataFrame:
         return self.totals
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.table.upsert(rows, batch, self._revise)
-
-    def _revise(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = join_null_safe(stored, changed.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changed)
+        self.table.revise(rows, batch)
 
 
 def pair_totals(trips: DataFrame, length: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -65,14 +61,15 @@ def district_arrivals(
     length: timedelta = timedelta(minutes=15),
     slide: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
-    """Arrivals and their passengers per drop-off district in sliding windows."""
+    """Arrivals and passengers per district in sliding windows, from the ``ARRIVAL_COLUMNS``."""
+    arrivals = trips.where(F.isnotnull(DROPOFF)).withColumn("first_ms", clock.epoch_ms(DROPOFF))
     return _in_windows(
-        look_up_zone(trip_spans(trips), zones, "do_location", do_district="district"),
+        look_up_zone(arrivals, zones, "dolocationid", do_district="district"),
         DISTRICT,
         length,
         slide,
         arrival_count=F.count("*"),
-        total_passengers=F.sum("passengers"),
+        total_passengers=F.sum("passenger_count"),
     )
 
 

@@ -40,6 +40,10 @@ _ODD_PAYLOADS = [
     payload(trip(at(0))) + " tail",
     "{}{}",
     "{},{}",
+    '{"PULocationID": 7},null]} junk',
+    '{"PULocationID": 7},null],"x":[1',
+    '{"PULocationID": 7, "tip_amount": +INF}',
+    '{"PULocationID": 7, "note": "a \\" +INF"}',
     "{'PULocationID': 1}",
     '{"PULocationID": 1, "PULocationID": 2, "tip_amount": 3, "tip_amount": null}',
     '{"pulocationid": 1, " tip_amount": 2, "meter": {"PULocationID": 3}, "größe": "ä"}',
@@ -115,6 +119,8 @@ def _csv_lines(chance: random.Random, trips: list[tuple]) -> list[tuple]:
         "Süd/depot 1+2%=.csv.gz": [backwards, *(csv_line(values[::-1]) for values in trips[1::3])],
         "007": [f"{HEADER},tip_amount,count", *(f"{csv_line(row)},9,-3" for row in trips[:4])],
         "lacking.csv.gz": [HEADER.lower(), "1,2,3,9223372036854775808", "1,2,3,4,5,6,7,8"],
+        "marked.csv.gz": [f"\ufeff{HEADER}", csv_line(trips[0])],
+        "returns.csv.gz": [f"{line}\r" for line in (HEADER, csv_line(trips[1]), "", '1,"2"')],
         "header only.csv.gz": [HEADER],
         "no header.csv.gz": [None, HEADER, csv_line(trips[0])],
     }
@@ -135,7 +141,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     outlier = [trip(at(minutes), 4, 4) for minutes in (4, 8, 12)]
     late = awkward_trips(chance, 3) + chance.sample(trips, 10)
     zones = [(1, "Mill", "North"), (2, "Mill", "north "), (3, None, "North"), (4, "Quay", None)]
-    payments = [("V", "card", 10.0), ("V", "cash", math.nan), (None, None, None)]
+    payments = [("V", "card", 10.0), ("V", "cash", math.nan), ("V", "dispute", 5.0), (None,) * 3]
     return {
         "trips": [values + chance.choice(payments) for values in trips + steady + outlier],
         "late_trips": [(date(2022, 9, chance.choice([1, 8])), *values) for values in late],

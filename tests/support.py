@@ -78,6 +78,11 @@ def write_gzip(path: Path, lines: list[str], line_end: str = "\n") -> str:
     return str(path)
 
 
+def rows_written(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, whether they are current or superseded."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def append_messages(topic: FolderTopic, messages: list[tuple]) -> None:
     """Append rows of offset, time and payload to a topic."""
     topic.append(frame(topic.spark, messages, MESSAGE_SCHEMA), BatchId.unique())

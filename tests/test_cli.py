@@ -89,7 +89,7 @@ def test_explore_and_load(spark, streakline, tmp_path, capsys):
     streakline("explore ~/trips.csv.gz")
     assert "PULocationID" in capsys.readouterr().out
     streakline("load ~/trips.csv.gz --table ~/table --problems ~/problems")
-    assert list(tmp_path.glob("table/*/*=2022-08-10"))
+    assert list(tmp_path.glob("table/*/*=2022-08-10_*"))
     assert spark.read.parquet(f"{tmp_path}/problems").isEmpty()
 
 
@@ -110,6 +110,21 @@ def test_a_streak_table_is_extended_and_corrected(streakline, result_of, tmp_pat
     streakline("extend ~/trips.parquet --store ~/store --run 2 --start 2022-08-10T12:10")
     merged = result_of("merge-late ~/late_trips.parquet --store ~/store")
     assert_same_rows(merged, streaks_of(TRIPS))
+    left = result_of("withdraw ~/trips.parquet --store ~/store --where 'pulocationid = 4'")
+    assert_same_rows(left.drop("revised_from"), streaks_of(CLOSED))
+
+
+def test_a_watched_folder_feeds_a_statement(streakline, result_of, tmp_path):
+    write_gzip(tmp_path / "in/trips.csv.gz", [HEADER, *map(csv_line, TRIPS)])
+    assert result_of("watch ~/in --topic ~/topic --state ~/a").first().trips_sent == len(TRIPS)
+    counted = result_of("sql ~/topic 'SELECT count(*) FROM t' --view t --state ~/b --table ~/count")
+    assert rows_of(counted) == [(len(TRIPS),)]
+
+
+def test_alerts_that_are_not_final_yet_are_shown_too(streakline, send, capsys):
+    send(*CLOSED[:5])
+    streakline("alert ~/topic --state ~/state")
+    assert "2022-08-10 12:16:00" in capsys.readouterr().out.partition("not final")[2]
 
 
 def test_the_landing_table_is_loaded(result_of, tmp_path):

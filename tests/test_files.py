@@ -1,11 +1,17 @@
 """Reading, publishing and loading delivered CSV files."""
 
+import os
+import re
+import time
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from streakline.audits.queries import trip_file_head
 from streakline.jobs.explore import explore
 from streakline.jobs.load import load_files, open_trip_table
+from streakline.jobs.progress import SendProgress
 from streakline.jobs.publish import PublishReport, publish_files, publish_files_in_event_order
 from streakline.jobs.queries import publish_timing_report
 from streakline.operators.sql import FILES, SEVEN
@@ -13,6 +19,8 @@ from streakline.schema import TRIP_COLUMNS
 from streakline.sources.text_files import read_lines
 from streakline.sources.topics import FolderTopic
 from streakline.sources.trip_files import TripFiles
+from streakline.storage.scratch import materialize
+from streakline.streaming.watch import WatchJob
 from tests import brute_force
 from tests.support import (
     HEADER,
@@ -20,6 +28,7 @@ from tests.support import (
     at,
     csv_line,
     rows_of,
+    rows_written,
     run_sql,
     trip,
     write_gzip,
@@ -71,7 +80,7 @@ def test_refused_files_and_rejected_lines_are_reported(spark, tmp_path, caplog):
     write_gzip(tmp_path / "in/b.gz", [HEADER.removesuffix(",tip_amount"), sound])
     files = TripFiles.open(spark, [f"{tmp_path}/in"])
     with caplog.at_level("INFO", "streakline"):
-        assert files.report_problems(f"{tmp_path}/problems") == (1, 2)
+        assert files.parse(materialize).report_problems(f"{tmp_path}/problems") == (1, 2)
     assert "b.gz: lacks tip_amount" in caplog.text
     assert rows_of(spark.read.parquet(f"{tmp_path}/problems").drop("line_text")) == [
         ("a.gz", 3, "more fields than the header"),
@@ -81,6 +90,82 @@ def test_refused_files_and_rejected_lines_are_reported(spark, tmp_path, caplog):
     assert files.trips().count() == 1
 
 
+@pytest.mark.parametrize("job", ["publish", "load", "log only"])
+def test_no_problem_goes_unreported(spark, tmp_path, caplog, job):
+    # The faulty files are made up for the test.
+    for number in range(30):
+        write_gzip(tmp_path / f"in/{number}.gz", [f"column{number}"])
+    write_gzip(tmp_path / "in/quotes.gz", [HEADER, *['"open'] * 30])
+    files, output = TripFiles.open(spark, [f"{tmp_path}/in"]), f"{tmp_path}/output"
+    if job == "log only":
+        files.parse(materialize).report_problems(None)
+        assert caplog.text.count("rejected line") == caplog.text.count(": lacks") == 30
+        return
+    if job == "publish":
+        publish_files(files, target := FolderTopic(spark, output))
+    else:
+        load_files(files, target := open_trip_table(spark, output))
+    report = re.search(r"30 files refused, 30 lines rejected; see (\S+)", caplog.text)[1]
+    assert report.startswith(output) and spark.read.parquet(report).count() == 60
+    assert target.read().isEmpty()
+
+
+def test_finding_the_headers_sorts_no_text_and_a_line_is_split_once(spark, tmp_path, capsys):
+    def explain_and_keep(rows, **options):
+        rows.explain()
+        return materialize(rows, **options)
+
+    lines = read_lines(spark, [write_gzip(tmp_path / "a.gz", [HEADER, csv_line(trip(at(1)))])])
+    files = TripFiles.from_lines(lines, explain_and_keep)
+    assert "Sort" not in capsys.readouterr().out
+    files.parse(explain_and_keep).trips().explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_progress_is_given_in_records_of_this_send_while_it_runs(spark, caplog):
+    progress = SendProgress(spark, total=70, every=20)
+    with caplog.at_level("INFO", "streakline"), progress.sending():
+        progress.meter(spark.range(45)).collect()
+        SendProgress(spark, total=1000).meter(spark.range(1000)).collect()
+        time.sleep(0.5)
+        assert re.findall(r"sent (\d+) of 70", caplog.text) == ["20", "40"]
+        progress.meter(spark.range(25)).collect()
+    reports = progress.reports().orderBy("records_sent").collect()
+    assert [report[:4] for report in reports] == [
+        *(("sending", sent, 70, 100 * sent / 70) for sent in (20, 40, 60)),
+        ("complete", 70, 70, 100.0),
+    ]
+    assert 0 < reports[1].elapsed_seconds < reports[2].elapsed_seconds <= reports[3].elapsed_seconds
+
+
+def test_the_watcher_sends_each_name_once_across_stops_and_failures(topic, tmp_path, monkeypatch):
+    def deliver(name: str, *lines: str) -> str:
+        return write_gzip(tmp_path / "in" / name, list(lines))
+
+    def fail(*_):
+        raise OSError("power cut")
+
+    one, other = csv_line(trip(at(1))), csv_line(trip(at(2)))
+    deliver("a [1]+%41.gz", HEADER, one, '"made-up broken line')
+    job = WatchJob(f"{tmp_path}/in", topic, f"{tmp_path}/state")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(job.handled, "append", fail)
+        job.run()
+    job.run()
+
+    deliver("again/a [1]+%41.gz", HEADER, other)
+    deliver("empty.gz")
+    os.utime(deliver("old.gz", HEADER, one), (1, 1))
+    for _ in range(2):
+        WatchJob(f"{tmp_path}/in", topic, f"{tmp_path}/state").run()
+        assert brute_force.trips_in(rows_of(topic.read())) == [trip(at(1))] * 2
+    assert rows_of(job.handled.read()) == [
+        ("a [1]+%41.gz", "published", 1, 1),
+        ("empty.gz", "refused", 0, 0),
+        ("old.gz", "published", 1, 0),
+    ]
+
+
 def test_publishing_creates_the_topic_and_then_appends(spark, tmp_path):
     trips = [trip(at(minute)) for minute in (9, 1, 5)]
     files = delivery(spark, tmp_path / "in", a=trips[:2], b=trips[2:])
@@ -110,7 +195,7 @@ def test_a_redelivered_file_replaces_its_rows_on_all_days(spark, tmp_path):
     table = open_trip_table(spark, f"{tmp_path}/table")
     first = {"a": [trip(at(days=0)), trip(at(days=1)), trip(None)], "b": [trip(at(days=1), 7)]}
     load_files(delivery(spark, tmp_path / "first", c=[trip(at(days=5))], **first), table)
-    before = table.latest().partitions
+    before = rows_written(tmp_path / "table")
 
     load_files(delivery(spark, tmp_path / "again", a=[trip(at(days=2))]), table)
     assert rows_of(table.read().drop("dropoff_date")) == [
@@ -118,7 +203,8 @@ def test_a_redelivered_file_replaces_its_rows_on_all_days(spark, tmp_path):
         ("b.csv.gz", *trip(at(days=1), 7)),
         ("c.csv.gz", *trip(at(days=5))),
     ]
-    assert table.latest().partitions["2022-08-15"] == before["2022-08-15"]
+    # The one new trip, and a deleted key for each of the file's three earlier days.
+    assert rows_written(tmp_path / "table") == before + 4
 
 
 def test_exploring_reports_size_types_and_first_trips(spark, tmp_path, caplog):
@@ -133,6 +219,15 @@ def test_exploring_reports_size_types_and_first_trips(spark, tmp_path, caplog):
     assert brute_force.decode(caplog.messages[-1].partition("message: ")[2]) == trip(at(0))
 
 
+def test_exploring_reports_every_layout(spark, tmp_path, caplog):
+    for number in range(31):
+        write_gzip(tmp_path / f"{number}.gz", [f"{HEADER},extra{number}", csv_line(trip(at(1)))])
+    with caplog.at_level("INFO", "streakline"):
+        explore(TripFiles.open(spark, [str(tmp_path)]))
+    assert caplog.text.count("1 rows in 1 files with 8 columns") == 31
+    assert "in all 31 rows in 31 files with 31 layouts" in caplog.text
+
+
 def test_the_preview_shows_five_trips_and_one_message_per_file(spark, data_dir):
     head = trip_file_head(spark, data_dir)
     first_five = f"""WITH {FILES} SELECT file_name, line_no, {SEVEN} FROM file_trips

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from streakline.audits import queries as audits
@@ -73,6 +74,7 @@ def test_the_top_ten_need_no_full_sort(plan_of):
     "query",
     [
         plans.longest_streaks,
+        plans.streak_clusters,
         plans.trip_streak_membership,
         plans.district_streaks,
         plans.peak_open_streaks,
@@ -84,8 +86,15 @@ def test_the_top_ten_need_no_full_sort(plan_of):
         audits.publish_reconciliation,
     ],
 )
-def test_rows_are_neither_gathered_nor_paired_all_with_all(plan_of, query):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan_of(query))
+def test_no_step_gathers_rows_or_pairs_all_with_all(plan_of, query, monkeypatch):
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        writer.save(path, format="parquet")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    steps = plan_of(query)
+    assert "Exchange" in steps
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", steps)
 
 
 @pytest.mark.parametrize("query", [audits.message_field_health, audits.publish_reconciliation])

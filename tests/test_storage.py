@@ -1,22 +1,28 @@
 """Repeatable tables, the streak store and scratch space."""
 
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from streakline.jobs.landing import set_up_landing_zone
-from streakline.jobs.upkeep import add_deliveries, add_period, open_streak_store
-from streakline.jobs.validate import validate
+from streakline.jobs.queries import validate_trips
+from streakline.jobs.upkeep import add_deliveries, add_period, open_streak_store, withdraw_trips
+from streakline.jobs.validate import open_validated, validate
 from streakline.operators.streaks import trip_spans
+from streakline.plans.queries import longest_streaks
 from streakline.schema import LANDING_SCHEMA, TRIP_SCHEMA
 from streakline.sources.tables import TABLE_SCHEMAS, load_table
-from streakline.storage.scratch import materialize, scratch_root
+from streakline.storage.folders import Folder
+from streakline.storage.keyed_table import KeyedTable
+from streakline.storage.scratch import materialize, scratch_root, scratch_scope
 from streakline.storage.streak_store import StreakStore
 from streakline.storage.tables import AppendTable, BatchId, LandingTable, VersionedTable
 from tests.brute_force import streaks_of
-from tests.support import assert_same_rows, at, frame, rows_of, trip
+from tests.support import assert_same_rows, at, frame, rows_of, rows_written, trip
 
 
 def failing(spark):
@@ -61,6 +67,20 @@ def test_a_table_discards_only_superseded_files_of_its_own(spark, tmp_path):
     assert table.read().count() == 4
 
 
+def test_keys_are_replaced_and_deleted_alike_before_and_after_compaction(spark, tmp_path):
+    schema, expected = "id int, value int", {}
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], F.isnull("id"), most_layers=2)
+    changes = [([1, 2, None], []), ([2, 3], [1, 3]), ([1], [None])] * 2
+    for step, (written, deleted) in enumerate(changes):
+        rows = frame(spark, [(id_, step) for id_ in written], schema)
+        for _ in range(2):
+            table.revise(rows, BatchId("job", step), frame(spark, [*zip(deleted)], "id int"))
+        expected = {id_: value for id_, value in expected.items() if id_ not in deleted}
+        expected |= dict.fromkeys(written, step)
+        assert_same_rows(table.read(), [*expected.items()])
+        assert max(map(len, table.partitions().values())) <= 2
+
+
 def test_the_landing_table_is_replaced_and_known_to_sql(spark, tmp_path):
     events = frame(spark, [(1, at(0, microseconds=1)), (None, None)], LANDING_SCHEMA)
     for _ in range(2):
@@ -86,28 +106,79 @@ def test_a_late_trip_fuses_two_streaks_and_counts_once(spark, tmp_path):
         StreakStore(spark, str(tmp_path), timedelta(minutes=1))
 
 
-def test_a_merge_finds_streaks_of_many_weeks_and_leaves_other_weeks_alone(spark, tmp_path):
+def test_a_merge_finds_streaks_of_many_weeks_and_writes_only_what_changes(spark, tmp_path):
     gap = timedelta(days=2)
     stored = [trip(at(days=day)) for day in [*range(0, 40, 2), 300]]
+    stored += [trip(at(days=21), pu) for pu in range(10, 60)]
     arriving = [trip(at(days=21)), trip(at(days=40)), trip(at(days=-2))]
     store = StreakStore(spark, str(tmp_path), gap)
     store.merge(trip_spans(frame(spark, stored, TRIP_SCHEMA)), BatchId("first"))
-    before = store.table.latest().partitions
+    before = rows_written(tmp_path)
     store.merge(trip_spans(frame(spark, arriving, TRIP_SCHEMA)), BatchId("second"))
     assert_same_rows(store.read(), streaks_of(stored + arriving, gap))
-    assert len(before.items() & store.table.latest().partitions.items()) == 1
+    # The streak that grew, and the deleted key of what it was.
+    assert rows_written(tmp_path) == before + 2
+
+
+def test_a_different_delivery_under_a_known_date_is_refused(spark, tmp_path):
+    store = open_streak_store(spark, str(tmp_path))
+    first, second = (
+        frame(spark, [(date(2022, 9, 1), *trip(at(minute)))], TABLE_SCHEMAS["late_trips"])
+        for minute in (0, 1)
+    )
+    add_deliveries(store, first)
+    with pytest.raises(ValueError, match="delivered on 2022-09-01"):
+        add_deliveries(store, second)
+
+
+def test_withdrawn_trips_split_streaks_once_and_never_come_back(spark, tmp_path):
+    trips = [trip(at(minute), tip=float(minute)) for minute in (0, 4, 8, 12, 60, 120)]
+    archive, store = frame(spark, trips, TRIP_SCHEMA), open_streak_store(spark, str(tmp_path))
+    add_period(store, archive, 1)
+    with pytest.raises(ValueError, match="hold 4 trips, but 3 were given"):
+        withdraw_trips(store, archive.where("tip_amount > 0"), "tip_amount = 4")
+    for condition in ("tip_amount IN (4, 60)", "tip_amount IN (4, 60)", "tip_amount IN (4, 12)"):
+        withdraw_trips(store, archive, condition)
+    left = streaks_of([trips[0], trips[2], trips[5]])
+    origins = [at(0), at(8), None]
+    assert_same_rows(store.read("revised_from"), [(*row, was) for row, was in zip(left, origins)])
 
 
 def test_validation_moves_every_trip_unchanged_into_one_table(spark, awkward_dir, tmp_path):
     trips = load_table(spark, awkward_dir, "trips")
     validate(trips, load_table(spark, awkward_dir, "zones"), str(tmp_path))
-    clean = spark.read.parquet(f"{tmp_path}/clean")
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
-    both = clean.unionByName(quarantine.drop("verdict"))
+    table = open_validated(spark, str(tmp_path))
+    clean, quarantine = table.read(["clean"]), table.read(["quarantine"])
+    both = clean.unionByName(quarantine).drop("verdict")
+    assert rows_of(clean.select("verdict").distinct()) == [("valid",)]
     assert clean.count() and quarantine.count()
     assert both.count() == trips.count() and both.exceptAll(trips).isEmpty()
 
 
+@pytest.mark.parametrize("query", [longest_streaks, validate_trips])
+def test_a_query_can_be_run_again_in_its_folder(spark, awkward_dir, tmp_path, query):
+    first, second = (query(spark, awkward_dir, work_dir=str(tmp_path)) for _ in range(2))
+    assert_same_rows(first, second)
+
+
+def test_part_files_are_dated_by_their_numbers(spark, tmp_path):
+    names = ["part-10001-a-c999", "part-10001-a-c1000", "part-100000-a-c000"]
+    (tmp_path / "draft").mkdir()
+    for name in names:
+        (tmp_path / "draft" / name).touch()
+    Folder(spark, str(tmp_path)).stamp_in_order("draft", first_ms=5000)
+    assert [(tmp_path / "draft" / name).stat().st_mtime_ns // 10**6 for name in names] == [
+        *range(5000, 5003)
+    ]
+
+
+def test_scratch_tables_are_freed_when_their_block_ends(spark):
+    with scratch_scope(spark) as keep:
+        files = [Path(urlparse(file).path) for file in keep(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_scratch_tables_lie_in_a_folder_of_their_own_in_the_shared_one(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(3)).inputFiles()

@@ -2,19 +2,20 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from streakline.audits.sql import LATE_MESSAGES_SQL
-from streakline.schema import STREAK_SCHEMA
+from streakline.schema import STREAK_SCHEMA, TRIP_SCHEMA
 from streakline.sources.topics import archived_topic
 from streakline.storage.tables import AppendTable
 from streakline.streaming import sql
 from streakline.streaming.alerts import ALERT_SCHEMA, AlertJob
 from streakline.streaming.job import dropped_by_watermark
 from streakline.streaming.live import LiveStreakJob
-from streakline.streaming.queries import live_session_streaks, stream_streaks_with_stragglers
+from streakline.streaming.queries import stream_streaks_with_stragglers
 from streakline.streaming.replay import ReplayJob
 from streakline.streaming.sinks import Leaderboard
 from streakline.streaming.streaks import LenientStreakJob, StreakJob
@@ -49,6 +50,42 @@ def test_the_cut_into_batches_does_not_matter(sliced_topic, awkward_dir, table,
     assert job.load().progress.dropped_trips == run_sql(LATE_MESSAGES_SQL, awkward_dir).num_rows
 
 
+def test_a_table_written_in_parallel_is_cut_by_offset_and_alike_after_a_failure(
+    spark, awkward_dir, table, state_dir, monkeypatch
+):
+    topic, append = archived_topic(spark, awkward_dir), table.append
+    size = sum(path.stat().st_size for path in Path(topic.path).iterdir())
+
+    def append_then_fail(rows, batch):
+        append(rows, batch)
+        if batch.number == 2:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr("streakline.sources.topics.batch_bytes", lambda _: size // 4 + 1)
+        patch.setattr(table, "append", append_then_fail)
+        StreakJob(topic, table, state_dir).run()
+    job = StreakJob(topic, table, state_dir)
+    job.run()
+    assert job.state_table.latest().number == 4
+    assert_matches_sql(table.read(), sql.STREAM_SESSION_STREAKS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("job_type", [StreakJob, LenientStreakJob, LiveStreakJob])
+def test_every_mode_reports_its_source_at_the_start(topic, table, state_dir, caplog, job_type):
+    with caplog.at_level("INFO", "streakline"):
+        job_type(topic, table, state_dir).run()
+    assert f"reading {topic} with delay 0:00:05 and gap 0:05:00" in caplog.text
+    assert f"source schema: {TRIP_SCHEMA}" in caplog.text
+
+
+def test_a_passenger_total_beyond_32_bits_is_reported(topic, send, table, state_dir, caplog):
+    send(trip(at(0), passengers=2**31 - 1), trip(at(1)), trip(at(30)))
+    StreakJob(topic, table, state_dir).run()
+    assert table.read().first().total_passengers is None
+    assert "1 streaks have more passengers than 32 bits hold" in caplog.text
+
+
 def test_a_running_job_emits_a_streak_once_the_watermark_is_past_it(topic, send, table, state_dir):
     job = StreakJob(topic, table, state_dir)
     query = job.start(every=timedelta(milliseconds=50))
@@ -147,7 +184,8 @@ def test_stragglers_agree_with_the_rule_carried_out_trip_by_trip(spark, data_dir
 
 
 @pytest.mark.parametrize("batches", [1, 4])
-def test_heavy_disorder_with_stragglers(topic, send, table, state_dir, batches):
+def test_heavy_disorder_with_stragglers(topic, send, table, state_dir, configure, batches):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance, clock, trips = random.Random(batches), 0, []
     for _ in range(4000):
         clock += chance.choice([0, 0, 0, 1, 1, 2, 6] if chance.random() < 0.4 else [0])
@@ -189,11 +227,12 @@ def test_alerts_over_many_batches(spark, sliced_topic, awkward_dir, tmp_path):
     assert_matches_sql(raised, sql.STREAM_STREAK_ALERTS_SQL, awkward_dir)
 
 
-def test_the_live_job_closes_what_lies_behind_its_last_watermark(spark, data_dir):
+def test_the_live_job_closes_what_lies_behind_its_last_watermark(spark, data_dir, table, state_dir):
     trips = brute_force.trips_in(brute_force.stored_messages(data_dir))
     watermark = max((values[1] for values in trips), default=at(0)) - timedelta(seconds=5)
     closed = [streak for streak in brute_force.streaks_of(trips) if streak[3] <= watermark]
-    assert_same_rows(live_session_streaks(spark, data_dir), closed)
+    LiveStreakJob(archived_topic(spark, data_dir), table, state_dir).run()
+    assert_same_rows(table.read(), closed)
 
 
 def test_the_live_job_joins_batches_and_drops_what_is_far_behind(topic, send, table, state_dir):

@@ -1,19 +1,37 @@
 """The jobs that keep tables up to date, over many micro-batches and across stops."""
 
+import os
 from collections import Counter
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from streakline.operators.messages import decode_trips
-from streakline.schema import PAIR, TRIP_SCHEMA
+from streakline.schema import PAIR, STREAK_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from streakline.sources.tables import load_table, stream_parquet, table_path
+from streakline.sources.topics import FolderTopic
+from streakline.storage.tables import AppendTable, BatchId
 from streakline.streaming import sql
 from streakline.streaming.ingest import DistinctTripsJob, IngestJob
 from streakline.streaming.monitors import HotPairsJob, MetricsJob
+from streakline.streaming.queries import stream_tumbling_pair_totals
+from streakline.streaming.replay import ReplayJob
+from streakline.streaming.source import StatementJob
 from streakline.streaming.windows import WindowTableJob, district_arrivals, pair_totals
 from tests import brute_force
-from tests.support import NOON, append_messages, assert_matches_sql, at, rows_of, trip
+from tests.support import (
+    NOON,
+    append_messages,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    rows_of,
+    rows_written,
+    trip,
+    write_tables,
+)
 
 
 def run_until_failure_after_processing(job, monkeypatch):
@@ -91,3 +109,65 @@ def test_district_arrivals_are_revised_by_later_batches(spark, sliced_topic, awk
     job = WindowTableJob(arrivals, ["do_district"], f"{tmp_path}/arrivals", f"{tmp_path}/state")
     job.run()
     assert_matches_sql(job.table.read(), sql.STREAM_SLIDING_DISTRICT_ARRIVALS_SQL, awkward_dir)
+
+
+def test_first_copies_are_found_in_a_table_written_in_parallel(spark, awkward_dir, tmp_path):
+    topic = FolderTopic(spark, table_path(awkward_dir, "trip_messages"), files_per_batch=1)
+    job = DistinctTripsJob(topic, f"{tmp_path}/distinct", f"{tmp_path}/state")
+    job.run()
+    assert job.table.latest().number == 2
+    assert_matches_sql(job.table.read(), sql.STREAM_DROP_RESENT_TRIPS_SQL, awkward_dir)
+
+
+def test_a_back_dated_file_is_counted_after_a_restart(spark, tmp_path):
+    data_dir, work_dir = write_tables(tmp_path, trips=[trip(at(0))]), f"{tmp_path}/work"
+    stream_tumbling_pair_totals(spark, data_dir, work_dir)
+    pq.write_table(arrow_table([trip(at(1))], TRIP_SCHEMA), tmp_path / "trips.parquet/old.parquet")
+    os.utime(tmp_path / "trips.parquet/old.parquet", (1, 1))
+    assert stream_tumbling_pair_totals(spark, data_dir, work_dir).first().trip_count == 2
+
+
+def test_sixteen_batches_write_little_beyond_their_results(spark, sample_dir, tmp_path, configure):
+    topic = FolderTopic(spark, f"{tmp_path}/topic", files_per_batch=1)
+    messages = load_table(spark, sample_dir, "trip_messages")
+    configure("spark.sql.files.maxRecordsPerFile", str(messages.count() // 16 + 1))
+    topic.append(messages, BatchId.unique())
+    configure("spark.sql.files.maxRecordsPerFile", "0")
+    configure("spark.sql.shuffle.partitions", "2")
+
+    hours = WindowTableJob(
+        pair_totals(decode_trips(topic.stream())), PAIR, f"{tmp_path}/hours", f"{tmp_path}/state"
+    )
+    hours.run()
+    assert hours.table.latest().number >= 16
+    assert rows_written(tmp_path / "hours") <= 1.1 * hours.table.read().count()
+
+    streaks = AppendTable(spark, f"{tmp_path}/replay/results", STREAK_SCHEMA)
+    ReplayJob(topic, streaks, f"{tmp_path}/replay").run()
+    assert rows_written(tmp_path / "replay") <= 2.1 * streaks.read().count()
+
+
+def test_a_statement_on_the_named_stream_is_kept_up_to_date(spark, topic, send, tmp_path, caplog):
+    statement = "SELECT hour(lpep_dropoff_datetime) AS hour, count(*) AS n FROM rides GROUP BY ALL"
+    with caplog.at_level("INFO", "streakline"):
+        job = StatementJob(topic, statement, f"{tmp_path}/result", f"{tmp_path}/state", "rides")
+    assert f"table rides reads {topic} with delay 0:00:05" in caplog.text
+    assert spark.table("rides").isStreaming and spark.table("rides").columns == list(TRIP_COLUMNS)
+    query = job.start(every=timedelta(milliseconds=50))
+    try:
+        for dropoff, expected in [(at(90), [(13, 1)]), (at(days=-400), [(12, 1), (13, 1)])]:
+            send(trip(dropoff))
+            query.processAllAvailable()
+            assert rows_of(job.table.read()) == expected
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
+def test_the_named_stream_closes_windows_by_its_watermark(topic, send, tmp_path):
+    statement = """SELECT window.start, count(*) AS n FROM trip_stream
+        GROUP BY window(lpep_dropoff_datetime, '1 hour')"""
+    send(trip(at(0)), trip(at(1)), trip(at(60, seconds=5)))
+    job = StatementJob(topic, statement, f"{tmp_path}/result", f"{tmp_path}/state", mode="append")
+    job.run()
+    assert rows_of(job.table.read()) == [(NOON, 2)]

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,10 @@ from streakline.schema import MESSAGE_SCHEMA, STREAK_COLUMNS, STREAK_SCHEMA
 from streakline.sources.topics import KafkaTopic, archived_topic, open_topic
 from streakline.storage.scratch import materialize
 from streakline.storage.tables import BatchId
+from streakline.streaming.console import ConsoleSink
 from streakline.streaming.monitors import MetricsJob
-from streakline.streaming.queries import stream_streaks_to_topic
-from streakline.streaming.sinks import ConsoleSink, DatabaseSink, Leaderboard, TopicSink
+from streakline.streaming.queries import stream_streaks_to_console, stream_streaks_to_topic
+from streakline.streaming.sinks import DatabaseSink, Leaderboard, TopicSink
 from streakline.streaming.sql import STREAM_SESSION_STREAKS_SQL
 from tests.brute_force import streaks_of
 from tests.support import (
@@ -65,10 +67,30 @@ def test_a_repeated_leaderboard_update_changes_nothing(spark, streaks, tmp_path)
     assert rows_of(leaderboard.read()) == [(pu, 2, at(0), at(5), 5.0, 1, 60) for pu in (None, 1)]
 
 
-def test_the_console_shows_a_batch(streaks, capsys):
-    ConsoleSink().append(streaks, BatchId("job", 3))
-    printed = capsys.readouterr().out
-    assert "Batch 3" in printed and "2022-08-10 12:05:00" in printed
+def test_the_database_lookup_is_shared_among_readers():
+    options = DatabaseSink({"url": "jdbc:made-up"}, readers=4).lookup_options(3, 200)
+    assert options.items() >= {"partitionColumn": "pu_location", "numPartitions": "4"}.items()
+    assert (options["lowerBound"], options["upperBound"]) == ("3", "201")
+
+
+def test_the_console_prints_every_streak_in_full(spark, capsys):
+    trips = [trip(at(hours=hour), None, distance=1 / 3, tip=0.0) for hour in range(1000)]
+    streaks, console = frame(spark, streaks_of(trips), STREAK_SCHEMA), ConsoleSink()
+    console.append(streaks.limit(0), BatchId("job", 0))
+    console.append(streaks.repartition(3), BatchId("job", 1))
+    header, *lines = capsys.readouterr().out.splitlines()
+    assert header.split(" | ") == ["op", *STREAK_COLUMNS]
+    assert len(lines) == len(set(lines)) == 1000
+    assert min(lines) == (
+        "+I | NULL | 2 | 2022-08-10 12:00:00.000 | 2022-08-10 12:05:00.000 | 5.0 | 1 | 1"
+        " | 0.3333333333333333 | 0.0 | 0.0"
+    )
+
+
+def test_printed_lines_read_back_as_the_closed_streaks(spark, data_dir):
+    printed = stream_streaks_to_console(spark, data_dir)
+    assert_matches_sql(printed.drop("op", "printed_line"), STREAM_SESSION_STREAKS_SQL, data_dir)
+    assert printed.where("op != '+I' OR size(split(printed_line, '[|]')) != 11").isEmpty()
 
 
 def test_probes_get_rising_offsets_even_after_an_empty_append(spark, topic):
@@ -84,21 +106,16 @@ def test_a_missing_topic_is_an_error(spark, tmp_path):
         open_topic(spark, f"{tmp_path}/mistyped").stream()
 
 
-@pytest.mark.parametrize(
-    ("file_times", "batches"), [((1, 2, 3), 3), ((1, 3, 2), 1), ((1, 1, 2), 1)]
-)
-def test_an_archive_is_cut_only_if_its_files_are_in_order(
-    spark, tmp_path, monkeypatch, state_dir, file_times, batches
-):
-    monkeypatch.setattr("streakline.sources.tables._BATCH_BYTES_PER_CORE", 1)
+@pytest.mark.parametrize("file_times", [(1, 2, 3), (1, 2e9, 2), (1, 1, 1)])
+def test_an_archive_is_cut_by_offset_whatever_its_dates(spark, tmp_path, state_dir, file_times):
     (tmp_path / "trip_messages.parquet").mkdir()
     for offset, seconds in enumerate(file_times):
         path = tmp_path / f"trip_messages.parquet/{offset}.parquet"
         pq.write_table(arrow_table(as_messages([trip(at(offset))], offset), MESSAGE_SCHEMA), path)
         os.utime(path, (seconds, seconds))
-    job = MetricsJob(archived_topic(spark, str(tmp_path)), state_dir)
+    job = MetricsJob(replace(archived_topic(spark, str(tmp_path)), files_per_batch=1), state_dir)
     job.run()
-    assert job.state_table.latest().number == batches
+    assert job.state_table.latest().number == 3
     assert job.read().first().accepted_count == 3
 
 
@@ -123,18 +140,27 @@ def test_kafka_options(spark):
         open_topic(spark, "kafka://a:9092")
 
 
-def test_kafka_is_handed_ordered_messages_in_order(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("address", "expected"),
+    [
+        ("trips", [["0a0b"], ["0c0d"], ["0e"]]),
+        ("trips?partitions=2", [["0a0c", "1b1d"], ["0e", ""]]),
+    ],
+)
+def test_each_kafka_partition_is_fed_in_order_by_one_task(spark, monkeypatch, address, expected):
     stretches = []
 
     def send(_, rows):
-        stretches.append([row.payload for row in rows.collect()])
-        return len(stretches[-1])
+        tasks = rows.rdd.map(lambda row: f"{row.partition}{row.payload}").glom().collect()
+        stretches.append([*map("".join, tasks)])
+        return sum(map(len, tasks))
 
     monkeypatch.setattr(KafkaTopic, "_send", send)
     monkeypatch.setattr("streakline.sources.topics._MESSAGES_PER_STRETCH", 2)
     messages = frame(spark, list(enumerate("abcde"))[::-1], "place bigint, payload string")
-    receipt = KafkaTopic(spark, "a:9092", "trips").publish(messages, BatchId.unique(), "place")
-    assert stretches == [["a", "b"], ["c", "d"], ["e"]] and receipt.messages == 5
+    topic = open_topic(spark, f"kafka://a:9092/{address}")
+    assert topic.publish(messages, BatchId.unique(), "place").messages == 5
+    assert stretches == expected
 
 
 def test_only_jobs_that_need_an_order_refuse_several_kafka_partitions(spark, monkeypatch):
@@ -146,7 +172,7 @@ def test_only_jobs_that_need_an_order_refuse_several_kafka_partitions(spark, mon
     assert rows_of(messages.select("msg_offset", "payload")) == [(7, "{}"), (2**48 + 7, "{}")]
 
     monkeypatch.setattr(topic, "stream", lambda: topic.as_messages(records.limit(1)))
-    assert topic.ordered_stream().first().msg_offset == 7
+    assert topic.backlogs().first().msg_offset == 7
     monkeypatch.setattr(topic, "stream", lambda: messages)
     with pytest.raises(Exception, match="single partition"):
-        topic.ordered_stream().collect()
+        topic.backlogs().collect()
