@@ -55,7 +55,7 @@ def find_similar_vectors(
         visits = _visits(_with_cuts(distinct, tile_vectors, keep), spaces)
         tiles = deal_to_tiles(visits, _CELL, F.lit(1 / tile_vectors), keep).groupBy(*_CELL, "tile")
         found = keep(tiles.applyInArrow(lambda tile: _link(tile, spaces), "a long, b long, n long"))
-        return materialize(_summarize(rows, keep(distinct.where(F.col("copies") > 1)), found))
+        return materialize(_summarize(rows, distinct, found, keep))
 
 
 def _with_cuts(vectors: DataFrame, cell_vectors: int, keep: Keep) -> DataFrame:
@@ -111,13 +111,13 @@ def _link(members: pa.Table, spaces: Subspaces) -> pa.Table:
     return pa.table(summary).filter(links > 0)
 
 
-def _summarize(rows: DataFrame, copied: DataFrame, found: DataFrame) -> DataFrame:
+def _summarize(rows: DataFrame, distinct: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
     """Give every vector the links of the first of its exact copies, and links to those copies."""
-    firsts = copied.select("group", "embedding", "copies", F.col("id").alias("a"))
+    firsts = keep(distinct.where(F.col("copies") > 1).withColumnRenamed("id", "a"))
     members = rows.join(firsts, ["group", "embedding"], "left").select(
         "id", "copies", F.coalesce("a", "id").alias("a")
     )
-    linked = members.join(found.groupBy("a").agg(F.sum("n").alias("n")), "a", "left")
+    linked = members.join(keep(found.groupBy("a").agg(F.sum("n").alias("n"))), "a", "left")
     return relabel(linked.fillna({"n": 0, "copies": 1}), "a", connected_components(found)).select(
         F.col("id").alias("vec_id"),
         (F.col("n") + F.col("copies") - 1).alias("n_links"),
