@@ -83,6 +83,7 @@ def pack_documents(
     ``length``, its ``ids`` as little-endian unsigned 32-bit numbers, and its ``sequence_id`` and
     ``offset`` there. A null or empty text is just the end id. Every row is packed, also a repeated
     one or one without an id. Tasks sort their rows, so a task that runs again packs alike.
+    ``docs`` are counted first, so they should be a stored table.
     """
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("the capacity, the open bins and the lookahead must be at least 1")

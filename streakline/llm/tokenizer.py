@@ -7,6 +7,7 @@ a special token that a text spells out is that token.
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -14,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from streakline.llm.arrays import Ragged
 
@@ -26,10 +27,12 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 # No word holds this, because a text is cut at every space that follows a letter.
 _BETWEEN_WORDS = "x y"
+# A run of a million blanks would overflow the stack of the pattern matcher in ``tiktoken``.
+_LONGEST_WORD = 2**19
 
 
 @dataclass
-class GeneralEncoder:
+class Encoder:
     """Runs any tokenizer, given as the JSON text of its ``settings``."""
 
     settings: str
@@ -48,13 +51,13 @@ class GeneralEncoder:
         spans = [tokens.offsets for tokens in self._encodings(texts)]
         return Ragged.of_lengths(np.fromiter(chain(*spans), (np.int64, 2)), [*map(len, spans)])
 
-    def _encodings(self, texts: pa.Array) -> map:
-        strings = texts.fill_null("").to_pylist()
-        return map(lambda text: self._tokenizer.encode(text, add_special_tokens=False), strings)
+    def _encodings(self, texts: pa.Array) -> Iterator[Encoding]:
+        for text in texts.to_pylist():
+            yield self._tokenizer.encode(text or "", add_special_tokens=False)
 
 
 @dataclass
-class ByteLevelEncoder:
+class ByteLevelEncoder(Encoder):
     """Gives the same results several times faster for a plain byte-level BPE vocabulary.
 
     Such a tokenizer never merges across a space that follows a visible character. So the distinct
@@ -82,6 +85,8 @@ class ByteLevelEncoder:
         """The token ids of each text; null is empty."""
         text_bytes = Ragged.of_bytes(texts)
         words = Ragged(text_bytes.values, _word_offsets(text_bytes))
+        if words.lengths.max(initial=0) > _LONGEST_WORD:
+            return super().encode(texts)
         coded = words.to_binary().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         listed = _BETWEEN_WORDS.join([*distinct, ""])
@@ -103,9 +108,6 @@ class ByteLevelEncoder:
         return Ragged(spans - before[:, None], tokens.offsets)
 
 
-Encoder = GeneralEncoder | ByteLevelEncoder
-
-
 def load_encoder(path: str | None = None) -> Encoder:
     """The encoder of a tokenizer file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     tokenizer = Tokenizer.from_file(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
@@ -113,14 +115,14 @@ def load_encoder(path: str | None = None) -> Encoder:
     tokenizer.no_padding()
     settings = json.loads(tokenizer.to_str())
     if not _is_plain_byte_level(settings):
-        return GeneralEncoder(tokenizer.to_str())
+        return Encoder(tokenizer.to_str())
     special = {token["content"]: token["id"] for token in settings["added_tokens"]}
     ids = {token: id_ for token, id_ in settings["model"]["vocab"].items() if token not in special}
     if not _ids_imply_merges(tokenizer, ids, settings["model"]["merges"]):
-        return GeneralEncoder(tokenizer.to_str())
+        return Encoder(tokenizer.to_str())
     hidden = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=0x100))
     as_bytes = {token.translate(hidden).encode("latin-1"): id_ for token, id_ in ids.items()}
-    return ByteLevelEncoder(as_bytes, special)
+    return ByteLevelEncoder(tokenizer.to_str(), as_bytes, special)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

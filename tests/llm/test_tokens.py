@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from streakline.llm.queries import line_token_counts
 from streakline.llm.token_counts import count_field_tokens, count_section_tokens
-from streakline.llm.tokenizer import ByteLevelEncoder, GeneralEncoder, load_encoder
+from streakline.llm.tokenizer import ByteLevelEncoder, load_encoder
 from tests.llm.support import ODD_TEXTS, physical_plan, prose, stored, table, with_clashes
 from tests.support import assert_same_rows
 
@@ -55,6 +55,11 @@ def test_encoding_by_distinct_words_equals_the_tokenizer(encoder, tokenizer, tex
     assert spans == [one.offsets for one in expected]
 
 
+def test_a_million_blanks_in_a_row_are_encoded(spark, encoder):
+    counts = count_section_tokens(table(spark, [(1, f"a{' ' * 1_100_000}b")]), encoder)
+    assert counts.first().n_tokens == 1_100_001
+
+
 def test_odd_and_repeated_rows_are_each_counted(spark, encoder, tokenizer):
     long = prose(random.Random(1), 60_000)
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (50, long)]
@@ -81,7 +86,7 @@ def test_tokens_across_fields_go_where_the_rule_says(spark, encoder, tokenizer,
 def test_a_tokenizer_that_drops_white_space_is_run_as_it_is(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     encoder, tokenizer = load_encoder(path), Tokenizer.from_file(path)
-    assert isinstance(encoder, GeneralEncoder)
+    assert not isinstance(encoder, ByteLevelEncoder)
     rows = [*enumerate(ODD_TEXTS)]
     counts = count_section_tokens(table(spark, rows), encoder)
     assert_same_rows(counts, line_counts(tokenizer, rows))
