@@ -5,6 +5,8 @@ labels train the two filters. All but the last return their input's columns unch
 further ones it has, and an empty table gives an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streakline.llm import recipe
@@ -13,6 +15,7 @@ from streakline.llm.quality import quality_score
 from streakline.llm.tables import load_corpus
 from streakline.llm.text_dedup import drop_near_duplicates
 from streakline.llm.toxicity import toxicity
+from streakline.session import session_builder
 from streakline.storage.scratch import materialize, scratch_scope
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its pieces as a new table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the table goes")
+    args = parser.parse_args()
+    with session_builder().getOrCreate() as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
