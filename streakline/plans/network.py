@@ -36,7 +36,8 @@ def find_surges(streaks: DataFrame, longer_than: timedelta = timedelta(minutes=1
         F.max("session_end").alias("cluster_end"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "cluster").select(
+    # Stored, so that Spark can split the join if the surges have fused into one.
+    return members.join(materialize(clusters), "cluster").select(
         *_STREAK,
         F.col("opener.session_start").alias("cluster_start"),
         F.col("opener.pu_location").alias("cluster_pu"),
