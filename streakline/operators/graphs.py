@@ -13,6 +13,7 @@ from streakline.storage.scratch import materialize, scratch_scope
 
 LINKS_PER_BLOCK = 250_000
 
+_LEAST_HUB_LINKS = 64
 _PASSES_PER_TABLE = 8
 _SUMS = ("score", "passed_on", "change")
 
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
         links = keep(_between_nodes(edges.select(edges.a.cast("bigint"), edges.b.cast("bigint"))))
         count, passes = links.count(), []
         while count or not passes:
-            leaders = keep(_find_leaders(links, count // links_per_block + 1, seed=len(passes)))
+            leaders = keep(_find_leaders(links, count, links_per_block, seed=len(passes)))
             passes.append(leaders)
             contracted = _between_nodes(relabel(relabel(links, "a", leaders), "b", leaders))
             ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
         labels = passes.pop()
         for leaders in reversed(passes):
             labels = relabel(leaders, "component", labels)
-        least = labels.groupBy("component").agg(F.min("node").alias("least"))
+        least = keep(labels.groupBy("component").agg(F.min("node").alias("least")))
         named = labels.join(least, "component").select("node", F.col("least").alias("component"))
         return materialize(named)
 
@@ -48,12 +49,17 @@ def _between_nodes(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b"))
 
 
-def _find_leaders(links: DataFrame, shares: int, seed: int) -> DataFrame:
-    """The links to one ``b`` stay together, in ``shares`` parts, so that a hub fills no block."""
-    blocks = shares + links.sparkSession.sparkContext.defaultParallelism
-    share = F.pmod(F.xxhash64("a"), shares)
-    found = links.groupBy(F.pmod(F.xxhash64("b", share), blocks)).applyInPandas(
-        lambda block: label_components(block, seed),
+def _find_leaders(links: DataFrame, count: int, links_per_block: int, seed: int) -> DataFrame:
+    """The links to one ``b`` stay together, unless it is a hub: then they go to all the blocks.
+
+    A hub has over a quarter of a block's links, so at most four are collected for each block.
+    """
+    blocks = count // links_per_block + links.sparkSession.sparkContext.defaultParallelism
+    is_hub = F.col("count") > max(count / blocks / 4, _LEAST_HUB_LINKS)
+    hubs = [row.b for row in links.groupBy("b").count().where(is_hub).collect()]
+    dealt_by = F.when(F.col("b").isin(hubs), F.col("a")).otherwise(F.col("b"))
+    found = links.groupBy(F.pmod(F.xxhash64(dealt_by), blocks)).applyInPandas(
+        lambda block: label_components(block, hubs, seed),
         "node bigint, component bigint, priority double",
     )
     return found.groupBy("node").agg(F.min_by("component", "priority").alias("component"))

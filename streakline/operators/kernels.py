@@ -24,19 +24,18 @@ def find_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def label_components(links: pd.DataFrame, seed: int) -> pd.DataFrame:
+def label_components(links: pd.DataFrame, hubs: list[int], seed: int) -> pd.DataFrame:
     """Each ``node`` of the links ``a``-``b``, with the ``component`` that these links put it in.
 
-    A component is named after its member with the least hash, which is returned as ``priority``.
+    A component is named after its member with the least ``priority``: a hash, with ``hubs`` first.
     """
     ids = links[["a", "b"]].to_numpy().ravel()
-    priority, first_seen, ends = np.unique(
-        pd.util.hash_array(ids ^ seed), return_index=True, return_inverse=True
-    )
-    nodes, root = ids[first_seen], find_roots(ends[::2], ends[1::2], len(priority))
-    return pd.DataFrame(
-        {"node": nodes, "component": nodes[root], "priority": priority[root].astype(float)}
-    )
+    nodes = np.unique(ids)
+    priority = pd.util.hash_array(nodes ^ seed) / 2**64 - np.isin(nodes, hubs)
+    nodes, priority = nodes[np.argsort(priority, kind="stable")], np.sort(priority)
+    ends = pd.Index(nodes).get_indexer(ids)
+    root = find_roots(ends[::2], ends[1::2], len(nodes))
+    return pd.DataFrame({"node": nodes, "component": nodes[root], "priority": priority[root]})
 
 
 def admit_stragglers(batches: Iterator[pa.RecordBatch], gap_ms: int) -> Iterator[pa.RecordBatch]:
