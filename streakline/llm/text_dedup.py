@@ -7,7 +7,8 @@
 3. A star misses links between members that do not both match the centre. So in a bucket that still
    spans several components, the members outside its largest are compared with all its members.
 
-Only the texts that share a bucket with a different text are ever shuffled.
+Only the texts that share a bucket with a different text are ever shuffled. Aggregates are stored
+before they are joined back, because only then can Spark split the join of a hot key.
 """
 
 from collections.abc import Iterator
@@ -80,9 +81,10 @@ def find_near_duplicates(
             by_tile = tiles.groupBy("bucket", "tile")
             return by_tile.applyInArrow(lambda tile: _link(tile, similarity), "a long, b long")
 
-        spokes = keep(_spokes(members))
+        spokes = keep(_spokes(members, keep))
         by_stars = connected_components(confirm(_stars(spokes)))
-        links = confirm(_unsettled(spokes, by_stars, keep)).union(by_stars).union(_copies(linkable))
+        rest = _merged(keep(_unsettled(spokes, by_stars, keep)), tile_documents, keep)
+        links = confirm(rest).union(by_stars).union(_copies(linkable, keep))
         own = sketches.select("id", "n_shingles", "id").toDF("doc_id", "n_shingles", "component_id")
         grouped = relabel(own, "component_id", connected_components(links))
         return materialize(grouped.withColumn("kept", F.equal_null("doc_id", "component_id")))
@@ -127,10 +129,10 @@ def _one_of_each_set(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
+def _copies(sketches: DataFrame, keep: Keep) -> DataFrame:
     """Links from each document to the first that has the same set."""
     sets = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    return sketches.join(sets.where(F.col("copies") > 1), "digest").select("id", "first")
+    return sketches.join(keep(sets.where(F.col("copies") > 1)), "digest").select("id", "first")
 
 
 def _shared_buckets(sketches: DataFrame, keep: Keep) -> DataFrame:
@@ -140,7 +142,7 @@ def _shared_buckets(sketches: DataFrame, keep: Keep) -> DataFrame:
     return members.join(keep(populations.where(F.col("population") > 1)), "bucket")
 
 
-def _spokes(members: DataFrame) -> DataFrame:
+def _spokes(members: DataFrame, keep: Keep) -> DataFrame:
     """Each bucket's members other than its ``centre``.
 
     The centre is the member whose buckets hold the most documents in all. That is the text that
@@ -148,7 +150,7 @@ def _spokes(members: DataFrame) -> DataFrame:
     """
     reach = members.groupBy("id").agg(F.sum("population").alias("reach"))
     best = F.min(F.struct(-F.col("reach"), "id", "n_bytes")).alias("centre")
-    centres = members.join(reach, "id").groupBy("bucket").agg(best)
+    centres = keep(members.join(reach, "id").groupBy("bucket").agg(best))
     return members.join(centres, "bucket").where(F.col("id") != F.col("centre.id"))
 
 
@@ -161,9 +163,11 @@ def _stars(spokes: DataFrame) -> DataFrame:
 
 
 def _unsettled(spokes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
-    """The buckets whose spokes lie in several components. Those of the largest are the guests."""
-    members = spokes.select("bucket", "id", "n_bytes", F.col("id").alias("component"))
-    members = keep(relabel(members, "component", components))
+    """The buckets whose spokes lie in several components. Those of the largest are the guests.
+
+    Buckets with the same centre and the same largest component are one ``family``.
+    """
+    members = keep(relabel(spokes.withColumn("component", F.col("id")), "component", components))
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = (
         members.groupBy("bucket", "component")
@@ -172,8 +176,24 @@ def _unsettled(spokes: DataFrame, components: DataFrame, keep: Keep) -> DataFram
         .agg(largest, F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
+    family = F.xxhash64("centre.id", "largest").alias("family")
     is_host = (F.col("component") != F.col("largest")).alias("is_host")
-    return members.join(mixed, "bucket").select("bucket", "id", "n_bytes", is_host)
+    return members.join(keep(mixed), "bucket").select("bucket", family, "id", "n_bytes", is_host)
+
+
+def _merged(buckets: DataFrame, tile_documents: int, keep: Keep) -> DataFrame:
+    """The buckets, with each family made into one where that moves fewer texts.
+
+    A large group of near copies fills a bucket in every band with nearly the same members. One
+    outsider in each would otherwise send all their texts to the tiles once per band.
+    """
+    moves = F.ceil(F.count_if("is_host") / tile_documents) * F.count("*")
+    apart = buckets.groupBy("family", "bucket").agg(moves.alias("saved")).drop("bucket")
+    together = buckets.drop("bucket").distinct().groupBy("family").agg(-moves)
+    savings = apart.union(together).groupBy("family").agg(F.sum("saved").alias("saved"))
+    bucket = F.when(F.col("saved") > 0, F.col("family")).otherwise(F.col("bucket")).alias("bucket")
+    regrouped = buckets.join(keep(savings), "family").select(bucket, "id", "n_bytes", "is_host")
+    return regrouped.distinct()
 
 
 def _link(members: pa.Table, similarity: Similarity) -> pa.Table:
