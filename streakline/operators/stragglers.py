@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.columns import bigint, is_true
-from streakline.operators.frames import Cache, join_null_safe
+from streakline.operators.frames import join_null_safe
 from streakline.operators.kernels import admit_stragglers
 from streakline.operators.streaks import (
     NO_TOTALS,
@@ -33,38 +33,38 @@ from streakline.operators.streaks import (
     merge_spans,
 )
 from streakline.schema import PAIR
+from streakline.storage.scratch import Keep
 
 _STREAK = (*PAIR, "until_ms")
 _BEFORE_ALL_OFFSETS = -(2**63)
 
 
 def merge_with_stragglers(
-    open_streaks: DataFrame, arrivals: DataFrame, gap: timedelta, cache: Cache
+    open_streaks: DataFrame, arrivals: DataFrame, gap: timedelta, keep: Keep
 ) -> DataFrame:
     """The streak spans that result when ``arrivals`` meet the ``open_streaks``.
 
-    ``arrivals`` are trip spans with ``msg_offset`` and ``watermark_ms``.
+    ``arrivals`` are trip spans with ``msg_offset`` and ``watermark_ms``. The result reads tables
+    that are stored through ``keep``.
     """
-    arrivals = cache(arrivals.select(*SPAN_COLUMNS, "msg_offset", "watermark_ms"))
-    is_stale = is_true(end_ms(gap) < F.col("watermark_ms"))
+    arrivals = keep(arrivals.select(*SPAN_COLUMNS, "msg_offset", "watermark_ms"))
     carried = open_streaks.withColumn("msg_offset", bigint(_BEFORE_ALL_OFFSETS))
-    live = (
-        arrivals.where(~is_stale)
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn("opens_ms", F.greatest("first_ms", "watermark_ms"))
+    trips = arrivals.unionByName(carried, allowMissingColumns=True).withColumns(
+        {
+            "opens_ms": F.greatest("first_ms", "watermark_ms"),
+            "is_live": ~is_true(end_ms(gap) < F.col("watermark_ms")),
+        }
     )
-    streaks = cache(_merge_live(live, gap))
-
-    stale = cache(_with_streak_open_at(arrivals.where(is_stale), "watermark_ms", streaks, gap))
-    is_before_start = F.col("first_ms") < F.col("start_ms")
-    admitted = _admit_before_start(stale.where(is_before_start), live, streaks, gap)
+    streaks = keep(_merge_live(trips.where("is_live"), gap))
+    placed = keep(_with_open_streak(trips, streaks, gap))
 
+    stale, admitted = placed.where(~F.col("is_live")), _admitted_offsets(placed, gap)
     columns = [*SPAN_COLUMNS, "until_ms"]
     members = (
         streaks.withColumn("first_ms", F.col("start_ms"))
         .select(columns)
-        .unionByName(stale.where(~is_before_start).select(columns))
-        .unionByName(admitted.select(columns))
+        .unionByName(stale.where(F.col("first_ms") >= F.col("start_ms")).select(columns))
+        .unionByName(stale.join(admitted, "msg_offset", "semi").select(columns))
     )
     return fold_spans(members, _STREAK)
 
@@ -91,47 +91,41 @@ def _merge_live(live: DataFrame, gap: timedelta) -> DataFrame:
     return chain_slots(slots, gap, totals=totals).withColumn("until_ms", end_ms(gap))
 
 
-def _with_streak_open_at(
-    trips: DataFrame, time: str, streaks: DataFrame, gap: timedelta
-) -> DataFrame:
-    """The trips whose ``time`` lies in a streak of their pair, with its number and ``start_ms``."""
+def _with_open_streak(trips: DataFrame, streaks: DataFrame, gap: timedelta) -> DataFrame:
+    """Trips with the ``until_ms`` and ``start_ms`` of the streak open at their ``opens_ms``.
+
+    Of the live ones only those of a streak's first gap are kept. Whenever a stale trip could touch
+    the start, one of these had set it.
+    """
     gap_ms = gap_millis(gap)
     slots = F.sequence(clock.period_no("first_ms", gap_ms), clock.period_no(end_ms(gap), gap_ms))
     covered = streaks.select(
         *_STREAK, "start_ms", F.col("first_ms").alias("from_ms"), F.explode(slots).alias("slot")
     )
-    slotted = trips.withColumn("slot", clock.period_no(time, gap_ms))
+    slotted = trips.withColumn("slot", clock.period_no("opens_ms", gap_ms))
     return (
         join_null_safe(slotted, covered, ["slot", *PAIR])
-        .where(F.col(time).between(F.col("from_ms"), F.col("until_ms")))
-        .select(*SPAN_COLUMNS, "msg_offset", "until_ms", "start_ms")
+        .where(F.col("opens_ms").between(F.col("from_ms"), F.col("until_ms")))
+        .where(~F.col("is_live") | (F.col("first_ms") <= end_ms(gap, "start_ms")))
+        .select(*SPAN_COLUMNS, "msg_offset", "is_live", "until_ms", "start_ms")
     )
 
 
-def _admit_before_start(
-    stale: DataFrame, live: DataFrame, streaks: DataFrame, gap: timedelta
-) -> DataFrame:
-    """Those of the stale trips before a streak's start that the streak takes in."""
+def _admitted_offsets(placed: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``msg_offset`` of those stale trips before a streak's start that the streak takes in."""
+    is_live, is_before_start = F.col("is_live"), F.col("first_ms") < F.col("start_ms")
     # In no order of arrival can a trip get in unless an unbroken chain leads from it to the start.
-    chains = merge_spans(stale, gap, [*_STREAK, "start_ms"], NO_TOTALS)
+    chains = merge_spans(placed.where(is_before_start), gap, [*_STREAK, "start_ms"], NO_TOTALS)
     reach = chains.where(end_ms(gap) >= F.col("start_ms")).select(
         *_STREAK, F.col("first_ms").alias("reach_ms")
     )
-    candidates = join_null_safe(stale, reach, _STREAK).where(F.col("first_ms") >= F.col("reach_ms"))
-
-    # Whenever a candidate could touch the start, a live trip of the streak's first gap had set it.
-    contested = join_null_safe(streaks, reach, _STREAK)
-    openers = (
-        _with_streak_open_at(live, "opens_ms", contested, gap)
-        .where(F.col("first_ms") <= end_ms(gap, "start_ms"))
-        .groupBy(*_STREAK, "first_ms")
-        .agg(F.min("msg_offset").alias("msg_offset"), F.lit(True).alias("is_opener"))
+    is_first = F.row_number().over(Window.partitionBy(*_STREAK).orderBy("msg_offset")) == 1
+    contest = (
+        join_null_safe(placed.where(is_live | is_before_start), reach, _STREAK)
+        .where(F.col("first_ms") >= F.col("reach_ms"))
+        .groupBy(*_STREAK, "first_ms", is_live, F.when(~is_live, F.col("msg_offset")))
+        .agg(F.min("msg_offset").alias("msg_offset"))
+        .select("msg_offset", "first_ms", is_live.alias("is_opener"), is_first.alias("is_first"))
     )
-
-    in_order = Window.partitionBy(*_STREAK).orderBy("msg_offset")
-    contest = candidates.select(*_STREAK, "first_ms", "msg_offset", F.lit(False).alias("is_opener"))
-    contest = contest.unionByName(openers)
-    replayed = contest.withColumn("is_first", F.row_number().over(in_order) == 1).drop(*_STREAK)
     gap_ms = gap_millis(gap)
-    admitted = replayed.mapInArrow(lambda rows: admit_stragglers(rows, gap_ms), "msg_offset bigint")
-    return stale.join(admitted, "msg_offset", "semi")
+    return contest.mapInArrow(lambda rows: admit_stragglers(rows, gap_ms), "msg_offset bigint")

@@ -27,6 +27,7 @@ from streakline.operators.lateness import (
 )
 from streakline.sources.topics import Topic
 from streakline.storage.folders import Folder
+from streakline.storage.scratch import Keep, scratch_scope
 from streakline.storage.tables import BatchId, VersionedTable
 from streakline.streaming.job import StreamJob
 
@@ -61,13 +62,14 @@ class State(NamedTuple):
 class MicroBatch(NamedTuple):
     """Decoded ``arrivals`` with their watermarks, and the ``progress`` once they are read.
 
-    Whatever is passed to ``cache`` stays cached until the next state has been saved.
+    Whatever is passed to ``cache`` or ``keep`` stays until the next state has been saved.
     """
 
     id: BatchId
     arrivals: DataFrame
     progress: Progress
     cache: Cache
+    keep: Keep
 
 
 class OffsetOrderJob(StreamJob):
@@ -137,12 +139,13 @@ class OrderedJob(OffsetOrderJob):
         if self.state_table.latest().holds(batch):
             return
         state = self.load()
-        with cache_scope() as cache:
+        with scratch_scope(self.spark) as keep, cache_scope() as cache:
             decoded = cache(self.decode(spread(rows, "msg_offset")))
             if ranges := offset_ranges(decoded):
                 arrivals = with_watermark(decoded, ranges, self.delay, state.progress.latest_ms)
                 progress = self._progress_after(state.progress, ranges)
-                self.save(self.advance(state, MicroBatch(batch, arrivals, progress, cache)), batch)
+                micro_batch = MicroBatch(batch, arrivals, progress, cache, keep)
+                self.save(self.advance(state, micro_batch), batch)
 
     def load(self) -> State:
         """The state after the last finished micro-batch; safe to call while the job runs."""

@@ -117,4 +117,4 @@ class LenientStreakJob(StreakJob):
     """A ``StreakJob`` in which a trip behind the watermark counts while its streak is open."""
 
     def merge(self, open_streaks: DataFrame, batch: MicroBatch) -> DataFrame:
-        return merge_with_stragglers(open_streaks, batch.arrivals, self.gap, batch.cache)
+        return merge_with_stragglers(open_streaks, batch.arrivals, self.gap, batch.keep)
