@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from streakline.llm.arrays import ranges
 from streakline.llm.vectors import as_matrix, is_usable, one_row_per_id, random_axes
 from streakline.storage.scratch import materialize, scratch_scope
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_TASK = ("dimensions", "shard", "block")
 _CALIBRATION_DIRECTIONS = 2000
 _LEAST_GROWTH, _GREATEST_GROWTH = 1.1, 8.0
 
@@ -38,7 +36,7 @@ class CollisionIndex:
         size = vectors.shape[1]
         self._axes = random_axes(size, lines) * np.sqrt(size)
         positions = self._axes.T @ vectors.T
-        self._rows = np.argsort(positions, axis=1).ravel()
+        self._rows = np.argsort(positions, axis=1).astype(np.min_scalar_type(len(ids))).ravel()
         # Complex numbers sort by their real part first, so one search serves all the lines.
         self._lines = np.arange(lines)
         self._sorted = (self._lines[:, None] + 1j * np.sort(positions, axis=1)).ravel()
@@ -58,12 +56,11 @@ class CollisionIndex:
         distances = np.full(len(self._ids), np.inf)
         centres = self._lines + 1j * (query @ self._axes)
         low = high = np.searchsorted(self._sorted, centres)
-        radius = self._first_radius(centres, low)
+        radius = self._first_radius(centres, low + k)
         while k:
             lower = np.searchsorted(self._sorted, centres - 1j * radius, side="left")
             higher = np.searchsorted(self._sorted, centres + 1j * radius, side="right")
-            entered = ranges(np.append(lower, high), np.append(low - lower, higher - high))
-            collisions += np.bincount(self._rows[entered], minlength=len(self._ids))
+            collisions += self._entries(lower, low) + self._entries(high, higher)
             low, high = lower, higher
 
             due = np.flatnonzero((collisions >= self._threshold) & np.isinf(distances))
@@ -78,8 +75,13 @@ class CollisionIndex:
         nearest = verified[np.lexsort((self._ids[verified], distances[verified]))[:k]]
         return self._ids[nearest], distances[nearest]
 
+    def _entries(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How often each vector occurs in the given stretches of the sorted arrays."""
+        stretches = [self._rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return np.bincount(np.concatenate(stretches), minlength=len(self._ids))
+
     def _first_radius(self, centres: np.ndarray, places: np.ndarray) -> float:
-        """A positive radius at which the windows are about to take in their first vectors."""
+        """A positive radius at which a typical window reaches one of the ``places``."""
         gaps = np.abs(self._sorted.take(places, mode="clip").imag - centres.imag)
         return max(np.median(gaps), 1e-12 * np.abs(centres.imag).max(), np.finfo(float).tiny)
 
@@ -120,12 +122,12 @@ def nearest_neighbours(
         cores = spark.sparkContext.defaultParallelism
         shards = max(math.ceil(indexed.count() / shard_vectors), cores)
         blocks = max(math.ceil(asking.count() / block_queries), 1)
-        indexed = indexed.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-        asking = asking.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
-        found = _by_task(indexed, shards * blocks).cogroup(_by_task(asking, shards * blocks))
+        by_shard = _by_task(indexed, _one_of(shards), _each_of(blocks), shards, blocks)
+        by_block = _by_task(asking, _each_of(shards), _one_of(blocks), shards, blocks)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return materialize(
-            found.applyInArrow(search, "query_id long, vec_id long, score double")
+            by_shard.cogroup(by_block)
+            .applyInArrow(search, "query_id long, vec_id long, score double")
             .select("query_id", rank.alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -139,7 +141,13 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _by_task(rows: DataFrame, tasks: int) -> GroupedData:
-    """Searching costs far more than its bytes suggest, so Spark must not merge these partitions."""
-    sized = rows.withColumn("dimensions", F.size("embedding"))
-    return sized.repartition(2 * tasks, *_TASK).groupBy(*_TASK)
+def _by_task(
+    rows: DataFrame, shard: Column, block: Column, shards: int, blocks: int
+) -> GroupedData:
+    """One partition for each shard and block, as searching costs far more than its bytes show."""
+    placed = rows.select("*", shard.alias("shard"), block.alias("block")).select(
+        *rows.columns,
+        (F.col("block") * shards + F.col("shard")).alias("task"),
+        F.size("embedding").alias("dimensions"),
+    )
+    return placed.repartitionById(shards * blocks, "task").groupBy("task", "dimensions")
