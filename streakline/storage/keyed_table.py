@@ -2,11 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streakline.functions.columns import bigint
 from streakline.operators.frames import join_null_safe
 from streakline.storage.tables import BatchId, Version, VersionedTable
 
@@ -15,8 +17,9 @@ class KeyedTable:
     """Rows of a later write replace all earlier rows with the same ``keys``.
 
     A write adds a *layer* with only its own rows and deleted keys, and reading joins away what the
-    layers have superseded. A partition is rewritten as one layer once it has over ``most_layers``.
-    The ``partition`` of a row must follow from its keys.
+    layers have superseded. Every ``fan_in`` layers are merged into one, every ``fan_in`` of those
+    again, and so on, so a row is rewritten only logarithmically often. The ``partition`` of a row
+    must follow from its keys.
     """
 
     def __init__(
@@ -26,11 +29,11 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition: Column,
-        most_layers: int = 32,
+        fan_in: int = 32,
     ):
         self.path = path
         self.keys = list(keys)
-        self.most_layers = most_layers
+        self.fan_in = fan_in
         layered = f"{schema}, _layer bigint, _is_deleted boolean"
         self._layers = VersionedTable(spark, path, layered, F.concat_ws("_", partition, "_layer"))
 
@@ -41,7 +44,7 @@ class KeyedTable:
     def partitions(self, version: Version | None = None) -> dict[str, list[str]]:
         """Each partition with the names of its layers, oldest first."""
         layers = defaultdict(list)
-        for name in (version or self.latest()).partitions:
+        for name in sorted((version or self.latest()).partitions, key=_number):
             layers[name.rpartition("_")[0]].append(name)
         return layers
 
@@ -49,15 +52,8 @@ class KeyedTable:
         """The current rows of the given partitions, or of all."""
         version = self.latest()
         layers = self.partitions(version)
-        wanted = [layers[name] for name in (layers if partitions is None else partitions)]
-        rows = self._layers.read([name for names in wanted for name in names], version)
-        revisions = self._layers.read([name for names in wanted for name in names[1:]], version)
-        newest = revisions.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        return (
-            join_null_safe(rows.where(F.isnull("_is_deleted")), newest, self.keys, "left")
-            .where(F.isnull("_newest") | (F.col("_layer") == F.col("_newest")))
-            .drop("_layer", "_is_deleted", "_newest")
-        )
+        stacks = [layers[name] for name in (layers if partitions is None else partitions)]
+        return self._flattened(stacks, version).where(F.isnull("_is_deleted")).drop("_is_deleted")
 
     def revise(
         self,
@@ -67,18 +63,40 @@ class KeyedTable:
         metadata: dict[str, Any] | None = None,
     ) -> None:
         """Remove the keys of ``deleted``, then store ``rows``. A repeated batch changes nothing."""
+        before = self.latest()
+        if before.holds(batch):
+            return
         if deleted is not None:
             tombstones = deleted.select(*self.keys, F.lit(True).alias("_is_deleted"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._add_layer(rows, batch, [], metadata)
+        layer = max(map(_number, before.partitions), default=0) + 1
+        self._layers.replace(rows.withColumn("_layer", bigint(layer)), batch, [], metadata)
+        self._compact(layer)
 
-        layers = self.partitions()
-        if deep := [name for name in layers if len(layers[name]) > self.most_layers]:
-            compaction = BatchId("compaction", self.latest().number)
-            self._add_layer(self.read(deep), compaction, [n for name in deep for n in layers[name]])
+    def _compact(self, layer: int) -> None:
+        """Merge the run of layers that this one completes, in the partitions that have several."""
+        version, run = self.latest(), 1
+        while layer % (run * self.fan_in) == 0:
+            run *= self.fan_in
+        layers = self.partitions(version).values()
+        in_run = ([name for name in names if _number(name) > layer - run] for names in layers)
+        if stacks := [names for names in in_run if len(names) > 1]:
+            rows = self._flattened(stacks, version).withColumn("_layer", bigint(layer))
+            # Deleted keys must go on hiding the rows of any older layers.
+            kept = rows if run < layer else rows.where(F.isnull("_is_deleted"))
+            self._layers.replace(kept, BatchId("compaction", version.number), chain(*stacks))
 
-    def _add_layer(
-        self, rows: DataFrame, batch: BatchId, replaced: list[str], metadata: dict | None = None
-    ) -> None:
-        layer = F.lit(self.latest().number).cast("bigint")
-        self._layers.replace(rows.withColumn("_layer", layer), batch, replaced, metadata)
+    def _flattened(self, stacks: list[list[str]], version: Version) -> DataFrame:
+        """The rows and deleted keys that no later layer of their stack supersedes."""
+        rows = self._layers.read(chain(*stacks), version)
+        revisions = self._layers.read(chain(*(names[1:] for names in stacks)), version)
+        newest = revisions.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
+        return (
+            join_null_safe(rows, newest, self.keys, "left")
+            .where(F.isnull("_newest") | (F.col("_layer") == F.col("_newest")))
+            .drop("_layer", "_newest")
+        )
+
+
+def _number(layer_name: str) -> int:
+    return int(layer_name.rpartition("_")[2])

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streakline.functions import clock
 from streakline.functions.values import is_blank
-from streakline.operators.frames import cache_scope, spread
+from streakline.operators.frames import cache_scope, join_null_safe, spread
 from streakline.operators.messages import decode_trips, read_messages
 from streakline.operators.trips import pair_columns
 from streakline.schema import DROPOFF, TRIP_COLUMNS, TRIP_SCHEMA
 from streakline.sources.topics import Topic
-from streakline.storage.keyed_table import KeyedTable
 from streakline.storage.tables import AppendTable, BatchId
 from streakline.streaming.job import StatefulJob, StreamJob
 
@@ -65,7 +63,7 @@ class DistinctTripsJob(StatefulJob):
     A resend may come at any time, so the state store remembers every trip. ``dropDuplicates`` would
     keep an arbitrary copy from within a batch and send all copies to one task; an aggregation keeps
     the lowest offset and folds copies before the shuffle. Should a later batch bring a lower
-    offset, as in a table written in parallel, its row replaces the stored one.
+    offset, as a table written in parallel can, it is noted beside the table for ``read`` to apply.
     """
 
     output_mode = "update"
@@ -73,8 +71,8 @@ class DistinctTripsJob(StatefulJob):
     def __init__(self, topic: Topic, path: str, state_dir: str):
         super().__init__(topic.spark, state_dir)
         self.topic = topic
-        week = clock.monday_of(DROPOFF)
-        self.table = KeyedTable(self.spark, path, _STORED_TRIP_SCHEMA, TRIP_COLUMNS, week)
+        self.table = AppendTable(self.spark, path, _STORED_TRIP_SCHEMA)
+        self._lower = AppendTable(self.spark, f"{path}/_notes/lower_offsets", _STORED_TRIP_SCHEMA)
 
     def stream(self) -> DataFrame:
         # On a stream, current_timestamp() is the logged time of the batch and so identifies it.
@@ -86,11 +84,21 @@ class DistinctTripsJob(StatefulJob):
             .groupBy(*TRIP_COLUMNS)
             .agg(
                 F.min("msg_offset").alias("msg_offset"),
-                F.min_by("batch_time", "msg_offset").alias("first_batch_time"),
+                F.min_by("batch_time", "msg_offset").alias("lowest_seen"),
+                F.min("batch_time").alias("first_seen"),
             )
         )
-        new = first_copies.where(F.col("first_batch_time") == batch_time)
-        return new.select("msg_offset", *TRIP_COLUMNS)
+        changed = first_copies.where(F.col("lowest_seen") == batch_time)
+        is_new = (F.col("first_seen") == batch_time).alias("is_new")
+        return changed.select("msg_offset", *TRIP_COLUMNS, is_new)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.table.revise(rows, batch)
+        self.table.append(rows.where("is_new").drop("is_new"), batch)
+        if not (lower := rows.where("NOT is_new").drop("is_new")).isEmpty():
+            self._lower.append(lower, batch)
+
+    def read(self) -> DataFrame:
+        """The distinct trips, each with the lowest offset that has carried it."""
+        lower = self._lower.read().groupBy(*TRIP_COLUMNS).agg(F.min("msg_offset").alias("lower"))
+        noted = join_null_safe(self.table.read(), lower, TRIP_COLUMNS, "left")
+        return noted.select(F.least("msg_offset", "lower").alias("msg_offset"), *TRIP_COLUMNS)

@@ -177,7 +177,7 @@ def stream_drop_resent_trips(
     folder = work_path(spark, work_dir, "distinct_trips")
     job = DistinctTripsJob(archived_topic(spark, data_dir), f"{folder}/results", folder)
     job.run()
-    return job.table.read()
+    return job.read()
 
 
 def stream_ingest_metrics(

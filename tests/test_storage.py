@@ -69,7 +69,7 @@ def test_a_table_discards_only_superseded_files_of_its_own(spark, tmp_path):
 
 def test_keys_are_replaced_and_deleted_alike_before_and_after_compaction(spark, tmp_path):
     schema, expected = "id int, value int", {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], F.isnull("id"), most_layers=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], F.isnull("id"), fan_in=2)
     changes = [([1, 2, None], []), ([2, 3], [1, 3]), ([1], [None])] * 2
     for step, (written, deleted) in enumerate(changes):
         rows = frame(spark, [(id_, step) for id_ in written], schema)
@@ -78,7 +78,7 @@ def test_keys_are_replaced_and_deleted_alike_before_and_after_compaction(spark,
         expected = {id_: value for id_, value in expected.items() if id_ not in deleted}
         expected |= dict.fromkeys(written, step)
         assert_same_rows(table.read(), [*expected.items()])
-        assert max(map(len, table.partitions().values())) <= 2
+        assert len(table.partitions()["false"]) == (step + 1).bit_count()
 
 
 def test_the_landing_table_is_replaced_and_known_to_sql(spark, tmp_path):

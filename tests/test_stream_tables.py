@@ -115,8 +115,8 @@ def test_first_copies_are_found_in_a_table_written_in_parallel(spark, awkward_di
     topic = FolderTopic(spark, table_path(awkward_dir, "trip_messages"), files_per_batch=1)
     job = DistinctTripsJob(topic, f"{tmp_path}/distinct", f"{tmp_path}/state")
     job.run()
-    assert job.table.latest().number == 2
-    assert_matches_sql(job.table.read(), sql.STREAM_DROP_RESENT_TRIPS_SQL, awkward_dir)
+    assert len(job.table.batches()) == 2
+    assert_matches_sql(job.read(), sql.STREAM_DROP_RESENT_TRIPS_SQL, awkward_dir)
 
 
 def test_a_back_dated_file_is_counted_after_a_restart(spark, tmp_path):
