@@ -80,7 +80,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     to at most ``tolerance``.
 
     A pass is one join and one aggregation. What is handed evenly to all nodes sets only the scale
-    of the solution, so it is a constant that is renewed whenever the scores are stored.
+    of the solution. It is taken as 1, and scores are scaled to match whenever they are stored.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
@@ -88,16 +88,18 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         flows = keep(flows)
         nodes = keep(_node_weights(flows))
         links, count = keep(_links(flows, nodes, damping)), nodes.count()
-        scores, even, error = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping, count
+        scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
+        total, error = 1.0, count
         while error > tolerance:
             for _ in range(_PASSES_PER_TABLE):
-                scores = _pass_scores_on(scores, links, even)
+                scores = _pass_scores_on(scores, links)
             seen = Observation()
             stored = keep(scores.observe(seen, *(F.sum(name).alias(name) for name in _SUMS)))
-            total, passed_on, change = map(seen.get.get, _SUMS)
-            scores = stored.select("node", (F.col("score") / total).alias("score"))
-            even, error = (1 - passed_on / total) / count, 2 * change / total / (1 - damping)
-        return materialize(scores.join(nodes, "node"))
+            held, passed_on, change = map(seen.get.get, _SUMS)
+            scale = count / (held - passed_on)
+            scores = stored.select("node", (F.col("score") * scale).alias("score"))
+            total, error = held * scale, 2 * change / held / (1 - damping)
+        return materialize(scores.withColumn("score", F.col("score") / total).join(nodes, "node"))
 
 
 def _node_weights(flows: DataFrame) -> DataFrame:
@@ -124,9 +126,9 @@ def _links(flows: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return passing.unionByName(staying, allowMissingColumns=True).hint("rebalance", "node")
 
 
-def _pass_scores_on(scores: DataFrame, links: DataFrame, even: float) -> DataFrame:
+def _pass_scores_on(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's next ``score``, its ``change``, and how much of it will be ``passed_on``."""
-    score = even + sum_or_zero(F.col("share") * F.col("score"))
+    score = 1 + sum_or_zero(F.col("share") * F.col("score"))
     before = F.max(F.when(F.isnotnull("outflow"), F.col("score")))
     received = scores.join(links, "node").groupBy(F.col("target").alias("node"))
     return received.agg(

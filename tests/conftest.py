@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
