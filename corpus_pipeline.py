@@ -6,6 +6,8 @@ further ones it has, and an empty table gives an empty table.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +20,39 @@ from streakline.llm.toxicity import toxicity
 from streakline.session import session_builder
 from streakline.storage.scratch import materialize, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Make the session hand texts to Python 4 MB at a time, unless it has a setting of its own.
+
+    A batch is held several times over outside the JVM's heap, where executors have little room.
+    The setting stays, because a stage's result is computed only after the stage has returned.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "4m"))
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the quality model passes. A null text is judged as the empty one."""
     return docs.where(quality_score(recipe.quality_model(spark, sf_dir)) >= recipe.GOOD_FROM)
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the lexicon finds toxic. A null text is judged as the empty one."""
     return docs.where(toxicity(recipe.toxicity_lexicon(spark, sf_dir))["score"] < recipe.TOXIC_FROM)
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near copies, by five-word shingles and a similarity of 0.8.
 
@@ -37,6 +61,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row as often as the training mix takes it: up to twice, and never without words."""
     measured = measure_documents(docs)
@@ -44,6 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return recipe.training_mix(keep(measured.drop("document"))).apply(measured)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, repeats included. Returns the pieces with their token ids."""
     return recipe.training_pieces(docs)
