@@ -2,12 +2,14 @@
 
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import ahocorasick
 
+STEM_MARK = "*"
+
 # Cyrillic, Greek and Latin letters that look like the plain Latin letters beside them.
 _HOMOGLYPHS = {
     "a": "аАαΑɑ",
@@ -75,15 +77,19 @@ def spelling_key(term: str) -> str:
 class TermMatcher:
     """An Aho-Corasick automaton, which finds all ``terms`` in one pass over a text.
 
-    Terms and ``exceptions`` are words or phrases and match only whole words. A term does not count
-    where it lies within an exception, such as "trash" in "trash can".
+    Terms and ``exceptions`` are words or phrases and match only whole words, but a stem such as
+    "idiot*" takes any ending. A term does not count where it lies within an exception, such as
+    "trash" in "trash can".
     """
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str] = ()):
-        self._automaton = ahocorasick.Automaton()
+        readings: defaultdict[str, dict[bool, int | None]] = defaultdict(dict)
         for number, phrase in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            if key := spelling_key(phrase):
-                self._automaton.add_word(key, (number, len(key)))
+            if key := spelling_key(phrase.removesuffix(STEM_MARK)):
+                readings[key][phrase.endswith(STEM_MARK)] = number
+        self._automaton = ahocorasick.Automaton()
+        for key, numbers in readings.items():
+            self._automaton.add_word(key, (numbers, len(key)))
         self._automaton.make_automaton()
 
     def count(self, text: str) -> tuple[Counter[int], int]:
@@ -101,8 +107,10 @@ class TermMatcher:
         """
         if not len(self._automaton):
             return
-        for last, (number, length) in self._automaton.iter(_substituted(plain, _DIGITS, _SIGNS)):
+        for last, (numbers, length) in self._automaton.iter(_substituted(plain, _DIGITS, _SIGNS)):
             start, end = last + 1 - length, last + 1
-            is_inside_word = plain[start - 1 : start].isalnum() or plain[end : end + 1].isalnum()
-            if not is_inside_word and _LETTER.search(plain, start, end):
-                yield start, number is not None, end, number
+            if plain[start - 1 : start].isalnum() or not _LETTER.search(plain, start, end):
+                continue
+            for is_stem, number in numbers.items():
+                if is_stem or not plain[end : end + 1].isalnum():
+                    yield start, number is not None, end, number

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
 A text's score is the logistic function of a bias plus the weights of all its hits, divided by the
-root of its length. The lexicon starts from a list of insults. Labels add the corpus's own terms,
-in whatever language, and settle all the weights.
+root of its length. The lexicon starts from a list of insults. Labels add the corpus's own words
+and stems, in whatever language, and settle all the weights.
 """
 
 from collections.abc import Iterator, Mapping
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streakline.llm.arrays import Ragged, SparseRows, from_text, sigmoid, text_slices
 from streakline.llm.labels import collect_examples, labelled_sample
-from streakline.llm.lexicon import TermMatcher, folded_words, spelling_key
+from streakline.llm.lexicon import STEM_MARK, TermMatcher, folded_words, spelling_key
 from streakline.storage.scratch import scratch_scope
 
 # Common English insults, slights that also have innocent uses, and harmless phrases with either.
@@ -35,6 +35,8 @@ _USUAL_WORDS = 250
 # Every text counts as longer by this many words, so that a few words do not weigh without bound.
 _PADDING_WORDS = 50
 _LONGEST_LEARNED_TERM = 40
+# A learned stem has at least so many letters, endings of at most so many, and so many forms.
+_SHORTEST_STEM, _LONGEST_ENDING, _LEAST_FORMS = 4, 6, 4
 # A learned term that earns the first weight by itself is expected to deserve the second.
 _EARNED_WEIGHT, _EXPECTED_WEIGHT = 0.1, 4.0
 
@@ -79,16 +81,18 @@ def fit_lexicon(
     """Extend and reweigh ``start`` by ``labels``, which have ``doc_id`` and a ``label`` of 1 or 0.
 
     At most ``max_examples`` labelled documents are used, and copies of a text count once. Words
-    that lean clearly to the toxic ones become candidates, the ``max_terms`` clearest at most. All
-    weights are then fitted together, so a harmless word that merely stands beside insults gets
+    and stems that lean clearly to the toxic ones become candidates, the ``max_terms`` clearest at
+    most. A stem also catches the forms of an insult that no labelled document has.
+
+    All weights are then fitted together, so a harmless word that merely stands beside insults gets
     none. Insults stand beside each other too, which leaves each too light for a text that has few.
-    A second fit therefore starts the words that earned a weight as high as their evidence allows.
+    A second fit therefore starts the terms that earned a weight as high as their evidence allows.
     Without labels the result is ``start``.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, label, max_examples)
     with scratch_scope(docs.sparkSession) as keep:
         examples = keep(sample)
-        evidence = _telling_words(examples, max_terms)
+        evidence = _telling_terms(examples, keep(_word_uses(examples)), max_terms)
         terms = [*{spelling_key(term): term for term in [*evidence, *start.weights]}.values()]
         matcher = TermMatcher(terms, start.exceptions)
         hits, is_toxic = collect_examples(examples, lambda batch: _hits(matcher, batch["text"]))
@@ -111,28 +115,49 @@ def _hits(matcher: TermMatcher, texts: pa.Array) -> SparseRows:
     return SparseRows(found, counts * scale[found.rows])
 
 
-def _telling_words(examples: DataFrame, most: int) -> dict[str, float]:
-    """Words in two or more toxic documents and few others, each with its log likelihood ratio."""
+def _telling_terms(examples: DataFrame, words: DataFrame, most: int) -> dict[str, float]:
+    """Terms with two or more toxic uses and few others, each with its log likelihood ratio."""
+    (share,) = examples.select((F.count_if("label") + 1) / (F.count("*") + 2)).first()
+    toxic, total = F.col("toxic"), F.col("total")
+    is_telling = (toxic >= 2) & (toxic / total >= (2 + share) / 3)
+    telling = words.unionByName(_stem_uses(words)).where(is_telling)
+    surprise = _surprise(toxic, total * share) + _surprise(total - toxic, total * (1 - share))
+    return dict(telling.orderBy(surprise.desc(), "term").select("term", surprise).take(most))
+
+
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Each word as a ``term``, with the number of ``toxic`` documents and the ``total`` with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, megabytes=4):
             sets = (folded_words(text or "") for text in batch["text"].to_pylist())
             words = pa.array(sets, pa.list_(pa.string()))
             toxic = batch["label"].take(pc.list_parent_indices(words)).cast(pa.int64())
-            uses = pa.table({"word": words.flatten(), "toxic": toxic}).group_by("word", False)
+            uses = pa.table({"term": words.flatten(), "toxic": toxic}).group_by("term", False)
             yield from uses.aggregate([("toxic", "sum"), ([], "count_all")]).to_batches()
 
-    (share,) = examples.select((F.count_if("label") + 1) / (F.count("*") + 2)).first()
-    toxic, total = F.col("toxic"), F.col("total")
-    telling = (
-        examples.mapInArrow(count, "word string, toxic_sum long, count_all long")
-        .groupBy("word")
+    return (
+        examples.mapInArrow(count, "term string, toxic_sum long, count_all long")
+        .where(F.length("term") <= _LONGEST_LEARNED_TERM)
+        .groupBy("term")
         .agg(F.sum("toxic_sum").alias("toxic"), F.sum("count_all").alias("total"))
-        .where((toxic >= 2) & (toxic / total >= (2 + share) / 3))
-        .where(F.length("word") <= _LONGEST_LEARNED_TERM)
     )
-    surprise = _surprise(toxic, total * share) + _surprise(total - toxic, total * (1 - share))
-    return dict(telling.orderBy(surprise.desc(), "word").select("word", surprise).take(most))
+
+
+def _stem_uses(words: DataFrame) -> DataFrame:
+    """The summed uses of each beginning after which several words of toxic documents part ways."""
+    length, cut = F.length("term"), F.col("cut")
+    cuts = F.sequence(F.greatest(length - _LONGEST_ENDING, F.lit(_SHORTEST_STEM)), length)
+    next_letter = F.when(F.col("toxic") > 0, F.ascii(F.substr("term", cut + 1)))
+    branches = F.count_distinct(next_letter) >= _LEAST_FORMS
+    return (
+        words.where(length >= _SHORTEST_STEM)
+        .withColumn("cut", F.explode(cuts))
+        .groupBy(F.concat(F.left("term", cut), F.lit(STEM_MARK)).alias("term"))
+        .agg(*(F.sum(uses).alias(uses) for uses in ("toxic", "total")), branches.alias("is_stem"))
+        .where("is_stem")
+        .drop("is_stem")
+    )
 
 
 def _surprise(seen: Column, expected: Column) -> Column:

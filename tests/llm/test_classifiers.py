@@ -93,6 +93,11 @@ def test_terms_are_found_as_whole_words_in_any_disguise(text, hits):
     assert matcher.count(text) == (hits, len(text.split()))
 
 
+def test_a_stem_takes_any_ending_but_must_start_a_word():
+    matcher = TermMatcher(["scum*", "scum", "*"], ["scumbl*"])
+    assert matcher.count("scum, 5cummy, descum and scumbling")[0] == {0: 2, 1: 1}
+
+
 def test_toxicity_is_weighed_against_length_and_found_anywhere(spark):
     long = prose(random.Random(5), 200_000)
     texts = ["stupid idiot", f"stupid idiot {long}", long + " stupid idiot" * 100, *ODD_TEXTS]
@@ -117,6 +122,17 @@ def test_labels_teach_new_insults_but_not_the_words_beside_them(spark):
     assert [value >= 0.5 for value in scores_of(spark, fresh + harmless, score)] == [1, 1, 0, 0]
 
 
+def test_labels_teach_a_stem_unless_clean_words_share_it(spark):
+    chance = random.Random(8)
+    insults = [stem + ending for stem in ("zorgl", "quibb") for ending in ("a", "er", "ing", "ous")]
+    toxic = [with_insults(chance, prose(chance, 100), insults) for _ in range(30)]
+    clean = [prose(chance, 100) + " quibble" * (number % 2) for number in range(200)]
+    labels = table(spark, [(number, 1, int(number < 30)) for number in range(230)], LABELS)
+    score = toxicity(fit_lexicon(table(spark, [*enumerate(toxic + clean)]), labels))["score"]
+    fresh = [with_insults(chance, prose(chance, 100), [word]) for word in ("zorglyx", "quibbles")]
+    assert [value >= 0.5 for value in scores_of(spark, fresh, score)] == [True, False]
+
+
 def test_without_labels_clean_documents_pass(spark):
     docs, labels = table(spark, [(1, "Some text.")]), table(spark, [], LABELS)
     assert fit_lexicon(docs, labels) == ENGLISH_LEXICON
