@@ -15,6 +15,7 @@ from streakline.storage.scratch import Keep, materialize, scratch_scope
 
 _URL_PARTS = ("host", "path", "query")
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
+_TOKENS_PER_RUN = 3
 
 
 def url_part(name: str) -> Column:
@@ -43,31 +44,28 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_urls: int = 5,
-    tokens_per_url: int = 8,
+    max_items: int = 3,
 ) -> DataFrame:
     """Mine blocking rules from rows of ``url`` and a boolean ``unwanted``.
 
-    A rule's tokens must all be in ``min_urls`` unwanted URLs, which make ``min_support`` of all
-    URLs and ``min_confidence`` of those that have the tokens. A rule that merely extends another is
-    pruned. Returns the rules' ``items``, ``support`` and ``confidence``, and as ``anchor`` the
-    rarest item, under which the rule is indexed.
+    A rule is up to ``max_items`` tokens. They must all be in ``min_urls`` unwanted URLs, which make
+    ``min_support`` of all URLs and ``min_confidence`` of those that have the tokens. Every such
+    rule is found, however long the URLs are, and one that merely extends another is pruned. Returns
+    the rules' ``items``, ``support`` and ``confidence``, and as ``anchor`` the rarest item, under
+    which the rule is indexed.
 
     A repeated URL counts once, as unwanted if any of its rows says so; rows with a null are left
-    out. FP-growth sees a URL's ``tokens_per_url`` most telling tokens, because it would list every
-    subset of a common long URL. Support and confidence are then counted on all tokens of all URLs.
+    out.
     """
+    if max_items < 1:
+        raise ValueError(f"a rule needs at least one token, not {max_items}")
     with scratch_scope(labelled.sparkSession) as keep:
         by_url = labelled.select("url", "unwanted").dropna().groupBy("url")
-        examples = keep(
-            by_url.agg(F.max("unwanted").alias("unwanted")).select(
-                F.monotonically_increasing_id().alias("id"),
-                url_tokens().alias("tokens"),
-                "unwanted",
-            )
-        )
+        marked = by_url.agg(F.max("unwanted").alias("unwanted"))
+        examples = keep(marked.select(url_tokens().alias("tokens"), "unwanted"))
         total = examples.count()
         least = max(math.ceil(min_support * total), min_urls)
-        candidates = keep(_frequent_combinations(examples, least, tokens_per_url, keep))
+        candidates = keep(_frequent_combinations(examples, least, max_items, keep))
 
         known = _known_tokens(F.col("tokens"), candidates)
         alike = examples.groupBy(known.alias("tokens"), "unwanted").count()
@@ -126,38 +124,53 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
-def _frequent_combinations(examples: DataFrame, least: int, width: int, keep: Keep) -> DataFrame:
-    """The sets of ``items`` that at least ``least`` unwanted URLs have, with their ``anchor``."""
-    uses = examples.select("id", "unwanted", F.explode("tokens").alias("token"))
+def _frequent_combinations(examples: DataFrame, least: int, most: int, keep: Keep) -> DataFrame:
+    """All sets of up to ``most`` ``items`` that ``least`` unwanted URLs have, with an ``anchor``.
+
+    A set can be in several baskets of a long URL, so some rarer ones come along.
+    """
+    uses = examples.select("unwanted", F.explode("tokens").alias("token"))
     tokens = uses.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted_urls")
     )
     frequent = keep(tokens.where(F.col("unwanted_urls") >= least))
-    dilution = F.col("urls") / F.col("unwanted_urls")
-    by_merit = F.sort_array(F.collect_list(F.struct(dilution, "token")))
-    baskets = keep(
-        uses.where("unwanted")
-        .join(frequent, "token")
-        .groupBy("id")
-        .agg(F.slice(by_merit["token"], 1, width).alias("items"))
-    )
+    known = _known_tokens(F.col("tokens"), frequent.select(F.array("token").alias("items")))
+    baskets = _baskets(keep(examples.where("unwanted").select(known.alias("tokens"))), most)
     miner = FPGrowth(
         minSupport=(least - 0.5) / max(baskets.count(), least),
         numPartitions=examples.sparkSession.sparkContext.defaultParallelism,
     )
     combinations = miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"))
     return (
-        combinations.withColumn("token", F.explode("items"))
+        combinations.where(F.size("items") <= most)
+        .withColumn("token", F.explode("items"))
         .join(frequent, "token")
         .groupBy("items")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
     )
 
 
+def _baskets(urls: DataFrame, together: int) -> DataFrame:
+    """Small baskets of ``items``, such that any ``together`` of a URL's ``tokens`` share one.
+
+    FP-growth lists every subset of a common basket, so a long URL cannot be a single one. Its
+    tokens are cut into short runs, and each choice of ``together`` runs is a basket. An ordinary
+    URL has no more runs than that and stays whole.
+    """
+    runs = F.greatest(F.ceil(F.size("tokens") / _TOKENS_PER_RUN).cast("int"), F.lit(together))
+    run_tokens = F.slice("tokens", F.col("run") * _TOKENS_PER_RUN + 1, _TOKENS_PER_RUN)
+    chosen = urls.withColumns({"run": F.lit(-1), "items": F.slice("tokens", 1, 0)})
+    for missing in range(together, 0, -1):
+        chosen = chosen.withColumn("run", F.explode(F.sequence(F.col("run") + 1, runs - missing)))
+        chosen = chosen.withColumn("items", F.concat("items", run_tokens))
+    return chosen.select("items")
+
+
 def _known_tokens(tokens: Column, rules: DataFrame) -> Column:
     """Those of the tokens that some rule has, sorted. URLs that agree in them are matched as one.
 
-    The rules' tokens are collected; there are at most ``tokens_per_url / min_support`` of them.
+    The rules' tokens are collected. Each is frequent, so their number is at most that of the tokens
+    in an average URL, divided by ``min_support``.
     """
     known = [token for (token,) in rules.select(F.explode("items")).distinct().collect()]
     return F.sort_array(F.filter(tokens, lambda token: token.isin(known)))

@@ -103,6 +103,16 @@ def test_mined_rules_block_what_no_listed_rule_decides(spark):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop", physical_plan(judged))
 
 
+def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
+    telling, trio = [letter * 2 for letter in "bcdefghijklmnopqrstu"], ["a", "m", "z"]
+    spam = [(f"http://{n}/{'-'.join(telling + trio)}", True) for n in range(10)]
+    sound = [(f"http://{n}/{a}-{b}", False) for a, b in combinations(trio, 2) for n in range(10)]
+    assert_same_rows(
+        mine_url_rules(table(spark, spam + sound, LABELLED)).select("items", "support"),
+        [([f"path:{token}" for token in items], 0.25) for items in [trio, *zip(telling)]],
+    )
+
+
 def test_odd_urls_get_the_longest_listed_rule(spark, tmp_path):
     pages = [*enumerate(ODD_URLS)]
     assert_listed_rules_hold(url_verdicts(spark, write_corpus(tmp_path, pages=pages)), pages)
