@@ -119,8 +119,9 @@ def _telling_terms(examples: DataFrame, words: DataFrame, most: int) -> dict[str
     """Terms with two or more toxic uses and few others, each with its log likelihood ratio."""
     (share,) = examples.select((F.count_if("label") + 1) / (F.count("*") + 2)).first()
     toxic, total = F.col("toxic"), F.col("total")
-    is_telling = (toxic >= 2) & (toxic / total >= (2 + share) / 3)
-    telling = words.unionByName(_stem_uses(words)).where(is_telling)
+    leans_toxic = toxic / total >= (2 + share) / 3
+    stems = _stem_uses(words, words.where(leans_toxic), most)
+    telling = words.unionByName(stems).where(leans_toxic & (toxic >= 2))
     surprise = _surprise(toxic, total * share) + _surprise(total - toxic, total * (1 - share))
     return dict(telling.orderBy(surprise.desc(), "term").select("term", surprise).take(most))
 
@@ -144,19 +145,30 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     )
 
 
-def _stem_uses(words: DataFrame) -> DataFrame:
-    """The summed uses of each beginning after which several words of toxic documents part ways."""
+def _stem_uses(words: DataFrame, suspects: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` stems after which several ``suspects`` part ways, with all words' uses."""
+    stems = (
+        _beginnings(suspects)
+        .groupBy("term")
+        .agg(F.count_distinct("next_letter").alias("forms"), F.sum("toxic").alias("toxic"))
+        .where(F.col("forms") >= _LEAST_FORMS)
+        .orderBy(F.desc("toxic"), "term")
+        .limit(most)
+    )
+    forms = _beginnings(words).join(F.broadcast(stems), "term", "semi")
+    return forms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+
+
+def _beginnings(words: DataFrame) -> DataFrame:
+    """Each word's uses under each stem that it could have, with the ``next_letter`` after that."""
     length, cut = F.length("term"), F.col("cut")
     cuts = F.sequence(F.greatest(length - _LONGEST_ENDING, F.lit(_SHORTEST_STEM)), length)
-    next_letter = F.when(F.col("toxic") > 0, F.ascii(F.substr("term", cut + 1)))
-    branches = F.count_distinct(next_letter) >= _LEAST_FORMS
-    return (
-        words.where(length >= _SHORTEST_STEM)
-        .withColumn("cut", F.explode(cuts))
-        .groupBy(F.concat(F.left("term", cut), F.lit(STEM_MARK)).alias("term"))
-        .agg(*(F.sum(uses).alias(uses) for uses in ("toxic", "total")), branches.alias("is_stem"))
-        .where("is_stem")
-        .drop("is_stem")
+    cut_words = words.where(length >= _SHORTEST_STEM).withColumn("cut", F.explode(cuts))
+    return cut_words.select(
+        F.concat(F.left("term", cut), F.lit(STEM_MARK)).alias("term"),
+        F.ascii(F.substr("term", cut + 1)).alias("next_letter"),
+        "toxic",
+        "total",
     )
 
 
