Scan the archive once in incremental_streaks

Symptom: incremental_streaks read the whole trip archive again for every period, so its reads grew with periods times trips.
Evidence: Each of the four runs read all 3,000,000 trips, because a few stray times in a file keep Parquet from skipping it; 13,793,814 rows were read in 32 stages.
Fix: Fold the periods still due into slots in one scan and store them by run in a temporary folder; each run merges only its own slots and stores the table as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 604 s, shuffle 1.46 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.33 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 243 -> 302 MB; at 6 GB of input CPU 1299 -> 1162 s, shuffle 6.17 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 9.04 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 680 -> 550 s, shuffle 1.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 243 -> 302 MB.

@@ -62,8 +62,10 @@ def incremental_streaks(
     """Build the streak table period by period, joining the streaks that run across a cut."""
     trips = load_trips(spark, data_dir)
     store = upkeep.open_streak_store(spark, work_path(spark, work_dir, "period_streaks"), gap)
-    for run_no, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
-        upkeep.add_period(store, trips, run_no, start, end)
+    periods = dict(enumerate(pairwise([None, *sorted(cuts), None]), start=1))
+    with upkeep.fold_periods(store, trips, periods) as slots:
+        for run_no, (start, end) in periods.items():
+            upkeep.add_period(store, trips, run_no, start, end, slots.get(run_no))
     return store.read("first_run", "last_run")
 
 

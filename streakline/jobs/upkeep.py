@@ -1,17 +1,23 @@
 """Keeping a stored streak table current through new periods, late deliveries and withdrawals."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
 from streakline.functions.columns import is_true
-from streakline.operators.streaks import trip_spans
-from streakline.schema import DEFAULT_GAP, DROPOFF, TRIP_COLUMNS
+from streakline.operators.streaks import fold_slots, trip_spans
+from streakline.schema import DEFAULT_GAP, DROPOFF, PAIR, TRIP_COLUMNS
+from streakline.storage.folders import Folder
 from streakline.storage.streak_store import Mark, StreakStore
 from streakline.storage.tables import BatchId
 
+# From a start to before an end; None sets no limit.
+Period = tuple[datetime | None, datetime | None]
+
 # Where a stored streak's trips came from: its first and last run, and its latest late delivery.
 _ORIGIN_MARKS = (
     Mark("first_run", "int", F.min),
@@ -31,18 +37,44 @@ def add_period(
     run_no: int,
     start: datetime | None = None,
     end: datetime | None = None,
+    slots: DataFrame | None = None,
 ) -> None:
     """Add the trips dropped off from ``start`` to before ``end`` as run ``run_no``.
 
     A stored streak that they continue is replaced. Repeating a run number changes nothing.
+    Given the run's ``slots`` from ``fold_periods``, the trips are not read again.
+    """
+    if slots is None:
+        spans = trip_spans(trips.where(_in_period(start, end)), *_run_marks(F.lit(run_no)))
+        store.merge(spans, _run_batch(run_no))
+    else:
+        store.merge(slots, _run_batch(run_no), folded=True)
+
+
+@contextmanager
+def fold_periods(
+    store: StreakStore, trips: DataFrame, periods: Mapping[int, Period]
+) -> Iterator[dict[int, DataFrame]]:
+    """Yield, by run number, the slots of each run's own trips, from one scan for all runs.
+
+    A few stray times in a file keep Parquet from skipping it, so each run on its own would read
+    the whole archive. The ``periods`` must be in time order and not overlap. Runs that the store
+    holds are left out, as is a single remaining one. The slots last until the block ends.
     """
-    if start is not None:
-        trips = trips.where(F.col(DROPOFF) >= clock.literal(start))
-    if end is not None:
-        trips = trips.where(F.col(DROPOFF) < clock.literal(end))
-    run = F.lit(run_no)
-    spans = trip_spans(trips, run.alias("first_run"), run.alias("last_run"))
-    store.merge(spans, BatchId(f"run-{run_no}"))
+    stored = store.table.latest()
+    due = {no: period for no, period in periods.items() if not stored.holds(_run_batch(no))}
+    if len(due) < 2:
+        yield {}
+        return
+    (start, _), *_, (_, end) = due.values()
+    run = F.coalesce(*(F.when(_in_period(*period), no) for no, period in due.items()))
+    spans = trip_spans(trips.where(_in_period(start, end) & run.isNotNull()), run.alias("run"))
+    slots = fold_slots(spans, store.gap, [*PAIR, "run"])
+    with Folder(trips.sparkSession, store.table.path).temporary("_periods") as folder:
+        slots.write.partitionBy("run").parquet(f"{folder}/slots")
+        by_run = trips.sparkSession.read.schema(slots.schema).parquet(f"{folder}/slots")
+        marked = by_run.select("*", *_run_marks(F.col("run")))
+        yield {no: marked.where(F.col("run") == no).drop("run") for no in due}
 
 
 def add_deliveries(store: StreakStore, late_trips: DataFrame) -> None:
@@ -75,6 +107,19 @@ def withdraw_trips(store: StreakStore, trips: DataFrame, condition: str) -> None
     store.withdraw(trip_spans(withdrawn), trip_spans(remaining), withdrawals=[*earlier, condition])
 
 
+def _in_period(start: datetime | None, end: datetime | None) -> Column:
+    from_start = F.lit(True) if start is None else F.col(DROPOFF) >= clock.literal(start)
+    return from_start if end is None else from_start & (F.col(DROPOFF) < clock.literal(end))
+
+
+def _run_marks(run: Column) -> list[Column]:
+    return [run.alias("first_run"), run.alias("last_run")]
+
+
+def _run_batch(run_no: int) -> BatchId:
+    return BatchId(f"run-{run_no}")
+
+
 def _fingerprints(late_trips: DataFrame) -> dict[str, str]:
     """For each date of delivery, a sum of its trips' hashes, which their order does not change."""
     trip = F.xxhash64(F.to_json(F.struct(*TRIP_COLUMNS))).cast("decimal(28, 0)")

@@ -76,17 +76,19 @@ class StreakStore:
         """The ten columns of every stored streak, followed by the named marks."""
         return as_streaks(self.table.read(), self.gap, *marks)
 
-    def merge(self, spans: DataFrame, batch: BatchId, **notes: Any) -> None:
+    def merge(self, spans: DataFrame, batch: BatchId, folded: bool = False, **notes: Any) -> None:
         """Take in trip spans: add streaks, extend them, and replace those that are fused.
 
         Marks that the spans lack are null. Merging the same batch again changes nothing.
+        ``folded`` spans are a stored result of ``fold_slots``, and need no folding or caching.
         """
         if self.table.latest().holds(batch):
             return
         totals = {**TRIP_TOTALS, **{mark.name: mark.combine for mark in self.marks}}
-        fresh = fold_slots(self._with_all_marks(spans), self.gap, totals=totals)
+        marked, stored = self._with_all_marks(spans), self.table.partitions()
+        fresh = marked if folded else fold_slots(marked, self.gap, totals=totals)
         with cache_scope() as cache:
-            if not (reached := self.table.partitions() and self._reached_by(cache(fresh))):
+            if not (reached := stored and self._reached_by(fresh if folded else cache(fresh))):
                 self._revise(chain_slots(fresh, self.gap, totals=totals), None, batch, notes)
                 return
             # Stored streaks are the rows without a slot.

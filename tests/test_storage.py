@@ -1,6 +1,7 @@
 """Repeatable tables, the streak store and scratch space."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streakline.jobs.landing import set_up_landing_zone
-from streakline.jobs.queries import validate_trips
+from streakline.jobs.queries import incremental_streaks, validate_trips
 from streakline.jobs.upkeep import add_deliveries, add_period, open_streak_store, withdraw_trips
 from streakline.jobs.validate import open_validated, validate
 from streakline.operators.streaks import trip_spans
@@ -22,7 +23,7 @@ from streakline.storage.scratch import materialize, scratch_root, scratch_scope
 from streakline.storage.streak_store import StreakStore
 from streakline.storage.tables import AppendTable, BatchId, LandingTable, VersionedTable
 from tests.brute_force import streaks_of
-from tests.support import assert_same_rows, at, frame, rows_of, rows_written, trip
+from tests.support import assert_same_rows, at, frame, rows_of, rows_written, trip, write_tables
 
 
 def failing(spark):
@@ -106,6 +107,43 @@ def test_a_late_trip_fuses_two_streaks_and_counts_once(spark, tmp_path):
         StreakStore(spark, str(tmp_path), timedelta(minutes=1))
 
 
+def test_all_runs_share_one_scan_and_repeating_them_needs_none(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    trips = [trip(at(days=day)) for day in range(20)]
+    archive = frame(spark, trips, TRIP_SCHEMA).mapInArrow(counting, TRIP_SCHEMA)
+    monkeypatch.setattr("streakline.jobs.queries.load_trips", lambda *_: archive)
+    for _ in range(2):
+        result = incremental_streaks(spark, "", work_dir=str(tmp_path))
+        assert_same_rows(result.drop("first_run", "last_run"), streaks_of(trips))
+        assert rows_read.value == len(trips)
+    # Each run has stored the table, and nothing but its streaks is left behind.
+    assert len(list(tmp_path.rglob("version-*.json"))) == 4
+    assert rows_written(tmp_path) == len(trips)
+
+
+@pytest.mark.parametrize("runs_done", [(), (2,), (1, 2, 3)])
+def test_runs_keep_to_their_own_trips_when_cuts_divide_a_slot(spark, tmp_path, runs_done):
+    cuts = [at(1), at(2, microseconds=500), at(2, microseconds=500)]
+    trips = [trip(at(0)), trip(at(1)), trip(at(1)), trip(None), trip(at(2, microseconds=499), 9)]
+    trips += [trip(time, None, None, None, None, None, None) for time in (at(2), cuts[1])]
+    data_dir = write_tables(tmp_path / "data", trips=trips)
+    store = open_streak_store(spark, f"{tmp_path}/period_streaks")
+    for run_no, period in enumerate(pairwise([None, *cuts, None]), start=1):
+        if run_no in runs_done:
+            add_period(store, load_table(spark, data_dir, "trips"), run_no, *period)
+    assert rows_of(incremental_streaks(spark, data_dir, cuts=cuts, work_dir=str(tmp_path))) == [
+        (None, None, at(2), at(7), 5.0, 0, None, None, None, None, 2, 4),
+        (1, 2, at(0), at(6), 6.0, 3, 3, 3.0, 3.0, 1.0, 1, 2),
+        (9, 2, at(2), at(7), 5.0, 1, 1, 1.0, 1.0, 1.0, 2, 2),
+    ]
+
+
 def test_a_merge_finds_streaks_of_many_weeks_and_writes_only_what_changes(spark, tmp_path):
     gap = timedelta(days=2)
     stored = [trip(at(days=day)) for day in [*range(0, 40, 2), 300]]
