@@ -12,6 +12,7 @@ from streakline.operators.streaks import (
     as_streaks,
     merge_spans,
     merge_spans_counting,
+    slot_column,
     streak_bounds,
     trip_spans,
 )
@@ -27,6 +28,12 @@ def streaks_of_distinct_trips(trips: DataFrame, gap: timedelta = DEFAULT_GAP) ->
     spans = trip_spans(trips, clock.epoch_ms(PICKUP).alias("pickup_ms"))
     repeats = (F.count("*") - 1).alias("repeats_removed")
     distinct = spans.groupBy(*SPAN_COLUMNS, "pickup_ms").agg(repeats)
+    if gap <= DEFAULT_GAP:
+        # Finding repeats scatters a short slot's few trips over the tasks. Folding them there would
+        # mostly make the rows wider, so they travel bare, and what follows from them is added back.
+        distinct = distinct.repartition(*PAIR, slot_column(gap)).withColumns(
+            {"last_ms": F.col("first_ms"), "tip_count": F.isnotnull("total_tips").cast("bigint")}
+        )
     merged = merge_spans(distinct, gap, totals={**TRIP_TOTALS, "repeats_removed": F.sum})
     return as_streaks(merged, gap, "repeats_removed")
 

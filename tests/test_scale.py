@@ -1,6 +1,8 @@
 """The plans have the shape that large and skewed inputs need."""
 
 import re
+from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -58,6 +60,16 @@ def test_work_per_pair_shares_the_two_shuffles_that_build_streaks(plan_of, query
     assert len(stages) == 2 and "partial_min" in scan_stage
 
 
+def test_distinct_trips_travel_bare_to_short_slots_and_folded_to_long_ones(plan_of):
+    _, _, to_slots, scan_stage = plan_of(plans.streaks_without_repeats).split("Exchange ")
+    dealt_by, rows_sent, *_ = to_slots.splitlines()
+    assert "pu_location" in dealt_by and "first_ms" in dealt_by
+    assert "partial_" not in rows_sent and "partial_count" in scan_stage
+
+    hourly = partial(plans.streaks_without_repeats, gap=timedelta(hours=1))
+    assert "partial_min" in plan_of(hourly).split("Exchange ")[2]
+
+
 def test_scans_get_the_filter_and_read_only_what_is_needed(plan_of):
     plan = plan_of(plans.daily_streak_coverage, "pu_location = 57")
     assert "EqualTo(pulocationid,57)" in plan

@@ -8,6 +8,7 @@ import pytest
 
 from streakline import find_streaks, rank_pairs, rank_streaks
 from streakline.operators.ranking import longest
+from streakline.plans.groupings import streaks_of_distinct_trips
 from streakline.plans.queries import longest_streaks, trips_projection
 from streakline.schema import TRIP_SCHEMA
 from tests.brute_force import streaks_of
@@ -69,6 +70,26 @@ def test_any_gap_agrees_with_brute_force(spark, seconds):
     assert_same_rows(streaks(spark, trips, gap=gap), streaks_of(trips, gap))
 
 
+@pytest.mark.parametrize("minutes", [5, 100])
+def test_rows_that_agree_once_cleaned_are_one_trip(spark, minutes):
+    gap = timedelta(minutes=minutes)
+    blank = trip(at(0), None, None, None, None, None, None)
+    distinct = [blank, trip(at(0), tip=0.0), trip(at(0)), trip(at(70)), trip(at(milliseconds=1))]
+    distinct += [trip(at(0), **{name: None}) for name in ("passengers", "distance", "pickup")]
+    repeats = [
+        blank,
+        trip(at(0), None, None, None, math.nan, -math.inf, None),
+        trip(at(0), tip=-0.0),
+        trip(at(microseconds=999), pickup=at(microseconds=1)),
+        trip(at(0), pickup=None),
+    ]
+    trips = frame(spark, [*repeats, *distinct, trip(None), trip(None)], TRIP_SCHEMA)
+    result = streaks_of_distinct_trips(trips, gap)
+    assert_same_rows(result.drop("repeats_removed"), streaks_of(distinct, gap))
+    repeated = result.where("repeats_removed != 0").select("pu_location", "repeats_removed")
+    assert rows_of(repeated) == [(None, 2), (1, 3)]
+
+
 def test_the_gap_must_be_positive(spark):
     with pytest.raises(ValueError, match="gap"):
         streaks(spark, [trip(at(0))], gap=timedelta(0))
