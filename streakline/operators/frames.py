Stop reshuffling drop-off times in pair_gap_profile

Symptom: pair_gap_profile wrote and read 132 MB of shuffle for 0.05 GB of trips.
Evidence: Nearly every drop-off time crossed three shuffles: by instant (36 MB), by hour (38 MB) and, twice in each row, by zone pair (57 MB).
Fix: Shuffle the times once, by zone pair and hour, and both fold instants and count waits there. Only the first row of each hour takes times on to the pair's task, with a pair's rows side by side.
Effect: at 1 GB of input CPU 405 -> 334 s, shuffle 1.30 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 1256 -> 1006 s, shuffle 6.85 -> 2.72 GB, spill 0.00 -> 0.25 GB, read 1.22 -> 1.22 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1074 -> 470 MB; with hot keys, at 1 GB of input CPU 391 -> 328 s, shuffle 1.29 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Cache = Callable[[DataFrame], DataFrame]
@@ -38,6 +38,16 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan.repartition(cores, *by)
 
 
+def shuffle_once(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal out rows for two steps that both work within ``by``, so that neither shuffles again.
+
+    A task then holds the state of both steps, so there are twice the session's partitions.
+    """
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(2 * int(adaptive or conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 @contextmanager
 def cache_scope() -> Iterator[Cache]:
     """Yield a function that caches a DataFrame until the block ends.

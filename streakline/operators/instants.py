@@ -8,20 +8,33 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streakline.functions import clock
-from streakline.functions.columns import bigint, rows_before
+from streakline.functions.columns import all_rows, bigint, rows_before
+from streakline.operators.frames import shuffle_once
 from streakline.operators.streaks import trip_spans
 from streakline.schema import PAIR
 
 
-def dropoff_instants(trips: DataFrame) -> DataFrame:
-    """One row per zone pair and drop-off ``at_ms``, with its ``trip_rows`` and ``passengers``."""
-    instants = trip_spans(trips).groupBy(*PAIR, F.col("first_ms").alias("at_ms"))
+def dropoff_instants(trips: DataFrame, chunk_ms: int | None = None) -> DataFrame:
+    """One row per zone pair and drop-off ``at_ms``, with its ``trip_rows`` and ``passengers``.
+
+    With ``chunk_ms`` each also gets its ``chunk`` of that length and is folded in the chunk's task,
+    so that work in the ``chunk_window`` needs no shuffle of its own.
+    """
+    spans, keys = trip_spans(trips), [*PAIR, F.col("first_ms").alias("at_ms")]
+    if chunk_ms is not None:
+        chunk = clock.period_no("first_ms", chunk_ms)
+        spans, keys = shuffle_once(spans, chunk, *PAIR), [*keys, chunk.alias("chunk")]
+    instants = spans.groupBy(*keys)
     return instants.agg(F.count("*").alias("trip_rows"), F.sum("passengers").alias("passengers"))
 
 
-def chunk_window() -> WindowSpec:
-    """The instants of one zone pair and ``chunk``, in time order."""
-    return Window.partitionBy("chunk", *PAIR).orderBy("at_ms")
+def chunk_window(pair_first: bool = False) -> WindowSpec:
+    """The instants of one zone pair and ``chunk``, in time order.
+
+    With ``pair_first`` a pair's chunks come out side by side, so a shuffle compresses them better.
+    """
+    keys = [*PAIR, "chunk"] if pair_first else ["chunk", *PAIR]
+    return Window.partitionBy(*keys).orderBy("at_ms")
 
 
 def in_overlapping_chunks(
@@ -42,25 +55,32 @@ def in_overlapping_chunks(
 def count_waits(instants: DataFrame) -> DataFrame:
     """How often (``waits``) each ``wait_ms`` lies between successive drop-offs of a pair.
 
-    Waits inside an hour are found and counted there. Only those counts go on to the pair's own
-    task, which fills in the wait before each hour's first drop-off. A pair may list a wait twice.
+    Waits inside a chunk are found and counted there. Only those counts go on to the pair's own
+    task, which fills in the wait before each chunk's first drop-off. A pair may list a wait twice.
+    Instants that have no ``chunk`` yet are cut into hours.
     """
-    in_hours = instants.withColumn("chunk", clock.period_no("at_ms", clock.HOUR_MS))
+    if "chunk" not in instants.columns:
+        instants = instants.withColumn("chunk", clock.period_no("at_ms", clock.HOUR_MS))
+    in_chunk = chunk_window(pair_first=True)
+    placed = instants.select(
+        "*",
+        (F.col("at_ms") - F.lag("at_ms").over(in_chunk)).alias("wait"),
+        F.max("at_ms").over(all_rows(in_chunk)).alias("last_ms"),
+    )
+    # Each instant follows one real wait; every further trip at that instant follows a wait of 0.
+    both_kinds = F.stack(F.lit(2), "wait", bigint(1), bigint(0), F.col("trip_rows") - 1)
+    # Only the row whose wait is still unknown carries the times of its chunk.
+    opens_chunk = F.isnull("wait_ms")
     counted = (
-        in_hours.withColumn("wait_in_hour", F.col("at_ms") - F.lag("at_ms").over(chunk_window()))
-        .groupBy(*PAIR, "chunk", "wait_in_hour")
+        placed.select("*", both_kinds.alias("wait_ms", "waits"))
+        .where(F.col("waits") > 0)
+        .groupBy(*PAIR, "chunk", "wait_ms")
         .agg(
-            F.count("*").alias("instants"),
-            F.sum(F.col("trip_rows") - 1).alias("repeats"),
-            F.min("at_ms").alias("first_ms"),
-            F.max("at_ms").alias("last_ms"),
+            F.sum("waits").alias("waits"),
+            F.min(F.when(opens_chunk, F.col("at_ms"))).alias("first_ms"),
+            F.max(F.when(opens_chunk, F.col("last_ms"))).alias("last_ms"),
         )
     )
     previous_ms = F.max("last_ms").over(rows_before(Window.partitionBy(*PAIR).orderBy("first_ms")))
-    # Each instant follows one real wait; every further trip at that instant follows a wait of 0.
-    both_kinds = F.stack(F.lit(2), "wait", "instants", bigint(0), "repeats")
-    return (
-        counted.withColumn("wait", F.coalesce("wait_in_hour", F.col("first_ms") - previous_ms))
-        .select(*PAIR, both_kinds.alias("wait_ms", "waits"))
-        .where(F.col("wait_ms").isNotNull() & (F.col("waits") > 0))
-    )
+    wait_ms = F.coalesce("wait_ms", F.col("first_ms") - previous_ms)
+    return counted.select(*PAIR, wait_ms.alias("wait_ms"), "waits").where(F.isnotnull("wait_ms"))

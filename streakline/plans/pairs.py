@@ -57,7 +57,7 @@ def wait_profile(trips: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """
     within_gap = F.when(F.col("wait_ms") <= gap_millis(gap), F.col("waits"))
     per_pair = (
-        count_waits(dropoff_instants(trips))
+        count_waits(dropoff_instants(trips, chunk_ms=clock.HOUR_MS))
         .groupBy(*PAIR)
         .agg(
             F.sum("waits").alias("wait_count"),

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from streakline.audits import queries as audits
 from streakline.functions import clock
+from streakline.operators.instants import count_waits, dropoff_instants
 from streakline.operators.streaks import fold_slots, trip_spans
 from streakline.plans import queries as plans
 from streakline.plans.membership import label_trips
 from streakline.plans.sql import TRIP_STREAK_MEMBERSHIP_SQL
 from streakline.schema import DEFAULT_GAP, DROPOFF, TRIP_SCHEMA
 from streakline.sources.tables import load_trips
-from tests.support import NOON, assert_matches_sql, frame, trip
+from tests.support import NOON, assert_matches_sql, at, frame, rows_of, trip
 
 
 @pytest.fixture
@@ -70,6 +71,20 @@ def test_distinct_trips_travel_bare_to_short_slots_and_folded_to_long_ones(plan_
     assert "partial_min" in plan_of(hourly).split("Exchange ")[2]
 
 
+def test_waits_are_found_in_the_shuffle_that_folds_instants(plan_of):
+    *stages, scan_stage = plan_of(plans.pair_gap_profile).split("Exchange ")
+    dealt_by = scan_stage.splitlines()[0]
+    assert len(stages) == 2
+    assert "pu_location" in dealt_by and "first_ms" in dealt_by
+
+
+@pytest.mark.parametrize("chunk_ms", [None, clock.HOUR_MS])
+def test_a_hot_pair_reaches_its_task_as_counts_of_waits(spark, chunk_ms):
+    busy_hours = frame(spark, [trip(at(seconds=second)) for second in range(7200)] * 2, TRIP_SCHEMA)
+    waits = count_waits(dropoff_instants(busy_hours, chunk_ms)).select("wait_ms", "waits")
+    assert rows_of(waits) == [(0, 3600), (0, 3600), (1000, 1), (1000, 3599), (1000, 3599)]
+
+
 def test_scans_get_the_filter_and_read_only_what_is_needed(plan_of):
     plan = plan_of(plans.daily_streak_coverage, "pu_location = 57")
     assert "EqualTo(pulocationid,57)" in plan

@@ -9,6 +9,7 @@ import pytest
 from streakline import find_streaks, rank_pairs, rank_streaks
 from streakline.operators.ranking import longest
 from streakline.plans.groupings import streaks_of_distinct_trips
+from streakline.plans.pairs import wait_profile
 from streakline.plans.queries import longest_streaks, trips_projection
 from streakline.schema import TRIP_SCHEMA
 from tests.brute_force import streaks_of
@@ -90,6 +91,15 @@ def test_rows_that_agree_once_cleaned_are_one_trip(spark, minutes):
     assert rows_of(repeated) == [(None, 2), (1, 3)]
 
 
+def test_waits_span_empty_hours_and_count_repeats_and_null_zones(spark):
+    trips = [trip(at(minute), None) for minute in (0, 0, 5, 59, 60, 300)]
+    trips += [trip(None, None), trip(at(0), 7), trip(at(0)), trip(at(microseconds=999))]
+    assert_same_rows(
+        wait_profile(frame(spark, trips, TRIP_SCHEMA)),
+        [(None, 2, 5, 300.0, 9936.0, 14400.0, 0.6), (1, 2, 1, 0.0, 0.0, 0.0, 1.0)],
+    )
+
+
 def test_the_gap_must_be_positive(spark):
     with pytest.raises(ValueError, match="gap"):
         streaks(spark, [trip(at(0))], gap=timedelta(0))
